@@ -1,0 +1,33 @@
+"""Integer node ids, which make every later shuffle several times smaller than text ids would."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paysieve.operators.joins import lookup
+from paysieve.sources.workspace import materialize, materialize_measuring
+
+
+class NumberedGraph(NamedTuple):
+    """``nodes`` maps each ``name`` to its number ``node``; ``edges`` are between numbers."""
+
+    nodes: DataFrame
+    edges: DataFrame
+    node_count: int
+
+
+def number_nodes(edges: DataFrame) -> NumberedGraph:
+    """Give every end of an edge a unique number. The numbers are stored, so task retries cannot change them."""
+    edges = materialize(edges)
+    names = edges.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+    nodes, count = materialize_measuring(names.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
+    for end in ("src", "dst"):
+        edges = lookup(edges, nodes, {end: "name"}).withColumn(end, F.col("node")).drop("node")
+    return NumberedGraph(nodes, edges, count)
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge in its own direction and reversed."""
+    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return edges.select(F.inline(ends), *(name for name in edges.columns if name not in ("src", "dst")))

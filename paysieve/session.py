@@ -1,0 +1,26 @@
+"""Session settings that the jobs count on. A value chosen by the deployment always wins."""
+
+from pyspark.sql import SparkSession
+
+DEFAULTS = {
+    # Split a hot join key even when the aggregation that follows then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike INT96, this encoding carries statistics, so time filters skip row groups of stored tables.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Fill in the settings that the session leaves open, and return it."""
+    defaults = dict(DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

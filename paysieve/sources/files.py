@@ -1,0 +1,41 @@
+"""The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = _resolve(spark, path)
+    file_system.create(location).close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
+    """The sorted names of the folders directly under ``parent`` that hold a file of the given name."""
+    file_system, pattern = _resolve(spark, f"{parent}/*/{file_name}")
+    return sorted(match.getPath().getParent().getName() for match in file_system.globStatus(pattern) or ())
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

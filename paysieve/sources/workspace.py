@@ -1,0 +1,45 @@
+"""Scratch space that every executor can reach and that outlives the loss of any of them."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from paysieve.session import is_local
+from paysieve.sources import files
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    folder = f"{_shared_root(spark).rstrip('/')}/paysieve-{uuid4().hex}"
+    files.make_transient_folder(spark, folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job keeps its tables: ``output``, or scratch space if the caller only wants the result."""
+    return output.rstrip("/") if output else scratch_folder(spark)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into scratch space. This cuts its lineage and tells the planner its real size."""
+    path = f"{scratch_folder(frame.sparkSession)}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, int | float]:
+    """:func:`materialize`, and an aggregate over the rows that is taken while they are written; 0 if it is null."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"] or 0
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paysieve-"))
+    return spark.sparkContext.getCheckpointDir()
