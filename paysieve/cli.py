@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve import plans, streaming
+from paysieve.session import STARTUP_SETTINGS
 
 Job = Callable[..., DataFrame]
 
@@ -44,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named on the command line."""
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, save = options.pop("job"), options.pop("data_dir"), options.pop("save")
-    result = job(SparkSession.builder.appName(f"paysieve {job.__name__}").getOrCreate(), data_dir, **options)
+    spark = SparkSession.builder.appName(f"paysieve {job.__name__}").config(map=STARTUP_SETTINGS).getOrCreate()
+    result = job(spark, data_dir, **options)
     if save:
         result.write.parquet(save)
     else:

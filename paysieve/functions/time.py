@@ -26,9 +26,9 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def start_of_day(day: str) -> datetime:
-    """The UTC midnight that begins a ``YYYY-MM-DD`` day."""
-    return datetime.combine(date.fromisoformat(day), time(), UTC)
+def start_of_day(day: date | str) -> datetime:
+    """The UTC midnight that begins a day, which may be written as ``YYYY-MM-DD``."""
+    return datetime.combine(date.fromisoformat(str(day)), time(), UTC)
 
 
 def time_slot(ts: Column | str, width: timedelta) -> Column:

@@ -1,5 +1,5 @@
 """Graph algorithms as repeated joins over a frame of edges from ``src`` to ``dst``.
 
 No neighbour list is ever gathered, so a hub costs no more than its edges. The state is written to scratch space
-after each step: plans stay short, and losing an executor costs part of one step.
+every few steps: plans stay short, and losing an executor costs only part of the work since then.
 """

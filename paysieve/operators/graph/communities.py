@@ -31,7 +31,7 @@ def find_communities(edges: DataFrame, seed: int, max_passes: int) -> DataFrame:
     between_groups = arcs
     for end in ("src", "dst"):
         between_groups = lookup(between_groups, groups, {end: "node"}).withColumn(end, F.col("label")).drop("label")
-    merged = _settle(materialize(_sum_parallel(between_groups)), seed, max_passes, _MERGE_SHARE)
+    merged = _settle(materialize(_sum_parallel(between_groups)), seed, max_passes // 2, _MERGE_SHARE)
 
     names = edges.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
     grouped = names.withColumn("node", F.xxhash64("name")).join(groups, "node")
@@ -44,35 +44,38 @@ def _sum_parallel(arcs: DataFrame) -> DataFrame:
 
 def _settle(arcs: DataFrame, seed: int, max_passes: int, min_share: float) -> DataFrame:
     """Start every ``node`` alone and let nodes move between groups; return the ``label`` of each one's group."""
-    alone = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("strength"))
+    alone = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     state, total = materialize_measuring(alone.withColumn("label", F.col("node")), F.sum("strength"))
-    links = arcs.where(F.col("src") != F.col("dst"))
+    # A weightless link from each node to itself makes its own group one of its options.
+    links = materialize(
+        lookup(arcs.where(F.col("src") != F.col("dst")), state.drop("label"), {"src": "node"}).union(
+            state.select("node", "node", F.lit(0), "strength")
+        )
+    )
+    restless = F.avg((F.col("preferred") != F.col("current")).cast("int"))
     for number in range(max_passes):
         may_move = chosen(seed, f"move {number}", "node", _MOVING_SHARE)
-        moved = _preferences(links, state, total, min_share).withColumn(
-            "label", F.when(may_move, F.col("preferred")).otherwise(F.col("current"))
-        )
-        state, restless = materialize_measuring(moved, F.avg((F.col("preferred") != F.col("current")).cast("int")))
-        if restless <= _SETTLED_SHARE:
+        label = F.when(may_move, F.col("preferred")).otherwise(F.col("current"))
+        moved = _preferences(links, state, total, min_share).withColumn("label", label)
+        state, restless_share = materialize_measuring(moved, restless)
+        if restless_share <= _SETTLED_SHARE:
             break
     return state.select("node", "label")
 
 
 def _preferences(links: DataFrame, state: DataFrame, total: float, min_share: float) -> DataFrame:
     """Each node's ``current`` group, and the ``preferred`` one in which it would add the most modularity."""
-    placed = lookup(state, state.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
-    neighbours = lookup(links, placed.select("node", "label", "volume"), {"dst": "node"})
-    options = (
-        neighbours.select(F.col("src").alias("node"), "label", "volume", "weight")
-        .unionByName(placed.select("node", "label", "volume", F.lit(0).alias("weight")))
-        .groupBy("node", "label", "volume")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    strength, weight, stays = F.col("strength"), F.col("weight"), F.col("label") == F.col("current")
-    gain = weight - strength * (F.col("volume") - F.when(stays, strength).otherwise(0)) / total
+    volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
+    strength, weight, stays = F.col("strength"), F.col("weight"), F.col("stays")
+    gain = weight - strength / total * (F.col("volume") - F.when(stays, strength).otherwise(0))
     return (
-        lookup(options, state.select("node", "strength", F.col("label").alias("current")), "node")
+        lookup(links, lookup(state.select("node", "label"), volumes, "label"), {"dst": "node"})
+        .groupBy(F.col("src").alias("node"), "strength", "label", "volume")
+        .agg(F.sum("weight").alias("weight"), F.some(F.col("src") == F.col("dst")).alias("stays"))
         .where(stays | (weight >= strength * min_share))
-        .groupBy("node", "strength", "current")
-        .agg(F.max_by("label", F.struct(gain, stays, "label")).alias("preferred"))
+        .groupBy("node", "strength")
+        .agg(
+            F.max(F.when(stays, F.col("label"))).alias("current"),
+            F.max_by("label", F.struct(gain, stays, "label")).alias("preferred"),
+        )
     )

@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while remaining:
         smallest = F.min(F.least(F.xxhash64("src"), F.xxhash64("dst")))
-        merges.append(materialize(both_ways(links).groupBy(F.col("src").alias("node")).agg(smallest.alias("group"))))
+        merges.append(both_ways(links).groupBy(F.col("src").alias("node")).agg(smallest.alias("group")))
         links, remaining = materialize_measuring(_contract(links, merges[-1]), F.count("*"))
 
     members = materialize(_follow(graph.nodes.withColumnRenamed("node", "group"), merges))

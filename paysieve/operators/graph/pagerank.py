@@ -4,53 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.money import ratio
-from paysieve.operators.frames import cached
 from paysieve.operators.graph.numbering import number_nodes
 from paysieve.operators.joins import lookup
-from paysieve.sources.workspace import materialize_measuring
+from paysieve.sources.workspace import materialize, materialize_measuring
 
-# A node with more outgoing edges than this has them spread over several tasks.
-EDGES_PER_SHARD = 100_000
+# The number of iterations in one query. They share one shuffle of the edges.
+_STRIDE = 10
+# An extra node that holds the summed score of the nodes without outgoing edges. Real numbers are not negative.
+_POOL = -1
 
 
-def pagerank(edges: DataFrame, iterations: int, damping: float, edges_per_shard: int = EDGES_PER_SHARD) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each node's ``name`` and ``score`` after a fixed number of iterations from an even start.
 
     A node passes its score on in proportion to the positive ``weight`` of its edges, or evenly to all nodes if it has
-    none. The edges are partitioned and sorted once; each iteration then moves only scores and their partial sums.
+    none. That even spread is expressed as edges too, so an iteration is one join and one sum, with nothing collected.
     """
     graph = number_nodes(edges)
     share = 1 / max(graph.node_count, 1)
-    outgoing = graph.edges.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_shard).cast("int").alias("shards")
-    )
-    unspent = F.sum(F.when(F.col("shards").isNull(), F.col("score")))
-    nodes, loose = materialize_measuring(
-        graph.nodes.join(outgoing, "node", "left").withColumn("score", F.lit(share)), unspent
-    )
-    flows = lookup(graph.edges, nodes, {"src": "node"}).select(
-        "src",
-        F.pmod(F.hash("dst"), F.col("shards")).alias("shard"),
-        "dst",
-        ratio(F.col("weight"), F.col("total")).alias("fraction"),
-    )
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scores = nodes
-    with cached(flows.repartition(partitions, "src", "shard").sortWithinPartitions("src", "shard")) as laid_out:
-        for _ in range(iterations):
-            for_everyone = (1 - damping + damping * loose) * share
-            scores, loose = materialize_measuring(_pass_on(scores, laid_out, damping, for_everyone), unspent)
-    return graph.nodes.join(scores.select("node", "score"), "node").drop("node")
-
-
-def _pass_on(scores: DataFrame, flows: DataFrame, damping: float, for_everyone: float) -> DataFrame:
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    offers = scores.select(F.col("node").alias("src"), shard, "score")
-    passed = flows.join(offers, ["src", "shard"]).select(
-        F.col("dst").alias("node"), (F.col("score") * F.col("fraction")).alias("passed")
+    outgoing = graph.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("total"))
+    nodes, dead_ends = materialize_measuring(graph.nodes.join(outgoing, "node", "left"), F.count_if(F.isnull("total")))
+    pool = edges.sparkSession.range(_POOL, _POOL + 1).select("id", F.lit(dead_ends * share))
+    scores = nodes.select("node", F.lit(share).alias("score")).union(pool)
+    flows = materialize(_flows(graph.edges, nodes, scores))
+    for done in range(0, iterations, _STRIDE):
+        for _ in range(min(_STRIDE, iterations - done)):
+            scores = _pass_on(scores, flows, damping)
+        scores = materialize(scores)
+    return graph.nodes.join(scores, "node").drop("node")
+
+
+def _flows(edges: DataFrame, nodes: DataFrame, even: DataFrame) -> DataFrame:
+    """The ``fraction`` of its score that ``src`` passes to ``dst``; flows from the pool also carry an ``even_share``.
+
+    The pool receives a copy of every flow into a dead end, which keeps its score equal to the sum of theirs.
+    """
+    direct = lookup(edges, nodes, {"src": "node"}).select(
+        "src", "dst", ratio(F.col("weight"), F.col("total")).alias("fraction")
     )
-    return (
-        passed.unionByName(scores.select("node", "shards", F.lit(0.0).alias("passed")), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.max("shards").alias("shards"), (F.sum("passed") * damping + for_everyone).alias("score"))
+    targets = F.array_compact(F.array("dst", F.when(F.isnull("total"), _POOL)))
+    with_copies = lookup(direct, nodes, {"dst": "node"}).select(
+        "src", F.explode(targets).alias("dst"), "fraction", F.lit(0.0).alias("even_share")
     )
+    return with_copies.union(even.select(F.lit(_POOL), "node", "score", "score"))
+
+
+def _pass_on(scores: DataFrame, flows: DataFrame, damping: float) -> DataFrame:
+    received = F.col("score") * F.col("fraction") * damping + F.col("even_share") * (1 - damping)
+    return lookup(flows, scores, {"src": "node"}).groupBy(F.col("dst").alias("node")).agg(F.sum(received).alias("score"))

@@ -1,41 +1,43 @@
 """Distances along edges: from the nearest of many sources, and up to the root of a tree."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators.frames import rows_of, stack
 from paysieve.operators.joins import lookup
 from paysieve.sources.workspace import materialize, materialize_measuring
 
-# After this many levels the search stores what it has reached as one table and drops the edges that lead there.
-_LEVELS_PER_PRUNING = 8
+# The number of levels that the search advances in one query. They share one shuffle of the edges.
+_STRIDE = 6
 # Each doubling halves the way to the root, so this many cover every depth that an int can hold.
 _MAX_DOUBLINGS = 30
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each ``node`` that the nodes of ``sources`` reach, with the fewest ``hops`` and the smallest ``source`` that near.
+    """Each ``node`` that the nodes of ``sources`` reach, with the fewest ``hops`` and the smallest ``source`` so near.
 
-    This is one breadth-first search from all sources together. A level writes only the nodes that it discovers.
+    This is one breadth-first search from all sources together. After each stride the edges into reached nodes are
+    dropped, so nothing is found twice and the long, thin end of the search runs on what little is left.
     """
-    edges = materialize(edges.select("src", "dst").distinct())
-    starts = sources.select("node").distinct().withColumns({"hops": F.lit(0), "source": F.col("node")})
-    reached = frontier = materialize(starts)
-    for level in count(1):
-        neighbours = (
-            lookup(edges, frontier, {"src": "node"})
-            .groupBy(F.col("dst").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-        )
-        frontier, discovered = materialize_measuring(neighbours.join(reached, "node", "left_anti"), F.count("*"))
-        if not discovered:
-            break
-        reached = reached.unionByName(frontier)
-        if level % _LEVELS_PER_PRUNING == 0:
-            reached = materialize(reached)
-            edges = materialize(lookup(edges, reached, {"dst": "node"}, "left_anti"))
-    return reached
+    # A free step from each node to itself keeps it among the results for the rest of its stride.
+    steps = rows_of(
+        [
+            {"src": F.col("src"), "dst": F.col("dst"), "length": F.lit(1)},
+            {"src": F.col("dst"), "dst": F.col("dst"), "length": F.lit(0)},
+        ]
+    )
+    ahead = edges.select(steps).distinct()
+    found = [materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct())]
+    level = farthest = 0
+    while farthest == level:
+        ahead = materialize(lookup(ahead, found[-1], {"dst": "node"}, "left_anti"))
+        reached = found[-1].where(F.col("hops") == level)
+        for _ in range(_STRIDE):
+            reached = _advance(reached, ahead)
+        reached, farthest = materialize_measuring(reached, F.max("hops"))
+        found.append(reached)
+        level += _STRIDE
+    return stack(found)
 
 
 def tree_roots(parents: DataFrame) -> DataFrame:
@@ -59,6 +61,12 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     raise ValueError("the parent links form a cycle")
 
 
+def _advance(reached: DataFrame, steps: DataFrame) -> DataFrame:
+    nearest = F.min(F.struct((F.col("hops") + F.col("length")).alias("hops"), "source"))
+    arrivals = lookup(steps, reached, {"src": "node"}).groupBy(F.col("dst").alias("node"))
+    return arrivals.agg(nearest.alias("nearest")).select("node", "nearest.*")
+
+
 def _jump(state: DataFrame) -> DataFrame:
     ancestors = state.select(F.col("node").alias("ancestor"), F.struct("root", "depth", "at_root").alias("next"))
     return lookup(state.where(~F.col("at_root")), ancestors, {"root": "ancestor"}).select(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.money import money_or_zero, ratio, times
 from paysieve.functions.rules import succeeded
 from paysieve.functions.time import utc_date
+from paysieve.operators.cleaning import count_user_pairs, well_formed
 from paysieve.operators.frames import rows_of
 from paysieve.schemas import PARTIES
 
@@ -29,10 +30,10 @@ def daily_volume(payments: DataFrame) -> DataFrame:
     return volume_by(payments, utc_date("created_ts").alias("day"))
 
 
-def daily_volume_change(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """Signed rows that add up to how :func:`daily_volume` moves when some payments come and others go."""
-    losses = daily_volume(withdrawn).withColumns({name: -F.col(name) for name in ("payments", "volume")})
-    return daily_volume(added).unionByName(losses)
+def daily_volume_change(replacements: DataFrame, clean_users: DataFrame) -> DataFrame:
+    """How trusted :func:`daily_volume` moves when winning versions come (``sign`` 1) and go (``sign`` -1)."""
+    counted = count_user_pairs(well_formed(replacements), clean_users)
+    return daily_volume(counted.withColumn("copies", F.col("copies") * F.col("sign")))
 
 
 def sender_totals(payments: DataFrame) -> DataFrame:

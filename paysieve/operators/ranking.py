@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysieve.functions.rules import any_of
@@ -82,7 +82,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percenti
         wanted = F.greatest(F.col("n") * percentile, F.lit(1))
         return (F.col("_below") * 100 < wanted) & (wanted <= (F.col("_below") + F.col("_count")) * 100)
 
-    def count_below(window: Window) -> Column:
+    def count_below(window: WindowSpec) -> Column:
         return F.sum("_count").over(window) - F.col("_count")
 
     group = Window.partitionBy(*keys)

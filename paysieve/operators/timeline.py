@@ -8,7 +8,7 @@ Keys and times must not be null.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysieve.functions.time import MINUTE, shift, time_slot
@@ -67,7 +67,7 @@ def carry(rows: DataFrame, key: str, ts: str, value: str, name: str, backwards:
     direction = F.desc if backwards else F.asc
     closing = F.min_by if backwards else F.max_by
 
-    def nearest_before(column: str, window: Window) -> Column:
+    def nearest_before(column: str, window: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     slotted = rows.withColumn("_slot", time_slot(ts, SLOT))

@@ -2,13 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysieve.operators.joins import having_keys
 from paysieve.operators.ranking import first_per_group
 from paysieve.schemas import TRANSACTIONS
 
+# The step given to stored rows, which come before every batch.
+_STORED = -1
+
 
 @dataclass(frozen=True)
 class Versioning:
@@ -31,12 +34,39 @@ class Versioning:
         """The winning row of each non-null key."""
         return first_per_group(versions.where(F.col(self.key).isNotNull()), [self.key], self.order)
 
+    def replacements(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The ``incoming`` rows that become current, with ``sign`` 1, and the ``stored`` ones they displace, with -1."""
+        # Of two equal rows the stored one comes first, so a redelivery replaces nothing.
+        winner_step = F.first("step").over(self._best_first)
+        return (
+            self._finalists(stored, incoming.withColumn("step", F.lit(1)))
+            .withColumn("_winner_step", winner_step)
+            .where(F.col("_winner_step") != _STORED)
+            .select(*stored.columns, F.signum("step").cast("int").alias("sign"))
+        )
+
     def advances(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The ``incoming`` rows that change the current state: winners of new keys, and those that beat ``stored``."""
-        defenders = having_keys(stored, incoming, self.key).withColumn("_incoming", F.lit(False))
-        challengers = incoming.where(F.col(self.key).isNotNull()).select(*stored.columns, F.lit(True).alias("_incoming"))
-        winners = first_per_group(defenders.unionByName(challengers), [self.key], [*self.order, F.asc("_incoming")])
-        return winners.where("_incoming").drop("_incoming")
+        """The rows that change the current state when batches of ``incoming`` are merged in the order of their ``step``.
+
+        Those are the rows that win within their batch and beat everything ``stored`` or in an earlier batch.
+        ``stored`` is read once, however many batches there are.
+        """
+        return (
+            self._finalists(stored, incoming)
+            .withColumn("_earliest", F.min("step").over(self._best_first))
+            .where((F.col("step") == F.col("_earliest")) & (F.col("step") != _STORED))
+            .drop("_earliest")
+        )
+
+    @property
+    def _best_first(self) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy(*self.order, "step")
+
+    def _finalists(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """For each incoming key: the best stored row and the best row of each step. So no key has many rows."""
+        defenders = having_keys(stored, incoming, self.key).withColumn("step", F.lit(_STORED))
+        challengers = incoming.where(F.col(self.key).isNotNull()).select(*defenders.columns)
+        return first_per_group(defenders.union(challengers), [self.key, "step"], self.order)
 
 
 PAYMENT_VERSIONS = Versioning(

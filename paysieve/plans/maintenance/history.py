@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.time import DAY
-from paysieve.operators.frames import cached
 from paysieve.operators.joins import having_keys
 from paysieve.operators.timeline import carry
 from paysieve.operators.versions import settled_changes
 from paysieve.plans.inputs import Inputs
 from paysieve.schemas import INSTANT, USER_FEED, USERS, struct
-from paysieve.sources.feeds import pending_batches
+from paysieve.sources.feeds import find_backlog
 from paysieve.sources.stored import AppendTable, KeyedTable
-from paysieve.sources.workspace import output_folder
+from paysieve.sources.workspace import materialize, output_folder
 
 HISTORY = struct(USERS.schema, valid_from=INSTANT, valid_to=INSTANT)
 
@@ -37,23 +35,26 @@ class AccountHistory:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.deliveries = AppendTable(spark, f"{output}/user_deliveries", USER_FEED)
+        self.log = AppendTable(spark, f"{output}/user_deliveries", USER_FEED)
         self.intervals = KeyedTable(spark, f"{output}/user_history", HISTORY, [USERS.key])
 
-    def merge(self, label: str, deliveries: DataFrame) -> None:
-        """Take in a batch and rewrite the history of the accounts that it names, and of no others."""
-        self.deliveries.append(label, deliveries)
-        with cached(real_changes(having_keys(self.deliveries.read(), deliveries, USERS.key))) as changes:
-            self.intervals.merge(label, as_intervals(changes))
+    def merge(self, feed: DataFrame) -> None:
+        """Log the new days of ``feed``, then rewrite the history of the accounts that they name, and of no others."""
+        if backlog := find_backlog(feed, self.log.labels):
+            self.log.append_series(*backlog)
+        # A batch of the history is labelled with the number of logged days that it covers.
+        covered = int(self.intervals.labels[-1]) if self.intervals.labels else 0
+        if covered < len(self.log.labels):
+            affected = having_keys(self.log.read(), self.log.read(covered), USERS.key)
+            self.intervals.merge(str(len(self.log.labels)), as_intervals(materialize(real_changes(affected))))
 
 
-def user_history(spark: SparkSession, data_dir: str, *, batch_days: int = 14, output: str | None = None) -> DataFrame:
+def user_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Maintain ``user_history``, so that a past payment can be judged by the account's state at its time.
 
-    The feed is merged ``batch_days`` days of arrivals at a time. A late change splits the interval that it falls in.
+    Each run merges the deliveries that have arrived since the last. A late change splits the interval it falls in.
     """
     feed = Inputs(spark, data_dir).table("user_feed")
     history = AccountHistory(spark, output_folder(spark, output))
-    for label, deliveries in pending_batches(feed, history.intervals.labels(), batch_days * DAY):
-        history.merge(label, deliveries)
+    history.merge(feed)
     return history.intervals.read()

@@ -10,7 +10,7 @@ from paysieve.operators.joins import having_keys, lacking_keys
 from paysieve.operators.measures import daily_active_users, daily_volume, daily_volume_change, user_days
 from paysieve.operators.versions import PAYMENT_VERSIONS
 from paysieve.plans.inputs import Inputs
-from paysieve.schemas import COUNT, DATE, MONEY, TRANSACTIONS, struct
+from paysieve.schemas import COUNT, DATE, MONEY, struct
 from paysieve.sources.stored import KeyedTable
 from paysieve.sources.workspace import materialize, output_folder
 
@@ -27,12 +27,7 @@ def add_up(*figures: DataFrame) -> DataFrame:
 
 def volume_corrections(transactions: DataFrame, late: DataFrame, clean_users: DataFrame) -> DataFrame:
     """How the ``late`` payment rows change each day's volume. Only the payments that they name are judged again."""
-    published = materialize(PAYMENT_VERSIONS.latest(having_keys(transactions, late, TRANSACTIONS.key)))
-    current = PAYMENT_VERSIONS.latest(published.unionByName(late.select(*published.columns)))
-    return daily_volume_change(
-        added=cleaning.count_user_pairs(cleaning.well_formed(current), clean_users),
-        withdrawn=cleaning.count_user_pairs(cleaning.well_formed(published), clean_users),
-    )
+    return daily_volume_change(PAYMENT_VERSIONS.replacements(transactions, late), clean_users)
 
 
 def active_user_corrections(events: DataFrame, late: DataFrame, clean_users: DataFrame) -> DataFrame:

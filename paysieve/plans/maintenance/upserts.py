@@ -11,7 +11,7 @@ from paysieve.operators.cleaning import repeat_per_user_pair, well_formed
 from paysieve.operators.versions import ACCOUNT_CHANGES, PAYMENT_VERSIONS, Versioning
 from paysieve.plans.inputs import Inputs
 from paysieve.schemas import COUNT, INSTANT, TRANSACTIONS, USERS, struct
-from paysieve.sources.feeds import pending_batches
+from paysieve.sources.feeds import find_backlog
 from paysieve.sources.stored import KeyedTable
 from paysieve.sources.workspace import output_folder
 
@@ -33,23 +33,25 @@ def current_accounts_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def merge_feed(table: KeyedTable, feed: DataFrame, versioning: Versioning) -> None:
-    """Merge the days of ``feed`` that the table has not seen. A batch writes only the records that it advances."""
-    for label, deliveries in pending_batches(feed, table.labels()):
-        table.merge(label, versioning.advances(table.read_with_outdated(), deliveries))
+    """Merge each day of ``feed`` that the table has not seen as a batch of its own: that day's inserts and updates.
+
+    The batches are the same as if the job had run every day, but a backlog costs only one pass over the table.
+    """
+    if backlog := find_backlog(feed, table.labels):
+        table.merge_series(backlog.labels, versioning.advances(table.read_with_outdated(), backlog.deliveries))
 
 
 def follow_versions(silver: KeyedTable, versions: KeyedTable, clean_users: DataFrame) -> None:
-    """Bring ``silver`` level with ``versions``: a payment whose winner changed is judged anew, and leaves if invalid."""
+    """Give ``silver`` a batch for each of ``versions``: a payment with a new winner is judged anew, and may leave."""
 
     def judged(winners: DataFrame) -> DataFrame:
         return repeat_per_user_pair(well_formed(winners), clean_users)
 
     silver.create(judged(versions.read_initial()))
-    applied = set(silver.labels())
-    for label in versions.labels():
-        if label not in applied:
-            winners = versions.read_batch(label)
-            silver.merge(label, judged(winners), replacing=winners)
+    applied = len(silver.labels)
+    if labels := versions.labels[applied:]:
+        winners = versions.read_series(applied)
+        silver.merge_series(labels, judged(winners), replacing=winners)
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

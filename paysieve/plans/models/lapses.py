@@ -23,7 +23,7 @@ TRAINING_LEADS = (7, 10)
 
 def activity_at_cutoffs(events: DataFrame, clean_users: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """One row per ``cutoff`` and user active at it: the profile, the activity before it, and whether they ``lapsed``."""
-    first, last = start_of_day(str(min(cutoffs) - ACTIVE_DAYS * DAY)), start_of_day(str(max(cutoffs) + LAPSE_DAYS * DAY))
+    first, last = start_of_day(min(cutoffs) - ACTIVE_DAYS * DAY), start_of_day(max(cutoffs) + LAPSE_DAYS * DAY)
     daily = (
         events.where((F.col("event_ts") >= F.lit(first)) & (F.col("event_ts") < F.lit(last)))
         .groupBy("user_id", utc_date("event_ts").alias("day"))

@@ -24,7 +24,7 @@ def segment_users(payments: DataFrame, segments: int, seed: int) -> DataFrame:
     logs = (F.log1p(total).alias(feature) for feature, total in FEATURES.items())
     users = materialize(party_totals(payments).select("user_id", *logs))
     spreads = users.agg(*(F.stddev_pop(feature) for feature in FEATURES)).first()
-    if spreads[0] is None:
+    if not any(spreads):
         return users.withColumn("segment", F.lit(0))
     scaled = F.array(*(F.col(feature) / (spread or 1.0) for feature, spread in zip(FEATURES, spreads)))
     points = users.withColumn("features", array_to_vector(scaled))

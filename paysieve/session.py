@@ -9,6 +9,12 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# These take effect only when a session is built, so they are up to whoever builds it.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""

@@ -1,29 +1,34 @@
-"""Cutting a feed of deliveries into batches by time of arrival."""
+"""Cutting a feed of deliveries into one batch per UTC day of arrival."""
 
-from collections.abc import Collection, Iterator
-from datetime import timedelta
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.time import DAY, time_floor, utc_date
-from paysieve.sources.workspace import scratch_folder
+from paysieve.functions.time import start_of_day, utc_date
 
 
-def pending_batches(feed: DataFrame, done: Collection[str], period: timedelta = DAY) -> Iterator[tuple[str, DataFrame]]:
-    """The label and the deliveries of each arrival ``period`` (whole days) that is not ``done``, oldest first.
+class Backlog(NamedTuple):
+    """Daily batches, oldest first. The column ``step`` of ``deliveries`` is the index of a row's batch in ``labels``."""
 
-    A label holds the period's first day and its number of deliveries, so a period that has grown since it was
-    merged is offered again. Pending rows are laid out by period in one pass, and each batch reads only its own.
+    labels: list[str]
+    deliveries: DataFrame
+
+
+def find_backlog(feed: DataFrame, done: Collection[str]) -> Backlog | None:
+    """The days of ``feed`` whose label is not among ``done``; None if there are none.
+
+    A label holds the day and its number of deliveries, so a day that has grown since it was merged is offered again.
     """
-    spark = feed.sparkSession
-    dated = feed.withColumn("period", utc_date(time_floor("arrived_ts", period)))
-    sizes = dated.groupBy("period").count().collect()
-    labels = {first_day: f"{first_day}-{deliveries}" for first_day, deliveries in sorted(sizes)}
-    pending = {first_day: label for first_day, label in labels.items() if label not in done}
-    if not pending:
-        return
-    staging = f"{scratch_folder(spark)}/deliveries"
-    dated.where(F.col("period").isin(list(pending))).write.partitionBy("period").parquet(staging)
-    for first_day, label in pending.items():
-        yield label, spark.read.schema(feed.schema).parquet(f"{staging}/period={first_day}")
+    day = utc_date("arrived_ts")
+    labels = {arrival: f"{arrival}-{deliveries}" for arrival, deliveries in sorted(feed.groupBy(day).count().collect())}
+    days = [arrival for arrival, label in labels.items() if label not in done]
+    if not days:
+        return None
+    deliveries = (
+        feed.where(F.col("arrived_ts") >= F.lit(start_of_day(days[0])))
+        .withColumn("step", F.array_position(F.lit(days), day) - 1)
+        .where(F.col("step") >= 0)
+    )
+    return Backlog([labels[arrival] for arrival in days], deliveries)

@@ -1,12 +1,13 @@
 """Parquet tables that jobs change batch by batch, exactly once.
 
-Each batch is an ordinary Spark write into a folder of its own, and counts only once Spark has left its success
-marker there. A job that stops halfway therefore leaves nothing visible, and a batch that is offered again is
-recognised by its label and skipped. A table has one writer at a time. Finished folders are never changed or removed.
+Each batch is an ordinary Spark write into a new folder, and counts only once a marker file has been put there. A job
+that stops halfway therefore leaves nothing visible, and a batch that is offered again is recognised by its label
+and skipped. A table has one writer at a time. No folder is ever changed or removed.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,132 +19,162 @@ from paysieve.operators.joins import lookup
 from paysieve.schemas import COUNT, FLAG, struct
 from paysieve.sources import files
 
-_MARKER = "_SUCCESS"
-_LEAVE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARKER = "_COMMITTED"
 
 
 class Batch(NamedTuple):
-    """A finished batch: the how-manieth it was, from 1, and what its writer called it."""
+    """A batch's place in its table, from 0, what its writer called it, and which attempt wrote it."""
 
     number: int
     label: str
+    attempt: str
 
-    @property
-    def folder(self) -> str:
-        return f"batch={self.number:09d}-{self.label}"
+    @classmethod
+    def from_folder(cls, name: str) -> "Batch":
+        number, attempt, label = name.removeprefix("batch=").split("-", 2)
+        return cls(int(number), label, attempt)
+
+    def __str__(self) -> str:
+        return f"{self.number:09d}-{self.attempt}-{self.label}"
 
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows. Labels consist of letters, digits and dashes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.batches = [Batch.from_folder(name) for name in files.folders_holding(spark, path, _MARKER)]
 
-    def batches(self) -> list[Batch]:
-        """The finished batches, oldest first."""
-        names = (name.removeprefix("batch=") for name in files.folders_holding(self.spark, self.path, _MARKER))
-        return [Batch(int(number), label) for number, label in (name.split("-", 1) for name in names)]
+    @property
+    def labels(self) -> list[str]:
+        """The labels of the batches so far, oldest first."""
+        return [batch.label for batch in self.batches]
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add ``rows`` as the next batch, unless one with this label is already there."""
-        batches = self.batches()
-        if all(batch.label != label for batch in batches):
-            writer = rows.to(self.schema).write.mode("overwrite").option(_LEAVE_MARKER, True)
-            writer.parquet(f"{self.path}/{Batch(len(batches) + 1, label).folder}")
-
-    def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all finished ones."""
-        folders = [f"{self.path}/{batch.folder}" for batch in (self.batches() if batches is None else batches)]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        if label not in self.labels:
+            [batch] = self._next_batches([label])
+            rows.to(self.schema).write.parquet(self._folder(batch))
+            self._commit(batch)
+
+    def append_series(self, labels: Sequence[str], rows: DataFrame) -> None:
+        """Add several new batches with one write. The column ``step`` is the index of a row's batch in ``labels``."""
+        batches = self._next_batches(labels)
+        placed = rows.withColumn("batch", F.get(F.lit([str(batch) for batch in batches]), F.col("step").cast("int")))
+        placed.to(struct(self.schema, batch=T.StringType())).write.partitionBy("batch").parquet(self.path, "append")
+        for batch in batches:
+            self._commit(batch)
+
+    def read(self, start: int = 0, stop: int | None = None) -> DataFrame:
+        """The rows of all batches, or of a slice of them."""
+        folders = [self._folder(batch) for batch in self.batches[start:stop]]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else empty_frame(self.spark, self.schema)
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one batch."""
-        return self.read([batch for batch in self.batches() if batch.label == label])
+        number = self.labels.index(label)
+        return self.read(number, number + 1)
+
+    def _next_batches(self, labels: Sequence[str]) -> list[Batch]:
+        attempt = uuid4().hex[:8]
+        return [Batch(number, label, attempt) for number, label in enumerate(labels, len(self.batches))]
+
+    def _folder(self, batch: Batch) -> str:
+        return f"{self.path}/batch={batch}"
+
+    def _commit(self, batch: Batch) -> None:
+        files.touch(self.spark, f"{self._folder(batch)}/{_MARKER}")
+        self.batches.append(batch)
 
 
 class KeyedTable:
     """A table in which a batch replaces or deletes all rows of the keys it names.
 
-    A batch writes only what changed. Reading lays the changes over the latest snapshot, and every
-    ``compact_every`` batches they are folded into a new one.
+    A batch writes only what changed. Reading lays the changes over the latest snapshot, and once ``compact_every``
+    batches have gathered they are folded into a new one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], compact_every: int = 30
+        self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], compact_every: int = 50
     ) -> None:
-        self.schema = schema
+        self.columns = schema.fieldNames()
         self.keys = list(keys)
         self.compact_every = compact_every
         # A snapshot's label is the number of change batches folded into it.
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         self._changes = AppendTable(spark, f"{path}/changes", struct(schema, _batch=COUNT, _deleted=FLAG))
 
+    @property
+    def labels(self) -> list[str]:
+        """The labels of the batches merged so far, oldest first."""
+        return self._changes.labels
+
     def create(self, rows: DataFrame) -> None:
         """Give a new table its first rows. Does nothing if it already got them."""
         self._snapshots.append("0", rows)
 
-    def labels(self) -> list[str]:
-        """The labels of the batches merged so far, oldest first."""
-        return [batch.label for batch in self._changes.batches()]
-
     def merge(self, label: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Replace what is stored for the keys of ``rows``, and delete the other keys found in ``replacing``."""
-        changes = rows.select(*self.schema.fieldNames(), F.lit(False).alias("_deleted"))
-        if replacing is not None:
-            deletions = replacing.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._write(label, changes)
+        self._write(label, _as_changes(rows, replacing, self.keys))
+
+    def merge_series(self, labels: Sequence[str], rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """:meth:`merge` several new batches with one write. ``step`` is the index of a row's batch in ``labels``."""
+        changes = _as_changes(rows, replacing, [*self.keys, "step"])
+        self._changes.append_series(labels, changes.withColumn("_batch", F.col("step") + len(self.labels)))
+        self._compact_if_due()
 
     def add(self, label: str, increments: DataFrame) -> None:
         """Add ``increments`` to a table of running totals. A key whose totals all return to zero is deleted."""
-        measures = [name for name in self.schema.fieldNames() if name not in self.keys]
+        measures = [name for name in self.columns if name not in self.keys]
         totals = (
             self.read()
             .unionByName(increments.withColumn("_touched", F.lit(True)), allowMissingColumns=True)
             .groupBy(*self.keys)
             .agg(*(F.sum(name).alias(name) for name in measures), F.some("_touched").alias("_touched"))
+            .where("_touched")
         )
-        self._write(label, totals.where("_touched").withColumn("_deleted", ~any_of(F.col(m) != 0 for m in measures)))
-
-    def compact(self) -> None:
-        """Fold all changes into a new snapshot."""
-        self._snapshots.append(str(len(self._changes.batches())), self.read())
+        self._write(label, totals.withColumn("_deleted", ~any_of(F.col(name) != 0 for name in measures)))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, changes = self._snapshot_and_changes()
+        changes = self._changes.read(self._folded)
         newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
-        live = ~F.col("_deleted") & (F.col("_batch") == F.col("_newest"))
-        changed = lookup(changes, newest, self.keys, "left_semi", live).select(*snapshot.columns)
-        return lookup(snapshot, newest, self.keys, "left_anti").unionByName(changed)
+        changed = lookup(_written(changes), newest, self.keys, "left_semi", F.col("_batch") == F.col("_newest"))
+        return lookup(self._snapshots.read(-1), newest, self.keys, "left_anti").union(changed.select(*self.columns))
 
     def read_with_outdated(self) -> DataFrame:
         """The current rows and some that they replaced. This needs no join, and serves where old rows lose anyway."""
-        snapshot, changes = self._snapshot_and_changes()
-        return snapshot.unionByName(self._written_rows(changes))
+        return self._snapshots.read(-1).union(_written(self._changes.read(self._folded)).select(*self.columns))
 
     def read_initial(self) -> DataFrame:
         """The rows that the table was created with."""
         return self._snapshots.read_batch("0")
 
-    def read_batch(self, label: str) -> DataFrame:
-        """The rows that one batch inserted or updated."""
-        return self._written_rows(self._changes.read_batch(label))
+    def read_series(self, start: int) -> DataFrame:
+        """The rows inserted or updated from batch number ``start`` on, with their batch as ``step``, from 0."""
+        return _written(self._changes.read(start)).select(*self.columns, (F.col("_batch") - start).alias("step"))
+
+    @property
+    def _folded(self) -> int:
+        return int(self._snapshots.labels[-1]) if self._snapshots.batches else 0
 
     def _write(self, label: str, changes: DataFrame) -> None:
-        number = len(self._changes.batches()) + 1
-        self._changes.append(label, changes.withColumn("_batch", F.lit(number)))
-        if number % self.compact_every == 0:
-            self.compact()
-
-    def _written_rows(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("_deleted")).select(*self.schema.fieldNames())
-
-    def _snapshot_and_changes(self) -> tuple[DataFrame, DataFrame]:
-        latest = sorted(self._snapshots.batches(), key=lambda batch: int(batch.label))[-1:]
-        folded = int(latest[0].label) if latest else 0
-        return self._snapshots.read(latest), self._changes.read(self._changes.batches()[folded:])
+        self._changes.append(label, changes.withColumn("_batch", F.lit(len(self.labels))))
+        self._compact_if_due()
+
+    def _compact_if_due(self) -> None:
+        if len(self.labels) - self._folded >= self.compact_every:
+            self._snapshots.append(str(len(self.labels)), self.read())
+
+
+def _as_changes(rows: DataFrame, replacing: DataFrame | None, identity: Sequence[str]) -> DataFrame:
+    changes = rows.withColumn("_deleted", F.lit(False))
+    if replacing is None:
+        return changes
+    return changes.unionByName(replacing.select(*identity, F.lit(True).alias("_deleted")), allowMissingColumns=True)
+
+
+def _written(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("_deleted"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.money import ratio
 from paysieve.functions.rules import any_of, incomplete, valid_amount
 from paysieve.operators.accounts import unlisted, with_parties
-from paysieve.operators.cleaning import clean_events, count_user_pairs, well_formed
+from paysieve.operators.cleaning import clean_events
 from paysieve.operators.frames import cached
 from paysieve.operators.joins import having_keys, lacking_keys
 from paysieve.operators.measures import daily_volume_change, user_days
@@ -27,16 +27,11 @@ class LiveVolume:
         self.days = KeyedTable(spark, f"{output}/daily_volume", struct(day=DATE, payments=COUNT, volume=MONEY), ["day"])
 
     def merge(self, label: str, payments: DataFrame) -> None:
-        stored = PAYMENT_VERSIONS.latest(having_keys(self.winners.read_with_outdated(), payments, TRANSACTIONS.key))
-        with cached(stored), cached(PAYMENT_VERSIONS.advances(stored, payments)) as advances:
-            displaced = having_keys(stored, advances, TRANSACTIONS.key)
-            change = daily_volume_change(added=self._counted(advances), withdrawn=self._counted(displaced))
-            # The totals go first: until the winners are stored too, a retry finds the same change again.
-            self.days.add(label, change)
-            self.winners.merge(label, advances)
-
-    def _counted(self, winners: DataFrame) -> DataFrame:
-        return count_user_pairs(well_formed(winners), self.clean_users)
+        stored = self.winners.read_with_outdated()
+        with cached(PAYMENT_VERSIONS.replacements(stored, payments)) as replacements:
+            # The totals go first: until the winners are stored too, a retry finds the same replacements again.
+            self.days.add(label, daily_volume_change(replacements, self.clean_users))
+            self.winners.merge(label, replacements.where(F.col("sign") > 0))
 
 
 class LiveActiveUsers:

@@ -1,10 +1,13 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from paysieve.session import configure
+from paysieve.session import STARTUP_SETTINGS, configure
+from paysieve.sources import files
+from tests.builders import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +16,12 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        # Tests run many tiny queries, so quick start-up matters more than peak speed.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -34,3 +43,65 @@ def sample_dir():
 def large_sample_dir():
     """Enough rows for models and estimates to be judged."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward():
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(awkward, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in awkward})
+
+
+@pytest.fixture
+def data_dir(tmp_path):
+    return str(tmp_path / "data")
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A context in which a job stops just before it marks as finished the first path that contains ``fragment``."""
+    touch = files.touch
+
+    @contextmanager
+    def stop_at(fragment):
+        def touch_or_stop(spark, path):
+            if fragment in path:
+                raise InterruptedError("stopped on purpose")
+            touch(spark, path)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(files, "touch", touch_or_stop)
+            yield
+
+    return stop_at
+
+
+@pytest.fixture
+def settings_of(spark):
+    """A context in which the session has other settings."""
+
+    @contextmanager
+    def changed(settings):
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+    return changed
