@@ -9,18 +9,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve import plans, streaming
-from paysieve.session import STARTUP_SETTINGS
+from paysieve.runtime.session import STARTUP_SETTINGS
 
 Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """All jobs by name: the public functions in ``plans`` and ``streaming`` that take ``(spark, data_dir)``."""
+    """All jobs by name: the functions in ``plans`` and ``streaming`` that take ``(spark, data_dir)``."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 
@@ -36,8 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
         for option, default in (job.__kwdefaults__ or {}).items():
-            kind = str if default is None else type(default)
-            command.add_argument(f"--{option.replace('_', '-')}", type=kind, default=default, help="default: %(default)s")
+            flag, kind = f"--{option.replace('_', '-')}", str if default is None else type(default)
+            command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
     return parser
 
 

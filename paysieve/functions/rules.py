@@ -11,6 +11,8 @@ from paysieve.schemas import Entity
 
 # The largest amount that a payment can plausibly have, in any currency.
 MAX_AMOUNT = 100000
+# How long after a confirmation in the app its payment may be recorded.
+PAYMENT_LAG_SECONDS = 300
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -20,7 +22,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def incomplete(entity: Entity) -> Column:
     """Whether the row lacks one of the entity's required fields."""
-    return reduce(operator.or_, (F.col(name).isNull() for name in entity.required))
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in entity.required))
 
 
 def valid_amount(ceiling: int = MAX_AMOUNT) -> Column:

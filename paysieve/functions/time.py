@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paysieve.functions.integers import quotient
+
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -16,9 +18,7 @@ WEEK = timedelta(weeks=1)
 DEFAULT_MONTH = "2026-01"
 
 # ISO 8601 with up to six decimals and an explicit zone. Whether the date exists is left to the cast.
-_ISO_INSTANT = (
-    r"\A(?!0000)\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:[0-5]\d)\z"
-)
+_ISO_INSTANT = r"\A(?!0000)\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:[0-5]\d)\z"
 
 
 def micros(span: timedelta) -> int:
@@ -34,7 +34,7 @@ def start_of_day(day: date | str) -> datetime:
 def time_slot(ts: Column | str, width: timedelta) -> Column:
     """Number of the ``width``-long slot that holds ``ts``. Slot 0 starts at the epoch."""
     instant, size = F.unix_micros(ts), F.lit(micros(width))
-    return F.call_function("div", instant - F.pmod(instant, size), size)
+    return quotient(instant - F.pmod(instant, size), size)
 
 
 def time_floor(ts: Column | str, width: timedelta) -> Column:

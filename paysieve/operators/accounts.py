@@ -15,10 +15,14 @@ from paysieve.operators.ranking import first_per_group
 from paysieve.schemas import PARTIES
 
 
+def each_party() -> Column:
+    """A generator that gives a payment two rows of ``role`` and ``user_id``: its sender's and its receiver's."""
+    return rows_of({"role": F.lit(role), "user_id": F.col(f"{role}_user_id")} for role in PARTIES)
+
+
 def user_mentions(transactions: DataFrame, events: DataFrame) -> DataFrame:
     """One row of ``role``, ``user_id`` and ``ts`` for every time that a payment or an event names a user."""
-    parties = rows_of({"role": F.lit(role), "user_id": F.col(f"{role}_user_id")} for role in PARTIES)
-    in_payments = transactions.select(parties, F.col("created_ts").alias("ts"))
+    in_payments = transactions.select(each_party(), F.col("created_ts").alias("ts"))
     in_events = events.select(F.lit("event_user").alias("role"), "user_id", F.col("event_ts").alias("ts"))
     return in_payments.unionByName(in_events).where(F.col("user_id").isNotNull())
 

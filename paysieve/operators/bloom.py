@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.integers import bit_mask
 from paysieve.functions.rules import any_of
 from paysieve.operators.joins import lookup
 
@@ -42,5 +43,4 @@ def _block(column: str, blocks: int) -> Column:
 
 def _bits(column: str) -> dict[str, Column]:
     digest = F.xxhash64(F.lit("bits"), column)
-    places = (F.shiftrightunsigned(digest, 6 * index).bitwiseAND(63).cast("int") for index in range(len(_WORDS)))
-    return {word: F.call_function("shiftleft", F.lit(1).cast("long"), place) for word, place in zip(_WORDS, places)}
+    return {word: bit_mask(F.shiftrightunsigned(digest, 6 * index).bitwiseAND(63)) for index, word in enumerate(_WORDS)}

@@ -1,6 +1,6 @@
 """Small helpers for putting DataFrames together."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
@@ -9,12 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysieve.schemas import ENTITIES, Entity
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def per_entity(examine: Callable[[Entity], DataFrame]) -> DataFrame:
+    """The findings for all three entities in one frame, with the entity's name in front as ``table_name``."""
+    return stack(examine(entity).select(F.lit(entity.name).alias("table_name"), "*") for entity in ENTITIES)
+
+
 def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns each input row into one row per record. All records have the same fields."""
     structs = (F.struct(*(value.alias(name) for name, value in record.items())) for record in records)

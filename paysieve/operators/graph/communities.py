@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import chosen
-from paysieve.operators.graph.numbering import both_ways
+from paysieve.operators.graph.edges import both_ways, node_names, relabel
 from paysieve.operators.joins import lookup
-from paysieve.sources.workspace import materialize, materialize_measuring
+from paysieve.runtime.workspace import materialize, materialize_measuring
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_SHARE = 0.6
@@ -24,22 +24,15 @@ def find_communities(edges: DataFrame, seed: int, max_passes: int) -> DataFrame:
     keeps a hub from pulling everyone into its own. Nodes are numbered by a hash of their name, so that the result
     does not depend on partitioning; two names with the same 64-bit hash would merely share a community.
     """
-    edges = materialize(edges)
-    arcs = materialize(_sum_parallel(both_ways(edges).withColumns({end: F.xxhash64(end) for end in ("src", "dst")})))
+    arcs = _sum_parallel(both_ways(edges).withColumns({end: F.xxhash64(end) for end in ("src", "dst")}))
     groups = _settle(arcs, seed, max_passes, min_share=0.0)
-
-    between_groups = arcs
-    for end in ("src", "dst"):
-        between_groups = lookup(between_groups, groups, {end: "node"}).withColumn(end, F.col("label")).drop("label")
-    merged = _settle(materialize(_sum_parallel(between_groups)), seed, max_passes // 2, _MERGE_SHARE)
-
-    names = edges.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
-    grouped = names.withColumn("node", F.xxhash64("name")).join(groups, "node")
+    merged = _settle(_sum_parallel(relabel(arcs, groups)), seed, max_passes // 2, _MERGE_SHARE)
+    grouped = node_names(edges).withColumn("node", F.xxhash64("name")).join(groups, "node")
     return lookup(grouped, merged.toDF("group", "community"), {"label": "group"}).select("name", "community")
 
 
 def _sum_parallel(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    return materialize(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
 def _settle(arcs: DataFrame, seed: int, max_passes: int, min_share: float) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.operators.graph.numbering import both_ways, number_nodes
+from paysieve.operators.graph.edges import both_ways, number_nodes, relabel
 from paysieve.operators.joins import lookup
-from paysieve.sources.workspace import materialize, materialize_measuring
+from paysieve.runtime.workspace import materialize, materialize_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,9 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct links between different groups."""
-    for end in ("src", "dst"):
-        links = lookup(links, merge, {end: "node"}).withColumn(end, F.col("group")).drop("group")
-    ordered = links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    ordered = relabel(links, merge).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     return ordered.where(F.col("src") != F.col("dst")).distinct()
 
 

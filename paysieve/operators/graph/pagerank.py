@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.money import ratio
-from paysieve.operators.graph.numbering import number_nodes
+from paysieve.operators.graph.edges import number_nodes
 from paysieve.operators.joins import lookup
-from paysieve.sources.workspace import materialize, materialize_measuring
+from paysieve.runtime.workspace import materialize, materialize_measuring
 
 # The number of iterations in one query. They share one shuffle of the edges.
 _STRIDE = 10
@@ -51,4 +51,5 @@ def _flows(edges: DataFrame, nodes: DataFrame, even: DataFrame) -> DataFrame:
 
 def _pass_on(scores: DataFrame, flows: DataFrame, damping: float) -> DataFrame:
     received = F.col("score") * F.col("fraction") * damping + F.col("even_share") * (1 - damping)
-    return lookup(flows, scores, {"src": "node"}).groupBy(F.col("dst").alias("node")).agg(F.sum(received).alias("score"))
+    by_receiver = lookup(flows, scores, {"src": "node"}).groupBy(F.col("dst").alias("node"))
+    return by_receiver.agg(F.sum(received).alias("score"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paysieve.operators.frames import rows_of, stack
 from paysieve.operators.joins import lookup
-from paysieve.sources.workspace import materialize, materialize_measuring
+from paysieve.runtime.workspace import materialize, materialize_measuring
 
 # The number of levels that the search advances in one query. They share one shuffle of the edges.
 _STRIDE = 6

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.money import money_or_zero, ratio, times
 from paysieve.functions.rules import succeeded
-from paysieve.functions.time import utc_date
+from paysieve.functions.time import utc_date, utc_midnight
+from paysieve.operators.accounts import each_party
 from paysieve.operators.cleaning import count_user_pairs, well_formed
-from paysieve.operators.frames import rows_of
-from paysieve.schemas import PARTIES
 
 
 def volume_by(payments: DataFrame, *keys: Column | str) -> DataFrame:
@@ -44,11 +43,10 @@ def sender_totals(payments: DataFrame) -> DataFrame:
 
 def party_totals(payments: DataFrame) -> DataFrame:
     """Per user in successful payments: the number and the sum of those sent and received, and ``first_sent_ts``."""
-    sides = rows_of({"user_id": F.col(f"{role}_user_id"), "sent": F.lit(role == "sender")} for role in PARTIES)
-    sent, amount = F.col("sent"), F.col("amount")
+    sent, amount = F.col("role") == "sender", F.col("amount")
     return (
         payments.where(succeeded())
-        .select(sides, "amount", "created_ts")
+        .select(each_party(), "amount", "created_ts")
         .groupBy("user_id")
         .agg(
             F.count_if(sent).alias("sent_payments"),
@@ -69,3 +67,8 @@ def user_days(events: DataFrame) -> DataFrame:
 def daily_active_users(events: DataFrame) -> DataFrame:
     """The exact number of different users per UTC ``day``. A busy day is spread over tasks by user."""
     return user_days(events).groupBy("day").agg(F.count("*").alias("dau"))
+
+
+def active_users_at_midnight(events: DataFrame) -> DataFrame:
+    """:func:`daily_active_users` with each ``day`` given as its UTC midnight, as the time axis of a chart wants it."""
+    return daily_active_users(events).withColumn("day", utc_midnight("day"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.rules import any_of
 from paysieve.operators.joins import lookup
-from paysieve.sources.workspace import materialize
+from paysieve.runtime.workspace import materialize
 
 # Values within about 0.1% of each other share a band.
 _BANDS_PER_LOG_UNIT = 1000

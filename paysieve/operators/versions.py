@@ -35,7 +35,7 @@ class Versioning:
         return first_per_group(versions.where(F.col(self.key).isNotNull()), [self.key], self.order)
 
     def replacements(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The ``incoming`` rows that become current, with ``sign`` 1, and the ``stored`` ones they displace, with -1."""
+        """The ``incoming`` rows that become current (``sign`` 1) and the ``stored`` ones they displace (-1)."""
         # Of two equal rows the stored one comes first, so a redelivery replaces nothing.
         winner_step = F.first("step").over(self._best_first)
         return (
@@ -46,7 +46,7 @@ class Versioning:
         )
 
     def advances(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The rows that change the current state when batches of ``incoming`` are merged in the order of their ``step``.
+        """The rows that change the current state when the batches of ``incoming`` are merged in ``step`` order.
 
         Those are the rows that win within their batch and beat everything ``stored`` or in an earlier batch.
         ``stored`` is read once, however many batches there are.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.draws import DEFAULT_SEED, random_bits
 from paysieve.operators.ranking import top_per_group
 from paysieve.plans.inputs import Inputs
-from paysieve.sources.workspace import materialize
+from paysieve.runtime.workspace import materialize
 
 STRATUM = ["currency", "status"]
 

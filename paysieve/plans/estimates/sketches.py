@@ -12,8 +12,8 @@ from paysieve.operators.bloom import build_filter, certainly_absent
 from paysieve.operators.cleaning import silver_transaction_rows
 from paysieve.operators.frames import rows_of
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.workspace import output_folder
 from paysieve.sources.tables import write_table
-from paysieve.sources.workspace import output_folder
 
 PERCENTILES = (1, 25, 50, 75, 90, 95, 99)
 

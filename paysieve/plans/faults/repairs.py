@@ -8,7 +8,6 @@ from paysieve.functions.money import cap, round_to_cents
 from paysieve.functions.time import DEFAULT_MONTH, MINUTE, Month, shift
 from paysieve.operators.joins import lookup
 from paysieve.plans.inputs import Inputs
-from paysieve.schemas import TRANSACTIONS
 
 MAX_MINUTES_AFTER_SIGNUP = 60
 
@@ -20,8 +19,9 @@ def move_after_signup(payments: DataFrame, users: DataFrame, seed: int) -> DataF
     """
     signups = users.groupBy("user_id").agg(F.max("signup_ts").alias("latest_signup_ts"))
     too_early = F.coalesce(F.col("created_ts") < F.col("latest_signup_ts"), F.lit(False))
-    # Drawn from the whole row, because rows without an id need an even draw too.
-    minutes = random_integer(seed, "signup repair", *TRANSACTIONS.columns, low=1, high=MAX_MINUTES_AFTER_SIGNUP)
+    # The id alone would give all rows without one the same draw.
+    identity = ("transaction_id", "created_ts", "sender_user_id")
+    minutes = random_integer(seed, "signup repair", *identity, low=1, high=MAX_MINUTES_AFTER_SIGNUP)
     moved = F.when(too_early, shift("latest_signup_ts", minutes, MINUTE)).otherwise(F.col("created_ts"))
     return (
         lookup(payments, signups, {"sender_user_id": "user_id"}, "left")

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import DEFAULT_SEED
-from paysieve.functions.rules import all_labels
+from paysieve.functions.rules import all_labels, any_of
 from paysieve.operators import cleaning
 from paysieve.operators.frames import stack
-from paysieve.operators.joins import having_keys
 from paysieve.plans.faults import injection
 from paysieve.plans.faults.injection import Fault
 from paysieve.plans.faults.repairs import move_after_signup
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.workspace import materialize, output_folder
 from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS, Entity
 from paysieve.sources.csv_files import write_csv
 from paysieve.sources.tables import write_table
-from paysieve.sources.workspace import materialize, output_folder
 
 _CLEANERS = {TRANSACTIONS.name: cleaning.clean_payments, APP_EVENTS.name: cleaning.clean_events}
 
@@ -48,15 +47,20 @@ def count_survivors(
     """
     clean, key = _CLEANERS[entity.name], entity.key
     eligible = materialize(clean(raw, clean_users).select(key).distinct())
+    hit_rows = materialize(raw.where(any_of(fault.hits for fault in faults.values())))
+    eligible_ids = F.lit(eligible.count()).cast("long")
     results = []
     for name, fault in faults.items():
-        corrupted = eligible.where(fault.hits)
-        write_table(corrupted.toDF("record_id"), output, "corrupted_ids", fault=name)
-        survivors = having_keys(corrupted, clean(fault.apply(raw.where(fault.hits)), clean_users), key)
-        counts = eligible.select(
-            F.lit(name).alias("fault"), F.count("*").alias("eligible_ids"), F.count_if(fault.hits).alias("chosen_ids")
+        corrupted = write_table(eligible.where(fault.hits).toDF("record_id"), output, "corrupted_ids", fault=name)
+        still_clean = clean(fault.apply(hit_rows), clean_users).select(key).distinct()
+        results.append(
+            corrupted.join(still_clean, F.col("record_id") == F.col(key), "left").select(
+                F.lit(name).alias("fault"),
+                eligible_ids.alias("eligible_ids"),
+                F.count("*").alias("chosen_ids"),
+                F.count(key).alias("surviving_ids"),
+            )
         )
-        results.append(counts.withColumn("surviving_ids", survivors.agg(F.count("*")).scalar()))
     return stack(results)
 
 

@@ -5,8 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.operators import cleaning
+from paysieve.runtime.session import configure
 from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS
-from paysieve.session import configure
 from paysieve.sources.tables import read_table
 
 

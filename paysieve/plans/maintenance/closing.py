@@ -7,8 +7,8 @@ from paysieve.functions.time import DEFAULT_MONTH, Month
 from paysieve.operators.cleaning import silver_transaction_rows
 from paysieve.operators.frames import cached
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.workspace import output_folder
 from paysieve.sources.tables import write_table
-from paysieve.sources.workspace import output_folder
 
 CLOSED_TABLE = "monthly_payments"
 REVIEW_TABLE = "off_window_payments"

@@ -7,10 +7,10 @@ from paysieve.operators.joins import having_keys
 from paysieve.operators.timeline import carry
 from paysieve.operators.versions import settled_changes
 from paysieve.plans.inputs import Inputs
-from paysieve.schemas import INSTANT, USER_FEED, USERS, struct
+from paysieve.runtime.workspace import materialize, output_folder
+from paysieve.schemas import INSTANT, USERS, USER_FEED, struct
 from paysieve.sources.feeds import find_backlog
 from paysieve.sources.stored import AppendTable, KeyedTable
-from paysieve.sources.workspace import materialize, output_folder
 
 HISTORY = struct(USERS.schema, valid_from=INSTANT, valid_to=INSTANT)
 
@@ -19,7 +19,8 @@ def real_changes(deliveries: DataFrame) -> DataFrame:
     """The changes that leave an account in another state than the change before."""
     states = settled_changes(deliveries).select("user_id", "changed_ts", F.struct(*USERS.columns[1:]).alias("state"))
     compared = carry(states, "user_id", "changed_ts", "state", "previous_state")
-    return compared.where(~F.col("state").eqNullSafe(F.col("previous_state"))).select("user_id", "state.*", "changed_ts")
+    differs = ~F.col("state").eqNullSafe(F.col("previous_state"))
+    return compared.where(differs).select("user_id", "state.*", "changed_ts")
 
 
 def as_intervals(changes: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from paysieve.operators.accounts import unlisted, with_parties
 from paysieve.operators.joins import lacking_keys
 from paysieve.operators.versions import ACCOUNT_CHANGES
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.workspace import output_folder
 from paysieve.schemas import FLAG, PARTIES, TRANSACTIONS, USERS, struct
 from paysieve.sources.stored import KeyedTable
-from paysieve.sources.workspace import output_folder
 
 RECOVERED_SILVER = struct(TRANSACTIONS.schema, recovered=FLAG)
 

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from paysieve.functions.money import money_or_zero
 from paysieve.operators import cleaning
 from paysieve.operators.frames import stack
-from paysieve.operators.joins import having_keys, lacking_keys
+from paysieve.operators.joins import lacking_keys
 from paysieve.operators.measures import daily_active_users, daily_volume, daily_volume_change, user_days
 from paysieve.operators.versions import PAYMENT_VERSIONS
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.workspace import materialize, output_folder
 from paysieve.schemas import COUNT, DATE, MONEY, struct
 from paysieve.sources.stored import KeyedTable
-from paysieve.sources.workspace import materialize, output_folder
 
 DAILY_METRICS = struct(day=DATE, volume=MONEY, dau=COUNT)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from paysieve.operators.cleaning import repeat_per_user_pair, well_formed
 from paysieve.operators.versions import ACCOUNT_CHANGES, PAYMENT_VERSIONS, Versioning
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.workspace import output_folder
 from paysieve.schemas import COUNT, INSTANT, TRANSACTIONS, USERS, struct
 from paysieve.sources.feeds import find_backlog
 from paysieve.sources.stored import KeyedTable
-from paysieve.sources.workspace import output_folder
 
 
 def current_payments_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -1,15 +1,14 @@
 """The bronze layer: delivered records as typed tables, with nothing cleaned."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paysieve.operators.frames import cached, stack
+from paysieve.operators.frames import cached, per_entity
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.session import configure
+from paysieve.runtime.workspace import output_folder
 from paysieve.schemas import APP_EVENTS, ENTITIES, TRANSACTIONS, USERS, Entity
-from paysieve.session import configure
 from paysieve.sources import csv_files
 from paysieve.sources.tables import write_table
-from paysieve.sources.workspace import output_folder
 
 
 def load_entity(spark: SparkSession, entity: Entity, input_dir: str, output: str) -> DataFrame:
@@ -21,17 +20,17 @@ def load_entity(spark: SparkSession, entity: Entity, input_dir: str, output: str
 
 
 def load_bronze_users(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load the user CSV files into ``bronze_users``; malformed lines go to ``rejected_users_lines``."""
+    """Load the user CSV files into ``bronze_users``, and bad lines into ``rejected_users_lines``."""
     return load_entity(spark, USERS, data_dir, output_folder(spark, output))
 
 
 def load_bronze_transactions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load the payment CSV files into ``bronze_transactions``; malformed lines go to ``rejected_transactions_lines``."""
+    """Load the payment CSV files into ``bronze_transactions``, and bad lines into ``rejected_transactions_lines``."""
     return load_entity(spark, TRANSACTIONS, data_dir, output_folder(spark, output))
 
 
 def load_bronze_app_events(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load the event CSV files into ``bronze_app_events``; malformed lines go to ``rejected_app_events_lines``."""
+    """Load the event CSV files into ``bronze_app_events``, and bad lines into ``rejected_app_events_lines``."""
     return load_entity(spark, APP_EVENTS, data_dir, output_folder(spark, output))
 
 
@@ -44,7 +43,4 @@ def export_csv_files(spark: SparkSession, data_dir: str, *, output: str | None =
     output = output_folder(spark, output)
     for entity in ENTITIES:
         csv_files.write_csv(inputs.table(entity.bronze), f"{output}/{entity.name}")
-    return stack(
-        csv_files.read_records(spark, f"{output}/{entity.name}").select(F.lit(entity.name).alias("table_name"), "record")
-        for entity in ENTITIES
-    )
+    return per_entity(lambda entity: csv_files.read_records(spark, f"{output}/{entity.name}"))

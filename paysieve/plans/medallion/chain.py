@@ -12,13 +12,13 @@ from paysieve.operators.measures import daily_active_users
 from paysieve.plans.medallion import gold
 from paysieve.plans.medallion.bronze import load_entity
 from paysieve.plans.quality.anomalies import count_anomalies
+from paysieve.runtime import files
+from paysieve.runtime.session import configure
+from paysieve.runtime.workspace import output_folder
 from paysieve.schemas import APP_EVENTS, ENTITIES, TRANSACTIONS, USERS
-from paysieve.session import configure
-from paysieve.sources import files
 from paysieve.sources.catalog import Namespace
 from paysieve.sources.csv_files import delivery_path
 from paysieve.sources.tables import read_table, table_path, write_table
-from paysieve.sources.workspace import output_folder
 
 ANOMALY_REPORT = "anomaly_report"
 

@@ -3,12 +3,10 @@
 The payment metrics accept the silver table or its compact form with a ``copies`` column.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.time import utc_midnight
-from paysieve.operators.frames import rows_of
-from paysieve.operators.measures import daily_active_users, sender_totals, volume_by
+from paysieve.operators.measures import active_users_at_midnight, daily_active_users, sender_totals, volume_by
 from paysieve.plans.inputs import Inputs
 from paysieve.plans.medallion.silver import Layer, bronze_layer, clean_layer, publish_layer
 from paysieve.sources.catalog import publish
@@ -28,23 +26,16 @@ def typical_payment_size(silver_payments: DataFrame) -> DataFrame:
     return sender_totals(silver_payments).agg(F.avg("mean_amount").alias("avg_transaction_size_per_user"))
 
 
-def active_users_at_midnight(events: DataFrame) -> DataFrame:
-    """Daily active users with each ``day`` given as its UTC midnight, as time axes of charts want it."""
-    return daily_active_users(events).withColumn("day", utc_midnight("day"))
-
-
 def all_metrics(silver: Layer) -> DataFrame:
     """The three metrics as rows of ``metric``, ``day`` and ``value``. Both payment metrics come from one pass."""
-
-    def scalar(metric: str, value: Column) -> dict[str, Column]:
-        return {"metric": F.lit(metric), "day": F.lit(None).cast("timestamp"), "value": value.cast("double")}
-
-    totals = sender_totals(silver.transactions).agg(F.sum("volume").alias("total"), F.avg("mean_amount").alias("mean"))
-    scalars = [scalar("total_volume_transacted", F.col("total")), scalar("avg_transaction_size_per_user", F.col("mean"))]
-    daily = active_users_at_midnight(silver.app_events)
-    return totals.select(rows_of(scalars)).unionByName(
-        daily.select(F.lit("dau").alias("metric"), "day", F.col("dau").cast("double").alias("value"))
+    scalars = sender_totals(silver.transactions).agg(
+        F.sum("volume").cast("double").alias("total_volume_transacted"),
+        F.avg("mean_amount").alias("avg_transaction_size_per_user"),
+    )
+    daily = active_users_at_midnight(silver.app_events).select(
+        F.lit("dau").alias("metric"), "day", F.col("dau").cast("double").alias("value")
     )
+    return daily.unionByName(scalars.unpivot([], None, "metric", "value"), allowMissingColumns=True)
 
 
 def gold_total_volume_transacted(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

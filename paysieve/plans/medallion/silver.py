@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.functions.time import Month
 from paysieve.operators import cleaning
 from paysieve.operators.versions import PAYMENT_VERSIONS
 from paysieve.plans.inputs import Inputs
@@ -50,13 +51,18 @@ def silver_users(spark: SparkSession, data_dir: str, *, output: str | None = Non
     return publish(Inputs(spark, data_dir).clean_users, USERS.silver, output)
 
 
-def silver_transactions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def silver_transactions(
+    spark: SparkSession, data_dir: str, *, month: str | None = None, output: str | None = None
+) -> DataFrame:
     """Publish the latest version of each payment, if it is complete, in range and between signed-up users.
 
-    A payment appears once per matching pair of user rows, so a repeated user id repeats it.
+    A payment appears once per matching pair of user rows, so a repeated user id repeats it. Payments of all dates
+    stay unless a reporting ``month`` is given.
     """
     inputs = Inputs(spark, data_dir)
     payments = cleaning.silver_transaction_rows(inputs.transactions, inputs.clean_users)
+    if month:
+        payments = payments.where(Month.parse(month).contains(payments.created_ts))
     return publish(payments, TRANSACTIONS.silver, output)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from paysieve.functions.rules import MAX_AMOUNT
 from paysieve.operators.frames import stack
 from paysieve.plans.medallion import gold
+from paysieve.runtime.session import configure
 from paysieve.schemas import ENTITIES
-from paysieve.session import configure
 from paysieve.sources.catalog import Namespace
 from paysieve.sources.tables import table_path
 

@@ -1,4 +1,4 @@
-"""What the yes-or-no models share: encoding categories, training, storing and scoring."""
+"""What the yes-or-no models share: training, storing and scoring."""
 
 import operator
 
@@ -7,16 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.categories import fold
-from paysieve.schemas import CATEGORIES
-
-# The day from which the models predict instead of learn, unless a job is given another.
-DEFAULT_CUTOFF = "2026-01-25"
-
-
-def one_hot(text: str, category: str) -> list[Column]:
-    """One flag for each known value of the category. A null or unseen value sets none of them."""
-    return [fold(text) == known.lower() for known in CATEGORIES[category]]
+from paysieve.plans.models.features import as_numbers
 
 
 def train(examples: DataFrame, features: list[Column], outcome: str, path: str) -> LogisticRegressionModel:
@@ -27,17 +18,14 @@ def train(examples: DataFrame, features: list[Column], outcome: str, path: str)
     blanks = examples.sparkSession.range(2, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), len(features))), F.col("id").cast("double")
     )
-    labelled = examples.select(array_to_vector(_numbers(features)), F.col(outcome).cast("double"))
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(labelled.union(blanks).toDF("features", "label"))
+    labelled = examples.select(array_to_vector(as_numbers(features)), F.col(outcome).cast("double"))
+    regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
+    model = regression.fit(labelled.union(blanks).toDF("features", "label"))
     model.write().overwrite().save(path)
     return model
 
 
 def probability(features: list[Column], model: LogisticRegressionModel) -> Column:
     """The model's prediction as a plain expression, which needs neither vectors nor the model on the executors."""
-    terms = F.zip_with(_numbers(features), F.lit(model.coefficients.toArray().tolist()), operator.mul)
+    terms = F.zip_with(as_numbers(features), F.lit(model.coefficients.toArray().tolist()), operator.mul)
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), operator.add)))
-
-
-def _numbers(features: list[Column]) -> Column:
-    return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))

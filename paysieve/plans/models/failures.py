@@ -10,16 +10,16 @@ from paysieve.operators.accounts import first_profiles
 from paysieve.operators.joins import lookup
 from paysieve.plans.inputs import Inputs
 from paysieve.plans.models import classifier
-from paysieve.plans.models.classifier import DEFAULT_CUTOFF, one_hot
+from paysieve.plans.models.features import DEFAULT_CUTOFF, one_hot
+from paysieve.runtime.workspace import materialize, output_folder
 from paysieve.schemas import PARTIES
-from paysieve.sources.workspace import materialize, output_folder
 
 _PROFILE = ("signup_ts", "country", "kyc_status")
 _NIGHT_ENDS = 6
 
 
 def decided_payments(payments: DataFrame, clean_users: DataFrame) -> DataFrame:
-    """The payments that succeeded or ``failed``, with the profile of both parties in place of the status and the ids."""
+    """The payments that succeeded or ``failed``, with both parties' profiles in place of the status and their ids."""
     profiles = first_profiles(clean_users)
     decided = payments.where(succeeded() | failed()).withColumn("failed", failed()).drop("status")
     for role in PARTIES:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.time import DAY, HOUR, WEEK, elapsed, shift, start_of_day, time_floor, utc_date, utc_hour
 from paysieve.plans.inputs import Inputs
-from paysieve.plans.models.classifier import DEFAULT_CUTOFF
+from paysieve.plans.models.features import DEFAULT_CUTOFF, as_numbers
+from paysieve.runtime.workspace import materialize_measuring
 from paysieve.schemas import CATEGORIES
-from paysieve.sources.workspace import materialize_measuring
 
 CHANNELS = CATEGORIES["channel"]
 _MID_MONTH = 15
@@ -61,7 +61,7 @@ def forecast_counts(payments: DataFrame, cutoff: datetime, history_days: int, ho
         is_pay_day(day),
         elapsed(F.lit(cutoff), "hour_start", WEEK),
     ]
-    described = hours.withColumn("features", array_to_vector(F.array(*(f.cast("double") for f in features))))
+    described = hours.withColumn("features", array_to_vector(as_numbers(features)))
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="actual", predictionCol="forecast", regParam=1e-4, tol=1e-3
     )

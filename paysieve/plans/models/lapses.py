@@ -10,9 +10,9 @@ from paysieve.functions.time import DAY, elapsed, start_of_day, utc_date, utc_mi
 from paysieve.operators.accounts import first_profiles
 from paysieve.plans.inputs import Inputs
 from paysieve.plans.models import classifier
-from paysieve.plans.models.classifier import DEFAULT_CUTOFF, one_hot
-from paysieve.plans.reporting.journeys import CONFIRM
-from paysieve.sources.workspace import materialize, output_folder
+from paysieve.plans.models.features import DEFAULT_CUTOFF, one_hot
+from paysieve.runtime.workspace import materialize, output_folder
+from paysieve.schemas import CONFIRM
 
 # A user is active with an event in the days before a cutoff, and lapses without one in the days from it.
 ACTIVE_DAYS = 14
@@ -22,7 +22,7 @@ TRAINING_LEADS = (7, 10)
 
 
 def activity_at_cutoffs(events: DataFrame, clean_users: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """One row per ``cutoff`` and user active at it: the profile, the activity before it, and whether they ``lapsed``."""
+    """One row per ``cutoff`` and user active at it: the profile, earlier activity, and whether they ``lapsed``."""
     first, last = start_of_day(min(cutoffs) - ACTIVE_DAYS * DAY), start_of_day(max(cutoffs) + LAPSE_DAYS * DAY)
     daily = (
         events.where((F.col("event_ts") >= F.lit(first)) & (F.col("event_ts") < F.lit(last)))
@@ -66,7 +66,7 @@ def lapse_features() -> list[Column]:
 def user_lapse_model(
     spark: SparkSession, data_dir: str, *, cutoff: str = DEFAULT_CUTOFF, output: str | None = None
 ) -> DataFrame:
-    """Learn from earlier cutoffs who stays away for a week, store the model, and score the users active at ``cutoff``."""
+    """Learn from earlier cutoffs who stays away for a week, store the model, and score those active at ``cutoff``."""
     inputs, day = Inputs(spark, data_dir), date.fromisoformat(cutoff)
     cutoffs = [day, *(day - lead * DAY for lead in TRAINING_LEADS)]
     users = materialize(activity_at_cutoffs(inputs.clean_events, inputs.clean_users, cutoffs))

@@ -7,7 +7,7 @@ payments at each level, and a payment scores the summed surprise of its levels.
 import math
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.rules import any_of
@@ -16,8 +16,8 @@ from paysieve.operators.accounts import with_account, with_standing
 from paysieve.operators.joins import lookup
 from paysieve.operators.measures import user_days
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.workspace import materialize
 from paysieve.schemas import CATEGORIES
-from paysieve.sources.workspace import materialize
 
 Surprises = dict[str, dict[int, float]]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.draws import DEFAULT_SEED
 from paysieve.operators.measures import party_totals
 from paysieve.plans.inputs import Inputs
-from paysieve.sources.workspace import materialize
+from paysieve.runtime.workspace import materialize
 
 # Each feature and the total that it is the logarithm of.
 FEATURES = {

@@ -8,11 +8,11 @@ from paysieve.functions.money import ratio
 from paysieve.functions.rules import succeeded
 from paysieve.operators.graph.communities import find_communities
 from paysieve.operators.graph.components import connected_components
-from paysieve.operators.graph.numbering import both_ways
+from paysieve.operators.graph.edges import both_ways
 from paysieve.operators.graph.pagerank import pagerank
 from paysieve.operators.joins import lookup
 from paysieve.plans.inputs import Inputs
-from paysieve.sources.workspace import materialize
+from paysieve.runtime.workspace import materialize
 
 
 def transfers(payments: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.rules import valid_amount
-from paysieve.operators.accounts import unlisted, with_parties
+from paysieve.operators.accounts import unlisted, with_account, with_parties
 from paysieve.operators.frames import rows_of, stack
 from paysieve.operators.joins import lacking_keys, lookup
 from paysieve.plans.inputs import Inputs
@@ -28,7 +28,8 @@ def events_of_unknown_users(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def payments_with_unknown_party(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """The payments with a null or unknown party, flagged by role, once per user row of the other party."""
-    flagged = _orphaned(transactions, users).select(
+    orphans = with_parties(transactions, users).where(unlisted(*PARTIES))
+    flagged = orphans.select(
         *transactions.columns,
         *(unlisted(role).alias(f"{role}_missing") for role in PARTIES),
         F.when(unlisted("sender"), F.col("receiver_user_id")).otherwise(F.col("sender_user_id")).alias("other_party"),
@@ -37,14 +38,26 @@ def payments_with_unknown_party(transactions: DataFrame, users: DataFrame) -> Da
 
 
 def count_anomalies(users: DataFrame, transactions: DataFrame, events: DataFrame) -> DataFrame:
-    """The six rows of the anomaly report, zero counts included."""
-    rows_of_known_party = F.coalesce("sender_rows", "receiver_rows", F.lit(1))
+    """The six rows of the anomaly report, zero counts included.
+
+    Each table is read once, and its rows are counted per user or pair of users before those are looked up.
+    """
+    rows = F.col("rows")
+    pairs = transactions.groupBy("sender_user_id", "receiver_user_id").agg(
+        F.count("*").alias("rows"), F.count_if(~valid_amount()).alias("invalid")
+    )
+    per_row_of_known_party = rows * F.coalesce("sender_rows", "receiver_rows", F.lit(1))
+    payment_counts = {
+        TOTAL_ROWS: rows,
+        INVALID_AMOUNT: F.col("invalid"),
+        UNKNOWN_PARTY: F.when(unlisted(*PARTIES), per_row_of_known_party),
+    }
+    event_users = events.groupBy("user_id").agg(F.count("*").alias("rows"))
+    event_counts = {TOTAL_ROWS: rows, UNKNOWN_EVENT_USER: F.when(F.isnotnull("user_id") & unlisted("user"), rows)}
     checks = [
-        _counts(users, USERS, {TOTAL_ROWS: F.count("*")}),
-        _counts(transactions, TRANSACTIONS, {TOTAL_ROWS: F.count("*"), INVALID_AMOUNT: F.count_if(~valid_amount())}),
-        _counts(_orphaned(transactions, users), TRANSACTIONS, {UNKNOWN_PARTY: F.zeroifnull(F.sum(rows_of_known_party))}),
-        _counts(events, APP_EVENTS, {TOTAL_ROWS: F.count("*")}),
-        _counts(events_of_unknown_users(events, users), APP_EVENTS, {UNKNOWN_EVENT_USER: F.count("*")}),
+        _totals(users, USERS, {TOTAL_ROWS: F.lit(1)}),
+        _totals(with_parties(pairs, users), TRANSACTIONS, payment_counts),
+        _totals(with_account(event_users, users, "user_id", "user"), APP_EVENTS, event_counts),
     ]
     return stack(checks).orderBy("table_name", "anomaly_type")
 
@@ -72,14 +85,9 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events_of_unknown_users(inputs.events, inputs.users)
 
 
-def _orphaned(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    return with_parties(transactions, users).where(unlisted(*PARTIES))
-
-
-def _counts(rows: DataFrame, entity: Entity, counts: dict[str, Column]) -> DataFrame:
-    return rows.select(
-        rows_of(
-            {"table_name": F.lit(entity.name), "anomaly_type": F.lit(label), "bad_rows": count}
-            for label, count in counts.items()
-        )
+def _totals(rows: DataFrame, entity: Entity, counts: dict[str, Column]) -> DataFrame:
+    report_rows = (
+        {"table_name": F.lit(entity.name), "anomaly_type": F.lit(label), "bad_rows": F.zeroifnull(F.sum(count))}
+        for label, count in counts.items()
     )
+    return rows.select(rows_of(report_rows))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.time import DEFAULT_MONTH, HOUR, Month, elapsed, parse_instant, utc_date
-from paysieve.operators.frames import stack
+from paysieve.operators.frames import per_entity, stack
 from paysieve.operators.ranking import exact_percentiles
 from paysieve.plans.inputs import Inputs
-from paysieve.plans.quality.profiling import labelled
-from paysieve.schemas import ENTITIES
-from paysieve.session import configure
+from paysieve.runtime.session import configure
+from paysieve.schemas import Entity
 from paysieve.sources.csv_files import judge_lines, read_delivery, rejected_lines
 
 # For each feed, the column that says when a delivered row happened.
@@ -58,19 +57,18 @@ def summarize_delays(delays: DataFrame, allowed_seconds: float) -> DataFrame:
 def csv_time_audit(spark: SparkSession, data_dir: str, *, month: str = DEFAULT_MONTH) -> DataFrame:
     """Before loading, show the time range of each delivered file and how many of its times are unusable."""
     inputs, window = Inputs(spark, data_dir), Month.parse(month)
-    return stack(labelled(audit_times(inputs.table(entity.delivery), window), entity) for entity in ENTITIES)
+    return per_entity(lambda entity: audit_times(inputs.table(entity.delivery), window))
 
 
 def csv_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading, count the records that each file would lose, by reason, with an example for the supplier."""
     configure(spark)
-    rejected = stack(
-        labelled(rejected_lines(judge_lines(read_delivery(spark, data_dir, entity), entity.schema)), entity)
-        for entity in ENTITIES
-    )
-    return rejected.groupBy("table_name", "file_name", "reason").agg(
-        F.count("*").alias("records"), F.min("line").alias("example")
-    )
+
+    def rejected(entity: Entity) -> DataFrame:
+        return rejected_lines(judge_lines(read_delivery(spark, data_dir, entity), entity.schema))
+
+    by_reason = per_entity(rejected).groupBy("table_name", "file_name", "reason")
+    return by_reason.agg(F.count("*").alias("records"), F.min("line").alias("example"))
 
 
 def delivery_delay_report(spark: SparkSession, data_dir: str, *, service_level_hours: int = 24) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import types as T
 
 from paysieve.functions.categories import intended_value
 from paysieve.functions.rules import all_labels
-from paysieve.operators.frames import rows_of, stack
+from paysieve.operators.frames import per_entity, rows_of
 from paysieve.operators.joins import lookup
 from paysieve.plans.inputs import Inputs
-from paysieve.schemas import CATEGORIES, ENTITIES, INSTANT, TEXT, Entity
+from paysieve.schemas import CATEGORIES, INSTANT, TEXT
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -60,24 +60,19 @@ def stray_categories(rows: DataFrame) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all columns of the raw tables for nulls, empty text, distinct values and skew."""
     inputs = Inputs(spark, data_dir)
-    return stack(labelled(profile_columns(inputs.table(entity.bronze)), entity) for entity in ENTITIES)
+    return per_entity(lambda entity: profile_columns(inputs.table(entity.bronze)))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated keys of the raw tables. Copies are harmless; ``differing_columns`` reveals conflicts."""
     inputs = Inputs(spark, data_dir)
-    return stack(labelled(repeated_keys(inputs.table(entity.bronze), entity.key), entity) for entity in ENTITIES)
+    return per_entity(lambda entity: repeated_keys(inputs.table(entity.bronze), entity.key))
 
 
 def unknown_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List unexpected category values, such as a misspelt status that every metric would skip without notice."""
     inputs = Inputs(spark, data_dir)
-    return stack(labelled(stray_categories(inputs.table(entity.bronze)), entity) for entity in ENTITIES)
-
-
-def labelled(findings: DataFrame, entity: Entity) -> DataFrame:
-    """``findings`` with the entity's name in front, as ``table_name``."""
-    return findings.select(F.lit(entity.name).alias("table_name"), "*")
+    return per_entity(lambda entity: stray_categories(inputs.table(entity.bronze)))
 
 
 def _value_counts(rows: DataFrame) -> DataFrame:

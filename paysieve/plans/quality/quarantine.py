@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.rules import all_labels, incomplete, valid_amount
 from paysieve.operators.accounts import before_signup, never_signed_up, with_parties, with_standing
-from paysieve.operators.frames import cached
 from paysieve.operators.ranking import mark_first
 from paysieve.operators.versions import PAYMENT_VERSIONS
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.workspace import output_folder
 from paysieve.schemas import APP_EVENTS, PARTIES, TRANSACTIONS, Entity
-from paysieve.sources.tables import write_table
-from paysieve.sources.workspace import output_folder
+from paysieve.sources.tables import write_split
 
 
 def judge_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
@@ -40,10 +39,10 @@ def judge_events(events: DataFrame, clean_users: DataFrame) -> DataFrame:
 
 
 def route(judged: DataFrame, entity: Entity, output: str) -> DataFrame:
-    """Write ``accepted_{entity}`` and ``quarantined_{entity}``, and return the latter."""
-    with cached(judged):
-        write_table(judged.where(F.col("reasons") == "").drop("reasons"), output, f"accepted_{entity.name}")
-        return write_table(judged.where(F.col("reasons") != ""), output, f"quarantined_{entity.name}")
+    """Write the tables ``accepted`` and ``quarantined`` under ``screened_{entity}``, and return the latter."""
+    passed = F.col("reasons") == ""
+    _, quarantined = write_split(judged, f"{output}/screened_{entity.name}", accepted=passed, quarantined=~passed)
+    return quarantined
 
 
 def quarantine_transactions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH verdicts AS (
     SELECT 'transactions' AS table_name, created_ts::DATE AS day,
            transaction_id IS NOT NULL AND row_number() OVER (PARTITION BY day, transaction_id) > 1 AS duplicate,
-           transaction_id || sender_user_id || receiver_user_id || amount || currency || status IS NULL AS missing_field,
+           transaction_id || sender_user_id || receiver_user_id || amount || currency || status IS NULL
+               AS missing_field,
            sender_user_id IS DISTINCT FROM s.user_id OR receiver_user_id IS DISTINCT FROM r.user_id AS unknown_user,
            (created_ts < s.signup_ts OR created_ts < r.signup_ts) IS TRUE AS before_signup,
            (amount <= 0 OR amount > 100000) IS TRUE AS invalid_amount
@@ -20,7 +21,8 @@ WITH verdicts AS (
 ),
 daily AS (
     SELECT table_name, day, check_name, count(*) AS total_rows, count(*) FILTER (bad) AS bad_rows
-    FROM verdicts UNPIVOT (bad FOR check_name IN (duplicate, missing_field, unknown_user, before_signup, invalid_amount))
+    FROM verdicts
+    UNPIVOT (bad FOR check_name IN (duplicate, missing_field, unknown_user, before_signup, invalid_amount))
     WHERE day IS NOT NULL
     GROUP BY ALL
 )

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from paysieve.functions.money import times
 from paysieve.functions.rules import succeeded
 from paysieve.functions.time import SECOND, elapsed
-from paysieve.operators.accounts import with_standing
-from paysieve.operators.frames import rows_of
+from paysieve.operators.accounts import each_party, with_standing
 from paysieve.operators.joins import lookup
 from paysieve.operators.ranking import exact_percentiles
 from paysieve.operators.timeline import with_close_predecessor
 from paysieve.plans.inputs import Inputs
-from paysieve.schemas import PARTIES
-from paysieve.sources.workspace import materialize
+from paysieve.runtime.workspace import materialize
 
 
 def repeated_payments(payments: DataFrame, within: timedelta) -> DataFrame:
@@ -60,6 +58,6 @@ def payments_of_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame
     Cleaning checks deletions for events only, so these payments count towards the trusted volume.
     """
     inputs = Inputs(spark, data_dir)
-    parties = rows_of({"role": F.lit(role), "user_id": F.col(f"{role}_user_id")} for role in PARTIES)
-    sides = inputs.clean_payments.where(succeeded()).select("transaction_id", parties, "created_ts", "amount", "currency")
+    successes = inputs.clean_payments.where(succeeded())
+    sides = successes.select("transaction_id", each_party(), "created_ts", "amount", "currency")
     return with_standing(sides, inputs.clean_users, "created_ts").where(F.col("standing") == "closed").drop("standing")

@@ -11,7 +11,7 @@ from paysieve.operators.measures import party_totals
 from paysieve.operators.timeline import join_as_of
 from paysieve.operators.versions import settled_changes
 from paysieve.plans.inputs import Inputs
-from paysieve.sources.workspace import materialize
+from paysieve.runtime.workspace import materialize
 
 
 def summarize_accounts(clean_users: DataFrame, payments: DataFrame, events: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from paysieve.operators.accounts import unlisted, with_account, with_standing
 from paysieve.operators.cleaning import clean_users, counted_payments
 from paysieve.operators.frames import calendar
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.workspace import output_folder
 from paysieve.schemas import APP_EVENTS
 from paysieve.sources.tables import write_table
-from paysieve.sources.workspace import output_folder
 
 TABLE = "payments_health"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.functions.integers import bit_mask
 from paysieve.functions.money import ratio
 from paysieve.functions.time import DEFAULT_MONTH, Month, utc_date, week_start
 from paysieve.operators.accounts import account_index
@@ -26,14 +27,13 @@ def rolling_counts(events: DataFrame, month: Month) -> DataFrame:
         return F.datediff(day, first_day) + lead_in
 
     def users_within(days: int) -> Column:
-        mask = F.call_function("shiftleft", F.lit(2**days - 1).cast("long"), bit_of(F.col("day")) - (days - 1))
+        mask = bit_mask(bit_of(F.col("day")) - (days - 1), days)
         return F.count_if(F.col("active_days").bitwiseAND(mask) != 0)
 
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit_of(utc_date("event_ts")))
     counts = (
         events.where(month.contains(F.col("event_ts"), lead_in))
         .groupBy("user_id")
-        .agg(F.bit_or(day_bit).alias("active_days"))
+        .agg(F.bit_or(bit_mask(bit_of(utc_date("event_ts")))).alias("active_days"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(month.days - 1))))
         .withColumn("day", F.date_add(first_day, "offset"))
         .groupBy("day")

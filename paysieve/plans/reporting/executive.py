@@ -9,12 +9,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.functions.integers import quotient
 from paysieve.functions.money import cap, format_figure, money_or_zero, times
 from paysieve.functions.rules import succeeded, valid_amount
 from paysieve.functions.time import utc_midnight
-from paysieve.operators.measures import daily_volume
+from paysieve.operators.measures import active_users_at_midnight, daily_volume
 from paysieve.plans.inputs import Inputs
-from paysieve.plans.medallion.gold import active_users_at_midnight
 from paysieve.schemas import MONEY
 
 # Amounts are whole numbers when counted in this many parts of a unit.
@@ -34,7 +34,7 @@ def amount_histogram(payments: DataFrame, ceiling: int, bins: int) -> DataFrame:
     amounts = payments.select(cap(F.col("amount"), ceiling).alias("amount"))
     low, high = (int(edge * _PARTS_PER_UNIT) for edge in _histogram_range(amounts))
     offset = times(F.col("amount"), F.lit(_PARTS_PER_UNIT)).cast("long") - low
-    index = F.least(F.call_function("div", offset * bins, F.lit(high - low)), F.lit(bins - 1))
+    index = F.least(quotient(offset * bins, high - low), F.lit(bins - 1))
     counts = amounts.groupBy(index.alias("id")).count()
 
     def edge(number: Column) -> Column:

@@ -6,19 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.money import ratio
+from paysieve.functions.rules import PAYMENT_LAG_SECONDS
 from paysieve.functions.time import SECOND, elapsed, utc_date
 from paysieve.operators.joins import lookup
 from paysieve.operators.timeline import join_next_within
 from paysieve.plans.inputs import Inputs
-from paysieve.sources.workspace import materialize
-
-# The event types that mark the steps of a payment in the app.
-VIEW = "page_view"
-INITIATE = "p2p_initiate"
-CONFIRM = "p2p_confirm"
-
-# How long after a confirmation its payment may be recorded.
-PAYMENT_LAG_SECONDS = 300
+from paysieve.runtime.workspace import materialize
+from paysieve.schemas import CONFIRM, INITIATE, VIEW
 
 
 def daily_funnel(events: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paysieve.functions.integers import quotient
 from paysieve.functions.money import ratio
 from paysieve.operators.measures import sender_totals, volume_by
 from paysieve.operators.ranking import number_rows, top_per_group
@@ -12,7 +13,7 @@ from paysieve.plans.inputs import Inputs
 def sender_deciles(payments: DataFrame) -> DataFrame:
     """Senders in ten equal groups by volume, heaviest first, with each group's share and two kinds of mean."""
     ranked = number_rows(sender_totals(payments), [F.desc("volume"), F.asc("user_id")])
-    decile = F.call_function("div", (F.col("position") - 1) * 10, F.col("row_count")) + 1
+    decile = quotient((F.col("position") - 1) * 10, F.col("row_count")) + 1
     deciles = ranked.groupBy(decile.cast("int").alias("decile")).agg(
         F.count("*").alias("senders"),
         F.sum("payments").alias("payments"),

@@ -1,5 +1,7 @@
 -- uses: input_tables, clean_rows
-WITH steps AS (SELECT DISTINCT user_id, session_id, event_ts, event_type FROM silver_events WHERE session_id IS NOT NULL),
+WITH steps AS (
+    SELECT DISTINCT user_id, session_id, event_ts, event_type FROM silver_events WHERE session_id IS NOT NULL
+),
 viewing AS (
     SELECT *, bool_or(event_type = 'page_view') OVER so_far AS has_viewed
     FROM steps WINDOW so_far AS (PARTITION BY user_id, session_id ORDER BY event_ts)

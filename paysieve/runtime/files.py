@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +37,13 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def _resolve(spark: SparkSession, path: str):
+def remove_transient_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from :func:`make_transient_folder` ahead of time. Any other path is left alone."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,8 +5,15 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     # Split a hot join key even when the aggregation that follows then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of one key compress well, so a hot partition holds more work than its size suggests.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # When every partition of a dimension is measured to be this small, join by hashing and do not sort the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike INT96, this encoding carries statistics, so time filters skip row groups of stored tables.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to just a few partitions keeps them all open instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 # These take effect only when a session is built, so they are up to whoever builds it.
@@ -15,6 +22,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_TASKS_PER_CORE = 2
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
@@ -25,7 +34,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Fill in the settings that the session leaves open, and return it."""
     defaults = dict(DEFAULTS)
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = str(_LOCAL_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,24 +1,43 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from paysieve.session import is_local
-from paysieve.sources import files
+from paysieve.runtime import files
+from paysieve.runtime.session import is_local
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     folder = f"{_shared_root(spark).rstrip('/')}/paysieve-{uuid4().hex}"
     files.make_transient_folder(spark, folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside, so that a long-running application does not pile them up."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            files.remove_transient_folder(spark, folder)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job keeps its tables: ``output``, or scratch space if the caller only wants the result."""
-    return output.rstrip("/") if output else scratch_folder(spark)
+    return output or scratch_folder(spark)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

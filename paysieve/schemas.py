@@ -135,3 +135,8 @@ CATEGORIES = {
     "event_type": ("login", "page_view", "button_click", "p2p_initiate", "p2p_confirm"),
     "platform": ("ios", "android", "web"),
 }
+
+# The event types that mark the steps of a payment in the app.
+VIEW = "page_view"
+INITIATE = "p2p_initiate"
+CONFIRM = "p2p_confirm"

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV files, stored tables, the catalog and scratch space."""
+"""Reading and writing: input tables, CSV files, feeds, stored tables and the catalog."""

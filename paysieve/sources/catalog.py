@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from paysieve.sources import files
+from paysieve.runtime import files
 from paysieve.sources.tables import write_table
 
 

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import DataStreamReader
 from paysieve.functions.csv_text import format_field, header_of, parse_field, split_fields, split_records
 from paysieve.functions.rules import first_label
 from paysieve.operators.joins import lookup
+from paysieve.runtime import files
+from paysieve.runtime.workspace import materialize
 from paysieve.schemas import REJECTED_LINES, TEXT, Entity
-from paysieve.sources import files
 from paysieve.sources.tables import read_table, table_path
-from paysieve.sources.workspace import materialize
 
 # Keeps an exported file small enough to be read back in one piece.
 RECORDS_PER_FILE = 200_000

@@ -10,7 +10,7 @@ from paysieve.functions.time import start_of_day, utc_date
 
 
 class Backlog(NamedTuple):
-    """Daily batches, oldest first. The column ``step`` of ``deliveries`` is the index of a row's batch in ``labels``."""
+    """Daily batches, oldest first. In ``deliveries``, ``step`` is the index of a row's batch in ``labels``."""
 
     labels: list[str]
     deliveries: DataFrame

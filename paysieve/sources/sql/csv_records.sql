@@ -15,7 +15,8 @@ csv_fields AS (
     SELECT entity, file_name,
            [nullif(CASE WHEN piece LIKE '"%' THEN replace(piece[2:-2], '""', '"') ELSE piece END, '')
             FOR piece IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f,
-           [CASE WHEN regexp_full_match(value, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')
+           [CASE WHEN regexp_full_match(
+                     value, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')
                  THEN make_timestamp(epoch_us(try_cast(value AS TIMESTAMPTZ))) END
             FOR value IN f] AS instants
     FROM csv_records

@@ -6,7 +6,7 @@ and skipped. A table has one writer at a time. No folder is ever changed or remo
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from paysieve.functions.rules import any_of
 from paysieve.operators.frames import empty_frame
 from paysieve.operators.joins import lookup
-from paysieve.schemas import COUNT, FLAG, struct
-from paysieve.sources import files
+from paysieve.runtime import files
+from paysieve.schemas import COUNT, FLAG, TEXT, struct
 
 _MARKER = "_COMMITTED"
 
@@ -30,7 +30,7 @@ class Batch(NamedTuple):
     attempt: str
 
     @classmethod
-    def from_folder(cls, name: str) -> "Batch":
+    def from_folder(cls, name: str) -> Self:
         number, attempt, label = name.removeprefix("batch=").split("-", 2)
         return cls(int(number), label, attempt)
 
@@ -39,7 +39,10 @@ class Batch(NamedTuple):
 
 
 class AppendTable:
-    """A table that only grows. Labels consist of letters, digits and dashes."""
+    """A table that only grows. Labels consist of letters, digits and dashes.
+
+    An instance sees the batches that were finished when it was opened, and those that it adds itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
         self.spark = spark
@@ -62,15 +65,21 @@ class AppendTable:
     def append_series(self, labels: Sequence[str], rows: DataFrame) -> None:
         """Add several new batches with one write. The column ``step`` is the index of a row's batch in ``labels``."""
         batches = self._next_batches(labels)
-        placed = rows.withColumn("batch", F.get(F.lit([str(batch) for batch in batches]), F.col("step").cast("int")))
-        placed.to(struct(self.schema, batch=T.StringType())).write.partitionBy("batch").parquet(self.path, "append")
+        folder = F.get(F.lit([str(batch) for batch in batches]), F.col("step").cast("int"))
+        placed = rows.withColumn("batch", folder).to(struct(self.schema, batch=TEXT))
+        if len(batches) > 1:
+            # Otherwise every task would write a small file into every batch.
+            placed = placed.hint("rebalance", "batch")
+        placed.write.mode("append").partitionBy("batch").parquet(self.path)
         for batch in batches:
             self._commit(batch)
 
     def read(self, start: int = 0, stop: int | None = None) -> DataFrame:
         """The rows of all batches, or of a slice of them."""
         folders = [self._folder(batch) for batch in self.batches[start:stop]]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else empty_frame(self.spark, self.schema)
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one batch."""

@@ -1,13 +1,15 @@
 """Parquet tables by name. A table ``name`` in a folder is the file or directory ``name.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from paysieve.functions.rules import first_label
+from paysieve.runtime import files
 from paysieve.schemas import TABLES
 
 
 def table_path(folder: str, name: str) -> str:
     """Location of the table ``name`` in ``folder``."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +23,17 @@ def write_table(rows: DataFrame, folder: str, name: str, **partition: object) ->
     path = "/".join([table_path(folder, name), *(f"{column}={value}" for column, value in partition.items())])
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_split(rows: DataFrame, folder: str, **tables: Column) -> list[DataFrame]:
+    """Send each row to the first of the ``tables`` whose condition it meets, and return the tables as stored.
+
+    They are created or replaced together, as ``table=<name>`` under ``folder``, in one pass and without caching.
+    """
+    routed = rows.withColumn("table", first_label(tables))
+    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table").parquet(folder)
+    paths = [f"{folder}/table={name}" for name in tables]
+    for path in paths:
+        if not files.exists(rows.sparkSession, path):
+            rows.limit(0).write.parquet(path)
+    return [rows.sparkSession.read.schema(rows.schema).parquet(path) for path in paths]

@@ -23,5 +23,6 @@ def check_for(job: Callable) -> str | None:
     if not path.exists():
         return None
     uses, statement = path.read_text(encoding="utf-8").split("\n", 1)
-    relations = (_SHARED[name].read_text(encoding="utf-8").rstrip() for name in uses.removeprefix("-- uses: ").split(", "))
+    names = uses.removeprefix("-- uses: ").split(", ")
+    relations = (_SHARED[name].read_text(encoding="utf-8").rstrip() for name in names)
     return "WITH\n" + ",\n".join(relations) + f"\nSELECT * FROM (\n{statement})"

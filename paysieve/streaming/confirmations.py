@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.functions.rules import PAYMENT_LAG_SECONDS
 from paysieve.functions.time import SECOND
 from paysieve.operators.joins import having_keys
 from paysieve.operators.timeline import join_next_within, not_before_any
-from paysieve.plans.reporting.journeys import CONFIRM, PAYMENT_LAG_SECONDS
-from paysieve.schemas import COUNT, INSTANT, TEXT, struct
+from paysieve.runtime.workspace import output_folder
+from paysieve.schemas import CONFIRM, COUNT, INSTANT, TEXT, struct
 from paysieve.sources.stored import AppendTable, KeyedTable
-from paysieve.sources.workspace import output_folder
 from paysieve.streaming.runner import read_stream, run_batches
 
 CONFIRMATIONS = struct(delivery_id=COUNT, event_id=TEXT, user_id=TEXT, event_ts=INSTANT)

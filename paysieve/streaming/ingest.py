@@ -8,12 +8,12 @@ from paysieve.operators.frames import cached
 from paysieve.operators.joins import having_keys, lacking_keys
 from paysieve.operators.ranking import first_per_group
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.session import configure
+from paysieve.runtime.workspace import output_folder
 from paysieve.schemas import APP_EVENTS, EVENT_FEED, REJECTED_LINES, TEXT, Entity, struct
-from paysieve.session import configure
 from paysieve.sources import csv_files
 from paysieve.sources.stored import AppendTable
 from paysieve.sources.tables import read_table, table_path
-from paysieve.sources.workspace import output_folder
 from paysieve.streaming.runner import MAX_BATCH_BYTES, read_stream, run_batches, run_query
 
 

@@ -12,9 +12,9 @@ from paysieve.operators.joins import having_keys, lacking_keys
 from paysieve.operators.measures import daily_volume_change, user_days
 from paysieve.operators.versions import PAYMENT_VERSIONS
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.workspace import output_folder
 from paysieve.schemas import APP_EVENTS, COUNT, DATE, INSTANT, MONEY, PARTIES, TEXT, TRANSACTIONS, struct
 from paysieve.sources.stored import AppendTable, KeyedTable
-from paysieve.sources.workspace import output_folder
 from paysieve.streaming.runner import read_stream, run_batches
 
 

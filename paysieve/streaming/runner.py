@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from paysieve.runtime.session import configure
+from paysieve.runtime.workspace import scratch_scope
 from paysieve.schemas import TABLES
-from paysieve.session import configure
 from paysieve.sources.tables import table_path
 
 # A backlog is worked off in micro-batches of about this size, so a failure costs one batch and not all of it.
@@ -40,4 +41,9 @@ def run_query(writer: DataStreamWriter, output: str, name: str, interval: str |
 
 def run_batches(stream: DataFrame, handle: BatchHandler, output: str, name: str, interval: str | None) -> None:
     """Call ``handle(label, rows)`` for each micro-batch. After a failure the same batch comes again, same label."""
-    run_query(stream.writeStream.foreachBatch(lambda rows, number: handle(str(number), rows)), output, name, interval)
+
+    def handle_in_scope(rows: DataFrame, number: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(str(number), rows)
+
+    run_query(stream.writeStream.foreachBatch(handle_in_scope), output, name, interval)

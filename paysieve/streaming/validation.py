@@ -11,9 +11,9 @@ from paysieve.operators.accounts import before_signup, never_signed_up, with_par
 from paysieve.operators.frames import cached
 from paysieve.operators.joins import lookup
 from paysieve.plans.inputs import Inputs
-from paysieve.schemas import DATE, INSTANT, PARTIES, TEXT, TRANSACTION_FEED, TRANSACTIONS, struct
+from paysieve.runtime.workspace import output_folder
+from paysieve.schemas import DATE, INSTANT, PARTIES, TEXT, TRANSACTIONS, TRANSACTION_FEED, struct
 from paysieve.sources.stored import AppendTable
-from paysieve.sources.workspace import output_folder
 from paysieve.streaming.runner import read_stream, run_batches
 
 

@@ -11,12 +11,13 @@ from paysieve.operators.frames import cached
 from paysieve.operators.joins import lookup
 from paysieve.operators.timeline import activity_spans, join_spans, merge_spans, not_before_any
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.workspace import output_folder
 from paysieve.schemas import APP_EVENTS, COUNT, INSTANT, TEXT, struct
 from paysieve.sources.stored import AppendTable, KeyedTable
-from paysieve.sources.workspace import output_folder
 from paysieve.streaming.runner import read_stream, run_batches
 
 VISITS = struct(user_id=TEXT, start_ts=INSTANT, end_ts=INSTANT, event_count=COUNT)
+VISIT_EVENTS = struct(user_id=TEXT, event_ts=INSTANT, event_id=TEXT)
 
 
 class Visits:
@@ -28,7 +29,7 @@ class Visits:
     def __init__(self, spark: SparkSession, output: str, clean_users: DataFrame, gap: timedelta) -> None:
         self.clean_users = clean_users
         self.gap = gap
-        self.events = AppendTable(spark, f"{output}/visit_events", struct(user_id=TEXT, event_ts=INSTANT, event_id=TEXT))
+        self.events = AppendTable(spark, f"{output}/visit_events", VISIT_EVENTS)
         self.visits = KeyedTable(spark, f"{output}/visits", VISITS, ["user_id", "start_ts"])
 
     def merge(self, label: str, deliveries: DataFrame) -> None:

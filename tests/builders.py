@@ -93,8 +93,11 @@ class _AwkwardRows(random.Random):
     def mostly(self, common, rare):
         return self.choice(rare if self.random() < 0.1 else common)
 
+    def near(self, anchor):
+        return anchor + timedelta(seconds=self.choice(self.OFFSETS))
+
     def instant(self):
-        return self.mostly(self.ANCHORS, self.RARE_ANCHORS) + timedelta(seconds=self.choice(self.OFFSETS))
+        return self.near(self.mostly(self.ANCHORS, self.RARE_ANCHORS))
 
     def user_id(self):
         return self.maybe("u0" if self.random() < 0.33 else self.mostly(self.USER_IDS, self.UNKNOWN_IDS))
@@ -148,8 +151,7 @@ class _AwkwardRows(random.Random):
 
     def feed(self, make, count):
         days = [at("01-12"), at("01-13"), at("02-01"), at("02-02"), at("02-04")]
-        arrivals = [(self.choice(days) + timedelta(seconds=self.choice(self.OFFSETS)), row) for row in self.repeating(make, count)]
-        return delivered(*arrivals)
+        return delivered(*((self.near(self.choice(days)), row) for row in self.repeating(make, count)))
 
     def csv_files(self, entity, make):
         header = ",".join(entity.columns)
@@ -191,4 +193,5 @@ def csv_record(row):
 
 
 def _arrow(rows, schema):
-    return pa.Table.from_pylist([dict(zip(schema.fieldNames(), row, strict=True)) for row in rows], to_arrow_schema(schema))
+    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))

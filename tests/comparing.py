@@ -44,6 +44,14 @@ def assert_matches_sql(result, job, folder):
     assert_same_rows(rows(result), expected.fetchall())
 
 
+def assert_right_without_input(result, job, empty_folder):
+    """Over empty tables a job gives what its statement gives or, if it has none, no number but zero."""
+    if check_for(job):
+        assert_matches_sql(result, job, empty_folder)
+    else:
+        assert not any(value for row in rows(result) for value in row if isinstance(value, int | float))
+
+
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
 

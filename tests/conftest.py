@@ -5,10 +5,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from paysieve.session import STARTUP_SETTINGS, configure
-from paysieve.sources import files
+from paysieve.runtime import files
+from paysieve.runtime.session import STARTUP_SETTINGS, configure
 from tests.builders import awkward_tables, write_tables
 
+# Tests run many tiny queries, so low overhead matters more than peak speed.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,12 +25,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
-        # Tests run many tiny queries, so quick start-up matters more than peak speed.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
-        .config("spark.buffer.pageSize", "1m")
-        .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config(map=STARTUP_SETTINGS)
+        .config(map=STARTUP_SETTINGS | QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -102,6 +106,9 @@ def settings_of(spark):
             yield
         finally:
             for key, value in before.items():
-                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
     return changed

@@ -2,11 +2,9 @@
 
 import csv
 import os
+from itertools import product
 from pathlib import Path
 
-import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paysieve.functions.csv_text import header_of, split_fields
@@ -18,7 +16,7 @@ from paysieve.sources import csv_files
 from paysieve.sources.tables import read_table
 from paysieve.sql_checks import check_for
 from paysieve.streaming.ingest import CsvIngest, stream_csv_ingest
-from tests.builders import csv_record, event, payment, user
+from tests.builders import csv_record, event, frame, payment, user
 from tests.comparing import assert_same_rows, duck, rows
 
 
@@ -48,13 +46,11 @@ def fields_by_hand(line):
     return None if state == "quoted" else fields
 
 
-@settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.randoms(use_true_random=True))
-def test_field_splitting_agrees_with_a_parser_by_hand(spark, random):
-    lines = {"".join(random.choices('""",,a \\é\r\u2028', k=random.randrange(9))) for _ in range(2000)}
-    lines.add('"' + 'a"",' * 100_000 + '",b')
-    parsed = spark.createDataFrame([(line,) for line in lines], "line string").select("line", split_fields(F.col("line")))
-    assert dict(rows(parsed)) == {line: fields_by_hand(line) for line in lines}
+def test_field_splitting_agrees_with_a_parser_by_hand_on_all_short_lines(spark):
+    lines = ["".join(characters) for length in range(7) for characters in product('",\\\r', repeat=length)]
+    lines += ['"' + 'a"",' * 100_000 + '",b', ' "a",é', '"a" ,\u2028']
+    parsed = rows(frame(spark, [(line,) for line in lines], "line string"), "line", split_fields(F.col("line")))
+    assert dict(parsed) == {line: fields_by_hand(line) for line in lines}
 
 
 def test_each_malformed_line_is_quarantined_with_its_reason(spark, data_dir, output):

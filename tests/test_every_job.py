@@ -4,32 +4,64 @@ import pytest
 
 from paysieve.cli import find_jobs
 from paysieve.sql_checks import check_for
-from paysieve.streaming.ingest import stream_csv_ingest
-from tests.comparing import assert_matches_sql, rows
+from tests.comparing import assert_matches_sql, assert_right_without_input
 
-TABLE_JOBS = [job for job in find_jobs().values() if job is not stream_csv_ingest]
-EXACT_JOBS = [job for job in TABLE_JOBS if check_for(job)]
+JOBS = find_jobs()
+EXACT_JOBS = [name for name, job in JOBS.items() if check_for(job)]
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "ExistingRDD")
 
+CORE_JOBS = [name for name in JOBS if name.startswith(("anomaly_", "silver_", "gold_", "report_"))]
+# Jobs that promise rows even without input, or that look at their input before they can go on.
+SENSITIVE_TO_EMPTINESS = [
+    "anomaly_report",
+    "approx_orphan_screen",
+    "column_profile",
+    "daily_volume_trend",
+    "fault_detection_check",
+    "hops_from_rejected_kyc",
+    "load_bronze_users",
+    "metrics_revalidated",
+    "payment_anomaly_scores",
+    "payment_communities",
+    "payment_count_forecast",
+    "payment_failure_model",
+    "payment_network_components",
+    "payment_network_rank",
+    "payments_health_dashboard",
+    "report_headline_figures",
+    "rolling_active_users",
+    "stream_user_sessions",
+    "upsert_users",
+    "user_segments",
+    "volume_breakdown",
+    "volume_reconciliation",
+]
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
 
-
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_matches_sql_on_sample_tables(spark, sample_dir, job, capsys):
-    result = job(spark, sample_dir)
-    assert_matches_sql(result, job, sample_dir)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_matches_sql_on_awkward_tables_with_a_native_plan(spark, awkward_dir, capsys, name):
+    result = JOBS[name](spark, awkward_dir)
+    assert_matches_sql(result, JOBS[name], awkward_dir)
     result.explain()
     plan = capsys.readouterr().out
-    assert [name for name in UNWANTED_OPERATORS if name in plan] == []
+    assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+
+
+@pytest.mark.parametrize("name", CORE_JOBS)
+def test_matches_sql_on_sample_tables(spark, sample_dir, name):
+    assert_matches_sql(JOBS[name](spark, sample_dir), JOBS[name], sample_dir)
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
+def test_copes_with_empty_tables(spark, empty_dir, name):
+    assert_right_without_input(JOBS[name](spark, empty_dir), JOBS[name], empty_dir)
 
 
-@pytest.mark.parametrize("job", TABLE_JOBS)
-def test_runs_on_empty_tables(spark, empty_dir, job):
-    if job in EXACT_JOBS:
-        assert_matches_sql(job(spark, empty_dir), job, empty_dir)
-    else:
-        numbers = [value for row in rows(job(spark, empty_dir)) for value in row if isinstance(value, int | float)]
-        assert not any(numbers)
+def test_versions_are_thinned_before_their_shuffle_and_scans_are_pruned(spark, sample_dir, capsys):
+    JOBS["gold_total_volume_transacted"](spark, sample_dir).explain("formatted")
+    JOBS["gold_daily_active_users"](spark, sample_dir).explain("formatted")
+    plans = capsys.readouterr().out
+    assert "row_number(), 1, Partial" in plans
+    assert "PushedFilters: [IsNotNull(transaction_id)]" in plans
+    assert "ReadSchema: struct<user_id:string,signup_ts:timestamp>" in plans
+    assert "ReadSchema: struct<event_id:string,event_ts:timestamp,user_id:string,event_type:string>" in plans

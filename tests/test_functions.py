@@ -13,7 +13,8 @@ from tests.comparing import rows
 
 
 def assert_maps(spark, kind, expression, expected):
-    assert dict(rows(frame(spark, [(value,) for value in expected], f"value {kind}"), F.col("value"), expression)) == expected
+    values = frame(spark, [(value,) for value in expected], f"value {kind}")
+    assert dict(rows(values, "value", expression)) == expected
 
 
 def test_days_are_cut_at_utc_midnight(spark):
@@ -51,7 +52,8 @@ def test_only_complete_iso_instants_parse(spark):
 
 
 def test_strict_parsing_fails_on_bad_text_but_not_on_null(spark):
-    assert_maps(spark, "string", parse_instant(F.col("value"), strict=True), {None: None, "2026-01-01T00:00:00Z": at("01-01")})
+    expected = {None: None, "2026-01-01T00:00:00Z": at("01-01")}
+    assert_maps(spark, "string", parse_instant(F.col("value"), strict=True), expected)
     with pytest.raises(Exception, match="not an ISO 8601 instant: soon"):
         spark.range(1).select(parse_instant(F.lit("soon"), strict=True)).collect()
 
@@ -94,7 +96,7 @@ def test_halves_go_to_the_even_cent_and_null_survives_the_cap(spark):
 
 
 def test_products_keep_all_nine_decimals(spark):
-    assert_maps(spark, "decimal(38,9)", times(F.col("value"), F.lit(3)), {Decimal("0.000000001"): Decimal("0.000000003")})
+    assert_maps(spark, "decimal(38,9)", times(F.col("value"), F.lit(3)), {Decimal("1e-9"): Decimal("3e-9")})
 
 
 def test_display_figures(spark):

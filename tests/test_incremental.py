@@ -48,7 +48,7 @@ def stored_files(output):
 
 
 @pytest.mark.parametrize(("job", "growing", "last_table"), GROWING, ids=[row[0].__name__ for row in GROWING])
-def test_instalments_with_a_stop_give_the_same_result(spark, awkward, data_dir, output, stopping, job, growing, last_table):
+def test_instalments_and_a_stop_change_nothing(spark, awkward, data_dir, output, stopping, job, growing, last_table):
     write_tables(data_dir, **{name: records for name, records in awkward.items() if name not in growing})
     parts = {name: thirds(awkward[name], job in NEEDS_ARRIVAL_ORDER) for name in growing}
 

@@ -6,9 +6,10 @@ from datetime import date
 import numpy as np
 import pytest
 
+from paysieve.cli import find_jobs
 from paysieve.plans.maintenance.closing import CLOSED_TABLE, close_reporting_month
 from paysieve.plans.medallion import gold, silver
-from paysieve.plans.medallion.views import publish_layer_views
+from paysieve.plans.medallion.views import GOLD_VIEWS, SILVER_VIEWS, publish_layer_views
 from paysieve.plans.quality.anomalies import anomaly_report
 from paysieve.plans.quality.quarantine import quarantine_app_events, quarantine_transactions
 from paysieve.plans.reporting import dashboard, executive
@@ -84,14 +85,20 @@ def test_anomaly_counts_come_in_order(spark, bronze):
 
 
 def test_silver_rows(spark, bronze):
+    kept_payments = ["at_limit", "at_signup", "failed", "next_month", "retried"]
     kept_events = ["at_deletion", "at_signup", "twice", "twice", "undated_deletion"]
     assert ids(silver.silver_users(spark, bronze)) == ["u1", "u2", "u3", "u4", "u6"]
-    assert ids(silver.silver_transactions(spark, bronze)) == ["at_limit", "at_signup", "failed", "next_month", "retried"]
+    assert ids(silver.silver_transactions(spark, bronze)) == kept_payments
     assert ids(silver.silver_app_events(spark, bronze)) == [*kept_events, "unknown_flag"]
     assert ids(silver.clean_datasets_standalone(spark, bronze)) == kept_events
     assert ids(spark.table("clean_users").where("is_deleted IS NULL")) == ["u4"]
 
 
+def test_a_reporting_month_is_applied_only_on_request(spark, bronze):
+    assert "next_month" not in ids(silver.silver_transactions(spark, bronze, month="2026-01"))
+    assert ids(silver.silver_transactions(spark, bronze, month="2026-02")) == ["next_month"]
+
+
 def test_gold_figures(spark, bronze):
     active = {date(2026, 1, 10): 2, date(2026, 1, 15): 1, date(2026, 1, 16): 2}
     assert rows(gold.gold_total_volume_transacted(spark, bronze)) == [(100100,)]
@@ -128,9 +135,9 @@ def test_histogram_agrees_with_numpy(spark, amounts):
 def test_quarantine_accounts_for_every_raw_row(spark, bronze, output):
     reasons = Counter(rows(quarantine_transactions(spark, bronze, output=output), "transaction_id", "reasons"))
     assert reasons["retried", "missing_field,superseded"] == reasons["invalidated", "invalid_amount"] == 1
-    assert reasons.total() + read_table(spark, output, "accepted_transactions").count() == len(PAYMENT_ROWS)
+    assert (reasons.total(), spark.read.parquet(f"{output}/screened_transactions/table=accepted").count()) == (15, 5)
     rejected = quarantine_app_events(spark, bronze, output=output).count()
-    assert (rejected, read_table(spark, output, "accepted_app_events").count()) == (8, 6)
+    assert (rejected, spark.read.parquet(f"{output}/screened_app_events/table=accepted").count()) == (8, 6)
 
 
 def test_publishing_again_replaces_the_table_and_the_view(spark, bronze, output):
@@ -149,9 +156,8 @@ def test_writing_a_month_leaves_other_months_alone(spark, bronze, output):
 
 def test_catalog_views_hold_the_same_rows_as_the_jobs(spark, awkward_dir):
     publish_layer_views(spark, awkward_dir, namespace="layers")
-    gold_jobs = (gold.gold_total_volume_transacted, gold.gold_daily_active_users, gold.gold_avg_transaction_size_per_user)
-    for job in (silver.silver_users, silver.silver_transactions, silver.silver_app_events, *gold_jobs):
-        view = spark.table(f"layers.{job.__name__}")
+    for name in SILVER_VIEWS + GOLD_VIEWS:
+        view, job = spark.table(f"layers.{name}"), find_jobs()[name]
         assert view.dtypes == job(spark, awkward_dir).dtypes
         assert_matches_sql(view, job, awkward_dir)
 

@@ -46,7 +46,7 @@ def test_failures_are_predicted_for_later_payments(spark, large_sample_dir):
     assert area_under_curve(scored.failed, scored.failure_probability) >= 0.68
 
 
-def test_the_stored_failure_model_scores_alike_and_never_saw_later_outcomes(spark, awkward, awkward_dir, data_dir, output):
+def test_the_stored_failure_model_never_saw_later_outcomes(spark, awkward, awkward_dir, data_dir, output):
     swap = {"succeeded": "failed", "failed": "succeeded"}
     flipped = [
         (*row[:6], swap.get(row[6], row[6]), row[7]) if row[1] and row[1] >= CUTOFF else row
@@ -76,9 +76,8 @@ def test_lapse_predictions_ignore_later_events_and_deletions(spark, awkward, awk
     events = [row for row in awkward["bronze_app_events"] if row[1] and row[1] < CUTOFF]
     users = [(*row[:5], False, None) if row[6] and row[6] >= CUTOFF else row for row in awkward["bronze_users"]]
     write_tables(data_dir, bronze_users=users, bronze_app_events=events)
-    blind, informed = (
-        dict(rows(user_lapse_model(spark, folder), "user_id", "lapse_probability")) for folder in (data_dir, awkward_dir)
-    )
+    blind = dict(rows(user_lapse_model(spark, data_dir), "user_id", "lapse_probability"))
+    informed = dict(rows(user_lapse_model(spark, awkward_dir), "user_id", "lapse_probability"))
     assert informed and informed == pytest.approx(blind)
 
 

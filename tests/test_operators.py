@@ -24,7 +24,10 @@ def timed_rows(seed, count):
         offset = timedelta(days=draw.choice([0, 0, 9]), minutes=5 * draw.randrange(40))
         return at("01-05") + offset + timedelta(microseconds=draw.choice([-1, 0, 0, 1]))
 
-    return [(draw.choice(["hot", f"k{draw.randrange(5)}", f"k{draw.randrange(60)}"]), instant(), n) for n in range(count)]
+    def key():
+        return draw.choice(["hot", f"k{draw.randrange(5)}", f"k{draw.randrange(60)}"])
+
+    return [(key(), instant(), serial) for serial in range(count)]
 
 
 def test_a_hot_key_is_split_even_against_an_aggregated_dimension(spark, settings_of, capsys):
@@ -58,7 +61,8 @@ def test_next_within(spark, tolerance):
     )
 
     def match(key, ts):
-        return min((row[1:] for row in targets if row[0] == key and ts <= row[1] <= ts + tolerance), default=(None, None))
+        in_reach = [row[1:] for row in targets if row[0] == key and ts <= row[1] <= ts + tolerance]
+        return min(in_reach, default=(None, None))
 
     assert_same_rows(rows(joined), [(key, ts, serial, *match(key, ts)) for key, ts, serial in probes])
 
@@ -107,9 +111,9 @@ def test_exact_percentiles(spark):
 
 
 def test_rows_are_numbered_across_ranges(spark, settings_of):
-    data = timed_rows(7, 900)
+    data, order = timed_rows(7, 900), [F.asc("key"), F.desc("n")]
     with settings_of({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = ranking.number_rows(frame(spark, data, "key string, ts timestamp, n int"), [F.asc("key"), F.desc("n")])
+        numbered = ranking.number_rows(frame(spark, data, "key string, ts timestamp, n int"), order)
     in_order = sorted(data, key=lambda row: (row[0], -row[2]))
     assert_same_rows(rows(numbered), [(*row, position, 900) for position, row in enumerate(in_order, 1)])
 

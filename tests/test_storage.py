@@ -4,11 +4,14 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from paysieve.runtime import files
+from paysieve.runtime.session import DEFAULTS, configure
+from paysieve.runtime.workspace import scratch_folder, scratch_scope
 from paysieve.schemas import COUNT, TEXT, struct
-from paysieve.session import DEFAULTS, configure
 from paysieve.sources.stored import AppendTable, KeyedTable
-from paysieve.sources.workspace import scratch_folder
+from paysieve.sources.tables import write_split
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows
 
@@ -58,6 +61,21 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside(spark, tmp_path):
+    outer = scratch_folder(spark)
+    with scratch_scope(spark):
+        inner = scratch_folder(spark)
+    files.remove_transient_folder(spark, str(tmp_path))
+    assert [Path(folder).exists() for folder in (outer, inner, tmp_path)] == [True, False, True]
+
+
+def test_a_split_replaces_all_its_tables_even_those_left_empty(spark, output):
+    small = F.col("value") < 5
+    write_split(frame(spark, [("a", 1), ("b", 9)], SCHEMA), output, small=small, large=~small)
+    tables = write_split(frame(spark, [("c", 2)], SCHEMA), output, small=small, large=~small)
+    assert [rows(table) for table in tables] == [[("c", 2)], []]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
