@@ -73,29 +73,30 @@ def first_profiles(clean_users: DataFrame) -> DataFrame:
 def signup_steps(clean_users: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """Cut the timeline of each id (and value of ``attributes``) at its signups, into steps from ``since`` to ``until``.
 
-    Of the rows that have signed up by then, ``user_rows`` is the number and ``closed_ts`` the last deletion time,
-    or null if one of them is not deleted. An instant lies in one step at most: see :func:`in_step`.
+    ``user_rows`` is the number of rows that have signed up by then. Join on :func:`in_step`.
     """
-    deleted = F.when(F.col("is_deleted"), F.col("deleted_ts"))
     so_far = Window.partitionBy("user_id", *attributes).orderBy("since")
     return (
         clean_users.groupBy("user_id", *attributes, F.col("signup_ts").alias("since"))
-        .agg(F.count("*").alias("rows"), F.every(deleted.isNotNull()).alias("closes"), F.max(deleted).alias("last"))
-        .select(
-            "user_id",
-            *attributes,
-            "since",
-            F.lead("since").over(so_far).alias("until"),
-            F.lag("since").over(so_far).isNull().alias("is_first_step"),
-            F.sum("rows").over(so_far).alias("user_rows"),
-            F.when(F.every("closes").over(so_far), F.max("last").over(so_far)).alias("closed_ts"),
-        )
+        .agg(F.count("*").alias("user_rows"))
+        .withColumns({"user_rows": F.sum("user_rows").over(so_far), "until": F.lead("since").over(so_far)})
     )
 
 
 def in_step(ts: str) -> Column:
-    """Join condition against :func:`signup_steps`."""
-    return (F.col("since") <= F.col(ts)) & (F.col("until").isNull() | (F.col(ts) < F.col("until")))
+    """Whether ``ts`` lies from ``since`` to before ``until``; a null ``until`` leaves the end open."""
+    return F.expr(f"since <= {ts} AND (until IS NULL OR {ts} < until)")
+
+
+def lifetimes(clean_users: DataFrame) -> DataFrame:
+    """The longest spans in which an account may be active: from ``opened_ts`` to ``closed_ts``, or open-ended."""
+    closed = F.when(F.col("is_deleted"), F.col("deleted_ts"))
+    return clean_users.groupBy("user_id", closed.alias("closed_ts")).agg(F.min("signup_ts").alias("opened_ts"))
+
+
+def within_lifetime(ts: str) -> Column:
+    """Join condition against :func:`lifetimes`. Both ends are inclusive."""
+    return F.expr(f"opened_ts <= {ts} AND (closed_ts IS NULL OR {ts} <= closed_ts)")
 
 
 def with_standing(facts: DataFrame, clean_users: DataFrame, ts: str) -> DataFrame:
@@ -109,16 +110,15 @@ def with_standing(facts: DataFrame, clean_users: DataFrame, ts: str) -> DataFram
         },
         otherwise="open",
     )
-    stepped = lookup(facts, signup_steps(clean_users), "user_id", "left", in_step(ts) | before_any_step)
+    stepped = lookup(facts, _lifetime_steps(clean_users), "user_id", "left", in_step(ts) | before_any_step)
     return stepped.select(*facts.columns, standing.alias("standing"))
 
 
-def lifetimes(clean_users: DataFrame) -> DataFrame:
-    """The longest spans in which an account may be active: from ``opened_ts`` to ``closed_ts``, or open-ended."""
-    closed = F.when(F.col("is_deleted"), F.col("deleted_ts"))
-    return clean_users.groupBy("user_id", closed.alias("closed_ts")).agg(F.min("signup_ts").alias("opened_ts"))
-
-
-def within_lifetime(ts: str) -> Column:
-    """Join condition against :func:`lifetimes`. Both ends are inclusive."""
-    return (F.col("opened_ts") <= F.col(ts)) & (F.col("closed_ts").isNull() | (F.col(ts) <= F.col("closed_ts")))
+def _lifetime_steps(clean_users: DataFrame) -> DataFrame:
+    """The lifetimes that no other contains. Each closes later than those before it, so it alone decides its step."""
+    longest_lasting = Window.partitionBy("user_id").orderBy(F.desc_nulls_first("closed_ts"))
+    # The next step begins when the first of the lifetimes that outlast this one opens.
+    until = F.min("opened_ts").over(longest_lasting.rowsBetween(Window.unboundedPreceding, -1))
+    is_first = F.col("opened_ts") == F.min("opened_ts").over(Window.partitionBy("user_id"))
+    steps = lifetimes(clean_users).withColumns({"until": until, "is_first_step": is_first})
+    return steps.withColumnRenamed("opened_ts", "since").where(in_step("since"))

@@ -53,7 +53,7 @@ def count_user_pairs(payments: DataFrame, users: DataFrame, attributes: Sequence
     User ``attributes`` are added for both parties, as in ``sender_country``; a payment then has one row for each
     combination of their values.
     """
-    steps = signup_steps(users, attributes).select("user_id", *attributes, "since", "until", "user_rows")
+    steps = signup_steps(users, attributes)
     counted = payments.withColumn("copies", F.lit(1))
     for role in PARTIES:
         party = steps.withColumnsRenamed({name: f"{role}_{name}" for name in attributes})

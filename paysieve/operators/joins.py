@@ -21,11 +21,11 @@ def lookup(
     There is no broadcast hint: Spark broadcasts a dimension that it measures to be small and shuffles any other.
     Adaptive execution splits a skewed shuffle join only if *both* sides come straight out of a shuffle. A dimension
     that was just grouped by its key is already partitioned and would not, which leaves the hot key in one task.
-    Passing the key through an expression hides that partitioning, at the price of shuffling the dimension again.
+    Passing the key through a no-op hides that partitioning, at the price of shuffling the dimension again.
     """
     names = [on] if isinstance(on, str) else on
     keys = dict(names) if isinstance(names, Mapping) else {name: name for name in names}
-    hidden = {f"_{key}_key": F.when(F.col(key).isNotNull(), F.col(key)) for key in keys.values()}
+    hidden = {f"_{key}_key": F.greatest(key, key) for key in keys.values()}
     conditions = [F.col(fact_key) == F.col(f"_{key}_key") for fact_key, key in keys.items()]
     if where is not None:
         conditions.append(where)

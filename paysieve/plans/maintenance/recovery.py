@@ -29,7 +29,8 @@ def recoverable_payments(transactions: DataFrame, users: DataFrame, user_feed: D
 
 def recovered_silver_table(spark: SparkSession, output: str) -> KeyedTable:
     """The silver payments together with the readmitted ones, which are marked as ``recovered``."""
-    return KeyedTable(spark, f"{output}/silver_transactions_recovered", RECOVERED_SILVER, [TRANSACTIONS.key])
+    path = f"{output}/silver_transactions_recovered"
+    return KeyedTable(spark, path, RECOVERED_SILVER, [TRANSACTIONS.key], bucketed=True)
 
 
 def recover_orphan_payments(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

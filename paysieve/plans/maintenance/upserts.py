@@ -18,12 +18,12 @@ from paysieve.sources.stored import KeyedTable
 
 def current_payments_table(spark: SparkSession, output: str) -> KeyedTable:
     """The winning version of every payment, valid or not."""
-    return KeyedTable(spark, f"{output}/current_transactions", TRANSACTIONS.schema, [TRANSACTIONS.key])
+    return KeyedTable(spark, f"{output}/current_transactions", TRANSACTIONS.schema, [TRANSACTIONS.key], bucketed=True)
 
 
 def silver_payments_table(spark: SparkSession, output: str) -> KeyedTable:
     """The silver payment table in a form that batches can change."""
-    return KeyedTable(spark, f"{output}/{TRANSACTIONS.silver}", TRANSACTIONS.schema, [TRANSACTIONS.key])
+    return KeyedTable(spark, f"{output}/{TRANSACTIONS.silver}", TRANSACTIONS.schema, [TRANSACTIONS.key], bucketed=True)
 
 
 def current_accounts_table(spark: SparkSession, output: str) -> KeyedTable:

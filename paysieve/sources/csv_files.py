@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from paysieve.functions.csv_text import format_field, header_of, parse_field, split_fields, split_records
 from paysieve.functions.rules import first_label
 from paysieve.operators.joins import lookup
+from paysieve.operators.ranking import mark_first
 from paysieve.runtime import files
 from paysieve.runtime.workspace import materialize
 from paysieve.schemas import REJECTED_LINES, TEXT, Entity
@@ -123,10 +124,9 @@ def accepted_records(judged: DataFrame) -> DataFrame:
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The malformed records with file name and reason. A file's first line is not a record, but its repeats are."""
-    columns = REJECTED_LINES.fieldNames()
-    malformed = judged.where(F.col("reason").isNotNull() & ~F.col("equals_first_line")).select(*columns)
-    headers = judged.where("equals_first_line").select(*columns)
-    return malformed.unionByName(headers.exceptAll(headers.distinct()))
+    refused = judged.where(F.col("reason").isNotNull())
+    marked = mark_first(refused, ["file_name"], [F.desc("equals_first_line")], "leads_file")
+    return marked.where(~(F.col("leads_file") & F.col("equals_first_line"))).select(*REJECTED_LINES.fieldNames())
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

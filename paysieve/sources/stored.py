@@ -6,6 +6,7 @@ and skipped. A table has one writer at a time. No folder is ever changed or remo
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysieve.functions.rules import any_of
-from paysieve.operators.frames import empty_frame
+from paysieve.operators.frames import empty_frame, stack
 from paysieve.operators.joins import lookup
 from paysieve.runtime import files
 from paysieve.schemas import COUNT, FLAG, TEXT, struct
+from paysieve.sources.bucketing import read_bucketed, write_bucketed
 
 _MARKER = "_COMMITTED"
 
@@ -59,7 +61,7 @@ class AppendTable:
         """Add ``rows`` as the next batch, unless one with this label is already there."""
         if label not in self.labels:
             [batch] = self._next_batches([label])
-            rows.to(self.schema).write.parquet(self._folder(batch))
+            self._write_folder(rows.to(self.schema), self._folder(batch))
             self._commit(batch)
 
     def append_series(self, labels: Sequence[str], rows: DataFrame) -> None:
@@ -77,15 +79,19 @@ class AppendTable:
     def read(self, start: int = 0, stop: int | None = None) -> DataFrame:
         """The rows of all batches, or of a slice of them."""
         folders = [self._folder(batch) for batch in self.batches[start:stop]]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._read_folders(folders) if folders else empty_frame(self.spark, self.schema)
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one batch."""
         number = self.labels.index(label)
         return self.read(number, number + 1)
 
+    def _write_folder(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def _next_batches(self, labels: Sequence[str]) -> list[Batch]:
         attempt = uuid4().hex[:8]
         return [Batch(number, label, attempt) for number, label in enumerate(labels, len(self.batches))]
@@ -98,21 +104,43 @@ class AppendTable:
         self.batches.append(batch)
 
 
+class _BucketedSnapshots(AppendTable):
+    """Batches that are each bucketed by ``keys``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, schema)
+        self.keys = keys
+
+    def _write_folder(self, rows: DataFrame, folder: str) -> None:
+        write_bucketed(rows, folder, self.keys)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return stack(read_bucketed(self.spark, folder, self.schema, self.keys) for folder in folders)
+
+
 class KeyedTable:
     """A table in which a batch replaces or deletes all rows of the keys it names.
 
     A batch writes only what changed. Reading lays the changes over the latest snapshot, and once ``compact_every``
-    batches have gathered they are folded into a new one.
+    batches have gathered they are folded into a new one. A ``bucketed`` snapshot is never shuffled to merge or to
+    read, which suits large tables whose keys have few rows each.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], compact_every: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        bucketed: bool = False,
+        compact_every: int = 50,
     ) -> None:
         self.columns = schema.fieldNames()
         self.keys = list(keys)
         self.compact_every = compact_every
         # A snapshot's label is the number of change batches folded into it.
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        open_snapshots = partial(_BucketedSnapshots, keys=keys) if bucketed else AppendTable
+        self._snapshots = open_snapshots(spark, f"{path}/snapshots", schema)
         self._changes = AppendTable(spark, f"{path}/changes", struct(schema, _batch=COUNT, _deleted=FLAG))
 
     @property

@@ -23,7 +23,9 @@ class LiveVolume:
 
     def __init__(self, spark: SparkSession, output: str, clean_users: DataFrame) -> None:
         self.clean_users = clean_users
-        self.winners = KeyedTable(spark, f"{output}/delivered_payments", TRANSACTIONS.schema, [TRANSACTIONS.key])
+        self.winners = KeyedTable(
+            spark, f"{output}/delivered_payments", TRANSACTIONS.schema, [TRANSACTIONS.key], bucketed=True
+        )
         self.days = KeyedTable(spark, f"{output}/daily_volume", struct(day=DATE, payments=COUNT, volume=MONEY), ["day"])
 
     def merge(self, label: str, payments: DataFrame) -> None:

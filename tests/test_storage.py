@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.operators.versions import Versioning
 from paysieve.runtime import files
 from paysieve.runtime.session import DEFAULTS, configure
 from paysieve.runtime.workspace import scratch_folder, scratch_scope
@@ -28,10 +29,10 @@ def test_an_unfinished_batch_is_invisible_and_a_repeated_one_is_skipped(spark, o
     assert rows(AppendTable(spark, output, SCHEMA).read()) == [("a", 1)]
 
 
-@pytest.mark.parametrize("compact_every", [2, 50])
-def test_batches_replace_and_delete_all_rows_of_a_key(spark, output, compact_every):
+@pytest.mark.parametrize(("bucketed", "compact_every"), [(False, 2), (True, 2), (False, 50)])
+def test_batches_replace_and_delete_all_rows_of_a_key(spark, output, bucketed, compact_every):
     def table():
-        return KeyedTable(spark, output, SCHEMA, ["key"], compact_every=compact_every)
+        return KeyedTable(spark, output, SCHEMA, ["key"], bucketed, compact_every)
 
     table().create(frame(spark, [("a", 1), ("a", 1), ("b", 1), ("c", 1), ("d", 1), (None, 1)], SCHEMA))
     table().merge("one", frame(spark, [("a", 2)], SCHEMA), replacing=frame(spark, [("a", 0), ("b", 0)], SCHEMA))
@@ -49,6 +50,19 @@ def test_batches_replace_and_delete_all_rows_of_a_key(spark, output, compact_eve
     assert table().read_initial().count() == 6
 
 
+def test_a_bucketed_snapshot_is_not_shuffled_to_merge_or_to_read(spark, output, settings_of, capsys):
+    table = KeyedTable(spark, f"{output}/with space", SCHEMA, ["key"], bucketed=True)
+    table.create(frame(spark, [(f"k{number}", 1) for number in range(100)], SCHEMA))
+    incoming = frame(spark, [(f"k{number}", number % 3, 0) for number in range(100)], SERIES)
+    with settings_of({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "13"}):
+        advances = Versioning("key", newest=("value",)).advances(table.read_with_outdated(), incoming)
+        table.merge_series(["one"], advances)
+        for plan in (advances, table.read()):
+            plan.explain("formatted")
+            assert "Bucketed: true" in capsys.readouterr().out
+        assert dict(rows(table.read())) == {f"k{number}": max(1, number % 3) for number in range(100)}
+
+
 def test_totals_add_up_once_and_vanish_at_zero(spark, output):
     totals = KeyedTable(spark, output, SCHEMA, ["key"])
     totals.add("one", frame(spark, [("a", 1), ("a", 2), ("b", 5), ("c", 1)], SCHEMA))
