@@ -13,6 +13,11 @@ from paysieve.runtime.session import STARTUP_SETTINGS
 
 Job = Callable[..., DataFrame]
 
+_OPTION_HELP = {
+    "output": "folder for the job's tables; without it nothing outlasts this run",
+    "interval": "keep following the input at this interval, such as '1 minute', instead of stopping when caught up",
+}
+
 
 def find_jobs() -> dict[str, Job]:
     """All jobs by name: the functions in ``plans`` and ``streaming`` that take ``(spark, data_dir)``."""
@@ -36,8 +41,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
         for option, default in (job.__kwdefaults__ or {}).items():
-            flag, kind = f"--{option.replace('_', '-')}", str if default is None else type(default)
-            command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+            command.add_argument(
+                f"--{option.replace('_', '-')}",
+                type=str if default is None else type(default),
+                default=default,
+                help=_OPTION_HELP.get(option, "default: %(default)s"),
+            )
     return parser
 
 

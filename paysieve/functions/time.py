@@ -99,7 +99,10 @@ class Month:
     @classmethod
     def parse(cls, text: str) -> Self:
         """The month written as ``YYYY-MM``."""
-        start = datetime.strptime(text, "%Y-%m").replace(tzinfo=UTC)
+        try:
+            start = datetime.strptime(text, "%Y-%m").replace(tzinfo=UTC)
+        except ValueError:
+            raise ValueError(f"a month is written as YYYY-MM, got {text!r}") from None
         return cls(start, (start + 31 * DAY).replace(day=1))
 
     def __str__(self) -> str:

@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles that never sort a whole group in one task."""
+"""Exact ranks, neighbours and quantiles that never sort a whole group in one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -31,7 +31,8 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """All rows, with the column ``name`` true on exactly one first row of each group.
 
-    Rows first compete with those from the same input task, and only the winners of these heats meet.
+    Rows first compete with those from the same input task, and only the winners of these heats meet. Only identical
+    rows may tie in ``order``, or a task that is run again could send a different winner on.
     """
     in_heat = Window.partitionBy(*keys, "_heat").orderBy(*order)
     leads = F.row_number().over(in_heat) == 1
@@ -44,23 +45,39 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], na
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add each row's ``position`` in a total ``order``, from 1, and the ``row_count`` of the frame.
-
-    The rows are range-sorted and stored, which pins the ranges; each range is then offset by the sizes of those
-    before it. Only one row per range passes through a single task.
-    """
-    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(
-        in_ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    ranges = stored.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
+    """Add each row's ``position`` in a total ``order``, from 1, and the ``row_count`` of the frame."""
+    ranged = _into_ranges(rows, order)
+    ranges = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
     offsets = ranges.select(
         "_range",
         (F.sum("size").over(Window.orderBy("_range")) - F.col("last_serial")).alias("_offset"),
         F.sum("size").over(Window.partitionBy()).alias("row_count"),
     )
     position = F.col("_serial") + F.col("_offset")
-    return lookup(stored, offsets, "_range").select(*rows.columns, position.alias("position"), "row_count")
+    return _join_per_range(ranged, offsets).select(*rows.columns, position.alias("position"), "row_count")
+
+
+def carry_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add as ``name`` the nearest non-null ``value`` among the rows of the same group that come earlier in ``order``.
+
+    This is ``lag`` ignoring nulls, for groups of any size. A window does the work within each range, and a group that
+    goes on from earlier ranges inherits the last value seen there.
+    """
+
+    def nearest_before(column: str, window: WindowSpec) -> Column:
+        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    ranged = _into_ranges(rows, [*keys, *order])
+    group = F.struct(*keys)
+    closing = F.max_by(F.struct(group.alias("group"), value), F.when(F.isnotnull(value), F.col("_serial")))
+    handovers = (
+        ranged.groupBy("_range")
+        .agg(closing.alias("closing"))
+        .select("_range", nearest_before("closing", Window.orderBy("_range")).alias("_handover"))
+    )
+    inherited = F.when(F.col("_handover.group") == group, F.col("_handover")[value])
+    in_range = nearest_before(value, Window.partitionBy("_range", *keys).orderBy("_serial"))
+    return _join_per_range(ranged, handovers).select(*rows.columns, F.coalesce(in_range, inherited).alias(name))
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int]) -> DataFrame:
@@ -99,3 +116,19 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percenti
         .groupBy(*keys, "n")
         .agg(*(F.max(F.when(holds(p), F.col(value))).alias(name) for name, p in percentiles.items()))
     )
+
+
+def _into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows into about equally large ranges, numbered by ``_range``, in which ``_serial`` rises by one.
+
+    Ranges cut through a large group wherever ``order`` tells its rows apart. Their bounds come from a random sample,
+    so the result is stored to pin them.
+    """
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(in_ranges.withColumns(places))
+
+
+def _join_per_range(ranged: DataFrame, summaries: DataFrame) -> DataFrame:
+    # There are at most as many summaries as shuffle partitions, whatever the size of the data.
+    return ranged.join(F.broadcast(summaries), "_range")

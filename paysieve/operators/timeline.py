@@ -1,89 +1,38 @@
 """Neighbours in time: as-of joins, previous rows and runs of activity.
 
-A window over a whole key would put the busiest account in one task. These operators cut every key's timeline into
-slots and give each slot just the context it needs from its neighbours, so a task sees one key for one slot at most.
-Keys and times must not be null.
+A window over a whole key would put the busiest account in one task. These operators spread a key's rows over sorted
+ranges, or reduce them per slot of time first. Keys and times must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.time import MINUTE, shift, time_slot
+from paysieve.functions.time import shift, time_slot
 from paysieve.operators.joins import lookup
-
-SLOT = 10 * MINUTE
-
-
-def join_next_within(
-    probes: DataFrame, targets: DataFrame, key: str, probe_ts: str, target_ts: str, tolerance: timedelta
-) -> DataFrame:
-    """Add to each probe the columns of its key's earliest target, from the probe's time to ``tolerance`` later.
-
-    Both ends are inclusive. Simultaneous targets are ordered by their other columns; without a match all are null.
-    """
-    width = max(SLOT, tolerance)
-    payload = [target_ts, *(name for name in targets.columns if name not in (key, target_ts))]
-    candidates = (
-        targets.groupBy(key, F.col(target_ts).alias("_ts"))
-        .agg(F.min(F.struct(*payload)).alias("_target"))
-        .withColumn("_slot", _slots_touched(shift("_ts", -1, tolerance), F.col("_ts"), width))
-    )
-    timeline = probes.withColumns({"_ts": F.col(probe_ts), "_slot": time_slot(probe_ts, width)}).unionByName(
-        candidates, allowMissingColumns=True
-    )
-    is_probe = F.col("_target").isNull()
-    latest_first = Window.partitionBy(key, "_slot").orderBy(F.desc("_ts"), is_probe)
-    nearest = F.last("_target", ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
-    in_reach = F.col("_match")[target_ts] <= shift("_ts", 1, tolerance)
-    return (
-        timeline.withColumn("_match", nearest)
-        .where(is_probe)
-        .select(*probes.columns, *(F.when(in_reach, F.col("_match")[name]).alias(name) for name in payload))
-    )
+from paysieve.operators.ranking import carry_forward
 
 
 def join_as_of(probes: DataFrame, states: DataFrame, key: str, probe_ts: str, state_ts: str) -> DataFrame:
     """Add to each probe the columns of its key's latest state at or before the probe's time, however old.
 
-    ``states`` has at most one row per key and time. Without a state, all added columns are null.
+    Of simultaneous states, the first by their other columns counts. Without a state, all added columns are null.
     """
-    payload = [name for name in states.columns if name != key]
-    timeline = probes.withColumn("_ts", F.col(probe_ts)).unionByName(
-        states.select(key, F.col(state_ts).alias("_ts"), F.struct(*payload).alias("_state")), allowMissingColumns=True
-    )
-    filled = carry(timeline, key, "_ts", "_state", "_in_force")
-    return filled.where(F.col("_state").isNull()).select(*probes.columns, "_in_force.*")
+    return _with_nearest(probes, states, key, probe_ts, state_ts, F.asc).select(*probes.columns, "_match.*")
 
 
-def carry(rows: DataFrame, key: str, ts: str, value: str, name: str, backwards: bool = False) -> DataFrame:
-    """Add as ``name`` the nearest non-null ``value`` among a key's earlier rows, or later ones if ``backwards``.
+def join_next_within(
+    probes: DataFrame, targets: DataFrame, key: str, probe_ts: str, target_ts: str, tolerance: timedelta
+) -> DataFrame:
+    """Add to each probe the columns of its key's earliest target, from the probe's time to ``tolerance`` later.
 
-    A key has at most one non-null value per instant, and rows without a value see that of their own instant.
-    Within a slot a window does the work; across slots, a second window runs over one summary row per slot.
+    Both ends are inclusive. Simultaneous targets are ordered by their other columns; without a match all are null.
     """
-    direction = F.desc if backwards else F.asc
-    closing = F.min_by if backwards else F.max_by
-
-    def nearest_before(column: str, window: WindowSpec) -> Column:
-        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    slotted = rows.withColumn("_slot", time_slot(ts, SLOT))
-    inherited = (
-        slotted.groupBy(key, "_slot")
-        .agg(closing(value, F.when(F.col(value).isNotNull(), F.col(ts))).alias("_closing"))
-        .withColumn("_inherited", nearest_before("_closing", Window.partitionBy(key).orderBy(direction("_slot"))))
-        .where(F.col("_inherited").isNotNull())
-        .drop("_closing")
-    )
-    in_slot = Window.partitionBy(key, "_slot").orderBy(direction(ts), F.col(value).isNull())
-    return (
-        lookup(slotted, inherited, [key, "_slot"], "left")
-        .withColumn(name, F.coalesce(nearest_before(value, in_slot), "_inherited"))
-        .drop("_slot", "_inherited")
-    )
+    in_reach = F.col("_match")[target_ts] <= shift(probe_ts, 1, tolerance)
+    matched = _with_nearest(probes, targets, key, probe_ts, target_ts, F.desc)
+    return matched.withColumn("_match", F.when(in_reach, F.col("_match"))).select(*probes.columns, "_match.*")
 
 
 def with_close_predecessor(
@@ -93,13 +42,11 @@ def with_close_predecessor(
 
     The predecessor's time and identity are added as ``previous_{ts}`` and ``previous_{identity}``.
     """
-    width = max(SLOT, tolerance)
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(ts, identity)
+    mark = F.struct(*(F.col(name).alias(f"previous_{name}") for name in (ts, identity)))
     return (
-        rows.withColumn("_slot", _slots_touched(F.col(ts), shift(ts, 1, tolerance), width))
-        .withColumns({f"previous_{name}": F.lag(name).over(in_slot) for name in (ts, identity)})
-        .where((F.col("_slot") == time_slot(ts, width)) & (F.col(ts) <= shift(f"previous_{ts}", 1, tolerance)))
-        .drop("_slot")
+        carry_forward(rows.withColumn("_mark", mark), keys, [F.asc(ts), F.asc(identity)], "_mark", "_previous")
+        .select(*rows.columns, "_previous.*")
+        .where(F.col(ts) <= shift(f"previous_{ts}", 1, tolerance))
     )
 
 
@@ -130,7 +77,7 @@ def merge_spans(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
 
 def join_spans(rows: DataFrame, spans: DataFrame, key: str, ts: str, gap: timedelta) -> DataFrame:
     """The rows that lie in one of the spans from :func:`merge_spans`, with its ``start_ts`` and ``end_ts``."""
-    by_slot = spans.withColumn("_slot", _slots_touched(F.col("start_ts"), F.col("end_ts"), gap))
+    by_slot = spans.withColumn("_slot", F.explode(F.sequence(time_slot("start_ts", gap), time_slot("end_ts", gap))))
     inside = F.col(ts).between(F.col("start_ts"), F.col("end_ts"))
     return lookup(rows.withColumn("_slot", time_slot(ts, gap)), by_slot, [key, "_slot"], where=inside).drop("_slot")
 
@@ -141,5 +88,14 @@ def not_before_any(rows: DataFrame, ts: str, others: DataFrame, other_ts: str) -
     return rows.where(F.col(ts) >= F.timestamp_micros(F.lit(earliest).cast("long")))
 
 
-def _slots_touched(first: Column, last: Column, width: timedelta) -> Column:
-    return F.explode(F.sequence(time_slot(first, width), time_slot(last, width)))
+def _with_nearest(
+    probes: DataFrame, others: DataFrame, key: str, probe_ts: str, other_ts: str, direction: Callable[[str], Column]
+) -> DataFrame:
+    """The probes with, as ``_match``, the row of ``others`` last passed on the way through time in ``direction``."""
+    payload = F.struct(*(name for name in others.columns if name != key))
+    timeline = probes.withColumn("_ts", F.col(probe_ts)).unionByName(
+        others.select(key, F.col(other_ts).alias("_ts"), payload.alias("_other")), allowMissingColumns=True
+    )
+    # Within an instant the probes come last. The hash lets even a crowd of simultaneous probes be cut into ranges.
+    order = [direction("_ts"), F.desc_nulls_last("_other"), F.xxhash64(*probes.columns)]
+    return carry_forward(timeline, [key], order, "_other", "_match").where(F.col("_other").isNull())

@@ -12,8 +12,8 @@ from paysieve.plans.faults.injection import Fault
 from paysieve.plans.faults.repairs import move_after_signup
 from paysieve.plans.inputs import Inputs
 from paysieve.runtime.workspace import materialize, output_folder
-from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS, Entity
-from paysieve.sources.csv_files import write_csv
+from paysieve.schemas import APP_EVENTS, TRANSACTIONS, Entity
+from paysieve.sources.csv_files import write_delivery
 from paysieve.sources.tables import write_table
 
 _CLEANERS = {TRANSACTIONS.name: cleaning.clean_payments, APP_EVENTS.name: cleaning.clean_events}
@@ -75,9 +75,8 @@ def export_faulty_dataset(
     output = output_folder(spark, output)
     id_prefix = injection.unused_id_prefix(inputs.users)
     payments = corrupt_payments(inputs.transactions, inputs.users, id_prefix, seed)
-    write_csv(inputs.users, f"{output}/{USERS.name}")
-    write_csv(payments.select(*TRANSACTIONS.columns), f"{output}/{TRANSACTIONS.name}")
-    write_csv(injection.orphan_event_users(id_prefix, seed).apply(inputs.events), f"{output}/{APP_EVENTS.name}")
+    events = injection.orphan_event_users(id_prefix, seed).apply(inputs.events)
+    write_delivery(output, inputs.users, payments.select(*TRANSACTIONS.columns), events)
     originals = ("transaction_id", "created_ts", "sender_user_id", "receiver_user_id", "amount")
     return payments.select(
         *(F.col("original")[name].alias(name) for name in originals),

@@ -3,21 +3,28 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.operators import cleaning
+from paysieve.runtime import files
 from paysieve.runtime.session import configure
-from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS
-from paysieve.sources.tables import read_table
+from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS, Entity
+from paysieve.sources.tables import read_table, table_path
 
 
 class Inputs:
-    """Lazy access to one data folder. A table is opened only if the job asks for it."""
+    """Lazy access to one data folder. A table is opened only if the job asks for it.
+
+    Clean rows are derived from bronze. A folder that holds a silver table but not its bronze table is taken at its
+    word instead, so that many reports can share one cleaning run.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = configure(spark)
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
+        """Any table of the folder."""
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
@@ -34,19 +41,32 @@ class Inputs:
 
     @cached_property
     def clean_users(self) -> DataFrame:
+        """The silver users."""
+        if self._has_only_silver(USERS):
+            return self.table(USERS.silver)
         return cleaning.clean_users(self.users)
 
     @cached_property
     def clean_payments(self) -> DataFrame:
         """Each silver payment once."""
+        if self._has_only_silver(TRANSACTIONS):
+            return self.table(TRANSACTIONS.silver).distinct()
         return cleaning.clean_payments(self.transactions, self.clean_users)
 
     @cached_property
     def counted_payments(self) -> DataFrame:
-        """Each silver payment once, with the number of ``copies`` that the silver table holds of it."""
+        """The silver payments, each row standing for as many rows of the silver table as ``copies`` says."""
+        if self._has_only_silver(TRANSACTIONS):
+            return self.table(TRANSACTIONS.silver).withColumn("copies", F.lit(1))
         return cleaning.counted_payments(self.transactions, self.clean_users)
 
     @cached_property
     def clean_events(self) -> DataFrame:
-        """The raw events that reach the silver table."""
+        """The silver events, for jobs to which it makes no difference how often a row is repeated."""
+        if self._has_only_silver(APP_EVENTS):
+            return self.table(APP_EVENTS.silver)
         return cleaning.clean_events(self.events, self.clean_users)
+
+    def _has_only_silver(self, entity: Entity) -> bool:
+        bronze, silver = (table_path(self.data_dir, name) for name in (entity.bronze, entity.silver))
+        return not files.exists(self.spark, bronze) and files.exists(self.spark, silver)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.joins import having_keys
-from paysieve.operators.timeline import carry
+from paysieve.operators.ranking import carry_forward
 from paysieve.operators.versions import settled_changes
 from paysieve.plans.inputs import Inputs
-from paysieve.runtime.workspace import materialize, output_folder
+from paysieve.runtime.workspace import output_folder
 from paysieve.schemas import INSTANT, USERS, USER_FEED, struct
 from paysieve.sources.feeds import find_backlog
 from paysieve.sources.stored import AppendTable, KeyedTable
@@ -18,7 +18,7 @@ HISTORY = struct(USERS.schema, valid_from=INSTANT, valid_to=INSTANT)
 def real_changes(deliveries: DataFrame) -> DataFrame:
     """The changes that leave an account in another state than the change before."""
     states = settled_changes(deliveries).select("user_id", "changed_ts", F.struct(*USERS.columns[1:]).alias("state"))
-    compared = carry(states, "user_id", "changed_ts", "state", "previous_state")
+    compared = carry_forward(states, ["user_id"], [F.asc("changed_ts")], "state", "previous_state")
     differs = ~F.col("state").eqNullSafe(F.col("previous_state"))
     return compared.where(differs).select("user_id", "state.*", "changed_ts")
 
@@ -26,7 +26,7 @@ def real_changes(deliveries: DataFrame) -> DataFrame:
 def as_intervals(changes: DataFrame) -> DataFrame:
     """Each change as valid from its own time to the account's next change, exclusive; the last stays open."""
     starts = changes.withColumnRenamed("changed_ts", "valid_from")
-    return carry(starts, "user_id", "valid_from", "valid_from", "valid_to", backwards=True)
+    return carry_forward(starts, ["user_id"], [F.desc("valid_from")], "valid_from", "valid_to")
 
 
 class AccountHistory:
@@ -47,7 +47,7 @@ class AccountHistory:
         covered = int(self.intervals.labels[-1]) if self.intervals.labels else 0
         if covered < len(self.log.labels):
             affected = having_keys(self.log.read(), self.log.read(covered), USERS.key)
-            self.intervals.merge(str(len(self.log.labels)), as_intervals(materialize(real_changes(affected))))
+            self.intervals.merge(str(len(self.log.labels)), as_intervals(real_changes(affected)))
 
 
 def user_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

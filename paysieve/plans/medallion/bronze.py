@@ -6,7 +6,7 @@ from paysieve.operators.frames import cached, per_entity
 from paysieve.plans.inputs import Inputs
 from paysieve.runtime.session import configure
 from paysieve.runtime.workspace import output_folder
-from paysieve.schemas import APP_EVENTS, ENTITIES, TRANSACTIONS, USERS, Entity
+from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS, Entity
 from paysieve.sources import csv_files
 from paysieve.sources.tables import write_table
 
@@ -41,6 +41,5 @@ def export_csv_files(spark: SparkSession, data_dir: str, *, output: str | None =
     """
     inputs = Inputs(spark, data_dir)
     output = output_folder(spark, output)
-    for entity in ENTITIES:
-        csv_files.write_csv(inputs.table(entity.bronze), f"{output}/{entity.name}")
+    csv_files.write_delivery(output, inputs.users, inputs.transactions, inputs.events)
     return per_entity(lambda entity: csv_files.read_records(spark, f"{output}/{entity.name}"))

@@ -1,21 +1,23 @@
 """The whole way from delivered CSV files to the gold metrics, as stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paysieve.operators import cleaning
 from paysieve.operators.frames import stack
 from paysieve.operators.measures import daily_active_users
 from paysieve.plans.medallion import gold
 from paysieve.plans.medallion.bronze import load_entity
+from paysieve.plans.medallion.silver import Layer, clean_layer
 from paysieve.plans.quality.anomalies import count_anomalies
 from paysieve.runtime import files
+from paysieve.runtime.parallel import run_together
 from paysieve.runtime.session import configure
 from paysieve.runtime.workspace import output_folder
-from paysieve.schemas import APP_EVENTS, ENTITIES, TRANSACTIONS, USERS
+from paysieve.schemas import ENTITIES, REJECTED_LINES, Entity
 from paysieve.sources.catalog import Namespace
 from paysieve.sources.csv_files import delivery_path
 from paysieve.sources.tables import read_table, table_path, write_table
@@ -29,52 +31,60 @@ class Stages:
     A finished table gets a marker file that names the delivery. Rewriting the table removes the marker with it.
     """
 
-    def __init__(self, namespace: Namespace, output: str, delivery_id: str) -> None:
+    def __init__(self, namespace: Namespace, input_dir: str, output: str) -> None:
         self.spark = namespace.spark
         self.namespace = namespace
+        self.input_dir = input_dir
         self.output = output
-        self.delivery_id = delivery_id
+        self.delivery_id = _delivery_id(self.spark, input_dir)
 
-    def run(self, write: Callable[[], object], *names: str) -> None:
-        """Call ``write`` to produce the tables ``names`` unless all are finished, and register them."""
-        markers = [f"{table_path(self.output, name)}/_BUILT_FROM_{self.delivery_id}" for name in names]
+    def load(self, entity: Entity) -> None:
+        """Build an entity's bronze table and its table of rejected lines."""
+        write = partial(load_entity, self.spark, entity, self.input_dir, self.output)
+        self._build(write, {entity.bronze: entity.schema, entity.rejected_lines: REJECTED_LINES})
+
+    def store(self, tables: Mapping[str, DataFrame]) -> None:
+        """Build tables that do not depend on each other."""
+
+        def store_one(name: str) -> None:
+            self._build(partial(write_table, tables[name], self.output, name), {name: tables[name].schema})
+
+        run_together(self.spark, store_one, tables)
+
+    def _build(self, write: Callable[[], object], schemas: Mapping[str, StructType]) -> None:
+        markers = [f"{table_path(self.output, name)}/_BUILT_FROM_{self.delivery_id}" for name in schemas]
         if not all(files.exists(self.spark, marker) for marker in markers):
             write()
             for marker in markers:
                 files.touch(self.spark, marker)
-        for name in names:
-            schema = read_table(self.spark, self.output, name).schema
+        for name, schema in schemas.items():
             self.namespace.register_table(name, table_path(self.output, name), schema)
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """A stage that stores ``rows`` as the table ``name``, and returns that table."""
-        self.run(partial(write_table, rows, self.output, name), name)
-        return read_table(self.spark, self.output, name)
-
 
 def medallion_run(
     spark: SparkSession, data_dir: str, *, output: str | None = None, namespace: str = "payments_delivery"
 ) -> DataFrame:
     """Turn a delivery of CSV files into bronze, the anomaly report, silver and gold, and return the key figures.
 
-    All tables are stored under ``output`` and registered in ``namespace``. After a stop, the same call picks up at
-    the first unfinished table. If the delivered files have changed since, everything is rebuilt.
+    All tables are stored under ``output`` and registered in ``namespace``. After a stop, the same call builds only
+    the unfinished tables. If the delivered files have changed since, everything is rebuilt.
     """
     output = output_folder(configure(spark), output)
-    stages = Stages(Namespace(spark, namespace), output, _delivery_id(spark, data_dir))
-
-    for entity in ENTITIES:
-        stages.run(partial(load_entity, spark, entity, data_dir, output), entity.bronze, entity.rejected_lines)
-    users, transactions, events = (read_table(spark, output, entity.bronze) for entity in ENTITIES)
-    stages.store(ANOMALY_REPORT, count_anomalies(users, transactions, events))
-
-    users = stages.store(USERS.silver, cleaning.clean_users(users))
-    transactions = stages.store(TRANSACTIONS.silver, cleaning.silver_transaction_rows(transactions, users))
-    events = stages.store(APP_EVENTS.silver, cleaning.silver_event_rows(events, users))
-
-    stages.store(gold.TOTAL_VOLUME, gold.total_volume(transactions))
-    stages.store(gold.DAILY_ACTIVE_USERS, daily_active_users(events))
-    stages.store(gold.TYPICAL_PAYMENT, gold.typical_payment_size(transactions))
+    stages = Stages(Namespace(spark, namespace), data_dir, output)
+    run_together(spark, stages.load, ENTITIES)
+
+    bronze = Layer(*(read_table(spark, output, entity.bronze) for entity in ENTITIES))
+    cleaned = {entity.silver: rows for entity, rows in zip(ENTITIES, clean_layer(bronze))}
+    stages.store({ANOMALY_REPORT: count_anomalies(*bronze), **cleaned})
+
+    silver = Layer(*(read_table(spark, output, entity.silver) for entity in ENTITIES))
+    stages.store(
+        {
+            gold.TOTAL_VOLUME: gold.total_volume(silver.transactions),
+            gold.DAILY_ACTIVE_USERS: daily_active_users(silver.app_events),
+            gold.TYPICAL_PAYMENT: gold.typical_payment_size(silver.transactions),
+        }
+    )
     return run_figures(spark, output)
 
 
@@ -97,7 +107,7 @@ def run_figures(spark: SparkSession, output: str) -> DataFrame:
         figures(gold.TYPICAL_PAYMENT, "gold", "avg_transaction_size_per_user", F.col("avg_transaction_size_per_user")),
         figures(gold.DAILY_ACTIVE_USERS, "gold", F.concat(F.lit("dau:"), F.col("day").cast("string")), F.col("dau")),
     ]
-    return stack(row_counts + results)
+    return stack(row_counts + results).orderBy("layer", "item")
 
 
 def _delivery_id(spark: SparkSession, input_dir: str) -> str:

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.time import DAY, elapsed, start_of_day, utc_date, utc_midnight
+from paysieve.functions.integers import bit_mask
+from paysieve.functions.time import DAY, elapsed, start_of_day, utc_date, utc_hour, utc_midnight
 from paysieve.operators.accounts import first_profiles
 from paysieve.plans.inputs import Inputs
 from paysieve.plans.models import classifier
@@ -27,7 +28,10 @@ def activity_at_cutoffs(events: DataFrame, clean_users: DataFrame, cutoffs: Sequ
     daily = (
         events.where((F.col("event_ts") >= F.lit(first)) & (F.col("event_ts") < F.lit(last)))
         .groupBy("user_id", utc_date("event_ts").alias("day"))
-        .agg(F.count("*").alias("events"), F.count_if(F.col("event_type") == CONFIRM).alias("confirmations"))
+        .agg(
+            F.bit_count(F.bit_or(bit_mask(utc_hour("event_ts")))).alias("hours"),
+            F.some(F.col("event_type") == CONFIRM).alias("paid"),
+        )
     )
     days_ago = F.datediff("cutoff", "day")
     before = days_ago > 0
@@ -40,8 +44,8 @@ def activity_at_cutoffs(events: DataFrame, clean_users: DataFrame, cutoffs: Sequ
             F.count_if(before).alias("active_days"),
             F.count_if(days_ago.between(1, LAPSE_DAYS)).alias("recent_days"),
             F.min(F.when(before, days_ago)).alias("idle_days"),
-            F.sum(F.when(before, F.col("events"))).alias("events"),
-            F.sum(F.when(before, F.col("confirmations"))).alias("confirmations"),
+            F.sum(F.when(before, F.col("hours"))).alias("active_hours"),
+            F.count_if(before & F.col("paid")).alias("paying_days"),
         )
     )
     return activity.where(F.col("active_days") > 0).join(first_profiles(clean_users), "user_id")
@@ -52,7 +56,7 @@ def lapse_features() -> list[Column]:
     now = utc_midnight("cutoff")
     account_days = elapsed("signup_ts", now, DAY)
     return [
-        *(F.log1p(name) for name in ("active_days", "recent_days", "events", "confirmations")),
+        *(F.log1p(name) for name in ("active_days", "recent_days", "active_hours", "paying_days")),
         F.col("active_days"),
         F.col("idle_days"),
         F.log1p(account_days),

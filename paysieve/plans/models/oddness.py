@@ -21,19 +21,22 @@ from paysieve.schemas import CATEGORIES
 
 Surprises = dict[str, dict[int, float]]
 
+# The columns that say which payment a row is about; all others of a described payment are traits.
+SUBJECT = ["transaction_id", "sender_user_id", "created_ts", "amount", "currency"]
+
 # Accounts older than this many hours are all alike.
 _SETTLED_IN_HOURS = 63
 
 
 def describe_payments(payments: DataFrame, clean_users: DataFrame, events: DataFrame) -> DataFrame:
-    """Each ``transaction_id`` with one integer column per trait. Sizes and counts get one level per doubling."""
+    """The ``SUBJECT`` columns and one integer column per trait. Sizes and counts get one level per doubling."""
     amount, log_amount = F.col("amount"), F.log2("amount")
     # The sender's other payments are the yardstick, so that an outlier does not vouch for itself.
     usual = F.try_divide(F.col("log_amount_sum") - log_amount, F.col("sender_payments") - 1)
     account_hours = F.least(elapsed("sender_signup_ts", "created_ts", HOUR), F.lit(_SETTLED_IN_HOURS))
     traits = {
-        "amount": F.floor(log_amount),
-        "amount_for_sender": F.zeroifnull(F.rint(log_amount - usual)),
+        "size": F.floor(log_amount),
+        "size_for_sender": F.zeroifnull(F.rint(log_amount - usual)),
         "fraction_of_cent": amount != F.round(amount, 2),
         "time_of_day": F.floor(utc_hour("created_ts") / 3),
         "sender_burst": F.floor(F.log2("payments_that_hour")),
@@ -46,7 +49,7 @@ def describe_payments(payments: DataFrame, clean_users: DataFrame, events: DataF
         "unlisted_category": any_of(~F.col(name).isin(*CATEGORIES[name]) for name in ("currency", "status", "channel")),
     }
     in_context = _with_context(payments, clean_users, events)
-    return in_context.select("transaction_id", *(level.cast("int").alias(name) for name, level in traits.items()))
+    return in_context.select(*SUBJECT, *(level.cast("int").alias(name) for name, level in traits.items()))
 
 
 def learn_surprises(described: DataFrame) -> Surprises:
@@ -54,7 +57,7 @@ def learn_surprises(described: DataFrame) -> Surprises:
 
     The levels are logarithmic or flags, so the histograms have a few hundred cells however many payments there are.
     """
-    cells = described.unpivot("transaction_id", None, "trait", "level").groupBy("trait", "level").count()
+    cells = described.unpivot(SUBJECT, None, "trait", "level").groupBy("trait", "level").count()
     histograms = defaultdict(dict)
     for trait, level, payments in sorted(cells.collect()):
         histograms[trait][level] = payments
@@ -73,7 +76,7 @@ def score_payments(described: DataFrame, surprises: Surprises) -> DataFrame:
         surprise = F.coalesce(F.try_element_at(by_level, F.col(trait)), F.lit(max(levels.values())))
         parts.append(F.struct(surprise.alias("surprise"), F.when(surprise > 0, trait).alias("trait")))
     return described.select(
-        "transaction_id",
+        *SUBJECT,
         sum(part["surprise"] for part in parts).alias("anomaly_score"),
         F.array_max(F.array(*parts))["trait"].alias("main_reason"),
     )
@@ -91,11 +94,8 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_context(payments: DataFrame, clean_users: DataFrame, events: DataFrame) -> DataFrame:
     """The payments with what their sender, as ``user_id``, and everyone else did around the same time."""
-    sent = materialize(
-        payments.withColumnRenamed("sender_user_id", "user_id").withColumns(
-            {"day": utc_date("created_ts"), "hour": time_slot("created_ts", HOUR)}
-        )
-    )
+    places = {"user_id": F.col("sender_user_id"), "day": utc_date("created_ts"), "hour": time_slot("created_ts", HOUR)}
+    sent = materialize(payments.withColumns(places))
     summaries = {
         ("user_id",): [F.count("*").alias("sender_payments"), F.sum(F.log2("amount")).alias("log_amount_sum")],
         ("user_id", "hour"): [F.count("*").alias("payments_that_hour")],

@@ -19,7 +19,8 @@ from paysieve.runtime.workspace import materialize
 def repeated_payments(payments: DataFrame, within: timedelta) -> DataFrame:
     """The payments that follow one with the same parties, amount and currency by at most ``within``."""
     alike = ["sender_user_id", "receiver_user_id", "amount", "currency"]
-    return with_close_predecessor(payments, alike, "created_ts", "transaction_id", within).select(
+    compared = payments.select(*alike, "created_ts", "transaction_id")
+    return with_close_predecessor(compared, alike, "created_ts", "transaction_id", within).select(
         "transaction_id",
         "previous_transaction_id",
         "sender_user_id",

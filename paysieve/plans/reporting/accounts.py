@@ -11,7 +11,6 @@ from paysieve.operators.measures import party_totals
 from paysieve.operators.timeline import join_as_of
 from paysieve.operators.versions import settled_changes
 from paysieve.plans.inputs import Inputs
-from paysieve.runtime.workspace import materialize
 
 
 def summarize_accounts(clean_users: DataFrame, payments: DataFrame, events: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def sender_kyc_as_of(payments: DataFrame, clean_users: DataFrame, user_feed: Dat
     """Each payment with the sender's status from the last change in effect, or from signup if there was none."""
     at_signup = first_profiles(clean_users).select("user_id", F.col("kyc_status").alias("status_at_signup"))
     sent = payments.select("transaction_id", "sender_user_id", "created_ts")
-    probes = materialize(lookup(sent, at_signup, {"sender_user_id": "user_id"}, "left"))
+    probes = lookup(sent, at_signup, {"sender_user_id": "user_id"}, "left")
     changes = settled_changes(user_feed).select(F.col("user_id").alias("sender_user_id"), "changed_ts", "kyc_status")
     status = F.when(F.col("changed_ts").isNull(), F.col("status_at_signup")).otherwise(F.col("kyc_status"))
     dated = join_as_of(probes, changes, "sender_user_id", "created_ts", "changed_ts")

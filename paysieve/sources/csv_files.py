@@ -14,8 +14,9 @@ from paysieve.functions.rules import first_label
 from paysieve.operators.joins import lookup
 from paysieve.operators.ranking import mark_first
 from paysieve.runtime import files
+from paysieve.runtime.parallel import run_together
 from paysieve.runtime.workspace import materialize
-from paysieve.schemas import REJECTED_LINES, TEXT, Entity
+from paysieve.schemas import ENTITIES, REJECTED_LINES, TEXT, Entity
 from paysieve.sources.tables import read_table, table_path
 
 # Keeps an exported file small enough to be read back in one piece.
@@ -125,7 +126,7 @@ def accepted_records(judged: DataFrame) -> DataFrame:
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The malformed records with file name and reason. A file's first line is not a record, but its repeats are."""
     refused = judged.where(F.col("reason").isNotNull())
-    marked = mark_first(refused, ["file_name"], [F.desc("equals_first_line")], "leads_file")
+    marked = mark_first(refused, ["file_name"], [F.desc("equals_first_line"), F.asc("line")], "leads_file")
     return marked.where(~(F.col("leads_file") & F.col("equals_first_line"))).select(*REJECTED_LINES.fieldNames())
 
 
@@ -145,6 +146,12 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
+def write_delivery(folder: str, users: DataFrame, transactions: DataFrame, events: DataFrame) -> None:
+    """Write the three tables where :func:`read_delivery` finds them: one subfolder of CSV files each."""
+    tables = {entity.name: rows for entity, rows in zip(ENTITIES, (users, transactions, events))}
+    run_together(users.sparkSession, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
+
+
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The text of every ``record`` in a folder made by :func:`write_csv`, without the headers."""
     records = F.posexplode(split_records("value")).alias("position", "record")

@@ -15,6 +15,7 @@ from paysieve.sources.stored import AppendTable, KeyedTable
 from paysieve.streaming.runner import read_stream, run_batches
 
 CONFIRMATIONS = struct(delivery_id=COUNT, event_id=TEXT, user_id=TEXT, event_ts=INSTANT)
+_MOMENT = ("user_id", "event_ts")
 
 
 class UnpaidConfirmations:
@@ -30,14 +31,14 @@ class UnpaidConfirmations:
         payments = rows.where(F.col("created_ts").isNotNull())
         self.payments.append(label, payments.sortWithinPartitions("created_ts"))
         settled = self._matched(self.unpaid.read(), self.payments.read_batch(label)).where("paid")
-
         confirmations = rows.where(F.col("event_ts").isNotNull()).select(*CONFIRMATIONS.fieldNames())
-        recent = not_before_any(self.payments.read(), "created_ts", confirmations, "event_ts")
-        waiting = self._matched(confirmations, having_keys(recent, confirmations, "user_id")).where(~F.col("paid"))
+        waiting = self._matched(confirmations, self.payments.read()).where(~F.col("paid"))
         self.unpaid.merge(label, waiting, replacing=settled)
 
     def _matched(self, confirmations: DataFrame, payments: DataFrame) -> DataFrame:
-        matched = join_next_within(confirmations, payments, "user_id", "event_ts", "created_ts", self.within)
+        recent = not_before_any(payments, "created_ts", confirmations, "event_ts")
+        candidates = having_keys(recent, confirmations, "user_id").distinct()
+        matched = join_next_within(confirmations, candidates, "user_id", "event_ts", "created_ts", self.within)
         return matched.withColumn("paid", F.col("created_ts").isNotNull())
 
 

@@ -54,7 +54,10 @@ def write_tables(folder, **tables):
     for name, rows in tables.items():
         directory = Path(folder) / f"{name}.parquet"
         directory.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(rows, TABLES[name]), directory / f"{uuid4().hex}.parquet")
+        # Hidden until complete, so that a running stream never reads half a file.
+        unfinished = directory / ".unfinished"
+        pq.write_table(_arrow(rows, TABLES[name]), unfinished)
+        unfinished.rename(directory / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

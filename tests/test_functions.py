@@ -34,6 +34,7 @@ def test_only_complete_iso_instants_parse(spark):
         "2026-01-12T07:30:00.5+01:00": at("01-12 06:30:00.500000"),
         "2026-01-12T07:30:00.000001-05:30": at("01-12 13:00:00.000001"),
     }
+    # Made up for this test: each is wrong in one way.
     invalid = [
         "2026-02-30T07:30:00Z",
         "2026-01-12T24:00:00Z",
@@ -79,6 +80,11 @@ def test_month_lengths(text, days):
     assert (str(month), month.days, month.end.day) == (text, days, 1)
 
 
+def test_a_malformed_month_is_refused():
+    with pytest.raises(ValueError, match="YYYY-MM"):
+        Month.parse("2026-13")
+
+
 def test_clamping_keeps_fractions_inside_the_month(spark):
     expected = {
         datetime(1970, 1, 1): at("01-01"),

@@ -1,6 +1,8 @@
 """Merges and streams must end in the same tables however their input is cut, and wherever they were stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -78,6 +80,25 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, awkward, data_dir, ou
     assert len(list(Path(output, "anomaly_windows/changes").glob("batch=*"))) == 3
 
 
+def test_with_an_interval_a_stream_keeps_following_its_table(spark, data_dir, output):
+    feed = delivered(("02-01", event("e1")), ("02-02", event("e1")), ("02-02", event("e2")))
+    write_tables(data_dir, event_feed=feed[:1])
+    with ThreadPoolExecutor() as pool:
+        result = pool.submit(ingest.stream_dedup_events, spark, data_dir, output=output, interval="200 milliseconds")
+        while not spark.streams.active and not result.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(data_dir, event_feed=feed[1:])
+            # The first wait may end on a listing that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(rows(result.result(), "delivery_id", "event_id")) == [(0, "e1"), (2, "e2")]
+
+
 def test_each_daily_batch_holds_just_that_days_inserts_and_updates(spark, data_dir, output):
     feed = delivered(
         ("02-01", payment("old", "01-11")),

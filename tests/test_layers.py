@@ -13,6 +13,7 @@ from paysieve.plans.medallion.views import GOLD_VIEWS, SILVER_VIEWS, publish_lay
 from paysieve.plans.quality.anomalies import anomaly_report
 from paysieve.plans.quality.quarantine import quarantine_app_events, quarantine_transactions
 from paysieve.plans.reporting import dashboard, executive
+from paysieve.plans.reporting.accounts import user_activity_summary
 from paysieve.schemas import TRANSACTIONS
 from paysieve.sources.tables import read_table
 from tests.builders import event, frame, payment, user, write_tables
@@ -146,6 +147,13 @@ def test_publishing_again_replaces_the_table_and_the_view(spark, bronze, output)
     assert spark.table("silver_users").count() == read_table(spark, output, "silver_users").count() == 6
 
 
+def test_reports_give_the_same_results_from_stored_silver_alone(spark, awkward_dir, output):
+    for job in (silver.silver_users, silver.silver_transactions, silver.silver_app_events):
+        job(spark, awkward_dir, output=output)
+    for job in (gold.gold_total_volume_transacted, gold.gold_daily_active_users, user_activity_summary):
+        assert_matches_sql(job(spark, output), job, awkward_dir)
+
+
 def test_writing_a_month_leaves_other_months_alone(spark, bronze, output):
     for month in ("2026-01", "2026-02", "2026-01"):
         close_reporting_month(spark, bronze, month=month, output=output)

@@ -141,7 +141,7 @@ def test_planted_test_traffic_and_unit_errors_score_as_odd(spark, data_dir):
     oddest = scored.anomaly_score.nlargest(100).index
     assert len(scored) == 5045 and (scored.anomaly_score >= 0).all()
     assert (~oddest.str.startswith("usual")).sum() == 45
-    assert scored.main_reason[scored.index.str.startswith("cents")].str.startswith("amount").all()
+    assert scored.main_reason[scored.index.str.startswith("cents")].str.startswith("size").all()
 
 
 def test_every_awkward_payment_gets_one_oddness_score(spark, awkward_dir):

@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows, rows
 
 
 def timed_rows(seed, count):
-    """Rows of key, time and serial number. Times cluster at the edges of slots, with days of silence in between."""
+    """Rows of key, time and serial number. Times often tie or differ by a microsecond."""
     draw = random.Random(seed)
 
     def instant():
@@ -30,6 +30,13 @@ def timed_rows(seed, count):
     return [(key(), instant(), serial) for serial in range(count)]
 
 
+@pytest.fixture(autouse=True)
+def many_small_ranges(settings_of):
+    """Keeps tiny partitions apart, so that groups straddle the boundaries between them as they do at scale."""
+    with settings_of({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}):
+        yield
+
+
 def test_a_hot_key_is_split_even_against_an_aggregated_dimension(spark, settings_of, capsys):
     numbers = spark.range(200_000, numPartitions=8)
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 1, F.col("id") % 5000)
@@ -92,6 +99,13 @@ def test_close_predecessors(spark):
     assert_same_rows(rows(found), [(*later, *earlier[1:]) for earlier, later in pairs])
 
 
+def test_a_value_is_carried_through_ranges_that_have_none(spark):
+    data = [(key, place, 7 if (key, place) == ("a", 3) else None) for key in "ab" for place in range(300)]
+    sparse = frame(spark, data, "key string, place int, value int")
+    carried = ranking.carry_forward(sparse, ["key"], [F.asc("place")], "value", "carried")
+    assert_same_rows(rows(carried), [(*row, 7 if row[0] == "a" and row[1] > 3 else None) for row in data])
+
+
 def test_exact_percentiles(spark):
     draw = random.Random(6)
     values = [
@@ -110,10 +124,9 @@ def test_exact_percentiles(spark):
     assert sorted(rows(found)) == expected
 
 
-def test_rows_are_numbered_across_ranges(spark, settings_of):
+def test_rows_are_numbered_across_ranges(spark):
     data, order = timed_rows(7, 900), [F.asc("key"), F.desc("n")]
-    with settings_of({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = ranking.number_rows(frame(spark, data, "key string, ts timestamp, n int"), order)
+    numbered = ranking.number_rows(frame(spark, data, "key string, ts timestamp, n int"), order)
     in_order = sorted(data, key=lambda row: (row[0], -row[2]))
     assert_same_rows(rows(numbered), [(*row, position, 900) for position, row in enumerate(in_order, 1)])
 
