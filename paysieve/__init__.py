@@ -1,3 +1 @@
 """Data quality checks and trusted metrics for peer-to-peer payments, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -15,7 +15,7 @@ Job = Callable[..., DataFrame]
 
 _OPTION_HELP = {
     "output": "folder for the job's tables; without it nothing outlasts this run",
-    "interval": "keep following the input at this interval, such as '1 minute', instead of stopping when caught up",
+    "interval": "keep following the input at this interval, such as '1 hour', instead of stopping when caught up",
 }
 
 

@@ -24,6 +24,11 @@ def header_of(schema: T.StructType) -> str:
     return ",".join(schema.fieldNames())
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line has an odd number of quotes, so that its record goes on in another line."""
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
 def split_records(text: Column | str) -> Column:
     """The records of a whole file. A line break inside quotes does not end a record."""
     return F.regexp_extract_all(text, F.lit(_RECORD))

@@ -89,8 +89,11 @@ def in_step(ts: str) -> Column:
 
 
 def lifetimes(clean_users: DataFrame) -> DataFrame:
-    """The longest spans in which an account may be active: from ``opened_ts`` to ``closed_ts``, or open-ended."""
-    closed = F.when(F.col("is_deleted"), F.col("deleted_ts"))
+    """The longest spans in which an account may be active: from ``opened_ts`` to ``closed_ts``, or open-ended.
+
+    A deletion time counts unless the flag is false, so it also does where cleaning left the flag unknown.
+    """
+    closed = F.when(F.expr("is_deleted IS NOT FALSE"), F.col("deleted_ts"))
     return clean_users.groupBy("user_id", closed.alias("closed_ts")).agg(F.min("signup_ts").alias("opened_ts"))
 
 

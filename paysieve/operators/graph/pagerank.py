@@ -10,7 +10,7 @@ from paysieve.runtime.workspace import materialize, materialize_measuring
 
 # The number of iterations in one query. They share one shuffle of the edges.
 _STRIDE = 10
-# An extra node that holds the summed score of the nodes without outgoing edges. Real numbers are not negative.
+# An extra node that holds the summed score of the nodes without outgoing edges. No real node is negative.
 _POOL = -1
 
 

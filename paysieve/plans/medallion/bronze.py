@@ -42,4 +42,4 @@ def export_csv_files(spark: SparkSession, data_dir: str, *, output: str | None =
     inputs = Inputs(spark, data_dir)
     output = output_folder(spark, output)
     csv_files.write_delivery(output, inputs.users, inputs.transactions, inputs.events)
-    return per_entity(lambda entity: csv_files.read_records(spark, f"{output}/{entity.name}"))
+    return per_entity(lambda entity: csv_files.read_records(spark, output, entity))

@@ -6,9 +6,10 @@ The payment metrics accept the silver table or its compact form with a ``copies`
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.operators.cleaning import clean_events, clean_users, counted_payments
 from paysieve.operators.measures import active_users_at_midnight, daily_active_users, sender_totals, volume_by
 from paysieve.plans.inputs import Inputs
-from paysieve.plans.medallion.silver import Layer, bronze_layer, clean_layer, publish_layer
+from paysieve.plans.medallion.silver import bronze_layer, clean_layer, publish_layer
 from paysieve.sources.catalog import publish
 
 TOTAL_VOLUME = "gold_total_volume_transacted"
@@ -26,13 +27,13 @@ def typical_payment_size(silver_payments: DataFrame) -> DataFrame:
     return sender_totals(silver_payments).agg(F.avg("mean_amount").alias("avg_transaction_size_per_user"))
 
 
-def all_metrics(silver: Layer) -> DataFrame:
+def all_metrics(silver_payments: DataFrame, silver_events: DataFrame) -> DataFrame:
     """The three metrics as rows of ``metric``, ``day`` and ``value``. Both payment metrics come from one pass."""
-    scalars = sender_totals(silver.transactions).agg(
+    scalars = sender_totals(silver_payments).agg(
         F.sum("volume").cast("double").alias("total_volume_transacted"),
         F.avg("mean_amount").alias("avg_transaction_size_per_user"),
     )
-    daily = active_users_at_midnight(silver.app_events).select(
+    daily = active_users_at_midnight(silver_events).select(
         F.lit("dau").alias("metric"), "day", F.col("dau").cast("double").alias("value")
     )
     return daily.unionByName(scalars.unpivot([], None, "metric", "value"), allowMissingColumns=True)
@@ -70,4 +71,5 @@ def metrics_revalidated(spark: SparkSession, data_dir: str, *, output: str | Non
     The figures equal the gold ones as long as silver is sound, which makes this an independent check of it.
     """
     silver = publish_layer(clean_layer(bronze_layer(Inputs(spark, data_dir))), "silver", output)
-    return all_metrics(clean_layer(silver, keep_unknown_flags=True))
+    users = clean_users(silver.users, keep_unknown_flags=True)
+    return all_metrics(counted_payments(silver.transactions, users), clean_events(silver.app_events, users))

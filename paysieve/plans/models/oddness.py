@@ -26,6 +26,12 @@ SUBJECT = ["transaction_id", "sender_user_id", "created_ts", "amount", "currency
 
 # Accounts older than this many hours are all alike.
 _SETTLED_IN_HOURS = 63
+# Counts of the payments that have these columns in common.
+_CROWDS = {
+    "payments_that_day": ("day",),
+    "payments_that_hour": ("user_id", "hour"),
+    "equal_payments_that_hour": ("user_id", "hour", "receiver_user_id", "amount"),
+}
 
 
 def describe_payments(payments: DataFrame, clean_users: DataFrame, events: DataFrame) -> DataFrame:
@@ -96,13 +102,13 @@ def _with_context(payments: DataFrame, clean_users: DataFrame, events: DataFrame
     """The payments with what their sender, as ``user_id``, and everyone else did around the same time."""
     places = {"user_id": F.col("sender_user_id"), "day": utc_date("created_ts"), "hour": time_slot("created_ts", HOUR)}
     sent = materialize(payments.withColumns(places))
-    summaries = {
-        ("user_id",): [F.count("*").alias("sender_payments"), F.sum(F.log2("amount")).alias("log_amount_sum")],
-        ("user_id", "hour"): [F.count("*").alias("payments_that_hour")],
-        ("user_id", "hour", "receiver_user_id", "amount"): [F.count("*").alias("equal_payments_that_hour")],
-        ("day",): [F.count("*").alias("payments_that_day")],
-    }
+    per_sender = sent.groupBy("user_id").agg(
+        F.count("*").alias("sender_payments"), F.sum(F.log2("amount")).alias("log_amount_sum")
+    )
     rows = with_standing(with_account(sent, clean_users, "user_id", "sender"), clean_users, "created_ts")
-    for keys, measures in summaries.items():
-        rows = lookup(rows, sent.groupBy(*keys).agg(*measures), keys)
+    rows = lookup(rows, per_sender, "user_id")
+    for name, keys in _CROWDS.items():
+        # Most payments are alone in their group, so only the other groups are looked up.
+        crowds = sent.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+        rows = lookup(rows, crowds, keys, "left").fillna({name: 1})
     return lookup(rows, user_days(events).withColumn("used_app", F.lit(True)), ["user_id", "day"], "left")

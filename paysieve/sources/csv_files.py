@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from paysieve.functions.csv_text import format_field, header_of, parse_field, split_fields, split_records
+from paysieve.functions.csv_text import (
+    ends_inside_quotes,
+    format_field,
+    header_of,
+    parse_field,
+    split_fields,
+    split_records,
+)
 from paysieve.functions.rules import first_label
 from paysieve.operators.joins import lookup
 from paysieve.operators.ranking import mark_first
@@ -22,9 +29,6 @@ from paysieve.sources.tables import read_table, table_path
 # Keeps an exported file small enough to be read back in one piece.
 RECORDS_PER_FILE = 200_000
 
-_WRONG_HEADER = "wrong_header"
-_REPEATED_HEADER = "repeated_header"
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -102,8 +106,8 @@ def judge_lines(delivery: Delivery, schema: T.StructType) -> DataFrame:
     typed = [field.name for field in schema if field.dataType != TEXT]
     reason = first_label(
         {
-            _WRONG_HEADER: F.col("wrong_header").isNotNull(),
-            _REPEATED_HEADER: line == header,
+            "wrong_header": F.col("wrong_header").isNotNull(),
+            "repeated_header": line == header,
             "broken_quoting": F.col("fields").isNull(),
             "wrong_field_count": F.size("fields") != len(schema),
             **{f"bad_{name}": (texts[name] != "") & F.col(name).isNull() for name in typed},
@@ -152,7 +156,13 @@ def write_delivery(folder: str, users: DataFrame, transactions: DataFrame, event
     run_together(users.sparkSession, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of every ``record`` in a folder made by :func:`write_csv`, without the headers."""
-    records = F.posexplode(split_records("value")).alias("position", "record")
-    return spark.read.text(folder, wholetext=True).select(records).where(F.col("position") > 0).select("record")
+def read_records(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """The text of every ``record`` that :func:`write_delivery` wrote for an entity, without the headers.
+
+    Files are read line by line, unless a quoted line break makes it necessary to read each in one piece.
+    """
+    path = f"{folder}/{entity.name}"
+    records = spark.read.text(path, lineSep="\n")
+    if records.where(ends_inside_quotes(F.col("value"))).count():
+        records = spark.read.text(path, wholetext=True).select(F.explode(split_records("value")))
+    return records.toDF("record").where(F.col("record") != header_of(entity.schema))

@@ -1,7 +1,7 @@
 """Streaming jobs: each follows the files of a table and keeps stored tables current.
 
 A call works through the files that are new since the last call with the same ``output``, then returns the result.
-With an ``interval`` such as ``"1 minute"`` it keeps following the table until it is stopped.
+With an ``interval`` such as ``"15 minutes"`` it keeps following the table until it is stopped.
 
 No job here may drop a row for being late, so no watermark could ever evict state, and Spark turns off its handling
 of skewed joins in stateful queries. The queries are therefore stateless, and what must be remembered lives in stored

@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from paysieve.cli import find_jobs
+from paysieve.operators import cleaning
+from paysieve.plans.inputs import Inputs
 from paysieve.plans.maintenance.closing import CLOSED_TABLE, close_reporting_month
 from paysieve.plans.medallion import gold, silver
 from paysieve.plans.medallion.views import GOLD_VIEWS, SILVER_VIEWS, publish_layer_views
@@ -95,6 +97,14 @@ def test_silver_rows(spark, bronze):
     assert ids(spark.table("clean_users").where("is_deleted IS NULL")) == ["u4"]
 
 
+@pytest.mark.parametrize("keep_unknown_flags", [False, True])
+def test_both_forms_of_clean_events_hold_the_same_events(spark, awkward_dir, keep_unknown_flags):
+    inputs = Inputs(spark, awkward_dir)
+    users = cleaning.clean_users(inputs.users, keep_unknown_flags)
+    with_copies = cleaning.silver_event_rows(inputs.events, users)
+    assert set(rows(cleaning.clean_events(inputs.events, users))) == set(rows(with_copies))
+
+
 def test_a_reporting_month_is_applied_only_on_request(spark, bronze):
     assert "next_month" not in ids(silver.silver_transactions(spark, bronze, month="2026-01"))
     assert ids(silver.silver_transactions(spark, bronze, month="2026-02")) == ["next_month"]
