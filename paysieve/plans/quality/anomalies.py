@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.rules import valid_amount
 from paysieve.operators.accounts import unlisted, with_account, with_parties
 from paysieve.operators.frames import rows_of, stack
-from paysieve.operators.joins import lacking_keys, lookup
+from paysieve.operators.joins import lacking_keys
 from paysieve.plans.inputs import Inputs
 from paysieve.schemas import APP_EVENTS, PARTIES, TRANSACTIONS, USERS, Entity
 
@@ -28,13 +28,12 @@ def events_of_unknown_users(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def payments_with_unknown_party(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """The payments with a null or unknown party, flagged by role, once per user row of the other party."""
-    orphans = with_parties(transactions, users).where(unlisted(*PARTIES))
-    flagged = orphans.select(
-        *transactions.columns,
-        *(unlisted(role).alias(f"{role}_missing") for role in PARTIES),
-        F.when(unlisted("sender"), F.col("receiver_user_id")).otherwise(F.col("sender_user_id")).alias("other_party"),
+    return (
+        with_parties(transactions, users)
+        .where(unlisted(*PARTIES))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), _rows_of_known_party())))
+        .select(*transactions.columns, *(unlisted(role).alias(f"{role}_missing") for role in PARTIES))
     )
-    return lookup(flagged, users.select("user_id"), {"other_party": "user_id"}, "left").drop("other_party")
 
 
 def count_anomalies(users: DataFrame, transactions: DataFrame, events: DataFrame) -> DataFrame:
@@ -46,11 +45,10 @@ def count_anomalies(users: DataFrame, transactions: DataFrame, events: DataFrame
     pairs = transactions.groupBy("sender_user_id", "receiver_user_id").agg(
         F.count("*").alias("rows"), F.count_if(~valid_amount()).alias("invalid")
     )
-    per_row_of_known_party = rows * F.coalesce("sender_rows", "receiver_rows", F.lit(1))
     payment_counts = {
         TOTAL_ROWS: rows,
         INVALID_AMOUNT: F.col("invalid"),
-        UNKNOWN_PARTY: F.when(unlisted(*PARTIES), per_row_of_known_party),
+        UNKNOWN_PARTY: F.when(unlisted(*PARTIES), rows * _rows_of_known_party()),
     }
     event_users = events.groupBy("user_id").agg(F.count("*").alias("rows"))
     event_counts = {TOTAL_ROWS: rows, UNKNOWN_EVENT_USER: F.when(F.isnotnull("user_id") & unlisted("user"), rows)}
@@ -85,6 +83,11 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events_of_unknown_users(inputs.events, inputs.users)
 
 
+def _rows_of_known_party() -> Column:
+    """How often a payment with an unknown party counts: once per user row of the other one, and at least once."""
+    return F.coalesce("sender_rows", "receiver_rows", F.lit(1))
+
+
 def _totals(rows: DataFrame, entity: Entity, counts: dict[str, Column]) -> DataFrame:
     report_rows = (
         {"table_name": F.lit(entity.name), "anomaly_type": F.lit(label), "bad_rows": F.zeroifnull(F.sum(count))}
