@@ -39,6 +39,18 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def places_of(offsets: np.ndarray) -> np.ndarray:
+    """For each element, its position in the run that holds it."""
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+
+
+def equal_runs(values: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal neighbours."""
+    changes = np.ones(len(values) + 1, bool)
+    changes[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(changes)
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sum of each run of ``values``; 0 for an empty run."""
     filled = np.diff(offsets) > 0

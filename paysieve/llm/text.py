@@ -14,6 +14,11 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def fingerprint(text: Column) -> Column:
+    """Twelve bytes that identify a text among trillions."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 24))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from paysieve.llm.arrays import as_lists, split_words
+from paysieve.llm.arrays import Words, as_lists, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_LISTS = pa.list_(pa.int32())
@@ -28,6 +29,8 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# Combining marks begin here, and with them the cases in which lower-casing and composing do not commute.
+_BEYOND_LATIN = r"[^\x00-\x{2FF}]"
 _REMEMBERED_WORDS = 1 << 20
 
 EncodeStrings = Callable[[list[str]], Sequence[Sequence[int]]]
@@ -49,8 +52,11 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str, encode: EncodeStrings) -> None:
+        tokenizer = json.loads(definition)
         self._encode = encode
-        self._by_word = _treats_words_alone(json.loads(definition))
+        self._by_word = _treats_words_alone(tokenizer)
+        special = (re.escape(added["content"].lower()) for added in tokenizer["added_tokens"])
+        self._delicate = "|".join([_BEYOND_LATIN, *special])
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], ID_LISTS)
 
@@ -58,8 +64,14 @@ class TextEncoder:
         if not self._by_word:
             return pa.array(self._encode(texts.to_pylist()), ID_LISTS)
         words = split_words(texts)
-        per_word = self._ids_of(words.distinct).take(words.codes)
-        return as_lists(per_word.offsets.to_numpy()[words.offsets], per_word.values)
+        parts = split_words(self._simplify(words.distinct))
+        return _gather(_gather(self._ids_of(parts.distinct), parts), words)
+
+    def _simplify(self, words: pa.Array) -> pa.Array:
+        """Lower-case plain words and set their closing punctuation apart, as the tokenizer would, so fewer differ."""
+        lowered = pc.ascii_lower(words)
+        parted = pc.replace_substring_regex(lowered, r"([a-z])([[:punct:]]+)$", r"\1 \2")
+        return pc.if_else(pc.match_substring_regex(lowered, self._delicate), words, parted)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         wanted = pc.index_in(self._words, words)
@@ -74,6 +86,12 @@ class TextEncoder:
         return ids.take(places)
 
 
+def _gather(ids: pa.ListArray, words: Words) -> pa.ListArray:
+    """The ids of each text, from the ``ids`` of each distinct word."""
+    per_word = ids.take(words.codes)
+    return as_lists(per_word.offsets.to_numpy()[words.offsets], per_word.values)
+
+
 def _treats_words_alone(tokenizer: dict) -> bool:
     return (
         (tokenizer["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS

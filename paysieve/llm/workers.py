@@ -34,12 +34,22 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for a function of this library. The caller sees to it that each group fits in memory."""
     _ship_library(rows.sparkSession.sparkContext)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def stream_groups(rows: DataFrame, key: str, function: Callable[[int, Batches], Batches], schema: str) -> DataFrame:
+    """:func:`map_groups` for groups of any size: ``function`` gets the key and the group batch by batch."""
+
+    def with_key(values: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(values[0].as_py(), batches)
+
+    _ship_library(rows.sparkSession.sparkContext)
+    return rows.groupBy(key).applyInArrow(with_key, schema)
+
+
 def map_texts(rows: DataFrame, column: str, compute: Compute, schema: str) -> DataFrame:
     """:func:`map_column` for whole texts, with null passed as empty."""
     return map_column(rows, column, text_of(column), compute, schema)
