@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs return, which the tests compare the Spark results with.
 
 A job's statement is ``sql/<job name>.sql`` beside its module. It is written for clarity, not for scale. Its first line
-names the shared lists of relations that it builds on, as in ``-- uses: input_tables, clean_rows``.
+may name the shared lists of relations that it builds on, as in ``-- uses: input_tables, clean_rows``.
 """
 
 import inspect
@@ -22,7 +22,10 @@ def check_for(job: Callable) -> str | None:
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     if not path.exists():
         return None
-    uses, statement = path.read_text(encoding="utf-8").split("\n", 1)
+    text = path.read_text(encoding="utf-8")
+    if not text.startswith("-- uses: "):
+        return text
+    uses, statement = text.split("\n", 1)
     names = uses.removeprefix("-- uses: ").split(", ")
     relations = (_SHARED[name].read_text(encoding="utf-8").rstrip() for name in names)
     return "WITH\n" + ",\n".join(relations) + f"\nSELECT * FROM (\n{statement})"

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import duckdb
 
-from paysieve.schemas import TABLES
 from paysieve.sql_checks import check_for
 
 
@@ -23,10 +22,8 @@ def rows(frame, *columns):
 def duck(folder):
     """A DuckDB connection with a view for each table in ``folder``."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
