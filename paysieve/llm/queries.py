@@ -5,12 +5,16 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.llm.embeddings.dedup import group_similar_vectors
 from paysieve.llm.extraction.main_text import extract_main_text
+from paysieve.llm.jaccard.join import JaccardJoin
 from paysieve.llm.mixing import mix_sources
+from paysieve.llm.pii.spans import BASE_KINDS, find_personal_data
 from paysieve.llm.quality import assess_quality
+from paysieve.llm.scoring.scores import score_documents
 from paysieve.llm.tokens.bpe import encode_and_decode
 from paysieve.llm.tokens.shards import Shard, write_token_store
 from paysieve.llm.warc.archives import index_records, read_archives, write_archives
@@ -21,6 +25,7 @@ from paysieve.sources.tables import read_table
 # The production mix: weights dealt out to the sources in name order, for one and a half times the corpus.
 MIX = {"weights": (5, 2, 1), "budget_share": 1.5, "max_epochs": 2}
 END_OF_DOCUMENT_ID = 2
+FOLDS, HELD_OUT_FOLD = 7, 2
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +35,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates by cosine, its group, and whether it is the one to keep."""
+    return group_similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models that have learnt from all documents but one fold."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    return score_documents(_table(spark, data_dir, "documents"), held_out=fold == HELD_OUT_FOLD)
+
+
 def token_shards(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the documents as token shards, and read back where each one starts, its length and its checksum."""
     docs = _table(spark, data_dir, "documents")
@@ -56,6 +72,26 @@ def archived_pages(spark: SparkSession, data_dir: str, *, output: str | None = N
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the spans that the base patterns find."""
+    found = find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of distinct five-word shingles, and the first document of its group of near copies."""
+    return JaccardJoin(_table(spark, data_dir, "documents")).documents()
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, and whether the quality rules keep it."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")

@@ -1,8 +1,10 @@
-"""Joining what an operator has found out back to rows that are wide, skewed and of unknown columns."""
+"""Storing what an operator has found out, and joining it back to rows that are wide, skewed and of any columns."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.runtime.workspace import materialize_measuring
@@ -10,6 +12,7 @@ from paysieve.runtime.workspace import materialize_measuring
 BROADCAST_BYTES = 32 << 20
 
 _FIELD_BYTES = 16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class SideTable:
@@ -33,3 +36,14 @@ class SideTable:
         joined = rows.join(F.broadcast(side) if self.bytes <= BROADCAST_BYTES else side, matches, how)
         added = {name: F.col(prefix + name) for name in self.rows.columns if name not in keys}
         return joined.withColumns(added).drop(*side.columns)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, for a chain of steps that each store their result."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
