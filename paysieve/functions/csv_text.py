@@ -5,16 +5,18 @@ records are matched against patterns instead. All repetition is possessive, whic
 the stack for lines of any length.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysieve.functions.rules import any_of
 from paysieve.functions.time import format_instant, parse_instant
 from paysieve.schemas import FLAG, INSTANT, MONEY, TEXT
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 _AMOUNT = r"\A-?\d{1,29}(\.\d{1,9})?\z"
 _FLAG = r"\A(?i:true|false)\z"
 
@@ -24,14 +26,9 @@ def header_of(schema: T.StructType) -> str:
     return ",".join(schema.fieldNames())
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line has an odd number of quotes, so that its record goes on in another line."""
-    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-
-
-def split_records(text: Column | str) -> Column:
-    """The records of a whole file. A line break inside quotes does not end a record."""
-    return F.regexp_extract_all(text, F.lit(_RECORD))
+def join_fields(fields: Iterable[Column]) -> Column:
+    """The record of the given text fields. Null is empty, and a field is quoted only if it must be."""
+    return F.concat_ws(",", *(_quote(F.coalesce(field, F.lit(""))) for field in fields))
 
 
 def split_fields(line: Column) -> Column:
@@ -67,6 +64,12 @@ def format_field(value: Column, kind: T.DataType) -> Column:
     raise TypeError(f"the delivery format has no spelling for {kind.simpleString()}")
 
 
+def _quote(field: Column) -> Column:
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
+    return F.when(any_of(map(field.contains, ',"\r\n')), quoted).otherwise(field)
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

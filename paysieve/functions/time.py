@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.integers import quotient
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -23,7 +24,7 @@ _ISO_INSTANT = r"\A(?!0000)\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\
 
 def micros(span: timedelta) -> int:
     """Length of ``span`` in microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def start_of_day(day: date | str) -> datetime:

@@ -3,17 +3,26 @@
 A user id may have any number of rows. Everything here reduces them first, so a lookup never multiplies the facts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.rules import any_of, first_label
+from paysieve.functions.time import MICROSECOND, shift
 from paysieve.operators.frames import rows_of
-from paysieve.operators.joins import lookup
+from paysieve.operators.joins import having_keys, lacking_keys, lookup
 from paysieve.operators.ranking import first_per_group
+from paysieve.operators.timeline import total_as_of
+from paysieve.runtime.workspace import materialize
 from paysieve.schemas import PARTIES
 
+# An id with more user rows than this is crowded: comparing each of its facts with each of them would be quadratic.
+CROWDED_ROWS = 32
+
+Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def each_party() -> Column:
     """A generator that gives a payment two rows of ``role`` and ``user_id``: its sender's and its receiver's."""
@@ -70,6 +79,27 @@ def first_profiles(clean_users: DataFrame) -> DataFrame:
     return first_per_group(clean_users, ["user_id"], [F.asc_nulls_last(name) for name in order])
 
 
+def resolve_by_crowding(
+    facts: DataFrame, users: DataFrame, id_columns: Sequence[str], by_join: Resolver, along_timeline: Resolver
+) -> DataFrame:
+    """Look ``facts`` up in ``users`` by one of two equivalent ways, each of which takes facts and users.
+
+    Facts that name a crowded id go ``along_timeline``: they are sorted together with its rows, over as many tasks as
+    that takes. For all others ``by_join`` is cheaper, and compares a fact with at most ``CROWDED_ROWS`` rows.
+    """
+    crowded = users.groupBy("user_id").count().where(F.col("count") > CROWDED_ROWS)
+    if crowded.isEmpty():
+        return by_join(facts, users)
+    crowded, marked = materialize(crowded), facts
+    for column in id_columns:
+        marked = lookup(marked, crowded.toDF("user_id", f"_{column}_rows"), {column: "user_id"}, "left")
+    is_crowded = any_of(F.isnotnull(f"_{column}_rows") for column in id_columns)
+    hard = materialize(marked.where(is_crowded).select(*facts.columns))
+    named = hard.select(F.explode(F.array(*id_columns)).alias("user_id"))
+    easy = by_join(marked.where(~is_crowded).select(*facts.columns), lacking_keys(users, crowded, "user_id"))
+    return easy.unionByName(along_timeline(hard, having_keys(users, named, "user_id")))
+
+
 def signup_steps(clean_users: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """Cut the timeline of each id (and value of ``attributes``) at its signups, into steps from ``since`` to ``until``.
 
@@ -104,6 +134,27 @@ def within_lifetime(ts: str) -> Column:
 
 def with_standing(facts: DataFrame, clean_users: DataFrame, ts: str) -> DataFrame:
     """Add the account's ``standing`` at ``ts``: ``unknown``, ``not_yet_open``, ``closed``, or else ``open``."""
+    return resolve_by_crowding(
+        facts, clean_users, ["user_id"], partial(_standing_by_join, ts=ts), partial(_standing_along_timeline, ts=ts)
+    )
+
+
+def with_open_lifetimes(facts: DataFrame, clean_users: DataFrame, ts: str) -> DataFrame:
+    """Add the number of the account's :func:`lifetimes` that hold ``ts`` as ``open_lifetimes``, however many it has."""
+    opening = {"since": F.col("opened_ts"), "change": F.lit(1)}
+    closing = {"since": shift("closed_ts", 1, MICROSECOND), "change": F.lit(-1)}
+    changes = lifetimes(clean_users).where(within_lifetime("opened_ts")).select("user_id", rows_of([opening, closing]))
+    return total_as_of(facts, changes.dropna(), ["user_id"], ts, "open_lifetimes")
+
+
+def _standing_along_timeline(facts: DataFrame, clean_users: DataFrame, ts: str) -> DataFrame:
+    known = with_account(with_open_lifetimes(facts, clean_users, ts), clean_users, "user_id", "_account")
+    closed = F.isnotnull(ts) & (F.col("open_lifetimes") == 0)
+    standing = first_label({"not_yet_open": before_signup(ts, "_account"), "closed": closed}, otherwise="open")
+    return known.select(*facts.columns, standing.alias("standing"))
+
+
+def _standing_by_join(facts: DataFrame, clean_users: DataFrame, ts: str) -> DataFrame:
     before_any_step = F.col("is_first_step") & (F.col(ts).isNull() | (F.col(ts) < F.col("since")))
     standing = first_label(
         {

@@ -8,17 +8,30 @@ need those copies spelt out, so clean rows come in three forms:
 * :func:`clean_payments` and :func:`clean_events` ignore the copies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.rules import after_deletion, incomplete, valid_amount
-from paysieve.operators.accounts import account_index, in_step, lifetimes, signup_steps, within_lifetime
+from paysieve.operators.accounts import (
+    account_index,
+    in_step,
+    lifetimes,
+    resolve_by_crowding,
+    signup_steps,
+    with_open_lifetimes,
+    within_lifetime,
+)
 from paysieve.operators.joins import lookup
+from paysieve.operators.timeline import total_as_of
 from paysieve.operators.versions import PAYMENT_VERSIONS
 from paysieve.schemas import APP_EVENTS, PARTIES, TRANSACTIONS, USERS
 
+# Adds to payments the attributes and the number of ``user_rows`` of one party that had signed up, if there are any.
+_RowCounter = Callable[[DataFrame, DataFrame, str, Sequence[str]], DataFrame]
+
 
 def clean_users(users: DataFrame, keep_unknown_flags: bool = False) -> DataFrame:
     """Rows with an id and a signup time. An unknown deletion flag becomes false unless it is to be kept."""
@@ -53,16 +66,17 @@ def count_user_pairs(payments: DataFrame, users: DataFrame, attributes: Sequence
     User ``attributes`` are added for both parties, as in ``sender_country``; a payment then has one row for each
     combination of their values.
     """
-    steps = signup_steps(users, attributes)
-    counted = payments.withColumn("copies", F.lit(1))
-    for role in PARTIES:
-        party = steps.withColumnsRenamed({name: f"{role}_{name}" for name in attributes})
-        counted = (
-            lookup(counted, party, {f"{role}_user_id": "user_id"}, where=in_step("created_ts"))
-            .withColumn("copies", F.col("copies") * F.col("user_rows"))
-            .drop("since", "until", "user_rows")
-        )
-    return counted
+
+    def count(facts: DataFrame, accounts: DataFrame, with_user_rows: _RowCounter) -> DataFrame:
+        counted = facts.withColumn("copies", F.lit(1))
+        for role in PARTIES:
+            counted = with_user_rows(counted, accounts, f"{role}_user_id", attributes)
+            counted = counted.withColumn("copies", F.col("copies") * F.col("user_rows")).drop("user_rows")
+            counted = counted.withColumnsRenamed({name: f"{role}_{name}" for name in attributes})
+        return counted
+
+    ways = (partial(count, with_user_rows=way) for way in (_user_rows_by_join, _user_rows_along_timeline))
+    return resolve_by_crowding(payments, users, [f"{role}_user_id" for role in PARTIES], *ways)
 
 
 def silver_transaction_rows(transactions: DataFrame, users: DataFrame) -> DataFrame:
@@ -91,8 +105,28 @@ def silver_event_rows(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def clean_events(events: DataFrame, users: DataFrame) -> DataFrame:
     """The raw events that reach the silver table, unaffected by repeated user rows."""
-    complete = events.where(~incomplete(APP_EVENTS))
-    return lookup(complete, lifetimes(users), "user_id", "left_semi", within_lifetime("event_ts"))
+
+    def by_join(facts: DataFrame, accounts: DataFrame) -> DataFrame:
+        return lookup(facts, lifetimes(accounts), "user_id", "left_semi", within_lifetime("event_ts"))
+
+    def along_timeline(facts: DataFrame, accounts: DataFrame) -> DataFrame:
+        return with_open_lifetimes(facts, accounts, "event_ts").where("open_lifetimes > 0").drop("open_lifetimes")
+
+    return resolve_by_crowding(events.where(~incomplete(APP_EVENTS)), users, ["user_id"], by_join, along_timeline)
+
+
+def _user_rows_by_join(payments: DataFrame, users: DataFrame, party: str, attributes: Sequence[str]) -> DataFrame:
+    steps = signup_steps(users, attributes)
+    return lookup(payments, steps, {party: "user_id"}, where=in_step("created_ts")).drop("since", "until")
+
+
+def _user_rows_along_timeline(
+    payments: DataFrame, users: DataFrame, party: str, attributes: Sequence[str]
+) -> DataFrame:
+    keys = [party, *attributes]
+    signups = users.select("user_id", *attributes, "signup_ts", F.lit(1)).toDF(*keys, "since", "change")
+    probes = lookup(payments, signups.select(*keys).distinct(), party)
+    return total_as_of(probes, signups, keys, "created_ts", "user_rows").where(F.col("user_rows") > 0)
 
 
 def _join_parties(payments: DataFrame, signups: DataFrame, how: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from paysieve.schemas import ENTITIES, Entity
 
+_COPIES_PER_BLOCK = 1 << 16
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -28,6 +30,13 @@ def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row the given positive number of ``times``. Copies are made in blocks, so no row holds a long array."""
+    blocks = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_BLOCK))))
+    copies = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_BLOCK)))
+    return blocks.withColumn("_left", F.explode(copies)).drop("_left")
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     return spark.range(0).where(F.lit(False)).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))

@@ -1,12 +1,15 @@
-"""Communities by parallel modularity moves on two levels, after the Louvain method (Blondel et al., 2008)."""
+"""Communities by parallel modularity moves, after the Louvain method (Blondel et al., 2008)."""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import chosen
+from paysieve.operators.convergence import require_convergence
 from paysieve.operators.graph.edges import both_ways, node_names, relabel
 from paysieve.operators.joins import lookup
-from paysieve.runtime.workspace import materialize, materialize_measuring
+from paysieve.runtime.workspace import discard, materialize, materialize_measuring
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_SHARE = 0.6
@@ -17,26 +20,36 @@ _SETTLED_SHARE = 0.02
 _MERGE_SHARE = 0.15
 
 
-def find_communities(edges: DataFrame, seed: int, max_passes: int) -> DataFrame:
+def find_communities(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's ``name`` and ``community``, an opaque number, in an undirected graph with ``weight``ed edges.
 
-    Nodes first gather in small groups, then whole groups merge. Modularity charges for joining a heavy group, which
-    keeps a hub from pulling everyone into its own. Nodes are numbered by a hash of their name, so that the result
-    does not depend on partitioning; two names with the same 64-bit hash would merely share a community.
+    Nodes first gather in small groups. Then whole groups merge, level by level, until a level merges none. Modularity
+    charges for joining a heavy group, which keeps a hub from pulling everyone into its own. Nodes are numbered by a
+    hash of their name, so that the result does not depend on partitioning; two names with the same 64-bit hash would
+    merely share a community.
     """
     arcs = _sum_parallel(both_ways(edges).withColumns({end: F.xxhash64(end) for end in ("src", "dst")}))
-    groups = _settle(arcs, seed, max_passes, min_share=0.0)
-    merged = _settle(_sum_parallel(relabel(arcs, groups)), seed, max_passes // 2, _MERGE_SHARE)
-    grouped = node_names(edges).withColumn("node", F.xxhash64("name")).join(groups, "node")
-    return lookup(grouped, merged.toDF("group", "community"), {"label": "group"}).select("name", "community")
+    levels = [_settle(arcs, seed, min_share=0.0)]
+    while _merges_any(levels[-1]):
+        arcs = _sum_parallel(relabel(arcs, levels[-1]))
+        levels.append(_settle(arcs, seed, _MERGE_SHARE))
+    labels = levels.pop()
+    for level in reversed(levels):
+        labels = lookup(level.toDF("node", "group"), labels.toDF("group", "label"), "group").drop("group")
+    named = node_names(edges).withColumn("node", F.xxhash64("name"))
+    return named.join(labels, "node").select("name", F.col("label").alias("community"))
+
+
+def _merges_any(level: DataFrame) -> bool:
+    return level.select(F.count_distinct("label") < F.count("*")).first()[0]
 
 
 def _sum_parallel(arcs: DataFrame) -> DataFrame:
     return materialize(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def _settle(arcs: DataFrame, seed: int, max_passes: int, min_share: float) -> DataFrame:
-    """Start every ``node`` alone and let nodes move between groups; return the ``label`` of each one's group."""
+def _settle(arcs: DataFrame, seed: int, min_share: float) -> DataFrame:
+    """Start every ``node`` alone and let nodes move until they have settled; return each one's group ``label``."""
     alone = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     state, total = materialize_measuring(alone.withColumn("label", F.col("node")), F.sum("strength"))
     # A weightless link from each node to itself makes its own group one of its options.
@@ -46,14 +59,16 @@ def _settle(arcs: DataFrame, seed: int, max_passes: int, min_share: float) -> Da
         )
     )
     restless = F.avg((F.col("preferred") != F.col("current")).cast("int"))
-    for number in range(max_passes):
+    for number in count():
+        require_convergence("community detection", number)
         may_move = chosen(seed, f"move {number}", "node", _MOVING_SHARE)
         label = F.when(may_move, F.col("preferred")).otherwise(F.col("current"))
         moved = _preferences(links, state, total, min_share).withColumn("label", label)
-        state, restless_share = materialize_measuring(moved, restless)
+        outdated, (state, restless_share) = state, materialize_measuring(moved, restless)
+        discard(outdated)
         if restless_share <= _SETTLED_SHARE:
-            break
-    return state.select("node", "label")
+            discard(links)
+            return state.select("node", "label")
 
 
 def _preferences(links: DataFrame, state: DataFrame, total: float, min_share: float) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paysieve.operators.frames import rows_of, stack
 from paysieve.operators.joins import lookup
-from paysieve.runtime.workspace import materialize, materialize_measuring
+from paysieve.runtime.workspace import discard, materialize, materialize_measuring
 
 # The number of levels that the search advances in one query. They share one shuffle of the edges.
 _STRIDE = 6
@@ -30,7 +30,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     found = [materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct())]
     level = farthest = 0
     while farthest == level:
-        ahead = materialize(lookup(ahead, found[-1], {"dst": "node"}, "left_anti"))
+        behind, ahead = ahead, materialize(lookup(ahead, found[-1], {"dst": "node"}, "left_anti"))
+        discard(behind)
         reached = found[-1].where(F.col("hops") == level)
         for _ in range(_STRIDE):
             reached = _advance(reached, ahead)

@@ -80,18 +80,36 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return _join_per_range(ranged, handovers).select(*rows.columns, F.coalesce(in_range, inherited).alias(name))
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int]) -> DataFrame:
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add as ``name`` the sum of ``value`` over the rows of the same group up to this one, for groups of any size."""
+    ranged = _into_ranges(rows, [*keys, *order]).withColumn("_group", F.struct(*keys))
+    shares = ranged.groupBy("_range", "_group").agg(F.sum(value).alias("share"), F.max("_serial").alias("_serial"))
+    closing = shares.groupBy("_range").agg(F.max_by(F.struct("_group", "share"), "_serial").alias("closing"))
+    so_far = F.sum("closing.share").over(Window.partitionBy("closing._group").orderBy("_range"))
+    handovers = closing.withColumn("so_far", so_far).select(
+        "_range", F.lag(F.struct("closing._group", "so_far")).over(Window.orderBy("_range")).alias("_handover")
+    )
+    inherited = F.when(F.col("_handover._group") == F.col("_group"), F.col("_handover.so_far"))
+    in_range = F.sum(value).over(Window.partitionBy("_range", *keys).orderBy("_serial"))
+    total = F.zeroifnull(inherited) + F.zeroifnull(in_range)
+    return _join_per_range(ranged, handovers).select(*rows.columns, total.alias(name))
+
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int], weight: str | None = None
+) -> DataFrame:
     """Per group: the number ``n`` of non-null values and, for each named ``p``, the value at ``ceil(n p / 100)``.
 
     A histogram over narrow value bands shows which bands hold the wanted positions, and only the distinct values
-    of those bands are sorted. Groups with a null key or without values are absent.
+    of those bands are sorted. A row counts once, or as often as its ``weight`` says. Groups with a null key or
+    without values are absent.
     """
     number = F.col(value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
     values = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("_count"))
+        .agg(F.sum(weight or F.lit(1)).alias("_count"))
         .withColumn("_band", band)
     )
 

@@ -10,9 +10,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.time import shift, time_slot
+from paysieve.functions.time import shift, time_slot, utc_date
 from paysieve.operators.joins import lookup
-from paysieve.operators.ranking import carry_forward
+from paysieve.operators.ranking import carry_forward, running_total
 
 
 def join_as_of(probes: DataFrame, states: DataFrame, key: str, probe_ts: str, state_ts: str) -> DataFrame:
@@ -23,6 +23,14 @@ def join_as_of(probes: DataFrame, states: DataFrame, key: str, probe_ts: str, st
     return _with_nearest(probes, states, key, probe_ts, state_ts, F.asc).select(*probes.columns, "_match.*")
 
 
+def total_as_of(probes: DataFrame, changes: DataFrame, keys: Sequence[str], probe_ts: str, name: str) -> DataFrame:
+    """Add as ``name`` the sum of the key's ``changes`` up to the probe's time. Each has a ``since`` and a ``change``."""
+    summed = changes.groupBy(*keys, F.col("since").alias("_ts")).agg(F.sum("change").alias("_change"))
+    timeline = probes.withColumn("_ts", F.col(probe_ts)).unionByName(summed, allowMissingColumns=True)
+    order = [F.asc("_ts"), F.asc_nulls_last("_change"), F.xxhash64(*probes.columns)]
+    return running_total(timeline, keys, order, "_change", name).where(F.isnull("_change")).drop("_ts", "_change")
+
+
 def join_next_within(
     probes: DataFrame, targets: DataFrame, key: str, probe_ts: str, target_ts: str, tolerance: timedelta
 ) -> DataFrame:
@@ -82,10 +90,14 @@ def join_spans(rows: DataFrame, spans: DataFrame, key: str, ts: str, gap: timede
     return lookup(rows.withColumn("_slot", time_slot(ts, gap)), by_slot, [key, "_slot"], where=inside).drop("_slot")
 
 
-def not_before_any(rows: DataFrame, ts: str, others: DataFrame, other_ts: str) -> DataFrame:
-    """The rows from the earliest time in ``others`` on. That time is computed now, so a scan can skip older files."""
-    earliest = others.agg(F.min(F.unix_micros(other_ts))).first()[0]
-    return rows.where(F.col(ts) >= F.timestamp_micros(F.lit(earliest).cast("long")))
+def each_day(start_ts: Column | str, end_ts: Column | str) -> Column:
+    """A generator of every UTC day that a span touches."""
+    return F.explode(F.sequence(utc_date(start_ts), utc_date(end_ts)))
+
+
+def on_days_of(rows: DataFrame) -> Column:
+    """Whether ``day`` is one that ``rows`` have. Their days are listed now, so that a scan can skip all others."""
+    return F.col("day").isin([row.day for row in rows.select("day").distinct().collect()])
 
 
 def _with_nearest(

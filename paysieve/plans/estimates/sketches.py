@@ -9,8 +9,8 @@ from paysieve.functions.rules import succeeded
 from paysieve.functions.time import utc_date, week_start
 from paysieve.operators.accounts import user_mentions
 from paysieve.operators.bloom import build_filter, certainly_absent
-from paysieve.operators.cleaning import silver_transaction_rows
 from paysieve.operators.frames import rows_of
+from paysieve.operators.ranking import exact_percentiles
 from paysieve.plans.inputs import Inputs
 from paysieve.runtime.workspace import output_folder
 from paysieve.sources.tables import write_table
@@ -19,10 +19,10 @@ PERCENTILES = (1, 25, 50, 75, 90, 95, 99)
 
 # A HyperLogLog sketch with 2^16 registers takes 64 KiB and has a standard error of 0.4%.
 _SKETCH_BITS = 16
-# A quantile's rank is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 10_000
 # A frequent-items sketch that tracks this many ids for each one that can be heavy errs by under a fifth of the share.
 _TRACKED_PER_HEAVY_ID = 20
+# The sketches of the input tasks are merged in so many shards first, and only those meet in one task.
+_MERGE_SHARDS = 512
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
@@ -43,25 +43,26 @@ def active_users_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(payments: DataFrame) -> DataFrame:
-    """Per currency and each of the ``PERCENTILES``: an amount of about that rank, and the number of payments."""
-    amounts = F.percentile_approx("amount", [percentile / 100 for percentile in PERCENTILES], _QUANTILE_ACCURACY)
-    quantiles = rows_of({"percentile": F.lit(p), "amount": F.col("amounts")[i]} for i, p in enumerate(PERCENTILES))
-    return (
-        payments.groupBy("currency")
-        .agg(F.count("*").alias("payments"), amounts.alias("amounts"))
-        .select("currency", "payments", quantiles)
-        .select("currency", "percentile", "payments", "amount")
-    )
+    """Per currency and each of the ``PERCENTILES``: the amount of that rank, and the number of counted ``payments``."""
+    found = exact_percentiles(payments, ["currency"], "amount", {f"p{p}": p for p in PERCENTILES}, weight="copies")
+    quantiles = ({"percentile": F.lit(p), "payments": F.col("n"), "amount": F.col(f"p{p}")} for p in PERCENTILES)
+    return found.select("currency", rows_of(quantiles))
 
 
 def heavy_users(mentions: DataFrame, share: float) -> DataFrame:
     """Per role: every id with at least ``share`` of the rows, and none with less than half of that."""
     most = math.ceil(1 / share)
-    top = F.call_function("approx_top_k", F.col("user_id"), F.lit(2 * most), F.lit(_TRACKED_PER_HEAVY_ID * most))
+    tracked = F.lit(_TRACKED_PER_HEAVY_ID * most)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * most))
     return (
-        mentions.groupBy("role")
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
-        .select("role", F.inline("top").alias("user_id", "estimated_rows"), "total_rows")
+        mentions.withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS)
+        .groupBy("role", "shard")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total_rows"))
+        .groupBy("role")
+        .agg(merged.alias("sketch"), F.sum("total_rows").alias("total_rows"))
+        .select("role", F.inline(top).alias("user_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
     )
 
@@ -74,8 +75,7 @@ def approx_active_users(spark: SparkSession, data_dir: str, *, output: str | Non
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the usual range and the long tail of successful silver payments in each currency."""
-    inputs = Inputs(spark, data_dir)
-    return amount_quantiles(silver_transaction_rows(inputs.transactions, inputs.clean_users).where(succeeded()))
+    return amount_quantiles(Inputs(spark, data_dir).counted_payments.where(succeeded()))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str, *, share: float = 0.002) -> DataFrame:

@@ -74,7 +74,7 @@ def export_faulty_dataset(
     inputs = Inputs(spark, data_dir)
     output = output_folder(spark, output)
     id_prefix = injection.unused_id_prefix(inputs.users)
-    payments = corrupt_payments(inputs.transactions, inputs.users, id_prefix, seed)
+    payments = materialize(corrupt_payments(inputs.transactions, inputs.users, id_prefix, seed))
     events = injection.orphan_event_users(id_prefix, seed).apply(inputs.events)
     write_delivery(output, inputs.users, payments.select(*TRANSACTIONS.columns), events)
     originals = ("transaction_id", "created_ts", "sender_user_id", "receiver_user_id", "amount")

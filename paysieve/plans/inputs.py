@@ -9,6 +9,7 @@ from paysieve.operators import cleaning
 from paysieve.runtime import files
 from paysieve.runtime.session import configure
 from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS, Entity
+from paysieve.sources.maintained import read_maintained
 from paysieve.sources.tables import read_table, table_path
 
 
@@ -24,8 +25,13 @@ class Inputs:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        """Any table of the folder."""
-        return read_table(self.spark, self.data_dir, name)
+        """Any table of the folder, whether it was written at once or is maintained batch by batch."""
+        maintained = None if self._is_plain(name) else read_maintained(self.spark, self.data_dir, name)
+        return maintained or read_table(self.spark, self.data_dir, name)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table in either form."""
+        return self._is_plain(name) or read_maintained(self.spark, self.data_dir, name) is not None
 
     @cached_property
     def users(self) -> DataFrame:
@@ -46,6 +52,18 @@ class Inputs:
             return self.table(USERS.silver)
         return cleaning.clean_users(self.users)
 
+    @cached_property
+    def payment_versions(self) -> DataFrame:
+        """Rows from which cleaning arrives at the silver payments: bronze, or else silver itself."""
+        return self.table(TRANSACTIONS.silver) if self._has_only_silver(TRANSACTIONS) else self.transactions
+
+    @cached_property
+    def silver_payments(self) -> DataFrame:
+        """The silver payment table, copies included."""
+        if self._has_only_silver(TRANSACTIONS):
+            return self.table(TRANSACTIONS.silver)
+        return cleaning.silver_transaction_rows(self.transactions, self.clean_users)
+
     @cached_property
     def clean_payments(self) -> DataFrame:
         """Each silver payment once."""
@@ -68,5 +86,7 @@ class Inputs:
         return cleaning.clean_events(self.events, self.clean_users)
 
     def _has_only_silver(self, entity: Entity) -> bool:
-        bronze, silver = (table_path(self.data_dir, name) for name in (entity.bronze, entity.silver))
-        return not files.exists(self.spark, bronze) and files.exists(self.spark, silver)
+        return not self.has(entity.bronze) and self.has(entity.silver)
+
+    def _is_plain(self, name: str) -> bool:
+        return files.exists(self.spark, table_path(self.data_dir, name))

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.time import DEFAULT_MONTH, Month
-from paysieve.operators.cleaning import silver_transaction_rows
-from paysieve.operators.frames import cached
 from paysieve.plans.inputs import Inputs
 from paysieve.runtime.workspace import output_folder
-from paysieve.sources.tables import write_table
+from paysieve.sources.tables import staged_split
 
 CLOSED_TABLE = "monthly_payments"
 REVIEW_TABLE = "off_window_payments"
@@ -23,10 +21,7 @@ def close_reporting_month(
     inside the month never stands in for a newer one outside it.
     """
     inputs, window = Inputs(spark, data_dir), Month.parse(month)
-    output = output_folder(spark, output)
-    payments = silver_transaction_rows(inputs.transactions, inputs.clean_users)
+    placed = inputs.silver_payments.withColumn("window_state", window.locate(F.col("created_ts")))
     inside = F.col("window_state") == "inside"
-    with cached(payments.withColumn("window_state", window.locate(F.col("created_ts")))) as placed:
-        closed = write_table(placed.where(inside), output, CLOSED_TABLE, month=window)
-        for_review = write_table(placed.where(~inside), output, REVIEW_TABLE, month=window)
-    return closed.unionByName(for_review)
+    with staged_split(placed, output_folder(spark, output), closed=inside, review=~inside) as (closed, review):
+        return closed.become(CLOSED_TABLE, month=window).unionByName(review.become(REVIEW_TABLE, month=window))

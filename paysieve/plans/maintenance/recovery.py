@@ -36,14 +36,13 @@ def recovered_silver_table(spark: SparkSession, output: str) -> KeyedTable:
 def recover_orphan_payments(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Add to a stored silver table the payments whose missing account the feed has delivered, and return them.
 
-    Each run replaces the payments recovered before, so none is added twice, and one leaves again if a later change
-    of the account moves its signup past the payment.
+    After every run the table is what a first run on the same input would store, and only the payments that differ
+    are rewritten. So none is added twice, one whose account has reached bronze stays as an ordinary payment, and one
+    leaves only when it is no longer clean.
     """
     inputs = Inputs(spark, data_dir)
-    feed = inputs.table("user_feed")
     silver = recovered_silver_table(spark, output_folder(spark, output))
-    already_clean = cleaning.silver_transaction_rows(inputs.transactions, inputs.clean_users)
-    silver.create(already_clean.withColumn("recovered", F.lit(False)))
-    recovered = recoverable_payments(inputs.transactions, inputs.users, feed).withColumn("recovered", F.lit(True))
-    silver.merge(f"accounts-{feed.count()}", recovered, replacing=silver.read_with_outdated().where("recovered"))
+    recovered = recoverable_payments(inputs.transactions, inputs.users, inputs.table("user_feed"))
+    already_clean = inputs.silver_payments.withColumn("recovered", F.lit(False))
+    silver.align(already_clean.unionByName(recovered.withColumn("recovered", F.lit(True))))
     return silver.read().where("recovered").drop("recovered")

@@ -52,21 +52,17 @@ def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
 def restate_daily_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Update the stored daily volume and active users for both feeds, and show how each day differs from publication.
 
-    ``daily_metrics`` starts with the figures of the bronze tables. Corrections always apply to those first figures,
-    and only days whose stored figures differ are replaced, so running again changes nothing.
+    ``daily_metrics`` starts with the figures of the bronze tables. Every run takes both states from today's bronze
+    and feeds, and replaces only the days whose stored figures differ, so running again changes nothing.
     """
     inputs = Inputs(spark, data_dir)
-    late_payments, late_events = inputs.table("transaction_feed"), inputs.table("event_feed")
     metrics = KeyedTable(spark, f"{output_folder(spark, output)}/daily_metrics", DAILY_METRICS, ["day"])
-    metrics.create(add_up(daily_volume(inputs.counted_payments), daily_active_users(inputs.clean_events)))
-    published = metrics.read_initial()
+    published = materialize(add_up(daily_volume(inputs.counted_payments), daily_active_users(inputs.clean_events)))
+    metrics.create(published)
     corrected = add_up(
         published,
-        volume_corrections(inputs.transactions, late_payments, inputs.clean_users),
-        active_user_corrections(inputs.events, late_events, inputs.clean_users),
+        volume_corrections(inputs.transactions, inputs.table("transaction_feed"), inputs.clean_users),
+        active_user_corrections(inputs.events, inputs.table("event_feed"), inputs.clean_users),
     )
-    stale = materialize(compare_days(metrics.read(), corrected).where("restated"))
-    replacements = stale.select("day", F.col("volume_after").alias("volume"), F.col("dau_after").alias("dau"))
-    still_active = (F.col("volume") > 0) | (F.col("dau") > 0)
-    metrics.merge(f"{late_payments.count()}-{late_events.count()}", replacements.where(still_active), replacing=stale)
+    metrics.align(corrected.where((F.col("volume") > 0) | (F.col("dau") > 0)))
     return compare_days(published, metrics.read())

@@ -11,8 +11,9 @@ from paysieve.operators.cleaning import repeat_per_user_pair, well_formed
 from paysieve.operators.versions import ACCOUNT_CHANGES, PAYMENT_VERSIONS, Versioning
 from paysieve.plans.inputs import Inputs
 from paysieve.runtime.workspace import output_folder
-from paysieve.schemas import COUNT, INSTANT, TRANSACTIONS, USERS, struct
+from paysieve.schemas import TRANSACTIONS, USERS
 from paysieve.sources.feeds import find_backlog
+from paysieve.sources.maintained import ACCOUNTS, silver_payments_table
 from paysieve.sources.stored import KeyedTable
 
 
@@ -21,15 +22,9 @@ def current_payments_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/current_transactions", TRANSACTIONS.schema, [TRANSACTIONS.key], bucketed=True)
 
 
-def silver_payments_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The silver payment table in a form that batches can change."""
-    return KeyedTable(spark, f"{output}/{TRANSACTIONS.silver}", TRANSACTIONS.schema, [TRANSACTIONS.key], bucketed=True)
-
-
 def current_accounts_table(spark: SparkSession, output: str) -> KeyedTable:
     """The current state of every account, with the change that brought it."""
-    schema = struct(USERS.schema, changed_ts=INSTANT, delivery_id=COUNT)
-    return KeyedTable(spark, f"{output}/current_users", schema, [USERS.key])
+    return KeyedTable(spark, f"{output}/current_users", ACCOUNTS, [USERS.key])
 
 
 def merge_feed(table: KeyedTable, feed: DataFrame, versioning: Versioning) -> None:

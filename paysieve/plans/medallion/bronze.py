@@ -1,22 +1,36 @@
 """The bronze layer: delivered records as typed tables, with nothing cleaned."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paysieve.operators.frames import cached, per_entity
+from paysieve.operators.frames import per_entity, rows_of
 from paysieve.plans.inputs import Inputs
 from paysieve.runtime.session import configure
 from paysieve.runtime.workspace import output_folder
 from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS, Entity
 from paysieve.sources import csv_files
-from paysieve.sources.tables import write_table
+from paysieve.sources.tables import staged_split, write_table
+
+EXPORT_REPORT = "export_report"
+
+_log = logging.getLogger(__name__)
 
 
 def load_entity(spark: SparkSession, entity: Entity, input_dir: str, output: str) -> DataFrame:
-    """Create or replace an entity's bronze table and its table of rejected lines; return the former."""
-    delivery = csv_files.read_delivery(configure(spark), input_dir, entity)
-    with cached(csv_files.judge_lines(delivery, entity.schema)) as judged:
-        write_table(csv_files.rejected_lines(judged), output, entity.rejected_lines)
-        return write_table(csv_files.accepted_records(judged).drop("file_name"), output, entity.bronze)
+    """Create or replace an entity's bronze table and its table of rejected lines; return the former.
+
+    One write parts records from refused lines. The bronze files therefore have a column ``refusal`` that is always
+    null and no part of the table's declared schema.
+    """
+    judged = csv_files.judge_lines(csv_files.read_delivery(configure(spark), input_dir, entity), entity.schema)
+    sound = F.col("reason").isNull()
+    refusal = F.when(~sound, F.struct(*(name for name in judged.columns if name not in entity.columns)))
+    routed = judged.select(*entity.columns, refusal.alias("refusal"))
+    with staged_split(routed, output, accepted=F.isnull("refusal"), refused=F.lit(True)) as (accepted, refused):
+        write_table(csv_files.rejected_lines(refused.rows.select("refusal.*")), output, entity.rejected_lines)
+        return accepted.become(entity.bronze).drop("refusal")
 
 
 def load_bronze_users(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -37,9 +51,15 @@ def load_bronze_app_events(spark: SparkSession, data_dir: str, *, output: str |
 def export_csv_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write each bronze table as a folder of CSV files that the load accepts, and return the records as written.
 
-    An earlier export is replaced. Loading the files restores every row, except that empty text becomes null.
+    An earlier export is replaced. Loading the files restores every row, except that empty text becomes null and that
+    the load cannot take a record with a line break in it. The table ``export_report`` counts those per table.
     """
     inputs = Inputs(spark, data_dir)
     output = output_folder(spark, output)
-    csv_files.write_delivery(output, inputs.users, inputs.transactions, inputs.events)
+    report = []
+    for name, counts in csv_files.write_delivery(output, inputs.users, inputs.transactions, inputs.events).items():
+        if counts.multiline_records:
+            _log.warning("%d exported %s records span lines and cannot be loaded", counts.multiline_records, name)
+        report.append({"table_name": F.lit(name)} | {key: F.lit(n).cast("long") for key, n in counts._asdict().items()})
+    write_table(spark.range(1, numPartitions=1).select(rows_of(report)), output, EXPORT_REPORT)
     return per_entity(lambda entity: csv_files.read_records(spark, output, entity))

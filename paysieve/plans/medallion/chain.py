@@ -3,12 +3,11 @@
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paysieve.operators.frames import stack
-from paysieve.operators.measures import daily_active_users
 from paysieve.plans.medallion import gold
 from paysieve.plans.medallion.bronze import load_entity
 from paysieve.plans.medallion.silver import Layer, clean_layer
@@ -78,36 +77,20 @@ def medallion_run(
     stages.store({ANOMALY_REPORT: count_anomalies(*bronze), **cleaned})
 
     silver = Layer(*(read_table(spark, output, entity.silver) for entity in ENTITIES))
-    stages.store(
-        {
-            gold.TOTAL_VOLUME: gold.total_volume(silver.transactions),
-            gold.DAILY_ACTIVE_USERS: daily_active_users(silver.app_events),
-            gold.TYPICAL_PAYMENT: gold.typical_payment_size(silver.transactions),
-        }
-    )
+    stages.store(gold.gold_tables(silver.transactions, silver.app_events))
     return run_figures(spark, output)
 
 
 def run_figures(spark: SparkSession, output: str) -> DataFrame:
     """Row counts, anomaly counts and metrics of a finished run, as rows of ``layer``, ``item`` and ``value``."""
-
-    def figures(table: str, layer: str, item: Column | str, value: Column) -> DataFrame:
-        return read_table(spark, output, table).select(
-            F.lit(layer).alias("layer"), F.lit(item).alias("item"), value.cast("double").alias("value")
-        )
-
     row_counts = [
-        figures(table, layer, entity.name, F.count("*"))
+        gold.figures(read_table(spark, output, table), layer, entity.name, F.count("*"))
         for entity in ENTITIES
         for layer, table in (("bronze", entity.bronze), ("rejected", entity.rejected_lines), ("silver", entity.silver))
     ]
-    results = [
-        figures(ANOMALY_REPORT, "anomaly", F.concat_ws(":", "table_name", "anomaly_type"), F.col("bad_rows")),
-        figures(gold.TOTAL_VOLUME, "gold", "total_volume_transacted", F.col("total_volume_transacted")),
-        figures(gold.TYPICAL_PAYMENT, "gold", "avg_transaction_size_per_user", F.col("avg_transaction_size_per_user")),
-        figures(gold.DAILY_ACTIVE_USERS, "gold", F.concat(F.lit("dau:"), F.col("day").cast("string")), F.col("dau")),
-    ]
-    return stack(row_counts + results).orderBy("layer", "item")
+    anomaly = F.concat_ws(":", "table_name", "anomaly_type")
+    anomalies = gold.figures(read_table(spark, output, ANOMALY_REPORT), "anomaly", anomaly, F.col("bad_rows"))
+    return stack([*row_counts, anomalies, gold.stored_figures(spark, output)]).orderBy("layer", "item")
 
 
 def _delivery_id(spark: SparkSession, input_dir: str) -> str:

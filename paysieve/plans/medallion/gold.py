@@ -3,14 +3,19 @@
 The payment metrics accept the silver table or its compact form with a ``copies`` column.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.cleaning import clean_events, clean_users, counted_payments
+from paysieve.operators.frames import stack
 from paysieve.operators.measures import active_users_at_midnight, daily_active_users, sender_totals, volume_by
 from paysieve.plans.inputs import Inputs
-from paysieve.plans.medallion.silver import bronze_layer, clean_layer, publish_layer
+from paysieve.plans.medallion import silver
+from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS, Entity
 from paysieve.sources.catalog import publish
+from paysieve.sources.tables import read_table
 
 TOTAL_VOLUME = "gold_total_volume_transacted"
 DAILY_ACTIVE_USERS = "gold_daily_active_users"
@@ -27,6 +32,28 @@ def typical_payment_size(silver_payments: DataFrame) -> DataFrame:
     return sender_totals(silver_payments).agg(F.avg("mean_amount").alias("avg_transaction_size_per_user"))
 
 
+def gold_tables(silver_payments: DataFrame, silver_events: DataFrame) -> dict[str, DataFrame]:
+    """The three gold datasets by name."""
+    return {
+        TOTAL_VOLUME: total_volume(silver_payments),
+        DAILY_ACTIVE_USERS: daily_active_users(silver_events),
+        TYPICAL_PAYMENT: typical_payment_size(silver_payments),
+    }
+
+
+def figures(rows: DataFrame, layer: str, item: Column | str, value: Column) -> DataFrame:
+    """A part of a run's summary, as rows of ``layer``, ``item`` and ``value``."""
+    return rows.select(F.lit(layer).alias("layer"), F.lit(item).alias("item"), value.cast("double").alias("value"))
+
+
+def stored_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`figures` of the gold tables in a folder."""
+    scalars = {TOTAL_VOLUME: "total_volume_transacted", TYPICAL_PAYMENT: "avg_transaction_size_per_user"}
+    totals = [figures(read_table(spark, folder, table), "gold", name, F.col(name)) for table, name in scalars.items()]
+    day = F.concat(F.lit("dau:"), F.col("day").cast("string"))
+    return stack([*totals, figures(read_table(spark, folder, DAILY_ACTIVE_USERS), "gold", day, F.col("dau"))])
+
+
 def all_metrics(silver_payments: DataFrame, silver_events: DataFrame) -> DataFrame:
     """The three metrics as rows of ``metric``, ``day`` and ``value``. Both payment metrics come from one pass."""
     scalars = sender_totals(silver_payments).agg(
@@ -66,10 +93,24 @@ def dau_preview(spark: SparkSession, data_dir: str, *, days: int = 5) -> DataFra
 
 
 def metrics_revalidated(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """All three metrics from the published silver datasets, after cleaning those again as if they were raw.
+    """All three metrics from the stored silver tables, after cleaning those again as if they were raw.
 
-    The figures equal the gold ones as long as silver is sound, which makes this an independent check of it.
+    The figures equal the gold ones as long as silver is sound, which makes this an independent check of it. A silver
+    table is looked for in the data folder and then under ``output``, and is never written to. Only one that is in
+    neither is derived from bronze, and stored if there is an ``output``.
     """
-    silver = publish_layer(clean_layer(bronze_layer(Inputs(spark, data_dir))), "silver", output)
-    users = clean_users(silver.users, keep_unknown_flags=True)
-    return all_metrics(counted_payments(silver.transactions, users), clean_events(silver.app_events, users))
+    inputs = Inputs(spark, data_dir)
+    places = [inputs, Inputs(spark, output)] if output else [inputs]
+
+    def read_silver(entity: Entity, store: Callable[..., DataFrame], derive: Callable[[], DataFrame]) -> DataFrame:
+        for place in places:
+            if place.has(entity.silver):
+                return place.table(entity.silver)
+        return store(spark, data_dir, output=output) if output else derive()
+
+    # The second cleaning restores the copies of a row, so silver that is not stored need not spell them out.
+    accounts = read_silver(USERS, silver.silver_users, lambda: inputs.clean_users)
+    payments = read_silver(TRANSACTIONS, silver.silver_transactions, lambda: inputs.clean_payments)
+    events = read_silver(APP_EVENTS, silver.silver_app_events, lambda: inputs.clean_events)
+    users = clean_users(accounts, keep_unknown_flags=True)
+    return all_metrics(counted_payments(payments, users), clean_events(events, users))

@@ -30,7 +30,7 @@ def publish_layer_views(spark: SparkSession, data_dir: str, *, namespace: str =
     """
     target = Namespace(configure(spark), namespace)
     for entity in ENTITIES:
-        target.register_table(entity.bronze, table_path(data_dir, entity.bronze), entity.schema)
+        target.follow_files(entity.bronze, table_path(data_dir, entity.bronze), entity.schema)
     for name in SILVER_VIEWS + GOLD_VIEWS:
         target.create_view(name, _definition(name, namespace))
     for name in GOLD_VIEWS:

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators import convergence
 from paysieve.plans.models.features import as_numbers
 
 
@@ -19,8 +20,9 @@ def train(examples: DataFrame, features: list[Column], outcome: str, path: str)
         array_to_vector(F.array_repeat(F.lit(0.0), len(features))), F.col("id").cast("double")
     )
     labelled = examples.select(array_to_vector(as_numbers(features)), F.col(outcome).cast("double"))
-    regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(regParam=1e-3, maxIter=convergence.SAFETY_LIMIT, tol=1e-4)
     model = regression.fit(labelled.union(blanks).toDF("features", "label"))
+    convergence.require_convergence("logistic regression", model.summary.totalIterations)
     model.write().overwrite().save(path)
     return model
 

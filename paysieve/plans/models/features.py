@@ -1,6 +1,6 @@
 """Turning columns into model inputs."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.categories import fold
@@ -16,6 +16,11 @@ def one_hot(text: str, category: str) -> list[Column]:
     return [folded == known.lower() for known in CATEGORIES[category]]
 
 
+def typical_day(daily_counts: DataFrame) -> float:
+    """The ``count`` of the day on which the median payment falls, which days with a few strays do not pull down."""
+    return daily_counts.agg(F.percentile("count", 0.5, F.col("count"))).first()[0] or 1.0
+
+
 def as_numbers(features: list[Column]) -> Column:
     """The features as an array of doubles, in which null counts as zero."""
     return F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))

@@ -8,25 +8,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.time import DAY, HOUR, WEEK, elapsed, shift, start_of_day, time_floor, utc_date, utc_hour
+from paysieve.operators import convergence
 from paysieve.plans.inputs import Inputs
-from paysieve.plans.models.features import DEFAULT_CUTOFF, as_numbers
-from paysieve.runtime.workspace import materialize_measuring
+from paysieve.plans.models.features import DEFAULT_CUTOFF, as_numbers, typical_day
+from paysieve.runtime.workspace import materialize
 from paysieve.schemas import CATEGORIES
 
 CHANNELS = CATEGORIES["channel"]
 _MID_MONTH = 15
 _FRIDAY = 4
+# Traffic has begun once a day has this share of a typical day's payments.
+_STRAY_SHARE = 0.1
 
 
-def hourly_counts(payments: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The ``actual`` number of payments for every known ``channel`` and ``hour_start``, quiet hours included."""
-    in_range = (F.col("created_ts") >= F.lit(start)) & (F.col("created_ts") < F.lit(end))
-    counts = (
-        payments.where(in_range & F.col("channel").isin(*CHANNELS))
+def count_hours(payments: DataFrame) -> DataFrame:
+    """The ``actual`` number of payments for each known ``channel`` and ``hour_start`` that has any."""
+    return (
+        payments.where(F.col("channel").isin(*CHANNELS))
         .groupBy("channel", time_floor("created_ts", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("actual"))
     )
-    hours = payments.sparkSession.range((end - start) // HOUR, numPartitions=1)
+
+
+def start_of_traffic(counts: DataFrame) -> datetime | None:
+    """The first day with more than strays. Wrong clocks scatter a few payments over the time before the launch."""
+    days = counts.groupBy(utc_date("hour_start").alias("day")).agg(F.sum("actual").alias("count"))
+    first_day = days.where(F.col("count") >= _STRAY_SHARE * typical_day(days)).agg(F.min("day")).first()[0]
+    return first_day and start_of_day(first_day)
+
+
+def every_hour(counts: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The ``counts`` of all channels and hours of a period, quiet ones included."""
+    hours = counts.sparkSession.range((end - start) // HOUR, numPartitions=1)
     grid = hours.select(
         F.explode(F.lit(list(CHANNELS))).alias("channel"), shift(F.lit(start), F.col("id"), HOUR).alias("hour_start")
     )
@@ -43,15 +56,16 @@ def is_pay_day(day: Column) -> Column:
     return (day == brought_forward(mid_month)) | (day == brought_forward(F.last_day(day)))
 
 
-def forecast_counts(payments: DataFrame, cutoff: datetime, history_days: int, horizon_days: int) -> DataFrame:
-    """The :func:`hourly_counts` from ``cutoff`` on, with a ``forecast`` learnt from the hours before it.
+def forecast_counts(payments: DataFrame, cutoff: datetime, horizon_days: int) -> DataFrame:
+    """The hourly counts from ``cutoff`` on, with a ``forecast`` learnt from all hours since traffic began.
 
     The model is a Poisson regression: channel, hour of day, weekday, pay day and growth each scale the expected count.
     """
     past = F.col("hour_start") < F.lit(cutoff)
-    counts = hourly_counts(payments, cutoff - history_days * DAY, cutoff + horizon_days * DAY)
-    hours, payments_seen = materialize_measuring(counts, F.sum(F.when(past, F.col("actual"))))
-    if not payments_seen:
+    counts = materialize(count_hours(payments))
+    start = start_of_traffic(counts.where(past))
+    hours = materialize(every_hour(counts, start or cutoff, cutoff + horizon_days * DAY))
+    if not start:
         return hours.where(~past).withColumn("forecast", F.lit(0.0))
     day = utc_date("hour_start")
     features = [
@@ -63,13 +77,20 @@ def forecast_counts(payments: DataFrame, cutoff: datetime, history_days: int, ho
     ]
     described = hours.withColumn("features", array_to_vector(as_numbers(features)))
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="actual", predictionCol="forecast", regParam=1e-4, tol=1e-3
+        family="poisson",
+        labelCol="actual",
+        predictionCol="forecast",
+        regParam=1e-4,
+        tol=1e-3,
+        maxIter=convergence.SAFETY_LIMIT,
     )
-    return regression.fit(described.where(past)).transform(described.where(~past)).drop("features")
+    model = regression.fit(described.where(past))
+    convergence.require_convergence("Poisson regression", model.summary.numIterations)
+    return model.transform(described.where(~past)).drop("features")
 
 
 def payment_count_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: str = DEFAULT_CUTOFF, history_days: int = 24, horizon_days: int = 7
+    spark: SparkSession, data_dir: str, *, cutoff: str = DEFAULT_CUTOFF, horizon_days: int = 7
 ) -> DataFrame:
     """Forecast the clean payments per channel and hour from the ``cutoff`` day on, beside what really happened."""
-    return forecast_counts(Inputs(spark, data_dir).clean_payments, start_of_day(cutoff), history_days, horizon_days)
+    return forecast_counts(Inputs(spark, data_dir).clean_payments, start_of_day(cutoff), horizon_days)

@@ -16,6 +16,7 @@ from paysieve.operators.accounts import with_account, with_standing
 from paysieve.operators.joins import lookup
 from paysieve.operators.measures import user_days
 from paysieve.plans.inputs import Inputs
+from paysieve.plans.models.features import typical_day
 from paysieve.runtime.workspace import materialize
 from paysieve.schemas import CATEGORIES
 
@@ -51,7 +52,7 @@ def describe_payments(payments: DataFrame, clean_users: DataFrame, events: DataF
         "new_account": F.floor(F.log2(account_hours + 1)),
         "closed_account": F.col("standing") == "closed",
         "app_use_that_day": F.col("used_app").isNotNull(),
-        "traffic_that_day": F.floor(F.log10("payments_that_day")),
+        "traffic_that_day": F.rint(F.log2(F.col("payments_that_day") / F.col("typical_day"))),
         "unlisted_category": any_of(~F.col(name).isin(*CATEGORIES[name]) for name in ("currency", "status", "channel")),
     }
     in_context = _with_context(payments, clean_users, events)
@@ -107,6 +108,7 @@ def _with_context(payments: DataFrame, clean_users: DataFrame, events: DataFrame
     )
     rows = with_standing(with_account(sent, clean_users, "user_id", "sender"), clean_users, "created_ts")
     rows = lookup(rows, per_sender, "user_id")
+    rows = rows.withColumn("typical_day", F.lit(typical_day(sent.groupBy("day").count())))
     for name, keys in _CROWDS.items():
         # Most payments are alone in their group, so only the other groups are looked up.
         crowds = sent.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import DEFAULT_SEED
+from paysieve.operators import convergence
 from paysieve.operators.measures import party_totals
 from paysieve.plans.inputs import Inputs
 from paysieve.runtime.workspace import materialize
@@ -28,7 +29,9 @@ def segment_users(payments: DataFrame, segments: int, seed: int) -> DataFrame:
         return users.withColumn("segment", F.lit(0))
     scaled = F.array(*(F.col(feature) / (spread or 1.0) for feature, spread in zip(FEATURES, spreads)))
     points = users.withColumn("features", array_to_vector(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, predictionCol="segment").fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=convergence.SAFETY_LIMIT, tol=1e-2, predictionCol="segment")
+    model = k_means.fit(points)
+    convergence.require_convergence("k-means", model.summary.numIter)
     return model.transform(points).drop("features")
 
 

@@ -21,10 +21,10 @@ def transfers(payments: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst"))
 
 
-def circles(payments: DataFrame, seed: int, max_passes: int) -> DataFrame:
+def circles(payments: DataFrame, seed: int) -> DataFrame:
     """Each user's community, named after its smallest member, with its size and the share of payments kept inside."""
     ties = materialize(transfers(payments).groupBy("src", "dst").agg(F.count("*").alias("weight")))
-    members = materialize(find_communities(ties, seed, max_passes))
+    members = materialize(find_communities(ties, seed))
     ends = lookup(both_ways(ties), members, {"src": "name"})
     ends = lookup(ends, members.withColumnRenamed("community", "partner_community"), {"dst": "name"})
     inside = F.when(F.col("community") == F.col("partner_community"), F.col("weight")).otherwise(0)
@@ -51,11 +51,9 @@ def payment_network_rank(
     return pagerank(flows, iterations, damping).toDF("user_id", "score")
 
 
-def payment_communities(
-    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, max_passes: int = 8
-) -> DataFrame:
+def payment_communities(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Find circles of users who mostly pay each other.
 
     ``internal_share`` is the part of the members' payments, sent or received, whose other party is a member too.
     """
-    return circles(Inputs(spark, data_dir).clean_payments, seed, max_passes)
+    return circles(Inputs(spark, data_dir).clean_payments, seed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.rules import valid_amount
 from paysieve.operators.accounts import unlisted, with_account, with_parties
-from paysieve.operators.frames import rows_of, stack
+from paysieve.operators.frames import repeat_rows, rows_of, stack
 from paysieve.operators.joins import lacking_keys
 from paysieve.plans.inputs import Inputs
 from paysieve.schemas import APP_EVENTS, PARTIES, TRANSACTIONS, USERS, Entity
@@ -28,12 +28,8 @@ def events_of_unknown_users(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def payments_with_unknown_party(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """The payments with a null or unknown party, flagged by role, once per user row of the other party."""
-    return (
-        with_parties(transactions, users)
-        .where(unlisted(*PARTIES))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), _rows_of_known_party())))
-        .select(*transactions.columns, *(unlisted(role).alias(f"{role}_missing") for role in PARTIES))
-    )
+    orphans = repeat_rows(with_parties(transactions, users).where(unlisted(*PARTIES)), _rows_of_known_party())
+    return orphans.select(*transactions.columns, *(unlisted(role).alias(f"{role}_missing") for role in PARTIES))
 
 
 def count_anomalies(users: DataFrame, transactions: DataFrame, events: DataFrame) -> DataFrame:

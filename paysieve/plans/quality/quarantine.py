@@ -1,6 +1,6 @@
 """Splitting raw rows into those that cleaning keeps and those it drops, with every reason for the latter."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.rules import all_labels, incomplete, valid_amount
@@ -13,17 +13,22 @@ from paysieve.schemas import APP_EVENTS, PARTIES, TRANSACTIONS, Entity
 from paysieve.sources.tables import write_split
 
 
-def judge_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """Every raw payment row once, with the rules it breaks in ``reasons``; empty text if it breaks none."""
-    ranked = mark_first(transactions, [PAYMENT_VERSIONS.key], PAYMENT_VERSIONS.order, "is_latest")
-    rules = {
+def payment_faults(superseded: Column) -> dict[str, Column]:
+    """What can be wrong with a raw payment row whose parties have been looked up, by the name of the reason."""
+    return {
         "missing_field": incomplete(TRANSACTIONS),
-        "superseded": F.col("transaction_id").isNotNull() & ~F.col("is_latest"),
+        "superseded": superseded,
         "invalid_amount": ~valid_amount(),
         **{f"unknown_{role}": F.col(f"{role}_user_id").isNotNull() & never_signed_up(role) for role in PARTIES},
         **{f"before_{role}_signup": before_signup("created_ts", role) for role in PARTIES},
     }
-    return with_parties(ranked, users).select(*transactions.columns, all_labels(rules).alias("reasons"))
+
+
+def judge_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """Every raw payment row once, with the rules it breaks in ``reasons``; empty text if it breaks none."""
+    ranked = mark_first(transactions, [PAYMENT_VERSIONS.key], PAYMENT_VERSIONS.order, "is_latest")
+    faults = payment_faults(superseded=F.col("transaction_id").isNotNull() & ~F.col("is_latest"))
+    return with_parties(ranked, users).select(*transactions.columns, all_labels(faults).alias("reasons"))
 
 
 def judge_events(events: DataFrame, clean_users: DataFrame) -> DataFrame:

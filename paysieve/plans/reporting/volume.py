@@ -92,7 +92,7 @@ def volume_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     ``grouped_by`` names the dimensions of a row, which tells a subtotal from a group whose value is null.
     """
     inputs = Inputs(spark, data_dir)
-    return break_down(counted_payments(inputs.transactions, inputs.clean_users, ["country"]))
+    return break_down(counted_payments(inputs.payment_versions, inputs.clean_users, ["country"]))
 
 
 def daily_volume_in_gbp(spark: SparkSession, data_dir: str) -> DataFrame:

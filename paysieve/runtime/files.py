@@ -28,6 +28,12 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     return sorted(match.getPath().getParent().getName() for match in file_system.globStatus(pattern) or ())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any missing parents."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends."""
     file_system, location = _resolve(spark, path)
@@ -44,6 +50,15 @@ def remove_transient_folder(spark: SparkSession, path: str) -> None:
         file_system.delete(location, True)
 
 
+def move_files(spark: SparkSession, pattern: str, folder: str) -> None:
+    """Move the files that match a glob ``pattern`` into a ``folder`` on the same file system."""
+    file_system, sources = _resolve(spark, pattern)
+    for match in file_system.globStatus(sources) or ():
+        source = match.getPath()
+        if not file_system.rename(source, _resolve(spark, f"{folder}/{source.getName()}")[1]):
+            raise OSError(f"cannot move {source.toString()} to {folder}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

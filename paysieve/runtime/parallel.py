@@ -2,17 +2,23 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, action: Callable[[Item], object], items: Iterable[Item]) -> None:
+def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``action`` on all ``items`` at once, in the caller's job group. Once all have ended, a failure is raised."""
     with ThreadPoolExecutor() as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for outcome in outcomes:
-        outcome.result()
+        outcomes = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+    return [outcome.result() for outcome in outcomes]
+
+
+def run_all(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """:func:`run_together` for different actions."""
+    run_together(spark, lambda action: action(), actions)

@@ -14,6 +14,11 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes to just a few partitions keeps them all open instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streams remember every key for good, so their state must live on disk and be saved by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # These take effect only when a session is built, so they are up to whoever builds it.
@@ -22,8 +27,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LOCAL_TASKS_PER_CORE = 2
-
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
@@ -32,10 +35,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Fill in the settings that the session leaves open, and return it."""
-    defaults = dict(DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(_LOCAL_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
+    for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

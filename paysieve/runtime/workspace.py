@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,7 @@ from paysieve.runtime import files
 from paysieve.runtime.session import is_local
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -42,9 +44,17 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into scratch space. This cuts its lineage and tells the planner its real size."""
-    path = f"{scratch_folder(frame.sparkSession)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(frame.sparkSession)
+    frame.write.parquet(f"{folder}/rows")
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(frame: DataFrame) -> None:
+    """Free the space of a frame from :func:`materialize` that nothing will read again. Any other is left alone."""
+    if folder := _folder_of.pop(frame, None):
+        files.remove_transient_folder(frame.sparkSession, folder)
 
 
 def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, int | float]:

@@ -34,7 +34,7 @@ class Namespace:
         return f"`{self.name}`.`{name}`"
 
     def register_table(self, name: str, path: str, schema: T.StructType) -> None:
-        """Point the typed table ``name`` at the Parquet data in ``path``."""
+        """Point the typed table ``name`` at the Parquet data in ``path``. Register it again after rewriting that."""
         table = self.qualify(name)
         location = files.qualified(self.spark, path)
         if self.spark.catalog.tableExists(table):
@@ -43,6 +43,15 @@ class Namespace:
         else:
             self.spark.catalog.createTable(table, location, "parquet", schema)
 
+    def follow_files(self, name: str, path: str, schema: T.StructType) -> None:
+        """Let ``name`` show, under ``schema``, whatever Parquet files are in ``path`` when it is read.
+
+        A session remembers the files of a catalog table, so this is a view of the path, which is listed every time.
+        """
+        columns = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        location = files.qualified(self.spark, path).replace("`", "``")
+        self.create_view(name, f"SELECT {columns} FROM parquet.`{location}`")
+
     def create_view(self, name: str, query: str) -> None:
         """Create or replace the view ``name``."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {query}")

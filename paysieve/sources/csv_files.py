@@ -1,58 +1,75 @@
 """Delivered CSV files: reading them strictly, and writing tables in the same format."""
 
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from paysieve.functions.csv_text import (
-    ends_inside_quotes,
-    format_field,
-    header_of,
-    parse_field,
-    split_fields,
-    split_records,
-)
-from paysieve.functions.rules import first_label
+from paysieve.functions.csv_text import format_field, header_of, join_fields, parse_field, split_fields
+from paysieve.functions.rules import any_of, first_label
 from paysieve.operators.joins import lookup
 from paysieve.operators.ranking import mark_first
 from paysieve.runtime import files
 from paysieve.runtime.parallel import run_together
 from paysieve.runtime.workspace import materialize
-from paysieve.schemas import ENTITIES, REJECTED_LINES, TEXT, Entity
+from paysieve.schemas import ENTITIES, REJECTED_LINES, TEXT, Entity, struct
 from paysieve.sources.tables import read_table, table_path
 
-# Keeps an exported file small enough to be read back in one piece.
+# A file with quoted line breaks cannot be split, so this is how much of an export one task has to read.
 RECORDS_PER_FILE = 200_000
 
+_BYTE_ORDER_MARK_BYTES = 3
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
+
+
+class Exported(NamedTuple):
+    """How many ``records`` were written, and how many of them span lines, which the bronze loads cannot take."""
+
+    records: int
+    multiline_records: int
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """A set of CSV files as two frames of ``file_name`` and ``line``: all their lines, and the first of each."""
+    """A set of CSV files: every ``line`` with its ``file_name``, and how each file opens.
+
+    An opening is the hash of the ``first_line``, null if there is none, and whether a ``byte_order_mark`` precedes
+    it. Both are numbers to Spark, so finding them sorts nothing.
+    """
 
     lines: DataFrame
-    first_lines: DataFrame
+    openings: DataFrame
 
     @classmethod
     def from_line_table(cls, table: DataFrame) -> Self:
-        """Files that were archived as one row per physical line."""
-        first = F.max(F.when(F.col("line_no") == 1, F.col("line")))
-        return cls(table.select("file_name", "line"), table.groupBy("file_name").agg(first.alias("line")))
+        """Files that were archived as one row per physical line. A byte order mark is then part of the line."""
+        first_lines = table.where(F.col("line_no") == 1).select("file_name", F.xxhash64("line").alias("first_line"))
+        openings = (
+            first_lines.unionByName(table.select("file_name"), allowMissingColumns=True)
+            .groupBy("file_name")
+            .agg(F.max("first_line").alias("first_line"), F.lit(False).alias("byte_order_mark"))
+        )
+        return cls(table.select("file_name", "line"), openings)
 
     @classmethod
     def from_text(cls, text: DataFrame) -> Self:
         """Files from :func:`read_text`. A large file may be split over many tasks."""
-        first_lines = (
-            text.where("in_first_split")
-            .withColumn("position", F.monotonically_increasing_id())
+        # The reader drops a byte order mark unasked. It shows as bytes of the file that no line accounts for, which
+        # are one fewer if the last line has no break.
+        unaccounted = F.max("file_bytes") - F.sum("line_bytes")
+        openings = (
+            text.withColumn("position", F.when(F.col("in_first_split"), F.monotonically_increasing_id()))
             .groupBy("file_name")
-            .agg(F.min_by("line", "position").alias("line"))
+            .agg(
+                F.min_by(F.xxhash64("line"), "position").alias("first_line"),
+                unaccounted.between(_BYTE_ORDER_MARK_BYTES - 1, _BYTE_ORDER_MARK_BYTES).alias("byte_order_mark"),
+            )
         )
-        return cls(text.select("file_name", "line"), first_lines)
+        return cls(text.select("file_name", "line"), openings)
 
 
 def read_text(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -67,6 +84,8 @@ def read_text(spark: SparkSession, reader: DataFrameReader | DataStreamReader, p
         F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        (F.octet_length("value") + 1).alias("line_bytes"),
+        F.when(~F.col("_metadata.file_name").rlike(_COMPRESSED), F.col("_metadata.file_size")).alias("file_bytes"),
     )
 
 
@@ -94,8 +113,9 @@ def judge_lines(delivery: Delivery, schema: T.StructType) -> DataFrame:
     and leaves the lines where they are unless the list is too large to broadcast.
     """
     header = header_of(schema)
-    wrong = delivery.first_lines.where(~F.col("line").eqNullSafe(header))
-    wrong_headers = materialize(wrong.select("file_name", F.coalesce("line", F.lit("")).alias("wrong_header")))
+    opens_wrongly = F.col("byte_order_mark") | ~F.col("first_line").eqNullSafe(F.xxhash64(F.lit(header)))
+    wrong = delivery.openings.where(opens_wrongly)
+    wrong_headers = materialize(wrong.select("file_name", F.zeroifnull("first_line").alias("wrong_header")))
     line = F.col("line")
     texts = {field.name: F.get("fields", index) for index, field in enumerate(schema)}
     parsed = (
@@ -118,7 +138,7 @@ def judge_lines(delivery: Delivery, schema: T.StructType) -> DataFrame:
         "file_name",
         "reason",
         F.when(F.col("reason").isNotNull(), line).alias("line"),
-        (line == F.coalesce("wrong_header", F.lit(header))).alias("equals_first_line"),
+        F.coalesce(F.col("wrong_header") == F.xxhash64(line), line == header).alias("equals_first_line"),
     )
 
 
@@ -134,9 +154,13 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return marked.where(~(F.col("leads_file") & F.col("equals_first_line"))).select(*REJECTED_LINES.fieldNames())
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str) -> Exported:
     """Create or replace a folder of UTF-8 CSV files, each starting with the header."""
-    fields = rows.select(*(format_field(F.col(f.name), f.dataType).alias(f.name) for f in rows.schema))
+    texts = [F.col(field.name) for field in rows.schema if field.dataType == TEXT]
+    multiline = F.count_if(any_of(text.contains(line_break) for text in texts for line_break in "\r\n"))
+    counts = Observation()
+    observed = rows.observe(counts, F.count("*").alias("records"), multiline.alias("multiline_records"))
+    fields = observed.select(*(format_field(F.col(f.name), f.dataType).alias(f.name) for f in rows.schema))
     fields.write.mode("overwrite").options(
         header=True,
         escape='"',
@@ -148,21 +172,19 @@ def write_csv(rows: DataFrame, folder: str) -> None:
         comment=",",
         maxRecordsPerFile=RECORDS_PER_FILE,
     ).csv(folder)
+    return Exported(**counts.get)
 
 
-def write_delivery(folder: str, users: DataFrame, transactions: DataFrame, events: DataFrame) -> None:
+def write_delivery(folder: str, users: DataFrame, transactions: DataFrame, events: DataFrame) -> dict[str, Exported]:
     """Write the three tables where :func:`read_delivery` finds them: one subfolder of CSV files each."""
     tables = {entity.name: rows for entity, rows in zip(ENTITIES, (users, transactions, events))}
-    run_together(users.sparkSession, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
+    counts = run_together(users.sparkSession, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
+    return dict(zip(tables, counts))
 
 
 def read_records(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """The text of every ``record`` that :func:`write_delivery` wrote for an entity, without the headers.
-
-    Files are read line by line, unless a quoted line break makes it necessary to read each in one piece.
-    """
-    path = f"{folder}/{entity.name}"
-    records = spark.read.text(path, lineSep="\n")
-    if records.where(ends_inside_quotes(F.col("value"))).count():
-        records = spark.read.text(path, wholetext=True).select(F.explode(split_records("value")))
-    return records.toDF("record").where(F.col("record") != header_of(entity.schema))
+    """The text of every ``record`` that :func:`write_delivery` wrote for an entity. Files are read record by record."""
+    reader = spark.read.schema(struct(**dict.fromkeys(entity.columns, TEXT)))
+    reader = reader.options(header=True, multiLine=True, escape='"', lineSep="\n", mode="FAILFAST")
+    fields = reader.csv(f"{folder}/{entity.name}")
+    return fields.select(join_fields(map(F.col, entity.columns)).alias("record"))

@@ -32,3 +32,8 @@ def find_backlog(feed: DataFrame, done: Collection[str]) -> Backlog | None:
         .where(F.col("step") >= 0)
     )
     return Backlog([labels[arrival] for arrival in days], deliveries)
+
+
+def day_of(label: str) -> str:
+    """The day of arrivals that a label of :func:`find_backlog` stands for."""
+    return label.rpartition("-")[0]

@@ -10,16 +10,18 @@ from functools import partial
 from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysieve.functions.rules import any_of
 from paysieve.operators.frames import empty_frame, stack
-from paysieve.operators.joins import lookup
+from paysieve.operators.joins import having_keys, lookup
 from paysieve.runtime import files
+from paysieve.runtime.workspace import materialize, materialize_measuring, scratch_scope
 from paysieve.schemas import COUNT, FLAG, TEXT, struct
 from paysieve.sources.bucketing import read_bucketed, write_bucketed
+from paysieve.sources.tables import write_split
 
 _MARKER = "_COMMITTED"
 
@@ -57,6 +59,11 @@ class AppendTable:
         """The labels of the batches so far, oldest first."""
         return [batch.label for batch in self.batches]
 
+    @property
+    def exists(self) -> bool:
+        """Whether anything has been written to the table."""
+        return bool(self.batches)
+
     def append(self, label: str, rows: DataFrame) -> None:
         """Add ``rows`` as the next batch, unless one with this label is already there."""
         if label not in self.labels:
@@ -104,6 +111,36 @@ class AppendTable:
         self.batches.append(batch)
 
 
+class SplitTables(AppendTable):
+    """Tables that grow together. One write sends each row of a batch to the first whose condition it meets."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, **tables: Column) -> None:
+        super().__init__(spark, path, schema)
+        self.tables = tables
+
+    def table(self, name: str) -> DataFrame:
+        """The rows of one of the tables."""
+        folders = [f"{self._folder(batch)}/table={name}" for batch in self.batches]
+        return super()._read_folders(folders) if folders else empty_frame(self.spark, self.schema)
+
+    def _write_folder(self, rows: DataFrame, folder: str) -> None:
+        write_split(rows, folder, **self.tables)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return super()._read_folders([f"{folder}/table={name}" for folder in folders for name in self.tables])
+
+
+class DailyTable(AppendTable):
+    """A growing table whose batches are partitioned by their column ``day``, so that a scan opens no other days."""
+
+    def _write_folder(self, rows: DataFrame, folder: str) -> None:
+        rows.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.fieldNames())
+
+
 class _BucketedSnapshots(AppendTable):
     """Batches that are each bucketed by ``keys``."""
 
@@ -123,7 +160,8 @@ class KeyedTable:
 
     A batch writes only what changed. Reading lays the changes over the latest snapshot, and once ``compact_every``
     batches have gathered they are folded into a new one. A ``bucketed`` snapshot is never shuffled to merge or to
-    read, which suits large tables whose keys have few rows each.
+    read, which suits large tables whose keys have few rows each. A ``daily`` table has ``day`` among its keys and
+    can be read a few days at a time.
     """
 
     def __init__(
@@ -134,20 +172,27 @@ class KeyedTable:
         keys: Sequence[str],
         bucketed: bool = False,
         compact_every: int = 50,
+        daily: bool = False,
     ) -> None:
         self.columns = schema.fieldNames()
         self.keys = list(keys)
         self.compact_every = compact_every
         # A snapshot's label is the number of change batches folded into it.
-        open_snapshots = partial(_BucketedSnapshots, keys=keys) if bucketed else AppendTable
+        open_batches = DailyTable if daily else AppendTable
+        open_snapshots = partial(_BucketedSnapshots, keys=keys) if bucketed else open_batches
         self._snapshots = open_snapshots(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", struct(schema, _batch=COUNT, _deleted=FLAG))
+        self._changes = open_batches(spark, f"{path}/changes", struct(schema, _batch=COUNT, _deleted=FLAG))
 
     @property
     def labels(self) -> list[str]:
         """The labels of the batches merged so far, oldest first."""
         return self._changes.labels
 
+    @property
+    def exists(self) -> bool:
+        """Whether anything has been written to the table."""
+        return self._snapshots.exists or self._changes.exists
+
     def create(self, rows: DataFrame) -> None:
         """Give a new table its first rows. Does nothing if it already got them."""
         self._snapshots.append("0", rows)
@@ -162,6 +207,19 @@ class KeyedTable:
         self._changes.append_series(labels, changes.withColumn("_batch", F.col("step") + len(self.labels)))
         self._compact_if_due()
 
+    def align(self, rows: DataFrame) -> None:
+        """Make the table hold exactly ``rows``. Only the keys that differ are written, and no batch if none does."""
+        if not self.exists:
+            self.create(rows)
+            return
+        with scratch_scope(rows.sparkSession):
+            wanted = materialize(rows.select(*self.columns))
+            both = wanted.withColumn("_sign", F.lit(1)).union(self.read().withColumn("_sign", F.lit(-1)))
+            unequal = both.groupBy(*self.columns).agg(F.sum("_sign").alias("_surplus")).where("_surplus != 0")
+            stale, count = materialize_measuring(unequal.select(*self.keys).distinct(), F.count("*"))
+            if count:
+                self.merge(f"aligned-{len(self.labels)}", having_keys(wanted, stale, *self.keys), replacing=stale)
+
     def add(self, label: str, increments: DataFrame) -> None:
         """Add ``increments`` to a table of running totals. A key whose totals all return to zero is deleted."""
         measures = [name for name in self.columns if name not in self.keys]
@@ -174,12 +232,12 @@ class KeyedTable:
         )
         self._write(label, totals.withColumn("_deleted", ~any_of(F.col(name) != 0 for name in measures)))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        changes = self._changes.read(self._folded)
+    def read(self, keys: Column | str = "true") -> DataFrame:
+        """The current rows, or only those that meet a condition on their ``keys``."""
+        snapshot, changes = self._snapshots.read(-1).where(keys), self._changes.read(self._folded).where(keys)
         newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
         changed = lookup(_written(changes), newest, self.keys, "left_semi", F.col("_batch") == F.col("_newest"))
-        return lookup(self._snapshots.read(-1), newest, self.keys, "left_anti").union(changed.select(*self.columns))
+        return lookup(snapshot, newest, self.keys, "left_anti").union(changed.select(*self.columns))
 
     def read_with_outdated(self) -> DataFrame:
         """The current rows and some that they replaced. This needs no join, and serves where old rows lose anyway."""

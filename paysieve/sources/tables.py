@@ -1,5 +1,9 @@
 """Parquet tables by name. A table ``name`` in a folder is the file or directory ``name.parquet``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from paysieve.functions.rules import first_label
@@ -7,9 +11,9 @@ from paysieve.runtime import files
 from paysieve.schemas import TABLES
 
 
-def table_path(folder: str, name: str) -> str:
-    """Location of the table ``name`` in ``folder``."""
-    return f"{folder}/{name}.parquet"
+def table_path(folder: str, name: str, **partition: object) -> str:
+    """Location of the table ``name`` in ``folder``, or of the given ``partition`` of it."""
+    return "/".join([f"{folder}/{name}.parquet", *(f"{column}={value}" for column, value in partition.items())])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str, name: str, **partition: object) -> DataFrame:
     """Create or replace a table, or only the given ``partition`` of it, and return the rows as stored."""
-    path = "/".join([table_path(folder, name), *(f"{column}={value}" for column, value in partition.items())])
+    path = table_path(folder, name, **partition)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -37,3 +41,33 @@ def write_split(rows: DataFrame, folder: str, **tables: Column) -> list[DataFram
         if not files.exists(rows.sparkSession, path):
             rows.limit(0).write.parquet(path)
     return [rows.sparkSession.read.schema(rows.schema).parquet(path) for path in paths]
+
+
+class Staged:
+    """Rows that are already written, and can become a table without being written again."""
+
+    def __init__(self, rows: DataFrame, path: str, folder: str) -> None:
+        self.rows = rows
+        self._path, self._folder = path, folder
+
+    def become(self, name: str, **partition: object) -> DataFrame:
+        """:func:`write_table` by moving the files."""
+        spark, target = self.rows.sparkSession, table_path(self._folder, name, **partition)
+        if files.exists(spark, target):
+            write_table(self.rows.limit(0), self._folder, name, **partition)
+        else:
+            files.make_folder(spark, target)
+        files.move_files(spark, f"{self._path}/*.parquet", target)
+        return spark.read.schema(self.rows.schema).parquet(target)
+
+
+@contextmanager
+def staged_split(rows: DataFrame, folder: str, **parts: Column) -> Iterator[list[Staged]]:
+    """:func:`write_split` into a passing place, from which the parts can become tables of ``folder``."""
+    spark, staging = rows.sparkSession, f"{folder}/staging-{uuid4().hex}"
+    files.make_transient_folder(spark, staging)
+    try:
+        written = write_split(rows, f"{staging}/parts", **parts)
+        yield [Staged(part, f"{staging}/parts/table={name}", folder) for name, part in zip(parts, written)]
+    finally:
+        files.remove_transient_folder(spark, staging)

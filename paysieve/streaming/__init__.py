@@ -3,7 +3,7 @@
 A call works through the files that are new since the last call with the same ``output``, then returns the result.
 With an ``interval`` such as ``"15 minutes"`` it keeps following the table until it is stopped.
 
-No job here may drop a row for being late, so no watermark could ever evict state, and Spark turns off its handling
-of skewed joins in stateful queries. The queries are therefore stateless, and what must be remembered lives in stored
-tables that each micro-batch changes exactly once.
+No job here may drop a row for being late, so none has a watermark and nothing is ever forgotten. A batch still pays
+only for what it touches: what is remembered by id lives in Spark's state store, and what is remembered by time lives
+in stored tables that are partitioned by day. Each micro-batch changes those tables exactly once.
 """

@@ -2,20 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.rules import PAYMENT_LAG_SECONDS
-from paysieve.functions.time import SECOND
+from paysieve.functions.time import SECOND, shift, time_slot, utc_date
 from paysieve.operators.joins import having_keys
-from paysieve.operators.timeline import join_next_within, not_before_any
-from paysieve.runtime.workspace import output_folder
-from paysieve.schemas import CONFIRM, COUNT, INSTANT, TEXT, struct
-from paysieve.sources.stored import AppendTable, KeyedTable
+from paysieve.operators.timeline import each_day, join_next_within, on_days_of
+from paysieve.runtime.workspace import materialize, output_folder
+from paysieve.schemas import CONFIRM, COUNT, DATE, INSTANT, TEXT, struct
+from paysieve.sources.stored import DailyTable, KeyedTable
 from paysieve.streaming.runner import read_stream, run_batches
 
 CONFIRMATIONS = struct(delivery_id=COUNT, event_id=TEXT, user_id=TEXT, event_ts=INSTANT)
-_MOMENT = ("user_id", "event_ts")
 
 
 class UnpaidConfirmations:
@@ -23,21 +22,37 @@ class UnpaidConfirmations:
 
     def __init__(self, spark: SparkSession, output: str, within: timedelta) -> None:
         self.within = within
-        self.payments = AppendTable(spark, f"{output}/payment_times", struct(user_id=TEXT, created_ts=INSTANT))
-        self.unpaid = KeyedTable(spark, f"{output}/unpaid_confirmations", CONFIRMATIONS, ["delivery_id"])
+        self.payments = DailyTable(spark, f"{output}/payment_times", struct(user_id=TEXT, created_ts=INSTANT, day=DATE))
+        schema = struct(CONFIRMATIONS, day=DATE)
+        self.unpaid = KeyedTable(spark, f"{output}/unpaid_confirmations", schema, ["day", "delivery_id"], daily=True)
 
     def merge(self, label: str, rows: DataFrame) -> None:
         """Take in a batch of :func:`interleave`: new payments settle old confirmations, and new ones are checked."""
-        payments = rows.where(F.col("created_ts").isNotNull())
-        self.payments.append(label, payments.sortWithinPartitions("created_ts"))
-        settled = self._matched(self.unpaid.read(), self.payments.read_batch(label)).where("paid")
-        confirmations = rows.where(F.col("event_ts").isNotNull()).select(*CONFIRMATIONS.fieldNames())
-        waiting = self._matched(confirmations, self.payments.read()).where(~F.col("paid"))
-        self.unpaid.merge(label, waiting, replacing=settled)
+        self.payments.append(label, rows.where(F.isnotnull("created_ts")).withColumn("day", utc_date("created_ts")))
+        payments = self.payments.read_batch(label)
+        before = self._reach(payments, "created_ts", -1)
+        settled = self._matched(self._in_reach(self.unpaid.read(on_days_of(before)), "event_ts", before), payments)
+
+        confirmations = materialize(rows.where(F.isnotnull("event_ts")).select(*CONFIRMATIONS.fieldNames()))
+        after = self._reach(confirmations, "event_ts", 1)
+        candidates = self._in_reach(self.payments.read().where(on_days_of(after)), "created_ts", after)
+        waiting = self._matched(confirmations, candidates).where(~F.col("paid")).withColumn("day", utc_date("event_ts"))
+        self.unpaid.merge(label, waiting, replacing=settled.where("paid"))
+
+    def _reach(self, rows: DataFrame, ts: str, direction: int) -> DataFrame:
+        """Each ``user_id``, ``day`` and ``slot`` in which the other side of a match with one of ``rows`` can lie."""
+        ends = F.col(ts), shift(ts, direction, self.within)
+        days = rows.withColumn("day", each_day(*ends))
+        return days.select("user_id", "day", F.explode(F.array(*map(self._slot, ends))).alias("slot"))
+
+    def _in_reach(self, rows: DataFrame, ts: str, reach: DataFrame) -> DataFrame:
+        return having_keys(rows.withColumn("slot", self._slot(F.col(ts))), reach, "user_id", "slot").drop("slot")
+
+    def _slot(self, ts: Column) -> Column:
+        return time_slot(ts, max(self.within, SECOND))
 
     def _matched(self, confirmations: DataFrame, payments: DataFrame) -> DataFrame:
-        recent = not_before_any(payments, "created_ts", confirmations, "event_ts")
-        candidates = having_keys(recent, confirmations, "user_id").distinct()
+        candidates = having_keys(payments.select("user_id", "created_ts"), confirmations, "user_id").distinct()
         matched = join_next_within(confirmations, candidates, "user_id", "event_ts", "created_ts", self.within)
         return matched.withColumn("paid", F.col("created_ts").isNotNull())
 
@@ -65,4 +80,4 @@ def stream_unpaid_confirmations(
     state = UnpaidConfirmations(spark, output, within_seconds * SECOND)
     both = interleave(read_stream(spark, data_dir, "event_feed"), read_stream(spark, data_dir, "transaction_feed"))
     run_batches(both, state.merge, output, "unpaid_confirmations", interval)
-    return state.unpaid.read()
+    return state.unpaid.read().drop("day")

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from paysieve.operators.cleaning import silver_event_rows
 from paysieve.operators.frames import cached
-from paysieve.operators.joins import having_keys, lacking_keys
-from paysieve.operators.ranking import first_per_group
 from paysieve.plans.inputs import Inputs
 from paysieve.runtime.session import configure
 from paysieve.runtime.workspace import output_folder
-from paysieve.schemas import APP_EVENTS, EVENT_FEED, REJECTED_LINES, TEXT, Entity, struct
+from paysieve.schemas import APP_EVENTS, EVENT_FEED, REJECTED_LINES, TEXT, Entity
 from paysieve.sources import csv_files
-from paysieve.sources.stored import AppendTable
+from paysieve.sources.maintained import growing_bronze_table
+from paysieve.sources.stored import AppendTable, KeyedTable
 from paysieve.sources.tables import read_table, table_path
-from paysieve.streaming.runner import MAX_BATCH_BYTES, read_stream, run_batches, run_query
+from paysieve.streaming.runner import MAX_BATCH_BYTES, read_stream, run_batches, run_query, run_updates
 
 
 class CsvIngest:
@@ -22,7 +21,7 @@ class CsvIngest:
 
     def __init__(self, spark: SparkSession, output: str, entity: Entity) -> None:
         self.entity = entity
-        self.bronze = AppendTable(spark, f"{output}/{entity.bronze}", struct(entity.schema, file_name=TEXT))
+        self.bronze = growing_bronze_table(spark, output, entity, file_name=TEXT)
         self.rejected = AppendTable(spark, f"{output}/{entity.rejected_lines}", REJECTED_LINES)
 
     def merge(self, label: str, text: DataFrame) -> None:
@@ -31,18 +30,12 @@ class CsvIngest:
             self.bronze.append(label, csv_files.accepted_records(judged))
 
 
-class UniqueEvents:
-    """The first delivery of every event. The table is also the memory of which ids have been seen."""
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self.events = AppendTable(spark, f"{output}/unique_events", EVENT_FEED)
-
-    def merge(self, label: str, deliveries: DataFrame) -> None:
-        identified = deliveries.where(F.col("event_id").isNotNull())
-        firsts = first_per_group(identified, ["event_id"], [F.asc("arrived_ts"), F.asc("delivery_id")])
-        # Narrowing the stored ids to the batch first lets a small batch filter them without shuffling them.
-        seen = having_keys(self.events.read(), identified, "event_id")
-        self.events.append(label, lacking_keys(firsts, seen, "event_id"))
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The earliest delivery of each event. As an aggregation, this thins a busy id out before it is shuffled."""
+    others = (name for name in deliveries.columns if name not in ("arrived_ts", "delivery_id", "event_id"))
+    first = F.min(F.struct("arrived_ts", "delivery_id", *others)).alias("first")
+    identified = deliveries.where(F.col("event_id").isNotNull())
+    return identified.groupBy("event_id").agg(first).select("event_id", "first.*")
 
 
 def stream_csv_ingest(
@@ -63,12 +56,15 @@ def stream_csv_ingest(
 def stream_dedup_events(
     spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Store each event of the feed once, as first delivered, however late its redeliveries come."""
+    """Store each event of the feed once, as first delivered, however late its redeliveries come.
+
+    Files may land out of order: a delivery that arrived before the stored one takes its place.
+    """
     output = output_folder(spark, output)
-    unique = UniqueEvents(spark, output)
-    deliveries = read_stream(spark, data_dir, "event_feed", split_backlog=False)
-    run_batches(deliveries, unique.merge, output, "unique_events", interval)
-    return unique.events.read()
+    events = KeyedTable(spark, f"{output}/unique_events", EVENT_FEED, [APP_EVENTS.key])
+    firsts = first_deliveries(read_stream(spark, data_dir, "event_feed"))
+    run_updates(firsts, events.merge, output, "unique_events", interval)
+    return events.read()
 
 
 def stream_silver_app_events(

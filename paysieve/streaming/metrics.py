@@ -5,35 +5,42 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.money import ratio
 from paysieve.functions.rules import any_of, incomplete, valid_amount
+from paysieve.functions.time import utc_date
 from paysieve.operators.accounts import unlisted, with_parties
-from paysieve.operators.cleaning import clean_events
+from paysieve.operators.cleaning import clean_events, count_user_pairs, well_formed
 from paysieve.operators.frames import cached
 from paysieve.operators.joins import having_keys, lacking_keys
-from paysieve.operators.measures import daily_volume_change, user_days
+from paysieve.operators.measures import user_days, volume_by
+from paysieve.operators.timeline import on_days_of
 from paysieve.operators.versions import PAYMENT_VERSIONS
 from paysieve.plans.inputs import Inputs
-from paysieve.runtime.workspace import output_folder
+from paysieve.runtime.workspace import materialize, output_folder
 from paysieve.schemas import APP_EVENTS, COUNT, DATE, INSTANT, MONEY, PARTIES, TEXT, TRANSACTIONS, struct
-from paysieve.sources.stored import AppendTable, KeyedTable
-from paysieve.streaming.runner import read_stream, run_batches
+from paysieve.sources.stored import DailyTable, KeyedTable
+from paysieve.streaming.runner import read_stream, run_batches, run_updates
 
 
 class LiveVolume:
-    """Trusted volume per day, and the winning version of each payment, which says what a newer one must withdraw."""
+    """Trusted volume per day, and each payment's share in it, which a newer version must withdraw."""
+
+    DAYS = struct(day=DATE, payments=COUNT, volume=MONEY)
 
     def __init__(self, spark: SparkSession, output: str, clean_users: DataFrame) -> None:
         self.clean_users = clean_users
-        self.winners = KeyedTable(
-            spark, f"{output}/delivered_payments", TRANSACTIONS.schema, [TRANSACTIONS.key], bucketed=True
-        )
-        self.days = KeyedTable(spark, f"{output}/daily_volume", struct(day=DATE, payments=COUNT, volume=MONEY), ["day"])
-
-    def merge(self, label: str, payments: DataFrame) -> None:
-        stored = self.winners.read_with_outdated()
-        with cached(PAYMENT_VERSIONS.replacements(stored, payments)) as replacements:
-            # The totals go first: until the winners are stored too, a retry finds the same replacements again.
-            self.days.add(label, daily_volume_change(replacements, self.clean_users))
-            self.winners.merge(label, replacements.where(F.col("sign") > 0))
+        shares = struct(self.DAYS, transaction_id=TEXT)
+        self.shares = KeyedTable(spark, f"{output}/payment_shares", shares, ["day", TRANSACTIONS.key], daily=True)
+        self.days = KeyedTable(spark, f"{output}/daily_volume", self.DAYS, ["day"])
+
+    def merge(self, label: str, winners: DataFrame) -> None:
+        """Take in the :func:`winning_versions` of the payments that a batch names."""
+        counted = count_user_pairs(well_formed(winners.drop("revised_days")), self.clean_users)
+        added = materialize(volume_by(counted, utc_date("created_ts").alias("day"), TRANSACTIONS.key))
+        revised = winners.select(TRANSACTIONS.key, F.explode("revised_days").alias("day"))
+        withdrawn = materialize(having_keys(self.shares.read(on_days_of(revised)), revised, *self.shares.keys))
+        taken_back = withdrawn.withColumns({name: -F.col(name) for name in ("payments", "volume")})
+        # The totals go first: until the shares are stored too, a retry finds the same ones to withdraw again.
+        self.days.add(label, added.unionByName(taken_back))
+        self.shares.merge(label, added, replacing=withdrawn)
 
 
 class LiveActiveUsers:
@@ -41,15 +48,13 @@ class LiveActiveUsers:
 
     def __init__(self, spark: SparkSession, output: str, clean_users: DataFrame) -> None:
         self.clean_users = clean_users
-        self.counted = AppendTable(spark, f"{output}/active_user_days", struct(day=DATE, user_id=TEXT))
+        self.counted = DailyTable(spark, f"{output}/active_user_days", struct(day=DATE, user_id=TEXT))
         self.days = KeyedTable(spark, f"{output}/daily_active_users", struct(day=DATE, dau=COUNT), ["day"])
 
     def merge(self, label: str, events: DataFrame) -> None:
         with cached(user_days(clean_events(events, self.clean_users))) as active:
-            # Pairs are stored in day order, so naming the batch's days lets the scan skip all others.
-            days = [row.day for row in active.select("day").distinct().collect()]
-            known = having_keys(self.counted.read().where(F.col("day").isin(days)), active, "day", "user_id")
-            self.counted.append(label, lacking_keys(active, known, "day", "user_id").sortWithinPartitions("day"))
+            known = having_keys(self.counted.read().where(on_days_of(active)), active, "day", "user_id")
+            self.counted.append(label, lacking_keys(active, known, "day", "user_id"))
         self.days.add(label, self.counted.read_batch(label).select("day", F.lit(1).alias("dau")))
 
 
@@ -92,6 +97,21 @@ class LiveAnomalyCounts:
         return self.windows.read().withColumn("anomaly_rate", rate).drop("anomalous")
 
 
+def winning_versions(versions: DataFrame) -> DataFrame:
+    """The current version of each payment and, if it has had others, the ``revised_days`` of them all."""
+    criteria = [-F.unix_micros(TRANSACTIONS.time), *map(F.col, PAYMENT_VERSIONS.tiebreak)]
+    nulls_last = F.struct(*(part for criterion in criteria for part in (criterion.isNull(), criterion)))
+    return (
+        versions.where(F.col(TRANSACTIONS.key).isNotNull())
+        .groupBy(TRANSACTIONS.key)
+        .agg(
+            F.min_by(F.struct(*TRANSACTIONS.columns), nulls_last).alias("winner"),
+            F.when(F.count("*") > 1, F.collect_set(utc_date(TRANSACTIONS.time))).alias("revised_days"),
+        )
+        .select("winner.*", "revised_days")
+    )
+
+
 def stream_daily_volume(
     spark: SparkSession, data_dir: str, *, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -101,8 +121,8 @@ def stream_daily_volume(
     """
     output = output_folder(spark, output)
     volume = LiveVolume(spark, output, Inputs(spark, data_dir).clean_users)
-    payments = read_stream(spark, data_dir, "transaction_feed").select(*TRANSACTIONS.columns)
-    run_batches(payments, volume.merge, output, "daily_volume", interval)
+    winners = winning_versions(read_stream(spark, data_dir, "transaction_feed"))
+    run_updates(winners, volume.merge, output, "daily_volume", interval)
     return volume.days.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from paysieve.runtime.session import configure
-from paysieve.runtime.workspace import scratch_scope
+from paysieve.runtime.workspace import scratch_folder, scratch_scope
 from paysieve.schemas import TABLES
 from paysieve.sources.tables import table_path
 
@@ -16,15 +16,9 @@ MAX_BATCH_BYTES = 256 * 2**30
 BatchHandler = Callable[[str, DataFrame], None]
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, split_backlog: bool = True) -> DataFrame:
-    """Follow the files of a table under its declared schema.
-
-    The files waiting at one moment come in no particular order. A job that depends on the order of arrival turns
-    ``split_backlog`` off, gets them all in one batch, and orders the rows itself.
-    """
-    reader = configure(spark).readStream.schema(TABLES[name])
-    if split_backlog:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Follow the files of a table under its declared schema. The files waiting at one moment come in no set order."""
+    reader = configure(spark).readStream.schema(TABLES[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # As a pattern, the path may match a single file; a plain path would have to be a directory.
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
@@ -47,3 +41,20 @@ def run_batches(stream: DataFrame, handle: BatchHandler, output: str, name: str,
             handle(str(number), rows)
 
     run_query(stream.writeStream.foreachBatch(handle_in_scope), output, name, interval)
+
+
+def run_updates(totals: DataFrame, handle: BatchHandler, output: str, name: str, interval: str | None) -> None:
+    """:func:`run_batches` for a streaming aggregation: ``handle`` gets the new values of the groups a batch touched.
+
+    They are stored first. So the state advances exactly once however often they are read, and they are read in the
+    caller's session, since Spark turns adaptive execution off in that of a stateful query.
+    """
+    spark = totals.sparkSession
+
+    def handle_stored(rows: DataFrame, number: int) -> None:
+        with scratch_scope(spark):
+            path = f"{scratch_folder(spark)}/updates"
+            rows.write.parquet(path)
+            handle(str(number), spark.read.schema(rows.schema).parquet(path))
+
+    run_query(totals.writeStream.outputMode("update").foreachBatch(handle_stored), output, name, interval)

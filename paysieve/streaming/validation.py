@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from paysieve.functions.rules import first_label, incomplete, valid_amount
 from paysieve.functions.time import HOUR, shift, utc_date
 from paysieve.operators.accounts import before_signup, never_signed_up, with_parties
-from paysieve.operators.frames import cached
 from paysieve.operators.joins import lookup
 from paysieve.plans.inputs import Inputs
-from paysieve.runtime.workspace import output_folder
+from paysieve.runtime.workspace import materialize, output_folder
 from paysieve.schemas import DATE, INSTANT, PARTIES, TEXT, TRANSACTIONS, TRANSACTION_FEED, struct
-from paysieve.sources.stored import AppendTable
+from paysieve.sources.stored import AppendTable, SplitTables
 from paysieve.streaming.runner import read_stream, run_batches
 
 
@@ -22,8 +21,8 @@ class PaymentGate:
 
     def __init__(self, spark: SparkSession, output: str, users: DataFrame) -> None:
         self.users = users
-        self.accepted = AppendTable(spark, f"{output}/accepted_deliveries", TRANSACTION_FEED)
-        self.quarantined = AppendTable(spark, f"{output}/quarantined_deliveries", struct(TRANSACTION_FEED, reason=TEXT))
+        schema, sound = struct(TRANSACTION_FEED, reason=TEXT), F.col("reason").isNull()
+        self.deliveries = SplitTables(spark, f"{output}/gated_deliveries", schema, accepted=sound, quarantined=~sound)
 
     def merge(self, label: str, deliveries: DataFrame) -> None:
         reason = first_label(
@@ -34,14 +33,12 @@ class PaymentGate:
                 "before_signup": before_signup("created_ts", *PARTIES),
             }
         )
-        with cached(with_parties(deliveries, self.users).select(*deliveries.columns, reason.alias("reason"))) as judged:
-            self.accepted.append(label, judged.where(F.col("reason").isNull()))
-            self.quarantined.append(label, judged.where(F.col("reason").isNotNull()))
+        self.deliveries.append(label, with_parties(deliveries, self.users).withColumn("reason", reason))
 
     def outcomes(self) -> DataFrame:
         """What became of every delivery."""
-        routed = self.accepted.read().unionByName(self.quarantined.read(), allowMissingColumns=True)
-        return routed.select("delivery_id", "transaction_id", F.coalesce("reason", F.lit("accepted")).alias("outcome"))
+        outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+        return self.deliveries.read().select("delivery_id", "transaction_id", outcome)
 
 
 class ReportingWatermark:
@@ -54,20 +51,23 @@ class ReportingWatermark:
     def __init__(self, spark: SparkSession, output: str, grace: timedelta) -> None:
         self.grace = grace
         self.progress = AppendTable(spark, f"{output}/arrival_progress", struct(arrival_day=DATE, newest_ts=INSTANT))
-        self.on_time = AppendTable(spark, f"{output}/on_time_deliveries", TRANSACTION_FEED)
-        self.flagged = AppendTable(
-            spark, f"{output}/flagged_deliveries", struct(TRANSACTION_FEED, watermark_ts=INSTANT, flag=TEXT)
-        )
+        schema, in_time = struct(TRANSACTION_FEED, watermark_ts=INSTANT, flag=TEXT), F.col("flag").isNull()
+        self.deliveries = SplitTables(spark, f"{output}/timed_deliveries", schema, on_time=in_time, flagged=~in_time)
+
+    def note_progress(self, label: str, deliveries: DataFrame) -> None:
+        """Note the newest credible payment time of each day of arrivals. Noting a delivery twice does no harm."""
+        credible = F.when(F.col("created_ts") <= F.col("arrived_ts"), F.col("created_ts"))
+        days = deliveries.groupBy(utc_date("arrived_ts").alias("arrival_day"))
+        self.progress.append(label, days.agg(F.max(credible).alias("newest_ts")))
 
     def merge(self, label: str, deliveries: DataFrame) -> None:
+        self.note_progress(f"routed-{label}", deliveries)
         created = F.col("created_ts")
         ahead = created > F.col("arrived_ts")
-        dated = deliveries.withColumn("arrival_day", utc_date("arrived_ts"))
-        self.progress.append(label, dated.groupBy("arrival_day").agg(F.max(F.when(~ahead, created)).alias("newest_ts")))
         flag = first_label({"undated": created.isNull(), "ahead": ahead, "late": created < F.col("watermark_ts")})
-        judged = lookup(dated, self.watermarks(), "arrival_day", "left").withColumn("flag", flag)
-        self.on_time.append(label, judged.where(F.col("flag").isNull()))
-        self.flagged.append(label, judged.where(F.col("flag").isNotNull()))
+        dated = deliveries.withColumn("arrival_day", utc_date("arrived_ts"))
+        judged = lookup(dated, materialize(self.watermarks()), "arrival_day", "left")
+        self.deliveries.append(label, judged.withColumn("flag", flag))
 
     def watermarks(self) -> DataFrame:
         """The ``watermark_ts`` in force on each day of arrivals so far: one row per day."""
@@ -95,10 +95,15 @@ def stream_late_transactions(
 ) -> DataFrame:
     """Set aside for review the payment deliveries that are undated, dated ahead of their arrival, or late.
 
-    Late means more than ``grace_hours`` older than the newest payment of all earlier days of arrivals.
+    Late means more than ``grace_hours`` older than the newest payment of all earlier days of arrivals. The files of a
+    backlog come in no set order, so a first pass over their two time columns fixes each day's watermark. After that
+    they can be routed in batches of any size.
     """
     output = output_folder(spark, output)
     watermark = ReportingWatermark(spark, output, grace_hours * HOUR)
-    deliveries = read_stream(spark, data_dir, "transaction_feed", split_backlog=False)
+    deliveries = read_stream(spark, data_dir, "transaction_feed")
+    times = deliveries.select("arrived_ts", "created_ts")
+    run_batches(times, watermark.note_progress, output, "arrival_progress", interval=None)
     run_batches(deliveries, watermark.merge, output, "reporting_watermark", interval)
-    return watermark.flagged.read().select("delivery_id", "transaction_id", "created_ts", "watermark_ts", "flag")
+    flagged = watermark.deliveries.table("flagged")
+    return flagged.select("delivery_id", "transaction_id", "created_ts", "watermark_ts", "flag")

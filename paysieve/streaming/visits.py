@@ -5,23 +5,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.time import MINUTE, shift
+from paysieve.functions.time import MINUTE, shift, utc_date
 from paysieve.operators.cleaning import clean_events
-from paysieve.operators.frames import cached
 from paysieve.operators.joins import lookup
-from paysieve.operators.timeline import activity_spans, join_spans, merge_spans, not_before_any
+from paysieve.operators.timeline import activity_spans, each_day, join_spans, merge_spans, on_days_of
 from paysieve.plans.inputs import Inputs
-from paysieve.runtime.workspace import output_folder
-from paysieve.schemas import APP_EVENTS, COUNT, INSTANT, TEXT, struct
-from paysieve.sources.stored import AppendTable, KeyedTable
+from paysieve.runtime.workspace import materialize, output_folder
+from paysieve.schemas import APP_EVENTS, COUNT, DATE, INSTANT, TEXT, struct
+from paysieve.sources.stored import DailyTable, KeyedTable
 from paysieve.streaming.runner import read_stream, run_batches
 
-VISITS = struct(user_id=TEXT, start_ts=INSTANT, end_ts=INSTANT, event_count=COUNT)
-VISIT_EVENTS = struct(user_id=TEXT, event_ts=INSTANT, event_id=TEXT)
+VISITS = struct(user_id=TEXT, start_ts=INSTANT, end_ts=INSTANT, event_count=COUNT, day=DATE)
+VISIT_EVENTS = struct(user_id=TEXT, event_ts=INSTANT, event_id=TEXT, day=DATE)
 
 
 class Visits:
-    """The visits, and the clean events behind them.
+    """The visits, each filed under every day that it touches, and the clean events behind them.
 
     The events are kept because counts cannot be added up: two visits that a late event joins may share an event id.
     """
@@ -29,29 +28,34 @@ class Visits:
     def __init__(self, spark: SparkSession, output: str, clean_users: DataFrame, gap: timedelta) -> None:
         self.clean_users = clean_users
         self.gap = gap
-        self.events = AppendTable(spark, f"{output}/visit_events", VISIT_EVENTS)
-        self.visits = KeyedTable(spark, f"{output}/visits", VISITS, ["user_id", "start_ts"])
+        self.events = DailyTable(spark, f"{output}/visit_events", VISIT_EVENTS)
+        self.visits = KeyedTable(spark, f"{output}/visits", VISITS, ["day", "user_id", "start_ts"], daily=True)
 
     def merge(self, label: str, deliveries: DataFrame) -> None:
-        """Rewrite only the visits that the batch opens, extends or joins."""
-        self.events.append(label, clean_events(deliveries, self.clean_users).sortWithinPartitions("event_ts"))
-        new_spans = activity_spans(self.events.read_batch(label), "user_id", "event_ts", self.gap)
-        touched = self._visits_near(new_spans)
-        with cached(merge_spans(touched.unionByName(new_spans), "user_id", self.gap)) as spans:
-            events = not_before_any(self.events.read(), "event_ts", spans, "start_ts")
-            counted = (
-                join_spans(events, spans, "user_id", "event_ts", self.gap)
-                .groupBy(*spans.columns)
-                .agg(F.count_distinct("event_id").alias("event_count"))
-            )
-            self.visits.merge(label, counted, replacing=touched)
+        """Rewrite only the visits that the batch opens, extends or joins, and read only their days."""
+        self.events.append(label, clean_events(deliveries, self.clean_users).withColumn("day", utc_date("event_ts")))
+        new_spans = materialize(activity_spans(self.events.read_batch(label), "user_id", "event_ts", self.gap))
+        touched = materialize(self._visits_near(new_spans))
+        spans = materialize(merge_spans(touched.unionByName(new_spans), "user_id", self.gap))
+        events = self.events.read().where(on_days_of(_per_day(spans)))
+        counted = (
+            join_spans(events, spans, "user_id", "event_ts", self.gap)
+            .groupBy(*spans.columns)
+            .agg(F.count_distinct("event_id").alias("event_count"))
+        )
+        self.visits.merge(label, _per_day(counted), replacing=_per_day(touched))
+
+    def read(self) -> DataFrame:
+        """Each visit once."""
+        return self.visits.read().where(F.col("day") == utc_date("start_ts")).drop("day")
 
     def _visits_near(self, spans: DataFrame) -> DataFrame:
-        reach = spans.select(
-            "user_id", shift("start_ts", -1, self.gap).alias("from_ts"), shift("end_ts", 1, self.gap).alias("to_ts")
-        )
+        """The stored visits within a gap of the spans. They meet by user and day, which bounds the number of either."""
+        ends = shift("start_ts", -1, self.gap).alias("from_ts"), shift("end_ts", 1, self.gap).alias("to_ts")
+        reach = spans.select("user_id", *ends).withColumn("day", each_day("from_ts", "to_ts"))
         overlaps = (F.col("start_ts") <= F.col("to_ts")) & (F.col("end_ts") >= F.col("from_ts"))
-        return lookup(self.visits.read().select(*spans.columns), reach, "user_id", "left_semi", overlaps)
+        near = lookup(self.visits.read(on_days_of(reach)), reach, ["user_id", "day"], "left_semi", overlaps)
+        return near.select(*spans.columns).distinct()
 
 
 def stream_user_sessions(
@@ -62,4 +66,8 @@ def stream_user_sessions(
     state = Visits(spark, output, Inputs(spark, data_dir).clean_users, gap_minutes * MINUTE)
     events = read_stream(spark, data_dir, "event_feed").select(*APP_EVENTS.required)
     run_batches(events, state.merge, output, "visits", interval)
-    return state.visits.read()
+    return state.read()
+
+
+def _per_day(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("day", each_day("start_ts", "end_ts"))

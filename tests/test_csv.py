@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from paysieve.functions.csv_text import header_of, split_fields
-from paysieve.plans.medallion.bronze import export_csv_files, load_bronze_transactions, load_entity
+from paysieve.plans.inputs import Inputs
+from paysieve.plans.medallion.bronze import EXPORT_REPORT, export_csv_files, load_bronze_transactions, load_entity
 from paysieve.plans.medallion.chain import medallion_run
 from paysieve.plans.quality.deliveries import csv_rejection_report
 from paysieve.schemas import APP_EVENTS, ENTITIES, TRANSACTIONS, USERS
@@ -16,8 +17,8 @@ from paysieve.sources import csv_files
 from paysieve.sources.tables import read_table
 from paysieve.sql_checks import check_for
 from paysieve.streaming.ingest import CsvIngest, stream_csv_ingest
-from tests.builders import csv_record, event, frame, payment, user
-from tests.comparing import assert_same_rows, duck, rows
+from tests.builders import csv_record, event, frame, line_table, payment, user, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, duck, rows
 
 
 def write_file(path, entity, records, header=None, line_end="\n"):
@@ -143,5 +144,30 @@ def test_the_csv_stream_loads_each_file_once_across_a_stop(spark, data_dir, outp
 
     loaded = [(*event("e1"), "1.csv")] * 2 + [(*event("e2", page='a,"b"'), "2.csv")]
     assert_same_rows(rows(stream_csv_ingest(spark, data_dir, output=output)), loaded)
+    assert_same_rows(rows(Inputs(spark, output).events), [record[:-1] for record in loaded])
     rejected = rows(CsvIngest(spark, output, APP_EVENTS).rejected.read(), "file_name", "reason")
     assert sorted(rejected) == [("1.csv", "wrong_field_count"), ("3.csv", "wrong_header")]
+
+
+def test_a_byte_order_mark_spoils_the_header_in_files_as_in_a_line_table(spark, tmp_path):
+    header, record = header_of(APP_EVENTS.schema), csv_record(event("e1"))
+    marked = ["\ufeff" + header, record]
+    files = {"plain": [header, record], "ended": [header, record, ""], "marked": marked, "both": [*marked, ""]}
+    for name, lines in files.items():
+        write_file(tmp_path / "files/app_events" / name, APP_EVENTS, lines[1:], lines[0], line_end="\r\n")
+    write_tables(tmp_path / "lines", app_events_csv=line_table(files))
+
+    for form in ("files", "lines"):
+        assert rows(load_entity(spark, APP_EVENTS, str(tmp_path / form), str(tmp_path / "out"))) == [event("e1")] * 2
+        rejected = rows(read_table(spark, str(tmp_path / "out"), APP_EVENTS.rejected_lines))
+        assert sorted(rejected) == [("both", record, "wrong_header"), ("marked", record, "wrong_header")]
+    assert sorted(rows(stream_csv_ingest(spark, str(tmp_path / "files")), "file_name")) == [("ended",), ("plain",)]
+
+
+def test_records_that_span_lines_are_read_back_whole_and_reported(spark, data_dir, output):
+    pages = ["a\nb", "a\r\nb", "\r", '"\n""', "\n\n", ' "a" ', "\\", '\\"', " ", "\x00", "\ufeff"]
+    events = [event(f"#{number}", page=page) for number, page in enumerate(pages)] + [(None,) * 8]
+    write_tables(data_dir, bronze_users=[user("u1")], bronze_transactions=[], bronze_app_events=events)
+    assert_matches_sql(export_csv_files(spark, data_dir, output=output), export_csv_files, data_dir)
+    report = rows(read_table(spark, output, EXPORT_REPORT))
+    assert report == [("users", 1, 0), ("transactions", 0, 0), ("app_events", len(events), 5)]

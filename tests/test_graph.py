@@ -1,11 +1,13 @@
 """The graph algorithms against brute force, on shapes that are hard for them: chains, hubs and many small parts."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from paysieve.operators import convergence
+from paysieve.operators.graph.communities import find_communities
 from paysieve.operators.graph.components import connected_components
 from paysieve.operators.graph.pagerank import pagerank
 from paysieve.operators.graph.paths import nearest_sources, tree_roots
@@ -76,7 +78,7 @@ def test_planted_circles_are_found_despite_a_hub_and_stray_payments(spark):
     pairs += [draw.sample(everyone, 2) for _ in range(300)] + [[name, "hub"] for name in everyone]
     payments = [payment(f"t{number}", sender=src, receiver=dst) for number, (src, dst) in enumerate(pairs)]
 
-    found = rows(circles(frame(spark, payments, TRANSACTIONS.schema), seed=42, max_passes=8))
+    found = rows(circles(frame(spark, payments, TRANSACTIONS.schema), seed=42))
 
     members = defaultdict(set)
     for name, community, _, _ in found:
@@ -89,3 +91,20 @@ def test_planted_circles_are_found_despite_a_hub_and_stray_payments(spark):
         partners = [other for src, dst in pairs for own, other in ((src, dst), (dst, src)) if own in group]
         assert (community, size) == (min(group), len(group))
         assert internal_share == pytest.approx(np.mean([partner in group for partner in partners]))
+
+
+def test_no_community_of_a_ring_would_gain_by_merging_with_a_neighbour(spark):
+    size = 40
+    ring = [(f"n{n}", f"n{(n + step) % size}", 1) for n in range(size) for step in (1, 2, 3)]
+    community = dict(rows(find_communities(frame(spark, ring, f"{EDGES}, weight int"), seed=1)))
+    ends = [(community[a], community[b]) for src, dst, _ in ring for a, b in ((src, dst), (dst, src))]
+    strength = Counter(own for own, _ in ends)
+    for (own, other), weight in Counter(ends).items():
+        gains = weight > strength[own] * strength[other] / len(ends)
+        assert own == other or not gains or weight < 0.15 * strength[own]
+
+
+def test_communities_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(convergence, "SAFETY_LIMIT", 1)
+    with pytest.raises(convergence.NotConverged):
+        find_communities(frame(spark, [(*edge, 1) for edge in chain(30)], f"{EDGES}, weight int"), seed=1)

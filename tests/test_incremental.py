@@ -3,14 +3,17 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from paysieve.plans.maintenance import upserts
 from paysieve.plans.maintenance.history import user_history
-from paysieve.plans.maintenance.recovery import recover_orphan_payments
+from paysieve.plans.maintenance.recovery import recover_orphan_payments, recovered_silver_table
+from paysieve.plans.maintenance.refresh import daily_refresh_run
 from paysieve.plans.maintenance.restatement import restate_daily_metrics
+from paysieve.plans.medallion import gold
 from paysieve.streaming import ingest, metrics, runner, validation
 from paysieve.streaming.confirmations import stream_unpaid_confirmations
 from paysieve.streaming.visits import stream_user_sessions
@@ -25,17 +28,17 @@ GROWING = [
     (user_history, ["user_feed"], "user_history/"),
     (recover_orphan_payments, ["user_feed"], "changes/"),
     (restate_daily_metrics, ["transaction_feed", "event_feed"], "changes/"),
-    (metrics.stream_daily_volume, ["transaction_feed"], "delivered_payments/"),
+    (metrics.stream_daily_volume, ["transaction_feed"], "payment_shares/"),
     (metrics.stream_daily_active_users, ["bronze_app_events"], "daily_active_users/"),
     (metrics.stream_anomaly_rates, ["transaction_feed"], "anomaly_windows/"),
-    (validation.stream_validate_transactions, ["transaction_feed"], "quarantined_deliveries/"),
-    (validation.stream_late_transactions, ["transaction_feed"], "flagged_deliveries/"),
+    (validation.stream_validate_transactions, ["transaction_feed"], "gated_deliveries/"),
+    (validation.stream_late_transactions, ["transaction_feed"], "timed_deliveries/"),
     (ingest.stream_dedup_events, ["event_feed"], "unique_events/"),
     (ingest.stream_silver_app_events, ["bronze_app_events"], None),
     (stream_user_sessions, ["event_feed"], "/visits/"),
     (stream_unpaid_confirmations, ["event_feed", "transaction_feed"], "unpaid_confirmations/"),
 ]
-NEEDS_ARRIVAL_ORDER = (validation.stream_late_transactions, ingest.stream_dedup_events)
+NEEDS_ARRIVAL_ORDER = (validation.stream_late_transactions,)
 
 
 def thirds(records, in_arrival_order):
@@ -165,3 +168,140 @@ def test_a_late_event_joins_two_visits_that_share_an_event_id(spark, data_dir, o
         ("u1", at("01-10 09:00"), at("01-10 10:00"), 2),
         ("u1", at("01-10 10:30:00.000001"), at("01-10 10:30:00.000001"), 1),
     ]
+
+
+def test_the_earlier_of_two_tied_deliveries_wins_even_if_it_lands_later(spark, data_dir, output):
+    feed = delivered(("02-01", event("e1", page="first")), ("02-01", event("e1", page="second")))
+    for delivery in reversed(feed):
+        unique = ingest.stream_dedup_events(spark, write_tables(data_dir, event_feed=[delivery]), output=output)
+    assert rows(unique) == feed[:1]
+
+
+def test_small_batches_in_any_order_get_the_right_watermarks(spark, awkward, data_dir, output, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
+    for part in reversed(thirds(awkward["transaction_feed"], in_arrival_order=True)):
+        write_tables(data_dir, transaction_feed=part)
+    flagged = validation.stream_late_transactions(spark, data_dir, output=output)
+    assert_matches_sql(flagged, validation.stream_late_transactions, data_dir)
+    assert len(list(Path(output, "timed_deliveries").glob("batch=*"))) == 3
+
+
+def test_clean_events_of_a_batch_that_stopped_halfway_are_stored_once(spark, data_dir, output):
+    write_tables(data_dir, bronze_users=[user("u1")], bronze_app_events=[event(f"e{n}") for n in range(500)])
+    # A deliberately unreadable file stops the batch that also holds the sound one.
+    broken = Path(data_dir, "bronze_app_events.parquet", "late.parquet")
+    broken.write_bytes(b"not yet Parquet")
+    with pytest.raises(Exception, match="late.parquet"):
+        ingest.stream_silver_app_events(spark, data_dir, output=output)
+    [repaired] = Path(write_tables(f"{data_dir}/again", bronze_app_events=[event("late")])).glob("*/*.parquet")
+    broken.write_bytes(repaired.read_bytes())
+    stored = rows(ingest.stream_silver_app_events(spark, data_dir, output=output), "event_id")
+    assert sorted(stored) == sorted([("late",), *((f"e{n}",) for n in range(500))])
+
+
+@pytest.mark.parametrize(
+    ("job", "history"),
+    [
+        (ingest.stream_dedup_events, "unique_events/**/*.parquet"),
+        (metrics.stream_daily_volume, "**/day=2026-01-*/*.parquet"),
+        (stream_user_sessions, "**/day=2026-01-*/*.parquet"),
+        (stream_unpaid_confirmations, "**/day=2026-01-*/*.parquet"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_small_batch_opens_no_file_of_the_history(spark, data_dir, output, job, history):
+    def deliver(first_id, *days):
+        payments = [("02-03", payment(f"t{day}", f"{day} 10:00", amount=first_id + 1)) for day in days]
+        events = [("02-03", event(f"e{day}", f"{day} 12:0{first_id % 7}", kind="p2p_confirm")) for day in days]
+        feeds = ([(first_id + number, *rest) for number, *rest in delivered(*feed)] for feed in (payments, events))
+        write_tables(data_dir, **dict(zip(("transaction_feed", "event_feed"), feeds)))
+
+    write_tables(data_dir, bronze_users=[user("u1"), user("u2")])
+    deliver(0, *(f"01-{day:02d}" for day in range(2, 20)), "02-02")
+    job(spark, data_dir, output=output)
+    contents = {path: path.read_bytes() for path in Path(output).glob(history)}
+    assert contents
+
+    # The stored history is deliberately made unreadable while the next batch runs.
+    for path in contents:
+        path.write_bytes(b"unreadable")
+    deliver(100, "02-02", "02-03")
+    job(spark, data_dir, output=output)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert_matches_sql(job(spark, data_dir, output=output), job, data_dir)
+
+
+def test_a_recovered_payment_stays_when_its_account_reaches_bronze(spark, data_dir, output):
+    feed = delivered(("02-01", (at("01-02"), *user("late"))), ("02-02", (at("01-03"), *user("other"))))
+    payments = [payment("t1"), payment("t2", receiver="late")]
+    write_tables(data_dir, bronze_users=[user("u1"), user("u2")], bronze_transactions=payments, user_feed=feed[:1])
+    assert rows(recover_orphan_payments(spark, data_dir, output=output)) == payments[1:]
+
+    write_tables(data_dir, bronze_users=[user("late")], bronze_transactions=[payment("t3")], user_feed=feed[1:])
+    assert rows(recover_orphan_payments(spark, data_dir, output=output)) == []
+    stored = recovered_silver_table(spark, output).read()
+    assert sorted(rows(stored, "transaction_id", "recovered")) == [("t1", False), ("t2", False), ("t3", False)]
+
+
+def test_restated_figures_follow_bronze_when_a_delivery_has_been_applied_to_it(spark, data_dir, output):
+    late = [payment("t2", amount=5), payment("t3", amount=1)]
+    write_tables(
+        data_dir,
+        bronze_users=[user("u1"), user("u2")],
+        bronze_transactions=[payment("t1")],
+        bronze_app_events=[],
+        transaction_feed=delivered(*(("02-01", record) for record in late)),
+        event_feed=[],
+    )
+    assert rows(restate_daily_metrics(spark, data_dir, output=output), "volume_before", "volume_after") == [(10, 16)]
+    write_tables(data_dir, bronze_transactions=late[:1])
+    assert rows(restate_daily_metrics(spark, data_dir, output=output), "volume_before", "volume_after") == [(15, 16)]
+    write_tables(data_dir, bronze_transactions=[payment("t4", amount=100)])
+    assert rows(restate_daily_metrics(spark, data_dir, output=output), "volume_before", "volume_after") == [(115, 116)]
+
+
+def test_gold_reads_the_maintained_silver_table(spark, data_dir, output):
+    feed = delivered(("02-01", payment("t1", "01-13", amount=7)), ("02-02", payment("t2", amount="0.5")))
+    write_tables(
+        data_dir, bronze_users=[user("u1"), user("u2")], bronze_transactions=[payment("t1")], transaction_feed=feed
+    )
+    upserts.incremental_silver_transactions(spark, data_dir, output=output)
+    assert rows(gold.gold_total_volume_transacted(spark, output)) == [(Decimal("7.5"),)]
+
+
+def test_the_daily_refresh_corrects_history_across_a_stop_and_a_day_that_grows(spark, data_dir, output, stopping):
+    changes = delivered(
+        ("01-20", (at("01-20"), *user("late"))),
+        ("02-01", (at("02-01"), *user("u2", signup="01-13"))),
+        ("02-01 12:00", (at("02-01"), *user("u1", is_deleted=True, deleted="01-11"))),
+    )
+    payments = delivered(("02-01", payment("new", "02-01", amount=1)), ("02-01", payment("void", "01-21", amount=0)))
+    events = delivered(("02-01", event("e3", "02-01", "u2")), ("02-01 12:00", event("e3", "02-01", "u2")))
+    write_tables(
+        data_dir,
+        bronze_users=[user("u1"), user("u2")],
+        bronze_transactions=[payment("early"), payment("orphan", receiver="late", amount=100), payment("void", "01-20")],
+        bronze_app_events=[event("e0"), event("e1", "01-12"), event("e2", user_id="late")],
+        user_feed=changes[:2],
+        transaction_feed=payments[:1],
+        event_feed=events[:1],
+    )
+    with stopping("silver_app_events/changes/batch=000000001"):
+        daily_refresh_run(spark, data_dir, output=output)
+    write_tables(data_dir, user_feed=changes[2:], transaction_feed=payments[1:], event_feed=events[1:])
+
+    figures = dict(rows(daily_refresh_run(spark, data_dir, output=output), "item", "value"))
+    assert figures == {
+        "users": 3,
+        "transactions": 2,
+        "app_events": 4,
+        "total_volume_transacted": 101,
+        "avg_transaction_size_per_user": 50.5,
+        "dau:2026-01-10": 2,
+        "dau:2026-02-01": 1,
+    }
+    assert rows(gold.gold_total_volume_transacted(spark, output)) == [(101,)]
+    written = stored_files(output)
+    daily_refresh_run(spark, data_dir, output=output)
+    assert stored_files(output) == written

@@ -2,24 +2,30 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from paysieve.cli import find_jobs
+from paysieve.functions.csv_text import header_of
 from paysieve.operators import cleaning
+from paysieve.plans.estimates.sketches import approx_amount_quantiles
 from paysieve.plans.inputs import Inputs
 from paysieve.plans.maintenance.closing import CLOSED_TABLE, close_reporting_month
 from paysieve.plans.medallion import gold, silver
+from paysieve.plans.medallion.bronze import load_bronze_transactions
 from paysieve.plans.medallion.views import GOLD_VIEWS, SILVER_VIEWS, publish_layer_views
 from paysieve.plans.quality.anomalies import anomaly_report
 from paysieve.plans.quality.quarantine import quarantine_app_events, quarantine_transactions
+from paysieve.plans.quality.release import HELD_TABLE, PUBLISHED_TABLE, gated_gold_release
 from paysieve.plans.reporting import dashboard, executive
 from paysieve.plans.reporting.accounts import user_activity_summary
+from paysieve.plans.reporting.volume import volume_breakdown
 from paysieve.schemas import TRANSACTIONS
 from paysieve.sources.tables import read_table
-from tests.builders import event, frame, payment, user, write_tables
-from tests.comparing import assert_matches_sql, rows
+from tests.builders import csv_record, event, frame, payment, user, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, rows
 
 USER_ROWS = [
     user("u1"),
@@ -126,6 +132,7 @@ def test_a_repeated_user_row_multiplies_volume_but_not_the_typical_size(spark, d
 def test_gold_counts_pairs_of_repeated_users_without_listing_them(spark, data_dir):
     write_tables(data_dir, bronze_users=[user("u1")] * 100_000, bronze_transactions=[payment("t", receiver="u1")])
     assert rows(gold.gold_total_volume_transacted(spark, data_dir)) == [(10 * 100_000**2,)]
+    assert set(rows(approx_amount_quantiles(spark, data_dir), "payments", "amount")) == {(100_000**2, 10)}
 
 
 def test_headline_counts_undated_rows_that_the_daily_chart_drops(spark, bronze):
@@ -160,8 +167,10 @@ def test_publishing_again_replaces_the_table_and_the_view(spark, bronze, output)
 def test_reports_give_the_same_results_from_stored_silver_alone(spark, awkward_dir, output):
     for job in (silver.silver_users, silver.silver_transactions, silver.silver_app_events):
         job(spark, awkward_dir, output=output)
-    for job in (gold.gold_total_volume_transacted, gold.gold_daily_active_users, user_activity_summary):
+    reports = (user_activity_summary, volume_breakdown, close_reporting_month)
+    for job in (gold.gold_total_volume_transacted, gold.gold_daily_active_users, gold.metrics_revalidated, *reports):
         assert_matches_sql(job(spark, output), job, awkward_dir)
+    assert_same_rows(*(rows(approx_amount_quantiles(spark, folder)) for folder in (output, awkward_dir)))
 
 
 def test_writing_a_month_leaves_other_months_alone(spark, bronze, output):
@@ -180,11 +189,49 @@ def test_catalog_views_hold_the_same_rows_as_the_jobs(spark, awkward_dir):
         assert_matches_sql(view, job, awkward_dir)
 
 
-def test_catalog_views_follow_bronze_and_serve_other_sessions(spark, bronze):
+def test_catalog_views_follow_new_files_and_reloads_and_serve_other_sessions(spark, bronze, tmp_path):
     publish_layer_views(spark, bronze, namespace="live")
-    publish_layer_views(spark, bronze, namespace="live")
-    frame(spark, [payment("new", amount=1)], TRANSACTIONS.schema).write.insertInto("live.bronze_transactions")
-    assert rows(spark.newSession().table("gold_total_volume_transacted")) == [(100101,)]
+    publish_layer_views(spark, bronze, namespace="live").collect()
+    write_tables(bronze, bronze_transactions=[payment("new", amount=1)])
+    for session in (spark, spark.newSession()):
+        assert rows(session.table("gold_total_volume_transacted")) == [(100101,)]
+
+    (tmp_path / "transactions.csv").write_text(f"{header_of(TRANSACTIONS.schema)}\n{csv_record(payment('only'))}")
+    load_bronze_transactions(spark, str(tmp_path), output=bronze)
+    assert rows(spark.table("live.gold_total_volume_transacted")) == [(10,)]
+
+
+def test_revalidation_cleans_dirty_stored_silver_and_leaves_it_alone(spark, data_dir, tmp_path):
+    write_tables(
+        data_dir,
+        silver_users=[user("u1"), user("u2")],
+        silver_transactions=[payment("t1", "01-11", amount=99), payment("t1"), payment("negative", amount=-4)],
+        silver_app_events=[event("e1"), event("orphan", user_id="ux")],
+    )
+    stored = {path: path.read_bytes() for path in Path(data_dir).glob("*/*")}
+    expected = {"total_volume_transacted": 10, "avg_transaction_size_per_user": 10, "dau": 1}
+    assert dict(rows(gold.metrics_revalidated(spark, data_dir), "metric", "value")) == expected
+    from_output = gold.metrics_revalidated(spark, write_bronze(tmp_path / "bronze"), output=data_dir)
+    assert dict(rows(from_output, "metric", "value")) == expected
+    assert {path: path.read_bytes() for path in Path(data_dir).glob("*/*")} == stored
+
+
+def test_a_day_at_the_limit_is_published_and_a_rerun_moves_days_both_ways(spark, data_dir, output):
+    def day(date, bad_payments):
+        payments = [payment(f"{date}/{n}", date, amount=int(n >= bad_payments)) for n in range(10)]
+        return {"bronze_transactions": payments, "bronze_app_events": [event(date, date)]}
+
+    def run():
+        gated_gold_release(spark, data_dir, output=output)
+        tables = (read_table(spark, output, name) for name in (PUBLISHED_TABLE, HELD_TABLE))
+        return [{when.day: failed for when, failed in rows(table, "day", "failed_checks")} for table in tables]
+
+    write_tables(data_dir, bronze_users=[user("u1"), user("u2")], **day("01-05", 1))
+    write_tables(data_dir, **day("01-06", 2))
+    write_tables(data_dir, bronze_transactions=[payment("alone", "01-07")] * 2)
+    assert run() == [{5: ""}, {6: "transactions", 7: "app_events"}]
+    write_tables(data_dir, bronze_app_events=[event("orphan", "01-05", "ux"), event("e7", "01-07")])
+    assert run() == [{7: ""}, {5: "app_events", 6: "transactions"}]
 
 
 def test_a_namespace_cannot_carry_sql(spark, bronze):

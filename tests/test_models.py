@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
+from paysieve.operators import convergence
 from paysieve.plans.inputs import Inputs
 from paysieve.plans.medallion.silver import silver_app_events, silver_transactions
 from paysieve.plans.models import classifier
@@ -99,13 +100,15 @@ def test_segments_cope_with_fewer_different_users_than_segments(spark, data_dir)
     assert rows(user_segments(spark, data_dir), "user_id", "segment") == [("u1", 0)]
 
 
-def test_the_forecast_halves_the_error_of_a_flat_mean(spark, large_sample_dir):
-    hours = table(payment_count_forecast(spark, large_sample_dir), ["channel", "hour_start"])
+@pytest.mark.parametrize("cutoff", [CUTOFF, at("01-18")], ids=str)
+def test_the_forecast_halves_the_error_of_a_flat_mean(spark, large_sample_dir, cutoff):
+    hours = table(payment_count_forecast(spark, large_sample_dir, cutoff=str(cutoff.date())), ["channel", "hour_start"])
     payments = by_sql(silver_transactions, large_sample_dir).drop_duplicates()
     counts = payments.groupby(["channel", payments.created_ts.dt.floor("h")]).size()
     assert len(hours) == 504 and hours.actual.tolist() == [counts.get(key, 0) for key in hours.index]
 
-    means = payments[payments.created_ts.between(at("01-01"), CUTOFF, inclusive="left")].channel.value_counts() / 576
+    history = payments[payments.created_ts.between(at("01-01"), cutoff, inclusive="left")]
+    means = history.channel.value_counts() / ((cutoff - at("01-01")) / timedelta(hours=1))
     flat = means[hours.index.get_level_values("channel")].to_numpy()
     assert (hours.forecast >= 0).all()
     assert (hours.forecast - hours.actual).abs().sum() <= 0.5 * (flat - hours.actual).abs().sum()
@@ -148,3 +151,10 @@ def test_every_awkward_payment_gets_one_oddness_score(spark, awkward_dir):
     scored = table(payment_anomaly_scores(spark, awkward_dir), "transaction_id")
     assert list(scored.index) == sorted(set(by_sql(silver_transactions, awkward_dir).transaction_id))
     assert np.isfinite(scored.anomaly_score).all()
+
+
+@pytest.mark.parametrize("job", [user_lapse_model, user_segments, payment_count_forecast])
+def test_a_model_that_has_not_converged_is_an_error(spark, sample_dir, monkeypatch, job):
+    monkeypatch.setattr(convergence, "SAFETY_LIMIT", 2)
+    with pytest.raises(convergence.NotConverged):
+        job(spark, sample_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.time import MINUTE
 from paysieve.operators import ranking, timeline
 from paysieve.operators.bloom import build_filter, certainly_absent
+from paysieve.operators.frames import repeat_rows
 from paysieve.operators.joins import lookup
 from tests.builders import at, frame
 from tests.comparing import assert_same_rows, rows
@@ -106,6 +107,25 @@ def test_a_value_is_carried_through_ranges_that_have_none(spark):
     assert_same_rows(rows(carried), [(*row, 7 if row[0] == "a" and row[1] > 3 else None) for row in data])
 
 
+def test_totals_as_of_a_time_run_on_across_ranges(spark):
+    probes, changes = timed_rows(6, 300), timed_rows(7, 300)
+    totals = timeline.total_as_of(
+        frame(spark, probes, "key string, ts timestamp, serial int"),
+        frame(spark, changes, "key string, since timestamp, change int"),
+        ["key"],
+        "ts",
+        "total",
+    )
+    expected = [(*row, sum(n for key, since, n in changes if key == row[0] and since <= row[1])) for row in probes]
+    assert_same_rows(rows(totals), expected)
+
+
+def test_rows_are_repeated_any_number_of_times(spark):
+    wanted = [(1,), (2,), (65_536,), (65_537,), (200_000,)]
+    repeated = repeat_rows(frame(spark, wanted, "times long"), F.col("times"))
+    assert sorted(rows(repeated.groupBy("times").count())) == [times * 2 for times in wanted]
+
+
 def test_exact_percentiles(spark):
     draw = random.Random(6)
     values = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paysieve.operators.versions import Versioning
 from paysieve.runtime import files
 from paysieve.runtime.session import DEFAULTS, configure
-from paysieve.runtime.workspace import scratch_folder, scratch_scope
+from paysieve.runtime.workspace import discard, materialize, scratch_folder, scratch_scope
 from paysieve.schemas import COUNT, TEXT, struct
 from paysieve.sources.stored import AppendTable, KeyedTable
 from paysieve.sources.tables import write_split
@@ -83,6 +83,15 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside(spark, tmp_path):
     assert [Path(folder).exists() for folder in (outer, inner, tmp_path)] == [True, False, True]
 
 
+def test_only_a_materialized_frame_can_be_discarded(spark, output):
+    frame(spark, [("a", 1)], SCHEMA).write.parquet(output)
+    source = spark.read.parquet(output)
+    stored = materialize(source)
+    for unwanted in (source, stored):
+        discard(unwanted)
+    assert [files.exists(spark, table.inputFiles()[0]) for table in (source, stored)] == [True, False]
+
+
 def test_a_split_replaces_all_its_tables_even_those_left_empty(spark, output):
     small = F.col("value") < 5
     write_split(frame(spark, [("a", 1), ("b", 9)], SCHEMA), output, small=small, large=~small)
