@@ -1,5 +1,6 @@
 """Small Arrow and NumPy routines that the tasks of several operators share."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def cuts(lengths: np.ndarray, size: int) -> list[slice]:
+    """Cut consecutive runs into slices whose lengths add up to at most ``size``, besides that of the first run."""
+    starts = np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=-1)).tolist()
+    return [slice(start, stop) for start, stop in pairwise([*starts, len(lengths)])]
+
+
 def owners_of(offsets: np.ndarray) -> np.ndarray:
     """For each element, the number of the run that holds it."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

@@ -5,6 +5,8 @@ then the four bytes before it, then a hash of the word so far. Texts repeat thei
 and scoring all deal with each distinct event once.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,12 +19,22 @@ CONTEXT_MASKS = (0, 0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0x7FFFFF000000FF
 # The table is cut into so many stripes, each filled by one task. It is a prime, as a context's stripe is a remainder.
 STRIPES = 251
 
+_PIECE_BYTES = 1 << 17
 _HISTORY_BITS = 8 * (ORDER + 1)
 # A word is told by its bytes up to this length, and from there on by its length alone.
 _SPELLED_BYTES = 7
 _LONGEST_WORD = 31
 _SHIFTS = np.arange(7, -1, -1)
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+# For the first bits of a byte behind a 1: the first half if it is complete, and the bits of the open half behind a 1.
+_PREFIXES = [f"{prefix:b}" for prefix in range(256)]
+_FIRST_HALF = np.array([int(bits[:5], 2) if len(bits) > 4 else 0 for bits in _PREFIXES], np.uint32)
+_WITHIN_HALF = np.array([int(f"1{bits[5:]}" if len(bits) > 4 else bits, 2) for bits in _PREFIXES], np.uint32)
+
+
+def events_in_pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`events_of` a few texts at a time, so that the working arrays stay in the processor's cache."""
+    return (events_of(texts[cut]) for cut in arrays.cuts(pc.binary_length(texts).to_numpy(), _PIECE_BYTES))
 
 
 def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +69,9 @@ def contexts_of(events: np.ndarray) -> np.ndarray:
 
 
 def slots_of(contexts: np.ndarray, prefixes: np.ndarray, slot_bits: int) -> np.ndarray:
-    """The slot in its stripe of a context that is followed by the first bits of a byte."""
+    """The slot in its stripe of a context that is followed by the first bits of a byte.
+
+    The slots for each half of the byte lie next to each other, so that reading them costs one access to memory.
+    """
     hashed = arrays.scramble(contexts.view(np.uint64)).astype(np.uint32)
-    return (hashed + prefixes.astype(np.uint32)) * _GOLDEN_RATIO >> 32 - slot_bits
+    return (hashed + _FIRST_HALF[prefixes]) * _GOLDEN_RATIO >> 32 - slot_bits ^ _WITHIN_HALF[prefixes]

@@ -5,11 +5,11 @@ the bit's position and by how much, and how one-sided, the predictor's evidence
 corrects the sum, by interpolating in a small table that is chosen by the bits of the byte so far.
 """
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from paysieve.llm.arrays import scramble
 from paysieve.llm.scoring.contexts import CONTEXT_MASKS, STRIPES, bits_of, contexts_of, slots_of
 
 _EVIDENCE_LEVELS = 18
@@ -24,7 +24,9 @@ _LEARNING_RATE = 0.05
 _UPDATES = 1024
 _MIN_BATCH = 16
 _SCORING_BATCH = 1 << 12
-_MEMO_BITS = 21
+_MEMO_BITS = 22
+_UNITS_PER_BIT = 1 << 14
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Prediction(NamedTuple):
@@ -40,10 +42,9 @@ class Mixer:
     """Predicts events from bit ``counts`` of shape (stripes, slots, 2), under fresh or given ``parameters``."""
 
     def __init__(self, counts: np.ndarray, parameters: np.ndarray | None = None) -> None:
-        self._counts = counts.reshape(-1, 2)
+        self.counts = counts
         self._slot_bits = counts.shape[1].bit_length() - 1
         self.parameters = initial_parameters() if parameters is None else parameters
-        self._memo: tuple[np.ndarray, np.ndarray] | None = None
 
     def learn(self, events: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One online pass: predict a few events, then move the parameters against the error, by AdaGrad.
@@ -64,29 +65,37 @@ class Mixer:
         return squares
 
     def costs(self, events: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code each event. Recent events are remembered in a table of fixed size."""
-        if self._memo is None:
-            self._memo = np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.float32)
-        remembered, remembered_costs = self._memo
-        places = _memo_places(events)
-        costs, missed = remembered_costs[places], np.flatnonzero(remembered[places] != events)
+        """The bits that it takes to code each event.
+
+        Recent events are remembered. The top of an event's one-to-one hash picks an entry, which holds the rest of
+        the hash and, in the bits that this frees, the cost.
+        """
+        hashes = events.view(np.uint64) * _ODD_MULTIPLIER
+        places, tags = (hashes >> 64 - _MEMO_BITS).view(np.int64), hashes << _MEMO_BITS
+        units = self._memo[places] ^ tags
+        missed = np.flatnonzero((units == 0) | (units >= 1 << _MEMO_BITS))
         new, which = np.unique(events[missed], return_inverse=True)
-        new_costs = np.empty(len(new), np.float32)
-        for start in range(0, len(new), _SCORING_BATCH):
-            made = self._predict(new[start : start + _SCORING_BATCH])
-            against = np.where(made.bits, -made.log_odds, made.log_odds)
-            new_costs[start : start + _SCORING_BATCH] = np.log1p(np.exp(against)).sum(axis=1) / np.log(2)
-        costs[missed] = new_costs[which]
-        new_places = _memo_places(new)
-        remembered[new_places], remembered_costs[new_places] = new, new_costs
-        return costs
+        batches = np.split(new, range(_SCORING_BATCH, len(new), _SCORING_BATCH))
+        units[missed] = np.concatenate([self._cost_units(batch) for batch in batches])[which]
+        self._memo[places[missed]] = tags[missed] | units[missed]
+        return units / _UNITS_PER_BIT
+
+    @cached_property
+    def _memo(self) -> np.ndarray:
+        return np.zeros(1 << _MEMO_BITS, np.uint64)
+
+    def _cost_units(self, events: np.ndarray) -> np.ndarray:
+        made = self._predict(events)
+        against = np.where(made.bits, -made.log_odds, made.log_odds)
+        bits = np.log1p(np.exp(against)).sum(axis=1) / np.log(2)
+        return np.clip(np.rint(bits * _UNITS_PER_BIT), 1, (1 << _MEMO_BITS) - 1).astype(np.uint64)
 
     def _predict(self, events: np.ndarray, leave_out: bool = False) -> _Prediction:
         """Arrays run over events, predictors and bits."""
         bits, prefixes = bits_of(events)
         contexts = contexts_of(events)[:, :, None]
         slots = (contexts % STRIPES << self._slot_bits) + slots_of(contexts, prefixes[:, None], self._slot_bits)
-        counts = self._counts.take(slots, axis=0)
+        counts = self.counts.reshape(-1, 2).take(slots, axis=0)
         zeros, ones = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
         if leave_out:
             own = bits[:, None].astype(np.float32)
@@ -107,7 +116,3 @@ class Mixer:
 def initial_parameters() -> np.ndarray:
     """Weights that average the predictors, and a map that corrects nothing."""
     return np.where(np.arange(PARAMETERS) < _WEIGHTS, 1 / len(CONTEXT_MASKS), 0).astype(np.float32)
-
-
-def _memo_places(events: np.ndarray) -> np.ndarray:
-    return (scramble(events.view(np.uint64)) >> 64 - _MEMO_BITS).view(np.int64)

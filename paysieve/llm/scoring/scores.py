@@ -1,18 +1,16 @@
 """Language-model scores of whole documents."""
 
 import math
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import run_sums
-from paysieve.llm.scoring.contexts import events_of
+from paysieve.llm.scoring.contexts import events_in_pieces
 from paysieve.llm.scoring.mixer import Mixer
-from paysieve.llm.scoring.training import MAX_TABLE_BYTES, ContextModel, train_context_model
+from paysieve.llm.scoring.training import MAX_TABLE_BYTES, train_context_model
 from paysieve.llm.scoring.unigrams import HEAD_BYTES, PARTIAL_SCORES, UnigramModel
 from paysieve.llm.side_tables import releasing_shuffles
 from paysieve.llm.workers import map_texts
@@ -34,27 +32,21 @@ def score_documents(
     """
     marked = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     training = marked.where(~F.col("held_out"))
+    context = docs.sparkSession.sparkContext
     with releasing_shuffles(docs.sparkSession):
         unigrams = UnigramModel(training, head_bytes)
-        head = docs.sparkSession.sparkContext.broadcast(unigrams.head)
-        scorer = _Scorer(train_context_model(training, max_table_bytes), head)
-        partial = map_texts(marked, "text", scorer, f"score double, bits_per_byte double, {PARTIAL_SCORES}")
+        mixer, head = map(context.broadcast, (train_context_model(training, max_table_bytes), unigrams.head))
+        schema = f"score double, bits_per_byte double, {PARTIAL_SCORES}"
+        partial = map_texts(marked, "text", lambda texts: _score(mixer.value, texts) + head.value.score(texts), schema)
         scored = unigrams.complete(partial)
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 
 
-class _Scorer:
-    """Scores the texts of one task under both models."""
-
-    def __init__(self, model: ContextModel, head: Broadcast) -> None:
-        self._model, self._head = model, head
-
-    @cached_property
-    def _mixer(self) -> Mixer:
-        return self._model.mixer()
-
-    def __call__(self, texts: pa.Array) -> list:
-        offsets, events = events_of(texts)
-        bits = run_sums(self._mixer.costs(events), offsets, np.float64)
-        return [-bits * math.log10(2), bits / np.diff(offsets), *self._head.value.score(texts)]
+def _score(mixer: Mixer, texts: pa.Array) -> list[np.ndarray]:
+    pieces = [
+        (run_sums(mixer.costs(events), offsets, np.float64), np.diff(offsets))
+        for offsets, events in events_in_pieces(texts)
+    ]
+    bits, lengths = map(np.concatenate, zip(*pieces))
+    return [-bits * math.log10(2), bits / lengths]

@@ -1,41 +1,29 @@
 """Training the context-mixing model on all of a corpus."""
 
 import math
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm import arrays
-from paysieve.llm.scoring.contexts import CONTEXT_MASKS, STRIPES, bits_of, events_of, slots_of
+from paysieve.llm.scoring.contexts import CONTEXT_MASKS, STRIPES, bits_of, events_in_pieces, slots_of
 from paysieve.llm.scoring.mixer import Mixer, initial_parameters
 from paysieve.llm.text import text_of
-from paysieve.llm.workers import Batches, map_batches, map_groups, slices, stream_groups
+from paysieve.llm.workers import Batches, combine_counts, map_batches, map_groups, slices, stream_groups
 from paysieve.runtime.workspace import materialize_measuring
 
 MAX_TABLE_BYTES = 64 << 20
 
 _COUNT = np.dtype("<u2")
 _SLOTS_PER_EVENT = 32
+_MIN_SLOTS = 256
 _EVENTS_PER_LEARNER = 1 << 17
 _MAX_VISITS = 1 << 16
 
 
-class ContextModel(NamedTuple):
-    """The broadcast table of bit ``counts`` and the mixer's ``parameters``."""
-
-    counts: Broadcast
-    parameters: np.ndarray
-
-    def mixer(self) -> Mixer:
-        """The model in the form that predicts."""
-        return Mixer(self.counts.value, self.parameters)
-
-
-def train_context_model(docs: DataFrame, max_table_bytes: int = MAX_TABLE_BYTES) -> ContextModel:
+def train_context_model(docs: DataFrame, max_table_bytes: int = MAX_TABLE_BYTES) -> Mixer:
     """Count every byte of every ``text`` in its contexts, then fit the mixer online to all of them.
 
     The table grows with the number of distinct events up to ``max_table_bytes``. Beyond that more contexts share a
@@ -45,16 +33,19 @@ def train_context_model(docs: DataFrame, max_table_bytes: int = MAX_TABLE_BYTES)
     merged = partial_counts.groupBy("event").agg(F.sum("count").alias("count"))
     events, (distinct, total) = materialize_measuring(merged, F.array(F.count("*"), F.sum("count")))
     affordable = max_table_bytes // (STRIPES * 2 * _COUNT.itemsize)
-    slot_bits = max(min(2 * distinct * _SLOTS_PER_EVENT // STRIPES, affordable), 2).bit_length() - 1
-    counts = docs.sparkSession.sparkContext.broadcast(_count_bits(events, slot_bits))
-    return ContextModel(counts, _fit_mixer(events, distinct, total, counts) if distinct else initial_parameters())
+    slot_bits = max(min(2 * distinct * _SLOTS_PER_EVENT // STRIPES, affordable), _MIN_SLOTS).bit_length() - 1
+    counts = _count_bits(events, slot_bits)
+    return Mixer(counts, _fit_mixer(events, distinct, total, counts) if distinct else None)
 
 
 def _count_events(batches: Batches) -> Batches:
-    for batch in slices(batches, "text"):
-        events = np.sort(events_of(batch["text"])[1])
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        events = np.concatenate([events for _, events in events_in_pieces(batch["text"])])
+        events.sort()
         runs = arrays.equal_runs(events)
-        yield pa.record_batch([events[runs[:-1]], np.diff(runs)], ["event", "count"])
+        return pa.record_batch([events[runs[:-1]], np.diff(runs)], ["event", "count"])
+
+    return combine_counts(map(count, slices(batches, "text")))
 
 
 def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
@@ -68,7 +59,8 @@ def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
             totals += np.bincount(cells.ravel(), np.repeat(batch["count"].to_numpy(), 8), len(totals))
         pairs = totals.reshape(-1, 2)
         excess = np.maximum(np.maximum(pairs[:, :1], pairs[:, 1:]) / np.iinfo(_COUNT).max, 1)
-        yield pa.RecordBatch.from_pylist([{"stripe": stripe, "counts": np.rint(pairs / excess).astype(_COUNT).tobytes()}])
+        counts = np.rint(pairs / excess).astype(_COUNT)
+        yield pa.RecordBatch.from_pylist([{"stripe": stripe, "counts": counts.tobytes()}])
 
     event = F.col("event")
     contexts = F.array(*(event.bitwiseAND(mask) + number for number, mask in enumerate(CONTEXT_MASKS)))
@@ -84,15 +76,16 @@ def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
     return table
 
 
-def _fit_mixer(events: DataFrame, distinct: int, total: int, counts: Broadcast) -> np.ndarray:
+def _fit_mixer(events: DataFrame, distinct: int, total: int, counts: np.ndarray) -> np.ndarray:
     """Let independent learners each pass over a random share of the events, and average what they arrive at.
 
     A frequent event is visited several times with a part of its weight, so that no single step is dominated by it.
     """
+    shared = events.sparkSession.sparkContext.broadcast(counts)
 
     def learn(share: pa.Table) -> pa.Table:
         share = share.sort_by("draw")
-        mixer = Mixer(counts.value)
+        mixer = Mixer(shared.value)
         evidence = mixer.learn(share["event"].to_numpy(), share["weight"].to_numpy())
         used = np.flatnonzero(evidence)
         return pa.table({"parameter": used, "value": mixer.parameters[used], "evidence": evidence[used]})
@@ -106,6 +99,7 @@ def _fit_mixer(events: DataFrame, distinct: int, total: int, counts: Broadcast)
     learnt = map_groups(shuffled, ["learner"], learn, "parameter long, value float, evidence double")
     mean = F.sum(F.col("value") * F.col("evidence")) / F.sum("evidence")
     averaged = learnt.groupBy("parameter").agg(mean.alias("value")).toArrow()
+    shared.destroy()
     parameters = initial_parameters()
     parameters[averaged["parameter"].to_numpy()] = averaged["value"].to_numpy()
     return parameters

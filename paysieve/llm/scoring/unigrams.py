@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paysieve.llm import arrays
 from paysieve.llm.side_tables import SideTable
 from paysieve.llm.text import text_of
-from paysieve.llm.workers import Batches, map_batches, slices
+from paysieve.llm.workers import Batches, combine_counts, map_batches, slices
 from paysieve.operators.joins import lookup
 from paysieve.runtime.workspace import materialize, materialize_measuring
 
@@ -92,7 +92,9 @@ class UnigramModel:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in slices(batches, "text"):
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = pc.value_counts(arrays.word_lists(pc.ascii_lower(batch["text"])).values)
-        yield pa.record_batch(counts.flatten(), ["word", "count"])
-        yield pa.RecordBatch.from_pylist([{"word": _END, "count": len(batch)}])
+        ends = pa.RecordBatch.from_pylist([{"word": _END, "count": len(batch)}])
+        return pa.concat_batches([pa.record_batch(counts.flatten(), ["word", "count"]), ends])
+
+    return combine_counts(map(count, slices(batches, "text")))

@@ -5,7 +5,6 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextvars import Context
 from functools import cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 import paysieve
+from paysieve.llm.arrays import cuts
 from paysieve.llm.blobs import write_blob
 from paysieve.llm.text import text_of
 from paysieve.runtime import files
@@ -24,19 +24,30 @@ from paysieve.runtime.workspace import scratch_folder
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
 SLICE_SIZE = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_COMBINED_KEYS = 1 << 19
+
 Batches = Iterator[pa.RecordBatch]
 Compute = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: T.StructType | str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    _ship_library(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
 
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker lives on, and its next task may need the memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
-def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: T.StructType | str
+) -> DataFrame:
     """``applyInArrow`` for a function of this library. The caller sees to it that each group fits in memory."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
@@ -46,7 +57,7 @@ def stream_groups(rows: DataFrame, key: str, function: Callable[[int, Batches],
     def with_key(values: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return function(values[0].as_py(), batches)
 
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(with_key, schema)
 
 
@@ -72,10 +83,33 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
     """The same rows in slices with at most ``SLICE_SIZE`` bytes or elements in ``column``, besides their first row."""
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
-        ends = np.cumsum(length(batch[column]).to_numpy())
-        starts = np.flatnonzero(np.diff(ends // SLICE_SIZE, prepend=-1))
-        for start, stop in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, stop - start)
+        yield from (batch[cut] for cut in cuts(length(batch[column]).to_numpy(), SLICE_SIZE))
+
+
+def combine_counts(batches: Batches) -> Batches:
+    """Add up the ``count`` of equal keys in the first column, as far as a bounded table allows."""
+
+    def added_up(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys, counts = pa.concat_batches(parts).columns
+        numbered = keys.dictionary_encode()
+        sums = np.bincount(numbered.indices, counts).astype(np.int64)
+        return pa.record_batch([numbered.dictionary, sums], parts[0].schema)
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > 2 * _COMBINED_KEYS:
+            held = [added_up(held)]
+            if len(held[0]) > _COMBINED_KEYS:
+                yield held.pop()
+    if held:
+        yield added_up(held)
+
+
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * SLICE_SIZE))
+    _ship_library(spark.sparkContext)
 
 
 @cache

@@ -61,7 +61,7 @@ def test_held_out_rows_and_partitioning_leave_the_models_alone(spark, model):
     scored = score_documents(clashing, F.col("doc_id") >= 200, head_bytes=2000)
     assert_same_rows(rows(scored, *BASE_COLUMNS), unigram_scores(docs, lambda doc_id: doc_id >= 200))
     rates = [rate for _, rate in sorted(rows(scored.where("held_out"), "doc_id", "bits_per_byte"))]
-    alone = [model.mixer().costs(events_of(pa.array([text or ""]))[1]).mean() for text in probes]
+    alone = [model.costs(events_of(pa.array([text or ""]))[1]).mean() for text in probes]
     assert rates == pytest.approx(alone, rel=1e-4)
     assert rates[1] > 2 * rates[0]
 
@@ -69,13 +69,13 @@ def test_held_out_rows_and_partitioning_leave_the_models_alone(spark, model):
 @pytest.mark.parametrize("history", ["", "bade", "the kami", "never seen ☃"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, history):
     last_event = events_of(pa.array([history]))[1][-1]
-    costs = model.mixer().costs(last_event & ~0xFF | np.arange(256))
+    costs = model.costs(last_event & ~0xFF | np.arange(256))
     assert np.exp2(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_learnt_weights_beat_averaging_the_predictors(model):
     events = events_of(pa.array([prose("unseen", 2000)]))[1]
-    assert model.mixer().costs(events).mean() < 0.95 * Mixer(model.counts.value).costs(events).mean()
+    assert model.costs(events).mean() < 0.95 * Mixer(model.counts).costs(events).mean()
 
 
 def test_with_nothing_to_learn_from_every_byte_costs_eight_bits(spark):
