@@ -29,13 +29,15 @@ class JaccardJoin:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError(f"width must be positive and percent between 1 and 100, got {width} and {percent}")
         self._docs, self._percent = docs, percent
-        text = text_of("text")
-        identity = fingerprint(text).alias("fingerprint")
+        named = docs.select("doc_id", text_of("text").alias("text")).withColumn("fingerprint", fingerprint("text"))
         with releasing_shuffles(docs.sparkSession):
-            listed = docs.select("doc_id", identity, F.octet_length(text).alias("bytes"))
+            listed = named.select("doc_id", "fingerprint", F.octet_length("text").alias("bytes"))
             rows, text_bytes = materialize_measuring(listed, F.sum("bytes"))
-            sets = shared_shingles(docs.select(identity, text.alias("text")), text_bytes, width)
-            texts = _number_texts(search.with_prefix_lengths(sets, percent), rows)
+            copied = SideTable(_copied_texts(rows))
+            marked = copied.attach(named, fingerprint=F.col("fingerprint"))
+            originals = marked.where("first_copy IS NULL OR first_copy = doc_id").select("fingerprint", "text")
+            sets = search.with_prefix_lengths(shared_shingles(originals, text_bytes, width), percent)
+            texts = _number_texts(copied.attach(sets, fingerprint=F.col("fingerprint")))
 
             first = Groups(search.links_to_leaders(texts.where("probe_length > 0"), percent))
             texts = materialize(first.relabel(texts, "cluster"))
@@ -71,11 +73,18 @@ class JaccardJoin:
         return judged.where(F.isnull("stays")).unionByName(firsts).select("row.*")
 
 
-def _number_texts(sets: DataFrame, rows: DataFrame) -> DataFrame:
-    """Store the distinct texts, each with a ``node`` number, a ``cluster`` of its own and keys only if it needs them."""
-    copies = rows.groupBy("fingerprint").agg(F.count("*").alias("copies"))
-    columns = {"node": F.monotonically_increasing_id(), "keys": F.when(F.col("probe_length") > 0, F.col("keys"))}
-    return materialize(sets.join(copies, "fingerprint").withColumns(columns)).withColumn("cluster", F.col("node"))
+def _copied_texts(rows: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` that several rows have, with their number of ``copies`` and the id of the ``first_copy``."""
+    counted = rows.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_copy"))
+    return counted.where("copies > 1")
+
+
+def _number_texts(sets: DataFrame) -> DataFrame:
+    """Store the distinct texts, each with a ``node`` number, a ``cluster`` of its own, and keys if it needs them."""
+    trimmed = sets.withColumn("keys", F.when(F.col("probe_length") > 0, F.col("keys"))).drop("first_copy")
+    distinct = trimmed.fillna({"copies": 1}).dropDuplicates(["fingerprint"])
+    numbered = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return numbered.withColumn("cluster", F.col("node"))
 
 
 def _groups_of(rows: DataFrame) -> DataFrame:

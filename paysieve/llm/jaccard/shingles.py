@@ -1,11 +1,10 @@
 """Reducing each distinct text to the shingles that it shares with another. No other shingle adds to an overlap.
 
-A shingle is known by a 48-bit hash. Its *key* has above that the logarithm of the number of texts that hold it, so
-keys sort from rare to common.
+A shingle is known by a 48-bit hash. Its *rarity* is the binary logarithm of the number of texts that hold it, and its
+*key* is the rarity followed by the hash, so keys sort from rare to common.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,6 @@ from paysieve.llm.workers import Batches, map_batches, map_groups, slices
 
 HASH_BITS = 48
 
-_HASH_BYTES = HASH_BITS // 8
 _OWNER_BITS = 64 - HASH_BITS
 # The shingles of so much text are counted in one task.
 _BUCKET_BYTES = 16 << 20
@@ -29,38 +27,43 @@ _SAMPLE_BYTES = 16 << 20
 _COMMON_FROM = 4
 _MAX_COMMON = 1 << 20
 
-_MESSAGES = pa.schema(
+# Texts travel in blocks, and a *posting* is a shingle's hash followed by its text's number in the block. A block
+# sends each bucket its postings there, and gets the shared ones back with their rarities. Its one message that lists
+# its texts, with the common postings, only passes through.
+_ANSWERS = pa.schema(
     {
-        "bucket": pa.int64(),
-        "fingerprint": pa.binary(),
-        "hashes": pa.binary(),
-        "size": pa.int64(),
-        "keys": pa.list_(pa.int64()),
+        "block": pa.binary(),
+        "postings": pa.binary(),
+        "rarities": pa.binary(),
+        "fingerprints": pa.list_(pa.binary()),
+        "sizes": pa.list_(pa.int64()),
     }
 )
+_QUESTIONS = _ANSWERS.append(pa.field("bucket", pa.int64()))
 
 
 def shared_shingles(texts: DataFrame, text_bytes: int, width: int) -> DataFrame:
-    """Per distinct ``fingerprint`` of ``texts``: the ``size`` of its set and the sorted ``keys`` of the shared part.
+    """Each text's ``fingerprint`` with the ``size`` of its set and the sorted ``keys`` of the shared part.
 
     Shingles are counted in buckets by hash, whose number follows ``text_bytes``, the total length of the texts. The
-    common ones would overfill their buckets and bypass them. The sample that finds those affects only speed.
+    common ones would overfill their buckets and bypass them. The sample that finds those affects only speed. A text
+    that is given more than once is answered once for each partition that has it.
     """
     buckets = max(1, math.ceil(text_bytes / _BUCKET_BYTES))
-    common = texts.sparkSession.sparkContext.broadcast(_common_keys(texts, text_bytes, width))
+    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, text_bytes, width))
 
     def ask(batches: Batches) -> Batches:
-        for batch in _distinct_texts(batches):
-            yield from _messages(batch, width, buckets, common.value)
+        for block in _blocks(batches):
+            yield from _questions(block, width, buckets, *common.value)
 
-    messages = map_batches(texts.sortWithinPartitions("fingerprint"), ask, from_arrow_schema(_MESSAGES))
-    answers = map_groups(messages, ["bucket"], _answer, "fingerprint binary, size long, keys array<long>")
-    keys = F.sort_array(F.flatten(F.collect_set("keys")))
-    return answers.groupBy("fingerprint").agg(F.max("size").alias("size"), keys.alias("keys"))
+    # Sorting makes a task that is run again form the same blocks.
+    questions = map_batches(texts.sortWithinPartitions("fingerprint"), ask, from_arrow_schema(_QUESTIONS))
+    answers = map_groups(questions, ["bucket"], _answer, from_arrow_schema(_ANSWERS))
+    return map_groups(answers, ["block"], _assemble, "fingerprint binary, size long, keys array<long>")
 
 
-def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a shingle's hash and the number of a text that holds it, in that order.
+def shingle_postings(texts: pa.Array, width: int) -> np.ndarray:
+    """The distinct postings of a block of texts, sorted.
 
     Only A to Z are lower-cased. A text with fewer than ``width`` words is one shingle, and one without words has none.
     """
@@ -77,26 +80,25 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     offsets = arrays.offsets_of(np.maximum(counts - width + 1, np.minimum(counts, 1)))
     owners = arrays.owners_of(offsets)
     starts = words.offsets[owners] + width * owners + arrays.places_of(offsets)
-    pairs = np.sort(windows[starts] << _OWNER_BITS | owners.astype(np.uint64))
-    pairs = pairs[arrays.equal_runs(pairs)[:-1]]
-    return (pairs >> _OWNER_BITS).astype(np.int64), pairs.astype(np.uint16)
+    postings = np.sort(windows[starts] << _OWNER_BITS | owners.astype(np.uint64))
+    return postings[arrays.equal_runs(postings)[:-1]]
 
 
-def _common_keys(texts: DataFrame, text_bytes: int, width: int) -> np.ndarray:
-    """The keys of the common shingles, ordered by hash."""
+def _common_shingles(texts: DataFrame, text_bytes: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the common shingles, closed by one that is above all hashes, and their rarities."""
     stride = max(1, math.ceil(text_bytes / _SAMPLE_BYTES))
-    sample = texts.where(F.xxhash64("text") % stride == 0).dropDuplicates(["fingerprint"])
 
     def list_hashes(batches: Batches) -> Batches:
-        for batch in _distinct_texts(batches):
-            yield pa.record_batch([shingle_hashes(batch["text"], width)[0]], ["hash"])
+        for block in _blocks(batches):
+            yield pa.record_batch([_hashes(shingle_postings(block["text"], width))], ["hash"])
 
-    counts = map_batches(sample, list_hashes, "hash long").groupBy("hash").count()
+    sampled = map_batches(texts.where(F.xxhash64("text") % stride == 0), list_hashes, "hash long")
+    counts = sampled.groupBy("hash").count()
     common = counts.where(F.col("count") >= _COMMON_FROM).limit(_MAX_COMMON).toArrow().sort_by("hash")
-    return _keys(common["hash"].to_numpy(), common["count"].to_numpy() * stride)
+    return np.append(common["hash"].to_numpy(), 1 << HASH_BITS), _rarities(common["count"].to_numpy() * stride)
 
 
-def _distinct_texts(batches: Batches) -> Batches:
+def _blocks(batches: Batches) -> Batches:
     """Slices whose texts can be numbered in ``_OWNER_BITS``, without the rows that repeat the row before."""
     previous = pa.array([b""])
     for batch in slices(batches, "text"):
@@ -107,55 +109,81 @@ def _distinct_texts(batches: Batches) -> Batches:
             yield distinct.slice(start, 1 << _OWNER_BITS)
 
 
-def _messages(batch: pa.RecordBatch, width: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per text, one message with its size and common keys, and one to each bucket with the hashes to count there."""
-    hashes, owners = shingle_hashes(batch["text"], width)
-    common_hashes = np.append(common & (1 << HASH_BITS) - 1, 1 << HASH_BITS)
-    places = np.searchsorted(common_hashes, hashes)
-    is_common = common_hashes[places] == hashes
-    by_text = np.argsort(owners, kind="stable")
-    known, open_ = by_text[is_common[by_text]], by_text[~is_common[by_text]]
-
-    known_offsets = arrays.offsets_of(np.bincount(owners[known], minlength=len(batch)))
-    yield _message_batch(
-        bucket=[xxhash.xxh32_intdigest(fingerprint) % buckets for fingerprint in batch["fingerprint"].to_pylist()],
-        fingerprint=batch["fingerprint"],
-        size=np.bincount(owners, minlength=len(batch)),
-        keys=arrays.as_lists(known_offsets, common[places[known]]),
+def _questions(block: pa.RecordBatch, width: int, buckets: int, common: np.ndarray, rarities: np.ndarray) -> Batches:
+    name = xxhash.xxh3_128_digest(arrays.from_binaries(block["fingerprint"])[1])
+    postings = shingle_postings(block["text"], width)
+    places = np.searchsorted(common, _hashes(postings))
+    is_common = common[places] == _hashes(postings)
+    yield _messages(
+        _QUESTIONS,
+        bucket=[int.from_bytes(name) % buckets],
+        block=[name],
+        postings=[postings[is_common].tobytes()],
+        rarities=[rarities[places[is_common]].tobytes()],
+        fingerprints=arrays.as_lists([0, len(block)], block["fingerprint"]),
+        sizes=[np.bincount(_owners(postings), minlength=len(block))],
     )
-    bucket, owner = hashes[open_] // -(-(1 << HASH_BITS) // buckets), owners[open_]
-    runs = arrays.equal_runs(bucket << _OWNER_BITS | owner)
-    packed = hashes[open_].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].ravel()
-    yield _message_batch(
-        bucket=bucket[runs[:-1]],
-        fingerprint=batch["fingerprint"].take(owner[runs[:-1]]),
-        hashes=arrays.as_binaries(runs * _HASH_BYTES, packed),
+    asked = postings[~is_common]
+    bucket = _hashes(asked) // -(-(1 << HASH_BITS) // buckets)
+    runs = arrays.equal_runs(bucket)
+    yield _messages(_QUESTIONS, bucket=bucket[runs[:-1]], block=[name] * (len(runs) - 1), postings=_packed(runs, asked))
+
+
+def _answer(bucket: pa.Table) -> pa.Table:
+    """Tell each block which of its postings in this bucket have a hash that another text has too."""
+    bucket = bucket.select(_ANSWERS.names).cast(_ANSWERS)
+    asked = bucket.filter(bucket["sizes"].is_null())
+    offsets, postings = _unpacked(asked["postings"], np.uint64)
+    order = np.argsort(postings)
+    holders = np.diff(arrays.equal_runs(_hashes(postings[order])))
+    rarities = np.empty(len(postings), np.uint8)
+    rarities[order] = np.repeat(_rarities(holders), holders)
+
+    shared = rarities > 0
+    found = arrays.offsets_of(arrays.run_sums(shared, offsets))
+    answers = _messages(
+        _ANSWERS,
+        block=asked["block"].combine_chunks(),
+        postings=_packed(found, postings[shared]),
+        rarities=_packed(found, rarities[shared]),
     )
+    passing = bucket.filter(bucket["sizes"].is_valid())
+    return pa.Table.from_batches([answers.filter(np.diff(found) > 0), *passing.to_batches()])
 
 
-def _message_batch(**columns: object) -> pa.RecordBatch:
-    absent = {field.name: pa.nulls(len(columns["bucket"]), field.type) for field in _MESSAGES}
-    return pa.record_batch(absent | columns, _MESSAGES)
+def _assemble(block: pa.Table) -> pa.Table:
+    """Sort a block's answers out by text. Two blocks of the same texts have one name, and are answered twice."""
+    _, postings = _unpacked(block["postings"], np.uint64)
+    postings, firsts = np.unique(postings, return_index=True)
+    rarities = _unpacked(block["rarities"], np.uint8)[1][firsts]
+    order = np.lexsort([rarities, _owners(postings)])
+    keys = (rarities.astype(np.int64) << HASH_BITS | _hashes(postings))[order]
+    fingerprints, sizes = (block[column].drop_null()[0].values for column in ("fingerprints", "sizes"))
+    offsets = arrays.offsets_of(np.bincount(_owners(postings), minlength=len(sizes)))
+    return pa.table({"fingerprint": fingerprints, "size": sizes, "keys": arrays.as_lists(offsets, keys)})
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
-    """Tell each text which of its hashes in this bucket another text has too. Messages with a size pass through."""
-    asked = bucket.select(["fingerprint", "hashes"]).drop_null()
-    asked = asked.take(pc.index_in(pc.unique(asked["fingerprint"]), asked["fingerprint"]))
-    offsets, packed = arrays.from_binaries(asked["hashes"].combine_chunks())
-    hashes = np.pad(packed.reshape(-1, _HASH_BYTES), [(0, 0), (0, 8 - _HASH_BYTES)]).view("<i8").ravel()
-    order = np.argsort(hashes)
-    run_lengths = np.diff(arrays.equal_runs(hashes[order])).astype(np.int32)
-    holders = np.empty(len(hashes), np.int32)
-    holders[order] = np.repeat(run_lengths, run_lengths)
-
-    shared = holders > 1
-    found = arrays.run_sums(shared, offsets // _HASH_BYTES)
-    keys = arrays.as_lists(arrays.offsets_of(found), _keys(hashes[shared], holders[shared]))
-    answers = pa.table({"fingerprint": asked["fingerprint"], "keys": keys}).filter(found > 0)
-    passing = bucket.select(["fingerprint", "size", "keys"]).drop_null()
-    return pa.concat_tables([passing, answers], promote_options="default")
-
-
-def _keys(hashes: np.ndarray, holders: np.ndarray) -> np.ndarray:
-    return np.log2(holders).astype(np.int64) << HASH_BITS | hashes
+def _messages(schema: pa.Schema, **columns: object) -> pa.RecordBatch:
+    absent = {field.name: pa.nulls(len(columns["block"]), field.type) for field in schema}
+    return pa.record_batch(absent | columns, schema)
+
+
+def _packed(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return arrays.as_binaries(offsets * values.itemsize, values.view(np.uint8))
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    offsets, data = arrays.from_binaries(column.combine_chunks())
+    return offsets // np.dtype(dtype).itemsize, data.view(dtype)
+
+
+def _hashes(postings: np.ndarray) -> np.ndarray:
+    return (postings >> _OWNER_BITS).view(np.int64)
+
+
+def _owners(postings: np.ndarray) -> np.ndarray:
+    return postings.astype(np.uint16)
+
+
+def _rarities(holders: np.ndarray) -> np.ndarray:
+    return np.log2(holders, dtype=np.float32).astype(np.uint8)

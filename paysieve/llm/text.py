@@ -14,7 +14,7 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
-def fingerprint(text: Column) -> Column:
+def fingerprint(text: Column | str) -> Column:
     """Twelve bytes that identify a text among trillions."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 24))
 
