@@ -5,6 +5,7 @@ Spark commits once all tasks have succeeded.
 """
 
 import hashlib
+import re
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -52,4 +53,4 @@ def spread_files(entries: DataFrame) -> DataFrame:
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))

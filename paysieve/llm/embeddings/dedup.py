@@ -12,7 +12,7 @@ from paysieve.llm.embeddings.shards import GraphSettings, search_shards
 from paysieve.llm.grouping import Groups
 from paysieve.llm.side_tables import SideTable, releasing_shuffles
 from paysieve.llm.text import fingerprint
-from paysieve.llm.workers import Batches, map_batches, slices
+from paysieve.llm.workers import Batches, map_batches
 from paysieve.operators.joins import lookup
 from paysieve.runtime.workspace import materialize, materialize_measuring
 
@@ -105,15 +105,15 @@ def _true_links(points: DataFrame, audited: pa.Table, threshold: float) -> DataF
     shared = points.sparkSession.sparkContext.broadcast(by_length)
 
     def compare(batches: Batches) -> Batches:
-        for batch in slices(batches, "vector"):
-            for block in pa.Table.from_batches([batch]).to_batches(_AUDIT_BLOCK):
-                for rows, vectors in unit_vectors(block["vector"]):
-                    if vectors.shape[1] in shared.value:
-                        asking, queries = shared.value[vectors.shape[1]]
-                        linked = (queries @ vectors.T >= threshold) & (asking[:, None] != block["node"].to_numpy()[rows])
-                        found = linked.any(axis=1)
-                        links = linked[found] @ block["copies"].to_numpy()[rows]
-                        yield pa.record_batch([asking[found], links], ["node", "links"])
+        blocks = (batch.slice(start, _AUDIT_BLOCK) for batch in batches for start in range(0, len(batch), _AUDIT_BLOCK))
+        for block in blocks:
+            for rows, vectors in unit_vectors(block["vector"]):
+                if vectors.shape[1] in shared.value:
+                    asking, queries = shared.value[vectors.shape[1]]
+                    linked = (queries @ vectors.T >= threshold) & (asking[:, None] != block["node"].to_numpy()[rows])
+                    found = linked.any(axis=1)
+                    links = linked[found] @ block["copies"].to_numpy()[rows]
+                    yield pa.record_batch([asking[found], links], ["node", "links"])
 
     partial_counts = map_batches(points.select("node", "copies", "vector"), compare, "node long, links long")
     return _links_per_node(partial_counts).withColumnRenamed("links", "true_links")

@@ -35,7 +35,7 @@ class GraphSettings(NamedTuple):
 def search_shards(
     points: DataFrame, codebook: Codebook, threshold: float, settings: GraphSettings = GraphSettings()
 ) -> DataFrame:
-    """For each shard in which a ``node`` has links: the copies it is linked to there, ``links``, and a connected ``root``.
+    """Per ``node`` and shard in which it has any: its number of ``links`` there, and a ``root`` that they lead to.
 
     ``points`` are distinct vectors with a ``node`` number, a ``fingerprint`` and their number of ``copies``. A cluster
     that is too large is dealt into several shards, and each of those is searched for all the cluster's vectors.

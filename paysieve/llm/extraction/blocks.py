@@ -37,6 +37,7 @@ _CHROME_WORDS = set(
 # Words that make a class describe the layout or the topic instead, as in "has-sidebar" or "tag-social".
 _DESCRIBING_WORDS = set("and category has no tag with without".split())
 
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAX_LINK_SHARE = 0.5
@@ -97,12 +98,17 @@ class _BlockParser(HTMLParser):
         self._blocks: list[_Block] = []
 
     def parse(self, html: str) -> list[_Block]:
-        # Browsers read "<![" as the start of a comment, where this parser may give up on it.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+        self.feed(html)
+        # What is left of a page that ends inside a tag or a comment is not text.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_block()
         return self._blocks
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers read ``<![`` as the start of a comment, where the base class may give up."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK:
             self._end_block()

@@ -30,7 +30,7 @@ _MIN_WEIGHT = 256
 
 
 def with_prefix_lengths(texts: DataFrame, percent: int) -> DataFrame:
-    """Add ``index_length`` and ``probe_length``. A text whose ``probe_length`` is 0 shares too little to have a link."""
+    """Add ``index_length`` and ``probe_length``. A text that shares too little to have a link gets 0 for both."""
 
     def length(numerator: int, denominator: int) -> Column:
         needed = F.ceil(F.col("size") * numerator / denominator)

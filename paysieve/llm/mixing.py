@@ -119,7 +119,8 @@ def _last_keys(draws: DataFrame, budgets: SideTable) -> DataFrame:
     bands = banded.groupBy("source", "band").agg(F.sum(size).alias("size"), F.max("sampling_key").alias("top"))
     previous_key = F.lag("top").over(Window.partitionBy("source").orderBy("band"))
     summed = bands.withColumns({"before": sum_before("band"), "previous_key": previous_key})
-    last_bands = budgets.attach(summed, source=F.col("source")).where((before < remainder) & (remainder <= before + size))
+    runs_out = (before < remainder) & (remainder <= before + size)
+    last_bands = budgets.attach(summed, source=F.col("source")).where(runs_out)
     contenders = SideTable(last_bands.select("source", "band", "previous_key", (remainder - before).alias("left")))
     affordable = sum_before("sampling_key") + size / 2 <= F.col("left")
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paysieve.llm.pii.gazetteers import COUNTER_CUES, CUES, IMPERSONAL_WORDS, any_word
 from paysieve.llm.pii.patterns import PATTERNS, Pattern, find_matches
 
-LABELERS = ("format", "boundary", "known_entry", "impersonal_word", "cue", "counter_cue")
+LABELERS = ("format", "layout", "boundary", "known_entry", "impersonal_word", "cue", "counter_cue")
 
 # What the classifier sees of a match besides the votes: a field and a regular expression that is looked for in it.
 TRAITS = (
@@ -38,14 +38,15 @@ def _label(match: Column, number: int, pattern: Pattern) -> Column:
         return text.rlike(regex).cast("int")
 
     well_formed = pattern.check(value) if pattern.check else F.lit(None)
-    cue = found(before, any_word(CUES[pattern.kind]))
+    cue, counter_cue = found(before, any_word(CUES[pattern.kind])), found(before, any_word(COUNTER_CUES))
     votes = {
         "format": F.coalesce(2 * well_formed.cast("int") - 1, abstain),
+        "layout": found(value, pattern.layout) * (1 - counter_cue) if pattern.layout else abstain,
         "boundary": -found(F.concat(F.right(before, F.lit(1)), match["after"]), r"[\p{L}\p{N}_/]"),
         "known_entry": found(value, pattern.known) if pattern.known else abstain,
         "impersonal_word": abstain if pattern.kind == "address" else -found(value, any_word(IMPERSONAL_WORDS)),
         "cue": 2 * cue - 1 if pattern.needs_cue else cue,
-        "counter_cue": -found(before, any_word(COUNTER_CUES)),
+        "counter_cue": -counter_cue,
     }
     return F.struct(
         match["start"].alias("start"),

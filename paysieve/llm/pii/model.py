@@ -18,9 +18,12 @@ _PRIOR_RELIABILITY = 0.9
 _PRIOR_CANDIDATES = 20
 # Labelers are taken to be better than chance, which is what tells the two classes apart.
 _RELIABILITY_RANGE = (0.55, 0.99)
-_LABEL_RANGE = (0.01, 0.99)
 _TOLERANCE = 1e-7
 
+# The classifier's features are a constant, the votes and the traits.
+_VOTES = slice(1, 1 + len(LABELERS))
+_FEATURES = _VOTES.stop + len(TRAITS)
+
 
 class SpanModel(NamedTuple):
     """Per pattern: each labeler's estimated ``reliability``, and the classifier's ``weights``."""
@@ -43,15 +46,14 @@ def fit_span_model(candidates: DataFrame) -> SpanModel:
     reliabilities, weights = [], []
     for number in range(len(PATTERNS)):
         own = [row for row in combinations if row["pattern"] == number]
-        features = np.array([[1, *row["votes"], *row["traits"]] for row in own])
-        features = features.reshape(-1, 1 + len(LABELERS) + len(TRAITS))
-        votes = features[:, 1 : 1 + len(LABELERS)]
+        features = np.array([[1, *row["votes"], *row["traits"]] for row in own]).reshape(-1, _FEATURES)
         base, counts = np.array([row["base"] for row in own], bool), np.array([row["count"] for row in own], float)
-        reliability = estimate_reliability(votes, base, counts)
-        labels = np.clip(_posterior(votes, base, reliability), *_LABEL_RANGE)
+        reliability = estimate_reliability(features[:, _VOTES], base, counts)
+        labels = _posterior(features[:, _VOTES], base, reliability)
+        examples, origins = _with_votes_hidden(features)
         start = np.concatenate([[0], _logit(reliability), np.zeros(len(TRAITS))])
         reliabilities.append(reliability)
-        weights.append(_fit_logistic(features, labels, counts, start))
+        weights.append(_fit_logistic(examples, labels[origins], counts[origins], start))
     return SpanModel(np.array(reliabilities), np.array(weights))
 
 
@@ -78,15 +80,36 @@ def _posterior(votes: np.ndarray, base: np.ndarray, reliability: np.ndarray) ->
     return np.where(base, 1, _sigmoid(votes @ _logit(reliability)))
 
 
+def _with_votes_hidden(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows, and each again without any one of its votes, with the number of the row that an example came from.
+
+    A classifier that saw all votes would only repeat their weighted sum. This way it learns to tell the verdict from
+    the traits and the other votes, for the spans that a labeler misses.
+    """
+    rows, labelers = np.nonzero(features[:, _VOTES])
+    hidden = features[rows]
+    hidden[np.arange(len(rows)), _VOTES.start + labelers] = 0
+    supported = (hidden[:, _VOTES] > 0).any(axis=1)
+    return np.vstack([features, hidden[supported]]), np.concatenate([np.arange(len(features)), rows[supported]])
+
+
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Logistic regression on soft labels, pulled towards ``start``. A bound on the curvature sizes the steps."""
-    step = np.linalg.inv(features.T * counts @ features / 4 + np.eye(len(start)))
+    """Logistic regression on soft labels, pulled towards ``start``, by Newton steps that are halved until they help."""
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = features @ weights
+        return counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + np.sum((weights - start) ** 2) / 2
+
     weights = start
     while True:
-        change = step @ (features.T @ (counts * (labels - _sigmoid(features @ weights))) - (weights - start))
-        weights = weights + change
-        if np.abs(features @ change).max(initial=0) < _TOLERANCE:
-            return weights
+        predicted = _sigmoid(features @ weights)
+        curvature = features.T * (counts * predicted * (1 - predicted)) @ features + np.eye(len(start))
+        step = np.linalg.solve(curvature, features.T @ (counts * (labels - predicted)) - (weights - start))
+        while loss(weights + step) >= loss(weights):
+            step /= 2
+            if np.abs(step).max() < _TOLERANCE:
+                return weights
+        weights = weights + step
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -24,15 +24,17 @@ class Pattern(NamedTuple):
     """One way in which personal data of a ``kind`` is written.
 
     Only texts in which ``hint`` is found are searched, and matches shorter than ``min_length`` are passed over.
-    ``check`` says whether a match is well formed, or null if it cannot tell. A well-formed match of a ``base`` pattern
-    is personal data whatever the labelers say. ``known`` finds a gazetteer entry in a match. Matches of a pattern that
-    ``needs_cue`` are harmless unless the words before them say otherwise.
+    ``check`` says whether a match is well formed. A well-formed match of a ``base`` pattern is personal data whatever
+    the labelers say. ``layout`` recognises a match that is grouped as people write such data, and ``known`` finds a
+    gazetteer entry in it. Matches of a pattern that ``needs_cue`` are harmless unless the words before them say
+    otherwise.
     """
 
     kind: str
     hint: str
     regex: str
     check: Callable[[Column], Column] | None = None
+    layout: str | None = None
     known: str | None = None
     base: bool = False
     needs_cue: bool = False
@@ -84,6 +86,7 @@ PATTERNS = (
         _DIGIT,
         r"[0-9](?:[\x20-]?[0-9])++",
         check=_is_card,
+        layout=r"^[0-9]{4}([ -]?)(?:[0-9]{4}\1){2}[0-9]{4}$",
         known=r"^(?:4[0-9]|5[1-5]|3[47]|6[05])(?:[ -]?[0-9]){13,14}$",
         base=True,
         min_length=13,
@@ -108,7 +111,7 @@ PATTERNS = (
         "phone",
         _DIGIT,
         r"(?<![0-9+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9])",
-        check=lambda value: F.when(value.rlike(r"^(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-]"), True),
+        layout=r"^(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-]",
     ),
     Pattern(
         "national_id",
@@ -174,11 +177,13 @@ def _running_sums(numbers: Column) -> Column:
     def from_totals(totals: Column) -> Column:
         def block_sums(_: Column, block: Column) -> Column:
             before = F.array(_total(F.slice(totals, 1, block)))
-            sums = F.aggregate(block_of(block), before, lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
-            return F.slice(sums, 2, _SUM_BLOCK)
+            return F.slice(F.aggregate(block_of(block), before, extend), 2, _SUM_BLOCK)
 
         return F.flatten(F.transform(totals, block_sums))
 
+    def extend(sums: Column, number: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + number)
+
     def block_of(block: Column) -> Column:
         return F.slice(numbers, block * _SUM_BLOCK + 1, _SUM_BLOCK)
 

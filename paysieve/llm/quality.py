@@ -10,6 +10,7 @@ from paysieve.functions.rules import any_of
 from paysieve.llm.text import WORD, bind, count_characters, text_of, words_of
 
 SYMBOLS = "[#*$%&|<>]"
+BULLETS = ("- ", "* ", "• ")
 REPEAT_WINDOW = 8
 
 # The most common function words of each language that the stop-word rule applies to.
@@ -91,7 +92,7 @@ def _counts(parts: Column) -> Column:
         "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(stop_words))),
         "n_lines": F.size(lines),
-        "n_bullet_lines": F.size(F.filter(lines, lambda line: F.substring(F.ltrim(line), 1, 2).isin("- ", "* ", "• "))),
+        "n_bullet_lines": F.size(F.filter(lines, lambda line: F.substring(F.ltrim(line), 1, 2).isin(*BULLETS))),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
@@ -150,10 +151,11 @@ def _verdict(counts: Column, measures: Mapping[str, Column], rules: Sequence[Rul
         return (counts["n_words"] >= rule.from_words) & any_of([value < rule.at_least, value > rule.at_most])
 
     broken = {rule: breaks(rule) for rule in (*BASE_RULES, *rules)}
+    failed = (F.when(fails, rule.measure) for rule, fails in broken.items())
     reported = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return F.struct(
         *(counts[name].alias(name) for name in reported),
         any_of(broken[rule] for rule in BASE_RULES).alias("base_failed"),
         (~any_of(broken.values())).alias("kept"),
-        F.array_compact(F.array(*(F.when(fails, rule.measure) for rule, fails in broken.items()))).alias("failed_rules"),
+        F.array_compact(F.array(*failed)).alias("failed_rules"),
     )

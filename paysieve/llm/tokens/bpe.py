@@ -64,7 +64,8 @@ class Codec:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         pieces = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self._encode_piece = lru_cache(_REMEMBERED_PIECES)(pieces.encode)
-        front = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
+        without_vocabulary = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
+        front = Tokenizer.from_str(json.dumps(without_vocabulary))
         self._normalize = front.normalizer.normalize_str if spec["normalizer"] else str
         self._cut = front.pre_tokenizer.pre_tokenize_str
         self._special = {added["content"]: added["id"] for added in spec["added_tokens"]}

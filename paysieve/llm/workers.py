@@ -6,17 +6,18 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextvars import Context
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import paysieve
 from paysieve.llm.arrays import cuts
-from paysieve.llm.blobs import write_blob
 from paysieve.llm.text import text_of
 from paysieve.runtime import files
 from paysieve.runtime.workspace import scratch_folder
@@ -70,13 +71,16 @@ def map_column(rows: DataFrame, column: str, values: Column, compute: Compute, s
     """Replace ``column`` by the columns of ``schema``, which ``compute`` gives for arrays of ``values``."""
     added = T.StructType.fromDDL(schema)
     kept = rows.drop(column, *added.names).schema
+    # Columns travel under their positions, as ``mapInArrow`` cannot take every name.
+    fields = [T.StructField(f"_{place}", field.dataType) for place, field in enumerate([*kept, *added])]
 
     def extend(batches: Batches) -> Batches:
-        for batch in slices(batches, column):
-            yield pa.record_batch([*batch.columns[:-1], *compute(batch[column])], kept.names + added.names)
+        for batch in slices(batches, "values"):
+            yield pa.record_batch([*batch.columns[:-1], *compute(batch["values"])], [field.name for field in fields])
 
-    quoted = ("`{}`".format(name.replace("`", "``")) for name in kept.names)
-    return map_batches(rows.select(*quoted, values.alias(column)), extend, T.StructType(kept.fields + added.fields))
+    passed = (F.col("`{}`".format(name.replace("`", "``"))).alias(f"_{place}") for place, name in enumerate(kept.names))
+    extended = map_batches(rows.select(*passed, values.alias("values")), extend, T.StructType(fields))
+    return extended.toDF(*kept.names, *added.names)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
@@ -122,5 +126,6 @@ def _ship_library(context: SparkContext) -> None:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
     # Executors that start later fetch the archive too, so its folder is made outside any scratch scope.
-    folder = files.qualified(spark, Context().run(scratch_folder, spark))
-    context.addPyFile(f"{folder}/{write_blob(folder, '.zip', content.getvalue())}")
+    path = files.qualified(spark, f"{Context().run(scratch_folder, spark)}/paysieve-{uuid4().hex}.zip")
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)

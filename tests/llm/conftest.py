@@ -1,12 +1,13 @@
 import pytest
 
-from tests.llm.corpora import load, odd_documents, store
+from tests.llm.corpora import FIRST_SAMPLE_ID, load, odd_documents, store
 
 
 @pytest.fixture(scope="session")
 def corpus(sample_dir):
     """Odd documents beside the sample corpus."""
-    return odd_documents() + [row | {"doc_id": row["doc_id"] + 1000} for row in load(sample_dir, "documents")]
+    sample = load(sample_dir, "documents")
+    return odd_documents() + [row | {"doc_id": row["doc_id"] + FIRST_SAMPLE_ID} for row in sample]
 
 
 @pytest.fixture(scope="session")

@@ -18,6 +18,8 @@ SCHEMAS = {
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}),
 }
 
+FIRST_SAMPLE_ID = 1000
+
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
 _FILLERS = "the of and to in is was for with".split()
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -29,8 +31,8 @@ ODD_TEXTS = [
     "word",
     "Two  WORDS",
     "\n\nleading and trailing\r\n",
-    "no break spaces\x1cand\x85others stay inside",
-    "ÉCOLE école İstanbul ΟΔΟΣ Straße J̌ é ﻿😀 𝔘𝔫𝔦 漢字 \x00 nul",
+    "no\u00a0break\u2003spaces\x1cand\x85others\u2028stay inside",
+    "ÉCOLE école İstanbul ΟΔΟΣ Straße J\u030c e\u0301 \ufeff😀 𝔘𝔫𝔦 漢字 \x00 nul",
     "it's HE'LL we'd.' 12,345.6 <|endoftext|> a<|startoftext|>b <|ENDOFTEXT|> </w>",
     "x" * 5000,
 ]

@@ -18,7 +18,7 @@ from tests.comparing import assert_same_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, tokenizer_file
 
 TRICKY_TEXT = st.lists(
-    st.sampled_from([*"aAeEsStT '.,!|<>1\n ́̌JßİΣé", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "the"])
+    st.sampled_from([*"aAeEsStT '.,!|<>1\n\u00a0\u0301\u030cJßİΣé", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "the"])
 ).map("".join)
 
 

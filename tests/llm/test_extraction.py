@@ -37,7 +37,7 @@ def unmarked_page(text, number):
         ("<p> one\n\t<b>tw</b>o <p>three<br>four", ["one two", "three", "four"]),
         ('<title>t</title><script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --><p>yes', ["yes"]),
         ("<header>site</header><nav>menu</nav><p>yes</p><aside>no</aside><form>no</form><footer>no", ["yes"]),
-        ("<p>no</p><article><header><h1>Title</h1></header><p>yes<article>comment</article></article>", ["Title", "yes"]),
+        ("<p>no</p><article><header><h1>Title</h1></header><p>yes<article>no</article></article>", ["Title", "yes"]),
         ('<div id="userComments"><article><h1>no</h1></article></div><p>yes', ["yes"]),
         ('<div class="has-sidebar"><p class="cookie-notice">no<p>yes<p hidden>no<p style="display: none">no', ["yes"]),
         ("<form><p>no</p><main><p>yes</p></main></form>", ["yes"]),

@@ -62,8 +62,8 @@ def test_groups_links_and_survivors_match_all_pairs(spark, monkeypatch, width, p
     clashing = frame(spark, "documents", docs).repartition(3).withColumns({"fingerprint": F.lit(1), "row": F.lit(2)})
     join = JaccardJoin(clashing, width=width, percent=percent)
 
-    expected = [(row["doc_id"], size, first_id(docs, group), n) for row, size, group, n in zip(docs, sizes, groups, links)]
-    assert_same_rows(rows(join.documents(count_links=True)), expected)
+    expected = zip((row["doc_id"] for row in docs), sizes, (first_id(docs, group) for group in groups), links)
+    assert_same_rows(rows(join.documents(count_links=True)), list(expected))
     survivors = [(first_id(docs, group), 1, 2) for group in set(map(frozenset, groups))]
     assert_same_rows(rows(join.survivors(), "doc_id", "fingerprint", "row"), survivors)
 

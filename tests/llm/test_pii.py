@@ -28,7 +28,7 @@ BASE = {
 
 REDACTIONS = {
     "write to ann@mail.example.org, please": "write to [EMAIL], please",
-    "😀﻿ 10.0.0.1﻿😀 4111 1111 1111 1111": "😀﻿ [IP]﻿😀 [CARD]",
+    "😀\ufeff 10.0.0.1\ufeff😀 4111 1111 1111 1111": "😀\ufeff [IP]\ufeff😀 [CARD]",
     "+1 (415) 555-0100 and +3056 9309 0259 04 overlap": "[PHONE] and [PHONE] overlap",
     "call 020 7946 0958 or (415) 555-0100.": "call [PHONE] or [PHONE].",
     "ann [at] example [dot] org": "[EMAIL]",
@@ -60,7 +60,8 @@ def test_base_spans_match_plain_regular_expressions(spark, corpus, data_dir, cap
     draw = random.Random(0)
     jumbles = ["".join(draw.choices(parts, k=60)) for _ in range(400)]
     crowded = " é ".join(f"u{n}@h.org 10.0.{n % 300}.1" for n in range(3000))
-    docs = corpus + documents([*jumbles, crowded, "a@b.c+d@e.f", "1 " * 50_000, "x@" + "y." * 50_000, *REDACTIONS], 5000)
+    long_runs = ["1 " * 50_000, "x@" + "y." * 50_000]
+    docs = corpus + documents([*jumbles, crowded, "a@b.c+d@e.f", *long_runs, *REDACTIONS], 5000)
     result = personal_data_spans(spark, store(data_dir, documents=docs))
     found = rows(result)
 
@@ -93,3 +94,11 @@ def test_reliabilities_are_recovered_from_votes_alone():
     combinations, counts = np.unique(votes, axis=0, return_counts=True)
     estimate = estimate_reliability(combinations, np.zeros(len(counts), bool), counts)
     assert estimate == pytest.approx(true_reliability, abs=0.02)
+
+
+def test_a_failed_checksum_is_overruled_only_where_the_corpus_shows_it_to_be_unreliable(spark):
+    mistyped = [f"my card is 4111 1111 1111 111{digit} thanks" for digit in "234567"] * 20
+    probe = frame(spark, "documents", documents(["use 1234 5678 9012 3456 today"]))
+    for texts, expected in ((mistyped, "use [CARD] today"), ([prose(1)], "use 1234 5678 9012 3456 today")):
+        model = learn_span_model(frame(spark, "documents", documents(texts)))
+        assert rows(redact_personal_data(probe, model), "text") == [(expected,)]

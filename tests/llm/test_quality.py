@@ -19,7 +19,7 @@ JUNK = {
     "letter_share": " ".join(f"the {number}" for number in range(100_000, 100_030)),
     "upper_case_share": prose(4).upper(),
     "stutter_share": " ".join(f"{word} {word}" for word in prose(5).split()),
-    "stop_word_share": " ".join(word for word in prose(6).split() if len(word) > 4),
+    "stop_word_share": " ".join(word for word in prose(6, 200).split() if len(word) > 4),
     "duplicate_line_share": prose(7, 200) + "\nbuy\nnow\nhere" * 2 + "\nbuy\nhere\nnow\nnow\nbuy\nbuy",
     "bullet_line_share": "\n".join(f"- {prose(seed, 6)}" for seed in range(8)),
     "ellipsis_line_share": "\n".join(f"{prose(seed, 6)}..." for seed in range(8)),
@@ -69,7 +69,8 @@ def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample_dir):
 def test_own_rules_other_languages_and_clashing_columns(spark):
     docs = [row | {"lang": lang} for row in documents([JUNK["stop_word_share"]]) for lang in ("en", "fi", None)]
     clashing = frame(spark, "documents", docs).withColumns({"Kept": F.lit("old"), "words": F.lit("mine")})
-    assert rows(assess_quality(clashing, language="lang"), "kept", "words") == [(v, "mine") for v in (False, True, False)]
+    verdicts = rows(assess_quality(clashing, language="lang"), "kept", "words")
+    assert verdicts == [(False, "mine"), (True, "mine"), (False, "mine")]
     assert rows(assess_quality(clashing, [Rule("n_words", at_most=30)]), "failed_rules") == [(["n_words"],)] * 3
     with pytest.raises(ValueError, match="unknown measure"):
         assess_quality(clashing, [Rule("beauty", at_least=1)])

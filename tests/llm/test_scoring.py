@@ -14,7 +14,7 @@ from paysieve.llm.scoring.mixer import Mixer
 from paysieve.llm.scoring.scores import score_documents
 from paysieve.llm.scoring.training import train_context_model
 from tests.comparing import assert_same_rows, records, rows
-from tests.llm.corpora import ODD_TEXTS, documents, frame, lower_words, prose
+from tests.llm.corpora import FIRST_SAMPLE_ID, ODD_TEXTS, documents, frame, lower_words, prose
 
 BASE_COLUMNS = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"]
 
@@ -48,9 +48,14 @@ def test_unigram_scores_match_brute_force_and_held_out_text_is_compressed(spark,
     scores = records(language_model_scores(spark, corpus_dir))
     assert_same_rows([tuple(row[name] for name in BASE_COLUMNS) for row in scores], unigram_scores(corpus, is_held_out))
     assert all(-math.inf < row["score"] < 0 for row in scores)
-    unseen = "\n".join(" ".join(lower_words(row["text"])) for row in corpus if is_held_out(row["doc_id"]))
-    model_bits = -sum(row["score"] for row in scores if row["held_out"]) / math.log10(2)
-    assert model_bits < 0.8 * 8 * len(zlib.compress(unseen.encode(), 9))
+
+    # The odd documents are in another invented language than the sample, which should make them costly.
+    unseen = (row for row in corpus if is_held_out(row["doc_id"]) and row["doc_id"] >= FIRST_SAMPLE_ID)
+    zipped = zlib.compress("\n".join(" ".join(lower_words(row["text"])) for row in unseen).encode(), 9)
+    familiar = [row for row in scores if row["held_out"] and row["doc_id"] >= FIRST_SAMPLE_ID]
+    foreign = [row for row in scores if row["held_out"] and row["doc_id"] < FIRST_SAMPLE_ID]
+    assert -sum(row["score"] for row in familiar) / math.log10(2) < 0.75 * 8 * len(zipped)
+    assert min(row["bits_per_byte"] for row in foreign) > np.median([row["bits_per_byte"] for row in familiar])
 
 
 def test_held_out_rows_and_partitioning_leave_the_models_alone(spark, model):
