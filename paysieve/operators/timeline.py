@@ -24,7 +24,7 @@ def join_as_of(probes: DataFrame, states: DataFrame, key: str, probe_ts: str, st
 
 
 def total_as_of(probes: DataFrame, changes: DataFrame, keys: Sequence[str], probe_ts: str, name: str) -> DataFrame:
-    """Add as ``name`` the sum of the key's ``changes`` up to the probe's time. Each has a ``since`` and a ``change``."""
+    """Add as ``name`` the sum of the key's ``change`` values whose ``since`` is at or before the probe's time."""
     summed = changes.groupBy(*keys, F.col("since").alias("_ts")).agg(F.sum("change").alias("_change"))
     timeline = probes.withColumn("_ts", F.col(probe_ts)).unionByName(summed, allowMissingColumns=True)
     order = [F.asc("_ts"), F.asc_nulls_last("_change"), F.xxhash64(*probes.columns)]

@@ -48,7 +48,7 @@ class Namespace:
 
         A session remembers the files of a catalog table, so this is a view of the path, which is listed every time.
         """
-        columns = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
         location = files.qualified(self.spark, path).replace("`", "``")
         self.create_view(name, f"SELECT {columns} FROM parquet.`{location}`")
 

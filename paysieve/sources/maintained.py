@@ -37,7 +37,7 @@ def silver_events_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def read_maintained(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """The current rows of the table ``name``, under its declared schema; None unless a job maintains it in ``folder``."""
+    """The current rows of a table, under its declared schema; None unless a job maintains it in ``folder``."""
     keyed = {
         USERS.bronze: bronze_accounts_table,
         USERS.silver: silver_users_table,

@@ -32,7 +32,8 @@ def test_a_mangled_id_is_matched_only_if_one_account_spells_it(spark, data_dir):
         bronze_transactions=[payment("t1", sender="AB-CD", receiver=" abcd "), payment("t2", "01-12", "AB-CD", "xy")],
         bronze_app_events=[event("e1", user_id=" abcd "), event("e2", user_id="ab-cd"), event("e3", user_id="abc")],
     )
-    assert sorted(rows(mangled_user_ids(spark, data_dir))) == [(" abcd ", "ab-cd", 0, 1, 1), ("AB-CD", "ab-cd", 2, 0, 0)]
+    found = mangled_user_ids(spark, data_dir)
+    assert sorted(rows(found)) == [(" abcd ", "ab-cd", 0, 1, 1), ("AB-CD", "ab-cd", 2, 0, 0)]
 
 
 def test_a_payment_of_a_closed_account_is_listed_per_closed_party(spark, data_dir):

@@ -281,7 +281,7 @@ def test_the_daily_refresh_corrects_history_across_a_stop_and_a_day_that_grows(s
     write_tables(
         data_dir,
         bronze_users=[user("u1"), user("u2")],
-        bronze_transactions=[payment("early"), payment("orphan", receiver="late", amount=100), payment("void", "01-20")],
+        bronze_transactions=[payment("early"), payment("lost", receiver="late", amount=100), payment("void", "01-20")],
         bronze_app_events=[event("e0"), event("e1", "01-12"), event("e2", user_id="late")],
         user_feed=changes[:2],
         transaction_feed=payments[:1],
