@@ -4,7 +4,8 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,22 +20,26 @@ _OPTION_HELP = {
 }
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name: its functions that take ``(spark, data_dir)``."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if inspect.getfullargspec(job).args == ["spark", "data_dir"]}
+
+
 def find_jobs() -> dict[str, Job]:
-    """All jobs by name: the functions in ``plans`` and ``streaming`` that take ``(spark, data_dir)``."""
+    """All jobs in ``plans`` and ``streaming`` by name."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="paysieve", description="Run a payments data job on Spark.")
+    parser = argparse.ArgumentParser(prog="paysieve", description="Run a data job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -50,9 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job named on the command line, which is one of the payments jobs unless other ``jobs`` are given."""
+    options = vars(build_parser(jobs or find_jobs()).parse_args(arguments))
     job, data_dir, save = options.pop("job"), options.pop("data_dir"), options.pop("save")
     spark = SparkSession.builder.appName(f"paysieve {job.__name__}").config(map=STARTUP_SETTINGS).getOrCreate()
     result = job(spark, data_dir, **options)
