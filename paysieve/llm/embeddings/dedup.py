@@ -93,7 +93,7 @@ def _search_until_recalled(
 
 
 def _sample(points: DataFrame, count: int, size: int, purpose: str) -> pa.Table:
-    """Up to about ``size`` points, chosen by hash, on the driver."""
+    """Collect up to about ``size`` points, chosen by hash."""
     chosen = F.xxhash64(F.lit(purpose), "fingerprint") % max(1, math.ceil(count / size)) == 0
     return points.where(chosen).select("fingerprint", "node", "vector").toArrow().sort_by("fingerprint")
 

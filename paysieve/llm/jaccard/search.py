@@ -144,6 +144,8 @@ class _Meeting:
 
 def _connect(rows: pa.Table, percent: int) -> pa.Table:
     """A spanning forest of the links between clusters. A pair that is already connected is not verified."""
+    # A task that is run again must choose the same forest, as others may have read half of the first.
+    rows = rows.sort_by("node")
     meeting, clusters = _Meeting(rows, percent), rows["cluster"].to_numpy()
     connected, links = clusters.copy(), []
     for visitor, candidates in meeting.candidates():

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.cli import jobs_in, main
 from paysieve.llm import queries, side_tables
 from paysieve.llm.grouping import Groups
 from paysieve.llm.side_tables import SideTable
 from tests.comparing import assert_same_rows, rows
+from tests.llm.corpora import load
 
 LEADING_COLUMNS = {
     "source_mix": "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
@@ -32,6 +34,12 @@ def test_empty_tables_give_no_rows_with_the_usual_columns(spark, no_rows_dir, na
     assert result.collect() == []
 
 
+def test_the_command_line_offers_every_job(spark, sample_dir, output):
+    assert jobs_in(queries).keys() == LEADING_COLUMNS.keys()
+    main(["quality_verdicts", sample_dir, "--save", output], jobs_in(queries))
+    assert spark.read.parquet(output).count() == len(load(sample_dir, "documents"))
+
+
 @pytest.mark.parametrize("limit, join", [(side_tables.BROADCAST_BYTES, "BroadcastHashJoin"), (50, "SortMergeJoin")])
 def test_a_side_table_is_broadcast_only_while_it_is_small(spark, settings_of, monkeypatch, capsys, limit, join):
     monkeypatch.setattr(side_tables, "BROADCAST_BYTES", limit)
