@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements by what they mean for the text.
@@ -30,18 +31,22 @@ _ENDED_BY = {
 # ARIA roles, and words in classes and ids, that sites give to what surrounds their content.
 _CHROME_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 _CHROME_WORDS = set(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar
-    social sponsor sponsored subscribe toolbar""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent
+    cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar""".split()
 )
 # Words that make a class describe the layout or the topic instead, as in "has-sidebar" or "tag-social".
-_DESCRIBING_WORDS = set("and category has no tag with without".split())
+_DESCRIBING_WORDS = set("and category closed enabled free has layout no open tag with without".split())
 
+# Python refuses to read a number of thousands of digits. Eight are enough to be no character.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAX_LINK_SHARE = 0.5
 _MIN_ARTICLE_SHARE = 0.25
+_MIN_HEADLINE_SHARE = 0.5
 
 
 class Page(NamedTuple):
@@ -64,15 +69,19 @@ class _Element(NamedTuple):
 
 
 class _Block(NamedTuple):
+    """A block's text, the element that it ended in, and how many elements it has in ``common`` with the one before."""
+
     text: str
     link_share: float
     place: _Element
+    common: int
 
 
 def read_page(html: str) -> Page:
     """The blocks of a page, with character references decoded and white space reduced to single spaces.
 
-    They come from the page's article if it has a credible one, else from its main element, else from all of it.
+    They come from the page's article if it has a credible one, else from its main element, else from around its
+    headline, else from all of it.
     """
     blocks = _BlockParser().parse(html)
     sizes, headed = Counter(), set()
@@ -84,8 +93,30 @@ def read_page(html: str) -> Page:
     if article and (article in headed or sizes[article] >= _MIN_ARTICLE_SHARE * sizes.total()):
         inside = (block for block in blocks if block.place.article == article)
         return Page([block.text for block in inside if block.link_share < 1 or block.place.block != "li"], True)
-    inside = [block for block in blocks if block.place.in_main] or blocks
-    return Page([b.text for b in inside if b.link_share <= _MAX_LINK_SHARE or b.place.block == "h1"], False)
+    inside = [block for block in blocks if block.place.in_main] or _around_headline(blocks)
+    return Page([block.text for block in inside if _is_prose(block)], False)
+
+
+def _is_prose(block: _Block) -> bool:
+    return block.link_share <= _MAX_LINK_SHARE or block.place.block == "h1"
+
+
+def _around_headline(blocks: list[_Block]) -> list[_Block]:
+    """The blocks of the smallest element that holds the page's only headline and most of its prose."""
+    headlines = [number for number, block in enumerate(blocks) if block.place.block == "h1"]
+    if len(headlines) != 1:
+        return blocks
+    before = [0, *accumulate(len(block.text) * _is_prose(block) for block in blocks)]
+    borders = [0, *(block.common for block in blocks[1:]), 0]
+    start, stop = headlines[0], headlines[0] + 1
+    while depth := max(borders[start], borders[stop]):
+        while borders[start] >= depth:
+            start -= 1
+        while borders[stop] >= depth:
+            stop += 1
+        if before[stop] - before[start] > _MIN_HEADLINE_SHARE * before[-1]:
+            break
+    return blocks[start:stop]
 
 
 class _BlockParser(HTMLParser):
@@ -95,10 +126,11 @@ class _BlockParser(HTMLParser):
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._link_length = 0
+        self._common = 1
         self._blocks: list[_Block] = []
 
     def parse(self, html: str) -> list[_Block]:
-        self.feed(html)
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
         # What is left of a page that ends inside a tag or a comment is not text.
         if not _MARKUP_START.match(self.rawdata):
             self.close()
@@ -124,6 +156,7 @@ class _BlockParser(HTMLParser):
         while self._open_tags[tag]:
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
+            self._common = min(self._common, len(self._open))
             if closed == tag:
                 break
 
@@ -137,7 +170,8 @@ class _BlockParser(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._blocks.append(_Block(text, self._link_length / len(text), self._open[-1]))
+                self._blocks.append(_Block(text, self._link_length / len(text), self._open[-1], self._common))
+                self._common = len(self._open)
             self._pieces, self._link_length = [], 0
 
     def _child(self, parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:

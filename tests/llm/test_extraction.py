@@ -17,6 +17,11 @@ from tests.llm.corpora import frame, load, prose
 
 NOTICE = "We use small files to remember you, and by staying here you agree to that."
 ADVERTS = ["Fly to the coast for less this very summer", "Nine tricks that no gardener should ever miss"]
+MARKUP_SOUP = [
+    *(f"<{end}{tag}>" for tag in "p li td h1 div article main form script b br svg/".split() for end in ("", "/")),
+    *"< > <! <![ ]]> <!-- --> <? <a class href= ' & &#xD800; &#0; text".split(),
+    "&#" + "9" * 5000 + ";",
+]
 
 
 def paragraphs(text):
@@ -40,6 +45,9 @@ def unmarked_page(text, number):
         ("<p>no</p><article><header><h1>Title</h1></header><p>yes<article>no</article></article>", ["Title", "yes"]),
         ('<div id="userComments"><article><h1>no</h1></article></div><p>yes', ["yes"]),
         ('<div class="has-sidebar"><p class="cookie-notice">no<p>yes<p hidden>no<p style="display: none">no', ["yes"]),
+        ("<div>no</div><div><div><h1>Title</h1></div><p>the story</div><div><p>no</div>", ["Title", "the story"]),
+        ("<div><h1>Title</h1><p>by me</div><div>most of the story</div>", ["Title", "by me", "most of the story"]),
+        ('<article class="comments-open"><p>cut off <a href="/wher', ["cut off"]),
         ("<form><p>no</p><main><p>yes</p></main></form>", ["yes"]),
         ('<ul><li><a href="/">Home</a><li>an item with <a href="/">a link</a></ul>', ["an item with a link"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><![if odd]></b></div>d<![", ["a", "b", "c", "d"]),
@@ -94,3 +102,9 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
         text = "\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(rows(page_texts(spark, sample_dir)), expected)
+
+
+@settings(max_examples=500, deadline=None)
+@given(parts=st.lists(st.sampled_from(MARKUP_SOUP) | st.text(max_size=3)))
+def test_no_markup_is_too_broken_to_read(parts):
+    assert all(block == " ".join(block.split()) != "" for block in read_page("".join(parts)).blocks)
