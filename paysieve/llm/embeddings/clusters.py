@@ -13,6 +13,8 @@ import pyarrow as pa
 from paysieve.llm.arrays import from_lists
 
 _SETTLED_SHARE = 0.01
+_POINTS_PER_CENTROID = 8
+_BLOCK_ROWS = 1024
 
 
 def unit_vectors(lists: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -33,27 +35,36 @@ class Codebook:
     def __init__(self, sample: pa.ChunkedArray, clusters: int) -> None:
         vectors = max((vectors for _, vectors in unit_vectors(sample)), key=len, default=np.ones((1, 1)))
         self._length = vectors.shape[1]
-        self._side = min(math.ceil(math.sqrt(max(clusters, 1))), len(vectors))
+        self._side = max(1, min(math.ceil(math.sqrt(clusters)), len(vectors) // _POINTS_PER_CENTROID))
         self._centroids = [_k_means(half, self._side) for half in self._halves(vectors)]
 
     def nearest(self, lists: pa.Array, overlap: int) -> np.ndarray:
         """The numbers of each vector's ``overlap`` nearest clusters, or of all if there are fewer, ascending."""
         found = np.empty((len(lists), min(overlap, self._side**2)), np.int64)
         for rows, vectors in unit_vectors(lists):
-            scores = [half @ centroids.T for half, centroids in zip(self._halves(vectors), self._centroids)]
-            even, odd = (np.argsort(-score, axis=1)[:, :overlap] for score in scores)
-            sums = np.take_along_axis(scores[0], even, 1)[:, :, None] + np.take_along_axis(scores[1], odd, 1)[:, None]
-            numbers = (even[:, :, None] * self._side + odd[:, None]).reshape(len(rows), -1)
-            best = np.argsort(-sums.reshape(len(rows), -1), axis=1)[:, :overlap]
-            found[rows] = np.sort(np.take_along_axis(numbers, best, 1), axis=1)
+            for first in range(0, len(rows), _BLOCK_ROWS):
+                block = slice(first, first + _BLOCK_ROWS)
+                found[rows[block]] = self._nearest_in_block(vectors[block], overlap)
         return found
 
+    def _nearest_in_block(self, vectors: np.ndarray, overlap: int) -> np.ndarray:
+        """The best pairs of centroids are among the pairs of each half's best ones."""
+        scores = [half @ centroids.T for half, centroids in zip(self._halves(vectors), self._centroids)]
+        even, odd = (_best(score, overlap) for score in scores)
+        sums = np.take_along_axis(scores[0], even, 1)[:, :, None] + np.take_along_axis(scores[1], odd, 1)[:, None]
+        numbers = (even[:, :, None] * self._side + odd[:, None]).reshape(len(vectors), -1)
+        return np.sort(np.take_along_axis(numbers, _best(sums.reshape(len(vectors), -1), overlap), 1), axis=1)
+
     def _halves(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Vectors of another length than the sample's are cut or padded for this purpose."""
         fitted = np.pad(vectors, [(0, 0), (0, max(0, self._length - vectors.shape[1]))])[:, : self._length]
         return [np.ascontiguousarray(fitted[:, start::2], np.float32) for start in (0, 1)]
 
 
+def _best(scores: np.ndarray, count: int) -> np.ndarray:
+    return np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count]
+
+
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means, until hardly any point would gain by moving."""
     centroids, owners = points[:count].astype(np.float64), np.zeros(len(points), np.int64)

@@ -48,10 +48,10 @@ def search_shards(
 
     routed = materialize(map_column(points, "clusters", F.col("vector"), assign, "clusters array<long>"))
     pieces = F.ceil(F.count("*") / settings.shard_size).alias("pieces")
-    large = SideTable(routed.select(F.explode("clusters").alias("cluster")).groupBy("cluster").agg(pieces))
+    sizes = SideTable(routed.select(F.explode("clusters").alias("cluster")).groupBy("cluster").agg(pieces))
 
     def place(vectors: DataFrame) -> DataFrame:
-        placed = large.attach(vectors.withColumn("cluster", F.explode("clusters")), cluster=F.col("cluster"))
+        placed = sizes.attach(vectors.withColumn("cluster", F.explode("clusters")), cluster=F.col("cluster"))
         return placed.withColumns({"length": F.size("vector"), "piece": F.pmod(F.hash("fingerprint"), "pieces")})
 
     build = partial(_build, settings=settings)
