@@ -15,7 +15,9 @@ from paysieve.llm.extraction.repeats import Repeats
 from paysieve.llm.side_tables import SideTable
 from paysieve.llm.workers import map_groups, map_texts
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 8 << 20
+# So many pages show a template's share to within a few percent.
+SHARD_PAGES = 256
 
 
 class Boilerplate(NamedTuple):
@@ -39,15 +41,16 @@ def extract_main_text(
     """Each page's ``page_id``, ``url`` and main ``text``: the blocks of its ``html`` that remain, one to a line.
 
     Markup that declares itself a menu, advert, comment and so on is left out first. A suffix array over the pages of
-    a host then finds the boilerplate that is not declared. A host with more than ``shard_bytes`` of HTML is dealt at
-    random into shards of that size, in each of which a template has the same share as in the whole host.
+    a host then finds the boilerplate that is not declared. A large host is dealt at random into shards of about
+    ``SHARD_PAGES`` pages, or fewer if they exceed ``shard_bytes``. In each a template has its share of the host.
 
     Pages with the same text count once. A page that would lose all of its text, or most of its article, is a near
     copy of others and keeps it. Null or empty HTML gives empty text, pages whose URL is null or has no host form one
     host, repeated rows are answered as often as they come, and other columns are ignored.
     """
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
-    sizes = hosted.groupBy("host").agg(F.ceil(F.sum(_row_bytes()) / shard_bytes).alias("shards"))
+    room = F.greatest(F.octet_length("html") / shard_bytes, F.lit(1 / SHARD_PAGES))
+    sizes = hosted.groupBy("host").agg(F.ceil(F.sum(room)).alias("shards"))
     parsed = map_texts(hosted, "html", _read_pages, "text string, declared boolean")
     shard = F.pmod(F.xxhash64("page_id", "url", "text"), F.coalesce("shards", F.lit(1)))
     sharded = SideTable(sizes.where("shards > 1")).attach(parsed, host=F.col("host")).withColumn("shard", shard)
@@ -61,11 +64,6 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(host), F.lit(""))
 
 
-def _row_bytes() -> Column:
-    """What a page takes in a task. Empty pages take something too, so that many of them still split their host."""
-    return F.octet_length(F.concat_ws("", "url", "html")).cast("long") + 64
-
-
 def _read_pages(html: pa.Array) -> list[pa.Array]:
     pages = [read_page(page) for page in html.to_pylist()]
     return [pa.array(["\n".join(page.blocks) for page in pages]), pa.array([page.declared for page in pages])]
