@@ -5,6 +5,7 @@ A shingle is known by a 48-bit hash. Its *rarity* is the binary logarithm of the
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,12 @@ HASH_BITS = 48
 
 _OWNER_BITS = 64 - HASH_BITS
 # The shingles of so much text are counted in one task.
-_BUCKET_BYTES = 16 << 20
+_BUCKET_BYTES = 8 << 20
 # A shingle that so many texts of a sample of this size hold is common. It is known to be shared and never counted.
 _SAMPLE_BYTES = 16 << 20
 _COMMON_FROM = 4
 _MAX_COMMON = 1 << 20
+_LOOKUPS_AT_ONCE = 1 << 16
 
 # Texts travel in blocks, and a *posting* is a shingle's hash followed by its text's number in the block. A block
 # sends each bucket its postings there, and gets the shared ones back with their rarities. Its one message that lists
@@ -42,6 +44,22 @@ _ANSWERS = pa.schema(
 _QUESTIONS = _ANSWERS.append(pa.field("bucket", pa.int64()))
 
 
+class _Shingles(NamedTuple):
+    """Some shingles' ``hashes``, sorted, and their ``rarities``."""
+
+    hashes: np.ndarray
+    rarities: np.ndarray
+
+    def find(self, postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which postings are of one of these shingles, and the rarities of those that are."""
+        rarities = np.zeros(len(postings), np.uint8)
+        for start in range(0, len(postings) if len(self.hashes) else 0, _LOOKUPS_AT_ONCE):
+            wanted = _hashes(postings[start : start + _LOOKUPS_AT_ONCE])
+            places = np.searchsorted(self.hashes[:-1], wanted)
+            rarities[start : start + _LOOKUPS_AT_ONCE] = self.rarities[places] * (self.hashes[places] == wanted)
+        return rarities > 0, rarities[rarities > 0]
+
+
 def shared_shingles(texts: DataFrame, text_bytes: int, width: int) -> DataFrame:
     """Each text's ``fingerprint`` with the ``size`` of its set and the sorted ``keys`` of the shared part.
 
@@ -54,7 +72,7 @@ def shared_shingles(texts: DataFrame, text_bytes: int, width: int) -> DataFrame:
 
     def ask(batches: Batches) -> Batches:
         for block in _blocks(batches):
-            yield from _questions(block, width, buckets, *common.value)
+            yield from _questions(block, width, buckets, common.value)
 
     # Sorting makes a task that is run again form the same blocks.
     questions = map_batches(texts.sortWithinPartitions("fingerprint"), ask, from_arrow_schema(_QUESTIONS))
@@ -84,8 +102,7 @@ def shingle_postings(texts: pa.Array, width: int) -> np.ndarray:
     return postings[arrays.equal_runs(postings)[:-1]]
 
 
-def _common_shingles(texts: DataFrame, text_bytes: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the common shingles, closed by one that is above all hashes, and their rarities."""
+def _common_shingles(texts: DataFrame, text_bytes: int, width: int) -> _Shingles:
     stride = max(1, math.ceil(text_bytes / _SAMPLE_BYTES))
 
     def list_hashes(batches: Batches) -> Batches:
@@ -95,7 +112,7 @@ def _common_shingles(texts: DataFrame, text_bytes: int, width: int) -> tuple[np.
     sampled = map_batches(texts.where(F.xxhash64("text") % stride == 0), list_hashes, "hash long")
     counts = sampled.groupBy("hash").count()
     common = counts.where(F.col("count") >= _COMMON_FROM).limit(_MAX_COMMON).toArrow().sort_by("hash")
-    return np.append(common["hash"].to_numpy(), 1 << HASH_BITS), _rarities(common["count"].to_numpy() * stride)
+    return _Shingles(common["hash"].to_numpy(), _rarities(common["count"].to_numpy() * stride))
 
 
 def _blocks(batches: Batches) -> Batches:
@@ -109,17 +126,16 @@ def _blocks(batches: Batches) -> Batches:
             yield distinct.slice(start, 1 << _OWNER_BITS)
 
 
-def _questions(block: pa.RecordBatch, width: int, buckets: int, common: np.ndarray, rarities: np.ndarray) -> Batches:
+def _questions(block: pa.RecordBatch, width: int, buckets: int, common: _Shingles) -> Batches:
     name = xxhash.xxh3_128_digest(arrays.from_binaries(block["fingerprint"])[1])
     postings = shingle_postings(block["text"], width)
-    places = np.searchsorted(common, _hashes(postings))
-    is_common = common[places] == _hashes(postings)
+    is_common, rarities = common.find(postings)
     yield _messages(
         _QUESTIONS,
         bucket=[int.from_bytes(name) % buckets],
         block=[name],
         postings=[postings[is_common].tobytes()],
-        rarities=[rarities[places[is_common]].tobytes()],
+        rarities=[rarities.tobytes()],
         fingerprints=arrays.as_lists([0, len(block)], block["fingerprint"]),
         sizes=[np.bincount(_owners(postings), minlength=len(block))],
     )
@@ -132,22 +148,19 @@ def _questions(block: pa.RecordBatch, width: int, buckets: int, common: np.ndarr
 def _answer(bucket: pa.Table) -> pa.Table:
     """Tell each block which of its postings in this bucket have a hash that another text has too."""
     bucket = bucket.select(_ANSWERS.names).cast(_ANSWERS)
-    asked = bucket.filter(bucket["sizes"].is_null())
+    asked, passing = bucket.filter(bucket["sizes"].is_null()), bucket.filter(bucket["sizes"].is_valid())
     offsets, postings = _unpacked(asked["postings"], np.uint64)
-    order = np.argsort(postings)
-    holders = np.diff(arrays.equal_runs(_hashes(postings[order])))
-    rarities = np.empty(len(postings), np.uint8)
-    rarities[order] = np.repeat(_rarities(holders), holders)
-
-    shared = rarities > 0
-    found = arrays.offsets_of(arrays.run_sums(shared, offsets))
+    ordered = np.sort(postings)
+    ordered >>= _OWNER_BITS
+    repeated, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+    shared, rarities = _Shingles(repeated.view(np.int64), _rarities(repeats + 1)).find(postings)
+    found = np.searchsorted(np.flatnonzero(shared), offsets)
     answers = _messages(
         _ANSWERS,
         block=asked["block"].combine_chunks(),
         postings=_packed(found, postings[shared]),
-        rarities=_packed(found, rarities[shared]),
+        rarities=_packed(found, rarities),
     )
-    passing = bucket.filter(bucket["sizes"].is_valid())
     return pa.Table.from_batches([answers.filter(np.diff(found) > 0), *passing.to_batches()])
 
 

@@ -13,7 +13,7 @@ import ahocorasick
 
 # Byte-level symbols lie below this code point. Adding it marks the symbol that ends a word.
 _WORD_END = 0x1000
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 15
 
 
 class BacktrackingEncoder:

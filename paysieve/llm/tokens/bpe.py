@@ -16,7 +16,7 @@ from paysieve.llm.tokens.backtracking import BacktrackingEncoder
 from paysieve.llm.tokens.vocabulary import TextEncoder, share_definition
 from paysieve.llm.workers import map_column, map_texts
 
-_REMEMBERED_PIECES = 1 << 17
+_REMEMBERED_PIECES = 1 << 14
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | None = None, *, text: str = "text") -> DataFrame:
