@@ -11,9 +11,10 @@ from paysieve.plans.faults import injection
 from paysieve.plans.faults.injection import Fault
 from paysieve.plans.faults.repairs import move_after_signup
 from paysieve.plans.inputs import Inputs
+from paysieve.runtime.parallel import run_all
 from paysieve.runtime.workspace import materialize, output_folder
-from paysieve.schemas import APP_EVENTS, TRANSACTIONS, Entity
-from paysieve.sources.csv_files import write_delivery
+from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS, Entity
+from paysieve.sources.csv_files import write_csv
 from paysieve.sources.tables import write_table
 
 _CLEANERS = {TRANSACTIONS.name: cleaning.clean_payments, APP_EVENTS.name: cleaning.clean_events}
@@ -74,9 +75,19 @@ def export_faulty_dataset(
     inputs = Inputs(spark, data_dir)
     output = output_folder(spark, output)
     id_prefix = injection.unused_id_prefix(inputs.users)
-    payments = materialize(corrupt_payments(inputs.transactions, inputs.users, id_prefix, seed))
     events = injection.orphan_event_users(id_prefix, seed).apply(inputs.events)
-    write_delivery(output, inputs.users, payments.select(*TRANSACTIONS.columns), events)
+
+    def export_payments() -> DataFrame:
+        stored = materialize(corrupt_payments(inputs.transactions, inputs.users, id_prefix, seed))
+        write_csv(stored.select(*TRANSACTIONS.columns), f"{output}/{TRANSACTIONS.name}")
+        return stored
+
+    payments, *_ = run_all(
+        spark,
+        export_payments,
+        lambda: write_csv(inputs.users, f"{output}/{USERS.name}"),
+        lambda: write_csv(events, f"{output}/{APP_EVENTS.name}"),
+    )
     originals = ("transaction_id", "created_ts", "sender_user_id", "receiver_user_id", "amount")
     return payments.select(
         *(F.col("original")[name].alias(name) for name in originals),

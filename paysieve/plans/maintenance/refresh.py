@@ -23,7 +23,7 @@ from paysieve.sources.tables import write_table
 FEEDS = ("user_feed", "transaction_feed", "event_feed")
 
 _START = "start"
-_BEGUN, _DONE = "_BEGUN", "_DONE"
+_BEGUN, _DONE, _IN_GOLD = "_BEGUN", "_DONE", "_IN_GOLD"
 _ORIGIN = {"delivery_id": COUNT, "arrived_ts": INSTANT, "delivered_in": TEXT}
 # All that cleaning asks of a user row.
 _STANDING = ("user_id", "signup_ts", "is_deleted", "deleted_ts")
@@ -43,14 +43,14 @@ class Layers:
         self.silver_events = maintained.silver_events_table(spark, output)
 
     @property
-    def done(self) -> list[str]:
-        """The labels of the batches that have reached gold."""
-        return files.folders_holding(self.spark, f"{self.output}/refreshed", _DONE)
+    def done(self) -> set[str]:
+        """The labels of the batches that are complete in bronze and silver."""
+        return self._marked(_DONE)
 
     @property
     def unfinished(self) -> set[str]:
         """The label of the batch in which an earlier run stopped, if one did."""
-        return {*files.folders_holding(self.spark, f"{self.output}/refreshed", _BEGUN)} - {*self.done}
+        return self._marked(_BEGUN) - self.done
 
     def create(self, users: DataFrame, transactions: DataFrame, events: DataFrame) -> None:
         """Store the layers as they are before any delivery."""
@@ -68,11 +68,11 @@ class Layers:
             lambda: self.silver_payments.create(_silver_payments(self.winners.read(), clean)),
             lambda: self.silver_events.create(cleaning.silver_event_rows(self.events.read(), clean)),
         )
-        self._finish(_START)
+        self._mark(_START, _DONE)
 
     def apply(self, label: str, period: Column, changes: DataFrame, payments: DataFrame, events: DataFrame) -> None:
         """Take in the deliveries of the feeds whose ``arrived_ts`` meets the condition ``period``."""
-        files.touch(self.spark, f"{self.output}/refreshed/{label}/{_BEGUN}")
+        self._mark(label, _BEGUN)
         changes, payments = changes.where(period), payments.where(period)
         run_all(
             self.spark,
@@ -92,7 +92,15 @@ class Layers:
             )
             # The users go last: until they are stored, a retry finds the same accounts to have shifted.
             self.silver_users.merge(label, named, replacing=changes)
-        self._finish(label)
+        self._mark(label, _DONE)
+
+    def update_gold(self) -> None:
+        """Compute gold from the stored silver, unless it already reflects every batch."""
+        if pending := self.done - self._marked(_IN_GOLD):
+            tables = gold.gold_tables(self.silver_payments.read(), self.silver_events.read())
+            run_together(self.spark, lambda name: write_table(tables[name], self.output, name), tables)
+            for label in pending:
+                self._mark(label, _IN_GOLD)
 
     def figures(self) -> DataFrame:
         """The silver row counts and the gold metrics, as rows of ``layer``, ``item`` and ``value``."""
@@ -116,10 +124,11 @@ class Layers:
         clean = cleaning.silver_event_rows(earlier.unionByName(self.events.read_batch(label)), users)
         self.silver_events.merge(label, clean, replacing=earlier.select(*self.silver_events.keys).distinct())
 
-    def _finish(self, label: str) -> None:
-        tables = gold.gold_tables(self.silver_payments.read(), self.silver_events.read())
-        run_together(self.spark, lambda name: write_table(tables[name], self.output, name), tables)
-        files.touch(self.spark, f"{self.output}/refreshed/{label}/{_DONE}")
+    def _mark(self, label: str, marker: str) -> None:
+        files.touch(self.spark, f"{self.output}/refreshed/{label}/{marker}")
+
+    def _marked(self, marker: str) -> set[str]:
+        return set(files.folders_holding(self.spark, f"{self.output}/refreshed", marker))
 
 
 def daily_refresh_run(
@@ -128,8 +137,8 @@ def daily_refresh_run(
     """Apply the three feeds to stored bronze, silver and gold, and return the figures of the final state.
 
     The layers start from the bronze tables. All that arrived before ``daily_from`` is one batch, and each later UTC
-    day another. A late, moved or deleted account also corrects its earlier payments and events. Running again with
-    the same ``output`` resumes after a stop and takes in what has arrived since.
+    day another. A late, moved or deleted account also corrects its earlier payments and events. Gold follows once
+    the backlog is worked off. Running again with the same ``output`` resumes after a stop and takes in what is new.
     """
     inputs = Inputs(spark, data_dir)
     layers = Layers(spark, output_folder(spark, output))
@@ -138,12 +147,13 @@ def daily_refresh_run(
     feeds = [inputs.table(name) for name in FEEDS]
     arrived, eve = F.col("arrived_ts"), start_of_day(daily_from) - DAY
     arrivals = stack(feed.select(F.greatest(arrived, F.lit(eve)).alias("arrived_ts")) for feed in feeds)
-    backlog = find_backlog(arrivals, {*layers.done, *layers.unfinished})
+    backlog = find_backlog(arrivals, layers.done | layers.unfinished)
     # A stopped batch is finished under its own label first, even if its day has grown since and comes again.
     for label in [*layers.unfinished, *(backlog.labels if backlog else ())]:
         start = start_of_day(day_of(label))
         begun = arrived >= F.lit(start) if start > eve else F.lit(True)
         layers.apply(label, begun & (arrived < F.lit(start + DAY)), *feeds)
+    layers.update_gold()
     return layers.figures()
 
 

@@ -13,6 +13,7 @@ from paysieve.operators.frames import stack
 from paysieve.operators.measures import active_users_at_midnight, daily_active_users, sender_totals, volume_by
 from paysieve.plans.inputs import Inputs
 from paysieve.plans.medallion import silver
+from paysieve.runtime.parallel import run_all
 from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS, Entity
 from paysieve.sources.catalog import publish
 from paysieve.sources.tables import read_table
@@ -108,9 +109,14 @@ def metrics_revalidated(spark: SparkSession, data_dir: str, *, output: str | Non
                 return place.table(entity.silver)
         return store(spark, data_dir, output=output) if output else derive()
 
+    users = clean_users(read_silver(USERS, silver.silver_users, lambda: inputs.clean_users), keep_unknown_flags=True)
+
     # The second cleaning restores the copies of a row, so silver that is not stored need not spell them out.
-    accounts = read_silver(USERS, silver.silver_users, lambda: inputs.clean_users)
-    payments = read_silver(TRANSACTIONS, silver.silver_transactions, lambda: inputs.clean_payments)
-    events = read_silver(APP_EVENTS, silver.silver_app_events, lambda: inputs.clean_events)
-    users = clean_users(accounts, keep_unknown_flags=True)
-    return all_metrics(counted_payments(payments, users), clean_events(events, users))
+    def payments() -> DataFrame:
+        stored = read_silver(TRANSACTIONS, silver.silver_transactions, lambda: inputs.clean_payments)
+        return counted_payments(stored, users)
+
+    def events() -> DataFrame:
+        return clean_events(read_silver(APP_EVENTS, silver.silver_app_events, lambda: inputs.clean_events), users)
+
+    return all_metrics(*run_all(spark, payments, events))

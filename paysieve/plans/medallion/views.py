@@ -4,6 +4,7 @@ A catalog can keep a view only as SQL text, so the rules are stated a second tim
 ``view_definitions``. Tests hold the views to the same rows as the DataFrame jobs.
 """
 
+from functools import partial
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from paysieve.functions.rules import MAX_AMOUNT
 from paysieve.operators.frames import stack
 from paysieve.plans.medallion import gold
+from paysieve.runtime.parallel import run_all, run_together
 from paysieve.runtime.session import configure
-from paysieve.schemas import ENTITIES
+from paysieve.schemas import APP_EVENTS, ENTITIES, TRANSACTIONS, USERS, Entity
 from paysieve.sources.catalog import Namespace
 from paysieve.sources.tables import table_path
 
@@ -29,18 +31,28 @@ def publish_layer_views(spark: SparkSession, data_dir: str, *, namespace: str =
     columns and the row count found by reading it.
     """
     target = Namespace(configure(spark), namespace)
-    for entity in ENTITIES:
+
+    def register(entity: Entity) -> None:
         target.follow_files(entity.bronze, table_path(data_dir, entity.bronze), entity.schema)
-    for name in SILVER_VIEWS + GOLD_VIEWS:
+
+    def define(name: str) -> None:
         target.create_view(name, _definition(name, namespace))
-    for name in GOLD_VIEWS:
+
+    def describe(name: str) -> DataFrame:
+        return _describe(target.read(name), name, qualified=True)
+
+    def expose(name: str) -> DataFrame:
         # A session view left by an earlier gold job would hide the new one.
         spark.catalog.dropTempView(name)
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {target.qualify(name)}")
-    return stack(
-        [_describe(target.read(name), name, qualified=True) for name in SILVER_VIEWS + GOLD_VIEWS]
-        + [_describe(spark.table(name), name, qualified=False) for name in GOLD_VIEWS]
-    )
+        return _describe(spark.table(name), name, qualified=False)
+
+    # Resolving a view lists the bronze files, so views that do not build on each other are dealt with together.
+    run_together(spark, register, ENTITIES)
+    for names in ([USERS.silver], [TRANSACTIONS.silver, APP_EVENTS.silver], GOLD_VIEWS):
+        run_together(spark, define, names)
+    readings = [partial(describe, name) for name in SILVER_VIEWS + GOLD_VIEWS]
+    return stack(run_all(spark, *readings, *(partial(expose, name) for name in GOLD_VIEWS)))
 
 
 def _definition(name: str, namespace: str) -> str:

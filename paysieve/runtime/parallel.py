@@ -19,6 +19,6 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
     return [outcome.result() for outcome in outcomes]
 
 
-def run_all(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """:func:`run_together` for different actions."""
-    run_together(spark, lambda action: action(), actions)
+    return run_together(spark, lambda action: action(), actions)
