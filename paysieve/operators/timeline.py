@@ -97,7 +97,9 @@ def each_day(start_ts: Column | str, end_ts: Column | str) -> Column:
 
 def on_days_of(rows: DataFrame) -> Column:
     """Whether ``day`` is one that ``rows`` have. Their days are listed now, so that a scan can skip all others."""
-    return F.col("day").isin([row.day for row in rows.select("day").distinct().collect()])
+    # As numbers, since Python has no date for the day after a placeholder time in the year 9999.
+    days = rows.select(F.unix_date("day")).distinct().collect()
+    return F.col("day").isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
 
 
 def _with_nearest(

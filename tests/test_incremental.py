@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -305,3 +306,10 @@ def test_the_daily_refresh_corrects_history_across_a_stop_and_a_day_that_grows(s
     written = stored_files(output)
     daily_refresh_run(spark, data_dir, output=output)
     assert stored_files(output) == written
+
+
+def test_a_placeholder_time_at_the_end_of_the_calendar_is_an_ordinary_time(spark, data_dir):
+    feed = delivered(("02-01", event("e1", datetime(9999, 12, 31, 23, 59, 59), kind="p2p_confirm")))
+    write_tables(data_dir, bronze_users=[user("u1")], event_feed=feed, transaction_feed=[])
+    assert rows(stream_unpaid_confirmations(spark, data_dir), "event_id") == [("e1",)]
+    assert rows(stream_user_sessions(spark, data_dir), "event_count") == [(1,)]
