@@ -1,11 +1,11 @@
-"""Bytes in their contexts, and the hashed table that counts the bits seen in each context.
+"""Bytes in their contexts, and the counts of the bits seen in each hashed context.
 
-An *event* is a byte with all that the model may know about what precedes it, packed into 63 bits: the byte itself,
+An *event* is a byte with all that the model may know about what precedes it, packed into 48 bits: the byte itself,
 then the four bytes before it, then a hash of the word so far. Texts repeat their events a lot, so counting, training
-and scoring all deal with each distinct event once.
+and pricing all deal with each distinct event once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +14,21 @@ import pyarrow.compute as pc
 from paysieve.llm import arrays
 
 ORDER = 4
-# The bits of an event that each predictor sees: no byte, the last one to four bytes, and the word with its last byte.
-CONTEXT_MASKS = (0, 0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0x7FFFFF000000FF00)
-# The table is cut into so many stripes, each filled by one task. It is a prime, as a context's stripe is a remainder.
-STRIPES = 251
+EVENT_BITS = 48
+# The bits of an event that each predictor sees. The short contexts are no byte, the last one and the last two.
+SHORT_CONTEXTS = (0, 0xFF00, 0xFFFF00)
+# The long ones are the last three bytes, the last four, and those with the word. Each includes the one before it.
+LONG_CONTEXTS = (0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFFFFFF00)
 
 _PIECE_BYTES = 1 << 17
 _HISTORY_BITS = 8 * (ORDER + 1)
+_WORD_BITS = EVENT_BITS - _HISTORY_BITS
 # A word is told by its bytes up to this length, and from there on by its length alone.
 _SPELLED_BYTES = 7
 _LONGEST_WORD = 31
 _SHIFTS = np.arange(7, -1, -1)
-_GOLDEN_RATIO = np.uint32(0x9E3779B1)
-# For the first bits of a byte behind a 1: the first half if it is complete, and the bits of the open half behind a 1.
-_PREFIXES = [f"{prefix:b}" for prefix in range(256)]
-_FIRST_HALF = np.array([int(bits[:5], 2) if len(bits) > 4 else 0 for bits in _PREFIXES], np.uint32)
-_WITHIN_HALF = np.array([int(f"1{bits[5:]}" if len(bits) > 4 else bits, 2) for bits in _PREFIXES], np.uint32)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_CONTEXT_HASH_BITS = 54
 
 
 def events_in_pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -50,7 +49,7 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     word_ends = np.flatnonzero((data == ord(" ")) | (data == ord("\n"))) + 1
     depth = np.minimum(arrays.places_of(np.append(0, word_ends)), _LONGEST_WORD)
     spelled = np.array([(1 << 8 * (n + 1)) - 256 if n <= _SPELLED_BYTES else 0 for n in range(_LONGEST_WORD + 1)], "u8")
-    words = (windows & spelled[depth] | depth.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) >> _HISTORY_BITS + 1
+    words = (windows & spelled[depth] | depth.view(np.uint64)) * _GOLDEN_RATIO >> 64 - _WORD_BITS
     for known in range(ORDER):
         early = (offsets[:-1] + known)[np.diff(offsets) > known]
         windows[early] &= (1 << 8 * (known + 1)) - 1
@@ -63,15 +62,30 @@ def bits_of(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return marked & 1, marked >> 1
 
 
-def contexts_of(events: np.ndarray) -> np.ndarray:
-    """Each event's context for each predictor. The predictor's number stands where the byte was."""
-    return events[:, None] & np.array(CONTEXT_MASKS) | np.arange(len(CONTEXT_MASKS))
+class BitCounts:
+    """What the predictors with the given context ``masks`` know, after seeing ``events`` so many ``times`` each.
 
-
-def slots_of(contexts: np.ndarray, prefixes: np.ndarray, slot_bits: int) -> np.ndarray:
-    """The slot in its stripe of a context that is followed by the first bits of a byte.
-
-    The slots for each half of the byte lie next to each other, so that reading them costs one access to memory.
+    A byte is filed behind the hash of its context. In that order the bytes that begin with the same bits lie next to
+    each other, so any bit's count is a difference of two running totals.
     """
-    hashed = arrays.scramble(contexts.view(np.uint64)).astype(np.uint32)
-    return (hashed + _FIRST_HALF[prefixes]) * _GOLDEN_RATIO >> 32 - slot_bits ^ _WITHIN_HALF[prefixes]
+
+    def __init__(self, events: np.ndarray, times: np.ndarray, masks: Sequence[int]) -> None:
+        self._masks = np.array(masks)
+        keys = self._keys_of(events).ravel()
+        order = np.argsort(keys)
+        runs = arrays.equal_runs(keys[order])
+        self._keys = keys[order[runs[:-1]]]
+        self._totals = arrays.offsets_of(times[order // len(masks)])[runs]
+
+    def along(self, events: np.ndarray) -> np.ndarray:
+        """The zeros and the ones that were seen in place of each bit, with the shape (events, predictors, 8, 2)."""
+        keys, which = np.unique(self._keys_of(events), return_inverse=True)
+        widths = 1 << _SHIFTS[:, None]
+        bounds = (keys & -2 * widths) + np.arange(3)[:, None, None] * widths
+        counts = np.diff(self._totals[np.searchsorted(self._keys, bounds)], axis=0)
+        return np.ascontiguousarray(counts.T, np.float32)[which.reshape(len(events), -1)]
+
+    def _keys_of(self, events: np.ndarray) -> np.ndarray:
+        contexts = events[:, None] & self._masks | np.arange(len(self._masks))
+        hashes = arrays.scramble(contexts.view(np.uint64)) >> 64 - _CONTEXT_HASH_BITS
+        return hashes.view(np.int64) << 8 | events[:, None] & 0xFF

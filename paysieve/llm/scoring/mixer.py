@@ -5,15 +5,16 @@ the bit's position and by how much, and how one-sided, the predictor's evidence
 corrects the sum, by interpolating in a small table that is chosen by the bits of the byte so far.
 """
 
-from functools import cached_property
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from paysieve.llm.scoring.contexts import CONTEXT_MASKS, STRIPES, bits_of, contexts_of, slots_of
+from paysieve.llm.scoring.contexts import LONG_CONTEXTS, SHORT_CONTEXTS, BitCounts, bits_of
 
+_PREDICTORS = len(SHORT_CONTEXTS + LONG_CONTEXTS)
 _EVIDENCE_LEVELS = 18
-_GATES = (len(CONTEXT_MASKS), 8, _EVIDENCE_LEVELS, 2)
+_GATES = (_PREDICTORS, 8, _EVIDENCE_LEVELS, 2)
 _WEIGHTS = int(np.prod(_GATES))
 _KNOTS = 13
 _MAX_LOG_ODDS = 12
@@ -23,10 +24,8 @@ _PRIOR_COUNT = np.float32(0.4)
 _LEARNING_RATE = 0.05
 _UPDATES = 1024
 _MIN_BATCH = 16
-_SCORING_BATCH = 1 << 12
-_MEMO_BITS = 22
-_UNITS_PER_BIT = 1 << 14
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SCORING_BATCH = 1 << 11
+_LOOKUPS_AT_ONCE = 1 << 13
 
 
 class _Prediction(NamedTuple):
@@ -39,11 +38,10 @@ class _Prediction(NamedTuple):
 
 
 class Mixer:
-    """Predicts events from bit ``counts`` of shape (stripes, slots, 2), under fresh or given ``parameters``."""
+    """Predicts events from the ``counts`` of the short and the long contexts, under fresh or given ``parameters``."""
 
-    def __init__(self, counts: np.ndarray, parameters: np.ndarray | None = None) -> None:
+    def __init__(self, counts: Sequence[BitCounts], parameters: np.ndarray | None = None) -> None:
         self.counts = counts
-        self._slot_bits = counts.shape[1].bit_length() - 1
         self.parameters = initial_parameters() if parameters is None else parameters
 
     def learn(self, events: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -53,56 +51,44 @@ class Mixer:
         how much evidence each parameter has seen.
         """
         squares = np.zeros(PARAMETERS)
-        weights = weights / weights.mean()
-        size = max(_MIN_BATCH, len(events) // _UPDATES)
-        for start in range(0, len(events), size):
-            made = self._predict(events[start : start + size], leave_out=True)
-            errors = ((1 / (1 + np.exp(-made.log_odds)) - made.bits) * weights[start : start + size, None])[:, None]
+        shares = weights / weights.mean()
+        for batch, counts in self._batches(events, max(_MIN_BATCH, len(events) // _UPDATES)):
+            made = self._predict(events[batch], counts, leave_out=True)
+            errors = ((1 / (1 + np.exp(-made.log_odds)) - made.bits) * shares[batch, None])[:, None]
             parts = zip(made.used, made.factors)
             gradient = sum(np.bincount(used.ravel(), (errors * factor).ravel(), PARAMETERS) for used, factor in parts)
             squares += gradient**2
             self.parameters -= (_LEARNING_RATE * gradient / np.sqrt(squares + 1)).astype(np.float32)
-        return squares
+        return squares * weights.mean()
 
     def costs(self, events: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code each event.
-
-        Recent events are remembered. The top of an event's one-to-one hash picks an entry, which holds the rest of
-        the hash and, in the bits that this frees, the cost.
-        """
-        hashes = events.view(np.uint64) * _ODD_MULTIPLIER
-        places, tags = (hashes >> 64 - _MEMO_BITS).view(np.int64), hashes << _MEMO_BITS
-        units = self._memo[places] ^ tags
-        missed = np.flatnonzero((units == 0) | (units >= 1 << _MEMO_BITS))
-        new, which = np.unique(events[missed], return_inverse=True)
-        batches = np.split(new, range(_SCORING_BATCH, len(new), _SCORING_BATCH))
-        units[missed] = np.concatenate([self._cost_units(batch) for batch in batches])[which]
-        self._memo[places[missed]] = tags[missed] | units[missed]
-        return units / _UNITS_PER_BIT
-
-    @cached_property
-    def _memo(self) -> np.ndarray:
-        return np.zeros(1 << _MEMO_BITS, np.uint64)
-
-    def _cost_units(self, events: np.ndarray) -> np.ndarray:
-        made = self._predict(events)
-        against = np.where(made.bits, -made.log_odds, made.log_odds)
-        bits = np.log1p(np.exp(against)).sum(axis=1) / np.log(2)
-        return np.clip(np.rint(bits * _UNITS_PER_BIT), 1, (1 << _MEMO_BITS) - 1).astype(np.uint64)
-
-    def _predict(self, events: np.ndarray, leave_out: bool = False) -> _Prediction:
+        """The bits that it takes to code each event."""
+        costs = np.zeros(len(events))
+        for batch, counts in self._batches(events, _SCORING_BATCH):
+            made = self._predict(events[batch], counts)
+            against = np.where(made.bits, -made.log_odds, made.log_odds)
+            costs[batch] = np.log1p(np.exp(against)).sum(axis=1) / np.log(2)
+        return costs
+
+    def _batches(self, events: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """The events in slices of ``size``, each with its bit counts. Those are looked up for many slices at once."""
+        stride = size * max(1, _LOOKUPS_AT_ONCE // size)
+        for first in range(0, len(events), stride):
+            counts = np.hstack([table.along(events[first : first + stride]) for table in self.counts])
+            for start in range(0, len(counts), size):
+                yield slice(first + start, first + start + size), counts[start : start + size]
+
+    def _predict(self, events: np.ndarray, counts: np.ndarray, leave_out: bool = False) -> _Prediction:
         """Arrays run over events, predictors and bits."""
         bits, prefixes = bits_of(events)
-        contexts = contexts_of(events)[:, :, None]
-        slots = (contexts % STRIPES << self._slot_bits) + slots_of(contexts, prefixes[:, None], self._slot_bits)
-        counts = self.counts.reshape(-1, 2).take(slots, axis=0)
-        zeros, ones = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
+        zeros, ones = counts[..., 0], counts[..., 1]
         if leave_out:
             own = bits[:, None].astype(np.float32)
-            zeros, ones = np.maximum(zeros - (1 - own), 0), np.maximum(ones - own, 0)
+            zeros, ones = zeros - (1 - own), ones - own
         opinions = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
         weight_sets = np.arange(0, _WEIGHTS, 2 * _EVIDENCE_LEVELS, dtype=np.int32).reshape(_GATES[:2])
-        gates = weight_sets + 2 * np.frexp(zeros + ones)[1] + (zeros * ones == 0)
+        evidence = np.minimum(np.frexp(zeros + ones)[1], _EVIDENCE_LEVELS - 1)
+        gates = weight_sets + 2 * evidence + (zeros * ones == 0)
         mixed = np.clip((self.parameters.take(gates) * opinions).sum(axis=1), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
 
         position = (mixed + _MAX_LOG_ODDS) * ((_KNOTS - 1) / (2 * _MAX_LOG_ODDS))
@@ -115,4 +101,4 @@ class Mixer:
 
 def initial_parameters() -> np.ndarray:
     """Weights that average the predictors, and a map that corrects nothing."""
-    return np.where(np.arange(PARAMETERS) < _WEIGHTS, 1 / len(CONTEXT_MASKS), 0).astype(np.float32)
+    return np.where(np.arange(PARAMETERS) < _WEIGHTS, 1 / _PREDICTORS, 0).astype(np.float32)

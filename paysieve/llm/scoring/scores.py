@@ -1,23 +1,19 @@
 """Language-model scores of whole documents."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.arrays import run_sums
-from paysieve.llm.scoring.contexts import events_in_pieces
-from paysieve.llm.scoring.mixer import Mixer
-from paysieve.llm.scoring.training import MAX_TABLE_BYTES, train_context_model
-from paysieve.llm.scoring.unigrams import HEAD_BYTES, PARTIAL_SCORES, UnigramModel
+from paysieve.llm.scoring.training import PARTIAL_COSTS, SHARD_EVENTS, ContextModel
+from paysieve.llm.scoring.unigrams import PARTIAL_SCORES, UnigramModel
 from paysieve.llm.side_tables import releasing_shuffles
 from paysieve.llm.workers import map_texts
+from paysieve.runtime.workspace import materialize
+
+HEAD_BYTES = 32 << 20
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, *, max_table_bytes: int = MAX_TABLE_BYTES, head_bytes: int = HEAD_BYTES
+    docs: DataFrame, held_out: Column, *, head_bytes: int = HEAD_BYTES, shard_events: int = SHARD_EVENTS
 ) -> DataFrame:
     """Learn from all documents that are not ``held_out``, and score every ``doc_id`` by its whole ``text``.
 
@@ -26,27 +22,21 @@ def score_documents(
     ``train_tokens`` tokens and knows ``n_known`` of the text's ``n_tokens``. It spends nothing on spelling unknown
     words, so it flatters texts that have many. Both models ignore the case of A to Z and the kind of white space.
 
+    Both models are tables that grow with the corpus. Workers get the most used entries of each, up to ``head_bytes``,
+    and the others are joined, so that bound changes only the speed. Texts are never shuffled.
+
     A null or empty text is the end token alone. Rows for which ``held_out`` is null are learnt from, repeated rows
     count and are answered as often as they come, and other columns are ignored. With nothing to learn from, every
     byte costs eight bits.
     """
     marked = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    training = marked.where(~F.col("held_out"))
-    context = docs.sparkSession.sparkContext
     with releasing_shuffles(docs.sparkSession):
-        unigrams = UnigramModel(training, head_bytes)
-        mixer, head = map(context.broadcast, (train_context_model(training, max_table_bytes), unigrams.head))
-        schema = f"score double, bits_per_byte double, {PARTIAL_SCORES}"
-        partial = map_texts(marked, "text", lambda texts: _score(mixer.value, texts) + head.value.score(texts), schema)
-        scored = unigrams.complete(partial)
+        unigrams = UnigramModel(marked.where(~F.col("held_out")), head_bytes)
+        contexts = ContextModel(marked, head_bytes, shard_events)
+        words, events = (docs.sparkSession.sparkContext.broadcast(model.head) for model in (unigrams, contexts))
+        schema = f"{PARTIAL_SCORES}, {PARTIAL_COSTS}"
+        partial = map_texts(marked, "text", lambda texts: words.value.score(texts) + events.value.score(texts), schema)
+        rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+        scored = unigrams.complete(contexts.complete(rows))
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
-
-
-def _score(mixer: Mixer, texts: pa.Array) -> list[np.ndarray]:
-    pieces = [
-        (run_sums(mixer.costs(events), offsets, np.float64), np.diff(offsets))
-        for offsets, events in events_in_pieces(texts)
-    ]
-    bits, lengths = map(np.concatenate, zip(*pieces))
-    return [-bits * math.log10(2), bits / lengths]

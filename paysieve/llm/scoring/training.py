@@ -1,105 +1,156 @@
-"""Training the context-mixing model on all of a corpus."""
+"""Training the context-mixing model on all of a corpus, and pricing every event of that corpus with it.
+
+The counts of the long contexts grow with the corpus and are never gathered in one place. Events are dealt into shards
+by their last three bytes, which all long contexts include, so a shard holds the complete counts for its own events.
+Events are made distinct first: a frequent string adds to a count, not to a shard.
+"""
 
 import math
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm import arrays
-from paysieve.llm.scoring.contexts import CONTEXT_MASKS, STRIPES, bits_of, events_in_pieces, slots_of
+from paysieve.llm.scoring.contexts import EVENT_BITS, LONG_CONTEXTS, SHORT_CONTEXTS, BitCounts, events_in_pieces
+from paysieve.llm.scoring.lexicon import Lexicon
 from paysieve.llm.scoring.mixer import Mixer, initial_parameters
 from paysieve.llm.text import text_of
-from paysieve.llm.workers import Batches, combine_counts, map_batches, map_groups, slices, stream_groups
-from paysieve.runtime.workspace import materialize_measuring
+from paysieve.llm.workers import Batches, combine_counts, map_batches, map_groups, slices
+from paysieve.runtime.workspace import discard, materialize, materialize_measuring
+
+PARTIAL_COSTS = "n_bytes long, bits double, rare_events array<long>"
+SHARD_EVENTS = 1 << 17
+
+_ENTRY_BYTES = 24
+_SHARDS_PER_TASK = 16
+
+
+class EventHead(NamedTuple):
+    """The most frequent ``events``, and their ``costs`` in bits followed by a 0 that stands for all others."""
 
-MAX_TABLE_BYTES = 64 << 20
+    events: pd.Index
+    costs: np.ndarray
 
-_COUNT = np.dtype("<u2")
-_SLOTS_PER_EVENT = 32
-_MIN_SLOTS = 256
-_EVENTS_PER_LEARNER = 1 << 17
-_MAX_VISITS = 1 << 16
+    def score(self, texts: pa.Array) -> list:
+        """The ``PARTIAL_COSTS`` of texts: what the head knows, and the events that are left to look up."""
+        pieces = []
+        for offsets, events in events_in_pieces(texts):
+            places = self.events.get_indexer(events)
+            bits, rare = arrays.run_sums(self.costs[places], offsets, np.float64), np.flatnonzero(places < 0)
+            pieces.append((np.diff(offsets), bits, np.diff(np.searchsorted(rare, offsets)), events[rare]))
+        n_bytes, bits, n_rare, rare_events = map(np.concatenate, zip(*pieces))
+        return [n_bytes, bits, arrays.as_lists(arrays.offsets_of(n_rare), rare_events)]
 
 
-def train_context_model(docs: DataFrame, max_table_bytes: int = MAX_TABLE_BYTES) -> Mixer:
-    """Count every byte of every ``text`` in its contexts, then fit the mixer online to all of them.
+class ContextModel:
+    """Learns from every byte of the ``docs`` that are not ``held_out``, and prices the events of every ``text``.
 
-    The table grows with the number of distinct events up to ``max_table_bytes``. Beyond that more contexts share a
-    slot, as in any hashed model. The model does not depend on how the documents are ordered or partitioned.
+    The mixer's ``parameters`` depend neither on the held-out texts nor on how documents are ordered or partitioned.
+    A task holds about ``shard_events`` distinct events at a time, however large the corpus is.
     """
-    partial_counts = map_batches(docs.select(text_of("text").alias("text")), _count_events, "event long, count long")
-    merged = partial_counts.groupBy("event").agg(F.sum("count").alias("count"))
-    events, (distinct, total) = materialize_measuring(merged, F.array(F.count("*"), F.sum("count")))
-    affordable = max_table_bytes // (STRIPES * 2 * _COUNT.itemsize)
-    slot_bits = max(min(2 * distinct * _SLOTS_PER_EVENT // STRIPES, affordable), _MIN_SLOTS).bit_length() - 1
-    counts = _count_bits(events, slot_bits)
-    return Mixer(counts, _fit_mixer(events, distinct, total, counts) if distinct else None)
+
+    def __init__(self, docs: DataFrame, head_bytes: int, shard_events: int = SHARD_EVENTS) -> None:
+        learnt = F.col("seen") > 0
+        events, sizes = materialize_measuring(_distinct_events(docs), F.array(F.count_if(learnt), F.count("*")))
+        learners, pricers = (max(1, math.ceil(size / shard_events)) for size in sizes)
+        short = docs.sparkSession.sparkContext.broadcast(_short_counts(events.where(learnt)))
+
+        lessons = _in_shards(events.where(learnt), learners, short, _learn, "place long, value float, evidence double")
+        self.parameters = _average(lessons)
+        price = partial(_price, parameters=self.parameters)
+        prices = materialize(_in_shards(events, pricers, short, price, "key long, value double, count long"))
+        discard(events)
+
+        self._lexicon = Lexicon(prices, F.lit(_ENTRY_BYTES), head_bytes)
+        frequent, costs = (column.to_numpy() for column in self._lexicon.head.columns)
+        self.head = EventHead(pd.Index(frequent), np.append(costs, 0))
+
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """Turn each stored ``row``'s ``PARTIAL_COSTS`` into the log10 ``score`` and ``bits_per_byte``."""
+        bits = F.col("bits") + F.coalesce("total", F.lit(0.0))
+        scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / F.col("n_bytes")}
+        rest = self._lexicon.look_up_rest(rows, "rare_events")
+        return rest.attach(rows, row=F.col("row")).withColumns(scores).drop("rare_events", "found", "total")
+
+
+def _distinct_events(docs: DataFrame) -> DataFrame:
+    """Each ``event`` with its ``count`` in all texts, and how often it is ``seen`` in those that are not held out."""
+    texts = docs.select("held_out", text_of("text").alias("text"))
+    seen = F.when(F.col("tagged") % 2 == 0, F.col("count")).otherwise(0)
+    return (
+        map_batches(texts, _count_events, "tagged long, count long")
+        .groupBy(F.shiftright("tagged", 1).alias("event"))
+        .agg(F.sum("count").alias("count"), F.sum(seen).alias("seen"))
+    )
 
 
 def _count_events(batches: Batches) -> Batches:
+    """Partial counts of events, each ``tagged`` with a last bit that says whether its text is held out."""
+
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         events = np.concatenate([events for _, events in events_in_pieces(batch["text"])])
         events.sort()
         runs = arrays.equal_runs(events)
-        return pa.record_batch([events[runs[:-1]], np.diff(runs)], ["event", "count"])
-
-    return combine_counts(map(count, slices(batches, "text")))
-
-
-def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
-    """How many zeros and ones each slot has seen. Counts too large for their type are scaled down together."""
-
-    def fill(stripe: int, batches: Batches) -> Batches:
-        totals = np.zeros(2 << slot_bits)
-        for batch in batches:
-            bits, prefixes = bits_of(batch["byte"].to_numpy())
-            cells = 2 * slots_of(batch["context"].to_numpy()[:, None], prefixes, slot_bits) + bits
-            totals += np.bincount(cells.ravel(), np.repeat(batch["count"].to_numpy(), 8), len(totals))
-        pairs = totals.reshape(-1, 2)
-        excess = np.maximum(np.maximum(pairs[:, :1], pairs[:, 1:]) / np.iinfo(_COUNT).max, 1)
-        counts = np.rint(pairs / excess).astype(_COUNT)
-        yield pa.RecordBatch.from_pylist([{"stripe": stripe, "counts": counts.tobytes()}])
-
-    event = F.col("event")
-    contexts = F.array(*(event.bitwiseAND(mask) + number for number, mask in enumerate(CONTEXT_MASKS)))
-    seen = (
-        events.select(F.explode(contexts).alias("context"), event.bitwiseAND(0xFF).alias("byte"), "count")
-        .groupBy("context", "byte")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("stripe", F.col("context") % STRIPES)
-    )
-    table = np.zeros((STRIPES, 1 << slot_bits, 2), _COUNT)
-    for stripe, counts in stream_groups(seen, "stripe", fill, "stripe long, counts binary").collect():
-        table[stripe] = np.frombuffer(counts, _COUNT).reshape(-1, 2)
-    return table
+        tagged = events[runs[:-1]] << 1 | batch["held_out"][0].as_py()
+        return pa.record_batch([tagged, np.diff(runs)], ["tagged", "count"])
+
+    folds = (batch.filter(pc.equal(batch["held_out"], held_out)) for batch in batches for held_out in (False, True))
+    return combine_counts(map(count, slices(folds, "text")))
 
 
-def _fit_mixer(events: DataFrame, distinct: int, total: int, counts: np.ndarray) -> np.ndarray:
-    """Let independent learners each pass over a random share of the events, and average what they arrive at.
+def _short_counts(events: DataFrame) -> BitCounts:
+    """The counts that every shard needs. They come from one row per run of three bytes, so from 2**24 rows at most."""
+    triple = F.col("event").bitwiseAND(SHORT_CONTEXTS[-1] | 0xFF)
+    triples, times = (column.to_numpy() for column in events.groupBy(triple).agg(F.sum("seen")).toArrow().columns)
+    return BitCounts(triples, times, SHORT_CONTEXTS)
+
+
+def _in_shards(
+    events: DataFrame, shards: int, short: Broadcast, task: Callable[[pa.Table, list[BitCounts]], pa.Table], schema: str
+) -> DataFrame:
+    """Run ``task`` on each shard of ``events`` and the counts of all its contexts."""
+
+    def with_counts(shard: pa.Table) -> pa.Table:
+        return task(shard, [short.value, BitCounts(shard["event"].to_numpy(), shard["seen"].to_numpy(), LONG_CONTEXTS)])
+
+    shard = F.pmod(F.xxhash64(F.col("event").bitwiseAND(LONG_CONTEXTS[0])), F.lit(shards))
+    # Events are so small for the work they cause that adaptive execution would leave most cores without a shard.
+    tasks = min(shards, max(events.sparkSession.sparkContext.defaultParallelism, shards // _SHARDS_PER_TASK))
+    return map_groups(events.withColumn("shard", shard).repartition(tasks, "shard"), ["shard"], with_counts, schema)
+
+
+def _learn(shard: pa.Table, counts: list[BitCounts]) -> pa.Table:
+    """Where a fresh mixer arrives after one pass over a shard in random order.
 
     A frequent event is visited several times with a part of its weight, so that no single step is dominated by it.
     """
-    shared = events.sparkSession.sparkContext.broadcast(counts)
-
-    def learn(share: pa.Table) -> pa.Table:
-        share = share.sort_by("draw")
-        mixer = Mixer(shared.value)
-        evidence = mixer.learn(share["event"].to_numpy(), share["weight"].to_numpy())
-        used = np.flatnonzero(evidence)
-        return pa.table({"parameter": used, "value": mixer.parameters[used], "evidence": evidence[used]})
-
-    visits = F.least(F.ceil(F.col("count") * (distinct / total)), F.lit(_MAX_VISITS))
-    shuffled = (
-        events.select("event", (F.col("count") / visits).alias("weight"), F.explode(F.sequence(F.lit(1), visits)))
-        .select("event", "weight", F.xxhash64("event", "col").alias("draw"))
-        .withColumn("learner", F.pmod("draw", F.lit(math.ceil(distinct / _EVENTS_PER_LEARNER))))
-    )
-    learnt = map_groups(shuffled, ["learner"], learn, "parameter long, value float, evidence double")
+    events, seen = shard["event"].to_numpy(), shard["seen"].to_numpy()
+    visits = np.ceil(seen * (len(seen) / seen.sum())).astype(np.int64)
+    numbered = np.repeat(events, visits) + (arrays.places_of(arrays.offsets_of(visits)) << EVENT_BITS)
+    visited = np.repeat(np.arange(len(events)), visits)[np.argsort(arrays.scramble(numbered.view(np.uint64)))]
+    mixer = Mixer(counts)
+    evidence = mixer.learn(events[visited], (seen / visits)[visited])
+    used = np.flatnonzero(evidence)
+    return pa.table({"place": used, "value": mixer.parameters[used], "evidence": evidence[used]})
+
+
+def _average(lessons: DataFrame) -> np.ndarray:
+    """Each parameter's mean over the learners, weighted by the evidence that they had for it."""
     mean = F.sum(F.col("value") * F.col("evidence")) / F.sum("evidence")
-    averaged = learnt.groupBy("parameter").agg(mean.alias("value")).toArrow()
-    shared.destroy()
+    places, values = (column.to_numpy() for column in lessons.groupBy("place").agg(mean).toArrow().columns)
     parameters = initial_parameters()
-    parameters[averaged["parameter"].to_numpy()] = averaged["value"].to_numpy()
+    parameters[places] = values
     return parameters
+
+
+def _price(shard: pa.Table, counts: list[BitCounts], parameters: np.ndarray) -> pa.Table:
+    costs = Mixer(counts, parameters).costs(shard["event"].to_numpy())
+    return pa.table({"key": shard["event"], "value": costs, "count": shard["count"]})

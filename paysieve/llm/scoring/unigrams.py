@@ -10,91 +10,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm import arrays
-from paysieve.llm.side_tables import SideTable
+from paysieve.llm.scoring.lexicon import Lexicon
 from paysieve.llm.text import text_of
 from paysieve.llm.workers import Batches, combine_counts, map_batches, slices
-from paysieve.operators.joins import lookup
-from paysieve.runtime.workspace import materialize, materialize_measuring
+from paysieve.runtime.workspace import materialize_measuring
 
-HEAD_BYTES = 8 << 20
 PARTIAL_SCORES = "n_tokens long, n_known long, base_score double, rare_words array<string>"
 
 # The token that ends a text. No word can equal it.
 _END = " "
-_ENTRY_BYTES = 16
+_ENTRY_BYTES = 64
 
 
-class Head(NamedTuple):
-    """The most frequent ``words`` with their ``counts``, and the count of the end token."""
+class WordHead(NamedTuple):
+    """The most frequent ``words`` with the ``logs`` of their smoothed counts, and the count of the end token."""
 
     words: pa.Array
-    counts: np.ndarray
+    logs: np.ndarray
     ends: int
 
     def score(self, texts: pa.Array) -> list:
         """The ``PARTIAL_SCORES`` of texts: what the head knows, and the words that are left to look up."""
         words = arrays.split_words(pc.ascii_lower(texts))
         places = pc.index_in(self.words, words.distinct)
-        counts = np.zeros(len(words.distinct))
-        counts[places.drop_null().to_numpy()] = self.counts[places.is_valid().to_numpy(zero_copy_only=False)]
-        rare = (counts == 0)[words.codes]
+        logs = np.zeros(len(words.distinct))
+        logs[places.drop_null().to_numpy()] = self.logs[places.is_valid().to_numpy(zero_copy_only=False)]
+        rare = (logs == 0)[words.codes]
         n_words, n_rare = np.diff(words.offsets).astype(np.int64), arrays.run_sums(rare, words.offsets)
-        logs = arrays.run_sums(np.log10(counts + 1)[words.codes], words.offsets, np.float64)
+        sums = arrays.run_sums(logs[words.codes], words.offsets, np.float64)
         rare_words = arrays.as_lists(arrays.offsets_of(n_rare), words.distinct.take(words.codes[rare]))
-        return [n_words + 1, n_words - n_rare + (self.ends > 0), logs + math.log10(self.ends + 1), rare_words]
+        return [n_words + 1, n_words - n_rare + (self.ends > 0), sums + math.log10(self.ends + 1), rare_words]
 
 
 class UnigramModel:
-    """The counts of all tokens of ``docs``: each text's words with A to Z in lower case, and then one end.
+    """The counts of all tokens of ``docs``: each text's words with A to Z in lower case, and then one end."""
 
-    The vocabulary has no bound and stays in a table. Only its ``head``, the most frequent words up to ``head_bytes``,
-    goes to the workers. That leaves few words, and no frequent one, to be looked up by a join.
-    """
-
-    def __init__(self, docs: DataFrame, head_bytes: int = HEAD_BYTES) -> None:
-        counted = map_batches(docs.select(text_of("text").alias("text")), _count_words, "word string, count long")
+    def __init__(self, docs: DataFrame, head_bytes: int) -> None:
+        counted = map_batches(docs.select(text_of("text").alias("text")), _count_words, "key string, count long")
         count = F.col("count")
-        totals = F.array(F.count("*"), F.sum(count), F.sum(F.when(F.col("word") == _END, count)))
-        merged = counted.groupBy("word").agg(F.sum(count).alias("count"))
-        self._vocabulary, measured = materialize_measuring(merged, totals)
+        totals = F.array(F.count("*"), F.sum(count), F.sum(F.when(F.col("key") == _END, count)))
+        vocabulary, measured = materialize_measuring(counted.groupBy("key").agg(F.sum(count).alias("count")), totals)
         self.distinct_tokens, self.tokens, ends = (number or 0 for number in measured)
 
-        self._head_from = self._least_count_within(head_bytes)
-        head = self._vocabulary.where(count >= self._head_from).toArrow()
-        self.head = Head(head["word"].combine_chunks(), head["count"].to_numpy(), ends)
-
-    def complete(self, partial: DataFrame) -> DataFrame:
-        """Turn ``PARTIAL_SCORES`` into ``n_tokens``, ``n_known``, ``train_tokens`` and the log10 ``base_score``."""
-        rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-        asked = rows.select("row", F.explode("rare_words").alias("word"))
-        tail = self._vocabulary.where(F.col("count") < self._head_from)
-        logs = F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
-        gains = SideTable(lookup(asked, tail, "word").groupBy("row").agg(F.count("*").alias("rare_known"), logs))
+        entries = vocabulary.withColumn("value", F.log10(count + 1))
+        self._lexicon = Lexicon(entries, F.octet_length("key") + _ENTRY_BYTES, head_bytes)
+        self.head = WordHead(self._lexicon.head["key"].combine_chunks(), self._lexicon.head["value"].to_numpy(), ends)
+
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """Turn each stored ``row``'s ``PARTIAL_SCORES`` into ``n_known``, ``train_tokens`` and ``base_score``."""
         normaliser = F.col("n_tokens") * math.log10(self.tokens + self.distinct_tokens + 1)
         scores = {
-            "n_known": F.col("n_known") + F.coalesce("rare_known", F.lit(0)),
+            "n_known": F.col("n_known") + F.coalesce("found", F.lit(0)),
             "train_tokens": F.lit(self.tokens).cast("long"),
-            "base_score": F.col("base_score") + F.coalesce("rare_logs", F.lit(0.0)) - normaliser,
+            "base_score": F.col("base_score") + F.coalesce("total", F.lit(0.0)) - normaliser,
         }
-        completed = gains.attach(rows.drop("rare_words"), row=F.col("row")).withColumns(scores)
-        return completed.drop("row", "rare_known", "rare_logs")
-
-    def _least_count_within(self, head_bytes: int) -> float:
-        """The lowest power of two such that the words counted at least so often fit into ``head_bytes``."""
-        magnitude = (F.length(F.bin("count")) - 1).alias("magnitude")
-        sizes = self._vocabulary.groupBy(magnitude).agg(F.sum(F.octet_length("word") + _ENTRY_BYTES))
-        least = math.inf
-        for magnitude, size in sorted(sizes.collect(), reverse=True):
-            head_bytes -= size
-            if head_bytes >= 0:
-                least = 1 << magnitude
-        return least
+        rest = self._lexicon.look_up_rest(rows, "rare_words")
+        return rest.attach(rows, row=F.col("row")).withColumns(scores).drop("rare_words", "found", "total")
 
 
 def _count_words(batches: Batches) -> Batches:
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts = pc.value_counts(arrays.word_lists(pc.ascii_lower(batch["text"])).values)
-        ends = pa.RecordBatch.from_pylist([{"word": _END, "count": len(batch)}])
-        return pa.concat_batches([pa.record_batch(counts.flatten(), ["word", "count"]), ends])
+        ends = pa.RecordBatch.from_pylist([{"key": _END, "count": len(batch)}])
+        return pa.concat_batches([pa.record_batch(counts.flatten(), ["key", "count"]), ends])
 
     return combine_counts(map(count, slices(batches, "text")))

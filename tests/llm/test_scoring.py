@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.llm.queries import language_model_scores
-from paysieve.llm.scoring.contexts import events_of
+from paysieve.llm.scoring.contexts import LONG_CONTEXTS, SHORT_CONTEXTS, BitCounts, events_of
 from paysieve.llm.scoring.mixer import Mixer
 from paysieve.llm.scoring.scores import score_documents
-from paysieve.llm.scoring.training import train_context_model
+from paysieve.llm.scoring.training import ContextModel
 from tests.comparing import assert_same_rows, records, rows
 from tests.llm.corpora import FIRST_SAMPLE_ID, ODD_TEXTS, documents, frame, lower_words, prose
 
@@ -36,9 +37,40 @@ def unigram_scores(docs, is_held_out):
     ]
 
 
+def unsharded_model(spark, texts, **options):
+    """The learnt parameters over counts that are taken in one piece, without Spark."""
+    training = frame(spark, "documents", documents(texts)).withColumn("held_out", F.lit(False))
+    events, times = np.unique(events_of(pa.array(texts))[1], return_counts=True)
+    counts = [BitCounts(events, times, masks) for masks in (SHORT_CONTEXTS, LONG_CONTEXTS)]
+    return Mixer(counts, ContextModel(training, head_bytes=0, **options).parameters)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_context_model(frame(spark, "documents", documents(map(prose, range(200)))))
+    return unsharded_model(spark, [prose(seed) for seed in range(200)])
+
+
+def test_bit_counts_match_brute_force():
+    seen, asked = (events_of(pa.array([text]))[1] for text in (prose(1) + " ☃ ÿ", prose(1)[:40] + " new ☃"))
+    masks = SHORT_CONTEXTS + LONG_CONTEXTS
+
+    def count(event, mask, shift, bit):
+        return np.sum((seen & mask == event & mask) & ((seen & 0xFF) >> shift == (event & 0xFF) >> shift & ~1 | bit))
+
+    cases = product(asked, masks, range(7, -1, -1), (0, 1))
+    counted = BitCounts(*np.unique(seen, return_counts=True), masks).along(asked)
+    assert counted.ravel().tolist() == [count(*case) for case in cases]
+
+
+def test_scores_from_many_shards_equal_those_from_one_table_whatever_the_head_holds(spark):
+    learnt = [*map(prose, range(40)), *["one text over and over " * 50] * 20]
+    texts = [*learnt, prose("new"), "never seen ☃", ""]
+    model = unsharded_model(spark, learnt, shard_events=500)
+    expected = [-model.costs(events_of(pa.array([text]))[1]).sum() * math.log10(2) for text in texts]
+    docs = frame(spark, "documents", documents(texts)).repartition(3)
+    for head_bytes in (0, 1 << 20):
+        scored = score_documents(docs, F.col("doc_id") >= len(learnt), head_bytes=head_bytes, shard_events=500)
+        assert [score for _, score in sorted(rows(scored, "doc_id", "score"))] == pytest.approx(expected, rel=1e-5)
 
 
 def test_unigram_scores_match_brute_force_and_held_out_text_is_compressed(spark, corpus, corpus_dir):
