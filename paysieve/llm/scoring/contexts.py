@@ -21,13 +21,11 @@ SHORT_CONTEXTS = (0, 0xFF00, 0xFFFF00)
 LONG_CONTEXTS = (0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFFFFFF00)
 
 _PIECE_BYTES = 1 << 17
-_HISTORY_BITS = 8 * (ORDER + 1)
-_WORD_BITS = EVENT_BITS - _HISTORY_BITS
 # A word is told by its bytes up to this length, and from there on by its length alone.
 _SPELLED_BYTES = 7
-_LONGEST_WORD = 31
+_LONGEST_WORD = 15
 _SHIFTS = np.arange(7, -1, -1)
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_SPELLING_FACTOR = 37
 _CONTEXT_HASH_BITS = 54
 
 
@@ -44,16 +42,27 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     joined = pc.binary_join(arrays.word_lists(pc.ascii_lower(texts)), " ")
     offsets, data = arrays.from_binaries(pc.binary_join_element_wise(joined, "\n", ""))
     padded = np.concatenate([np.zeros(7, np.uint8), data])
-    windows = np.ndarray(len(data), ">u8", padded, strides=1).astype(np.uint64)
-
-    word_ends = np.flatnonzero((data == ord(" ")) | (data == ord("\n"))) + 1
-    depth = np.minimum(arrays.places_of(np.append(0, word_ends)), _LONGEST_WORD)
-    spelled = np.array([(1 << 8 * (n + 1)) - 256 if n <= _SPELLED_BYTES else 0 for n in range(_LONGEST_WORD + 1)], "u8")
-    words = (windows & spelled[depth] | depth.view(np.uint64)) * _GOLDEN_RATIO >> 64 - _WORD_BITS
+    events = np.ndarray(len(data), ">i8", padded, strides=1).astype("<i8")
+    events &= (1 << 8 * (ORDER + 1)) - 1
     for known in range(ORDER):
         early = (offsets[:-1] + known)[np.diff(offsets) > known]
-        windows[early] &= (1 << 8 * (known + 1)) - 1
-    return offsets, (words << _HISTORY_BITS | windows & (1 << _HISTORY_BITS) - 1).view(np.int64)
+        events[early] &= (1 << 8 * (known + 1)) - 1
+    events.view(np.uint8)[ORDER + 1 :: 8] = _word_hashes(data)
+    return offsets, events
+
+
+def _word_hashes(data: np.ndarray) -> np.ndarray:
+    """For each byte, an 8-bit hash of the word so far: its length, and what the last ``ORDER`` bytes leave out."""
+    padded = np.pad(data, (_LONGEST_WORD, 0), constant_values=ord(" "))
+    in_word = ((padded != ord(" ")) & (padded != ord("\n"))).view(np.uint8)
+    unbroken, length, spelling = np.ones_like(data), np.zeros_like(data), np.zeros_like(data)
+    for distance in range(1, _LONGEST_WORD + 1):
+        earlier = slice(_LONGEST_WORD - distance, -distance)
+        unbroken &= in_word[earlier]
+        length += unbroken
+        if ORDER < distance <= _SPELLED_BYTES:
+            spelling = (spelling + padded[earlier] * unbroken) * _SPELLING_FACTOR
+    return spelling * (length <= _SPELLED_BYTES) + length
 
 
 def bits_of(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,13 +12,14 @@ from paysieve.operators.joins import lookup
 class Lexicon:
     """Stored ``entries`` of a ``key``, its ``value`` and the ``count`` of its uses, in two parts.
 
-    The ``head`` is an Arrow table for the workers. It has the most used keys, up to ``head_bytes`` at ``entry_bytes``
-    each. That leaves few uses, and no frequent key, to be looked up by a join. Where the cut falls changes no result.
+    The ``head`` is an Arrow table for the workers. It has the most used keys in ascending order of use, up to
+    ``head_bytes`` at ``entry_bytes`` each. That leaves few uses, and no frequent key, to be looked up by a join. Where
+    the cut falls changes no result.
     """
 
     def __init__(self, entries: DataFrame, entry_bytes: Column, head_bytes: int) -> None:
         in_head = F.col("count") >= _least_count_within(entries, entry_bytes, head_bytes)
-        self.head = entries.where(in_head).select("key", "value").toArrow()
+        self.head = entries.where(in_head).toArrow().sort_by("count")
         self._tail = entries.where(~in_head).select("key", "value")
 
     def look_up_rest(self, rows: DataFrame, keys: str) -> SideTable:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.scoring.training import PARTIAL_COSTS, SHARD_EVENTS, ContextModel
+from paysieve.llm.scoring.prices import PARTIAL_PRICES
+from paysieve.llm.scoring.training import SHARD_EVENTS, ContextModel
 from paysieve.llm.scoring.unigrams import PARTIAL_SCORES, UnigramModel
 from paysieve.llm.side_tables import releasing_shuffles
 from paysieve.llm.workers import map_texts
@@ -34,7 +35,7 @@ def score_documents(
         unigrams = UnigramModel(marked.where(~F.col("held_out")), head_bytes)
         contexts = ContextModel(marked, head_bytes, shard_events)
         words, events = (docs.sparkSession.sparkContext.broadcast(model.head) for model in (unigrams, contexts))
-        schema = f"{PARTIAL_SCORES}, {PARTIAL_COSTS}"
+        schema = f"{PARTIAL_SCORES}, {PARTIAL_PRICES}"
         partial = map_texts(marked, "text", lambda texts: words.value.score(texts) + events.value.score(texts), schema)
         rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
         scored = unigrams.complete(contexts.complete(rows))

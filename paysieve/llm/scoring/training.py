@@ -8,10 +8,8 @@ Events are made distinct first: a frequent string adds to a count, not to a shar
 import math
 from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -22,34 +20,17 @@ from paysieve.llm import arrays
 from paysieve.llm.scoring.contexts import EVENT_BITS, LONG_CONTEXTS, SHORT_CONTEXTS, BitCounts, events_in_pieces
 from paysieve.llm.scoring.lexicon import Lexicon
 from paysieve.llm.scoring.mixer import Mixer, initial_parameters
+from paysieve.llm.scoring.prices import UNITS_PER_BIT, EventHead
 from paysieve.llm.text import text_of
 from paysieve.llm.workers import Batches, combine_counts, map_batches, map_groups, slices
 from paysieve.runtime.workspace import discard, materialize, materialize_measuring
 
-PARTIAL_COSTS = "n_bytes long, bits double, rare_events array<long>"
 SHARD_EVENTS = 1 << 17
 
 _ENTRY_BYTES = 24
 _SHARDS_PER_TASK = 16
 
 
-class EventHead(NamedTuple):
-    """The most frequent ``events``, and their ``costs`` in bits followed by a 0 that stands for all others."""
-
-    events: pd.Index
-    costs: np.ndarray
-
-    def score(self, texts: pa.Array) -> list:
-        """The ``PARTIAL_COSTS`` of texts: what the head knows, and the events that are left to look up."""
-        pieces = []
-        for offsets, events in events_in_pieces(texts):
-            places = self.events.get_indexer(events)
-            bits, rare = arrays.run_sums(self.costs[places], offsets, np.float64), np.flatnonzero(places < 0)
-            pieces.append((np.diff(offsets), bits, np.diff(np.searchsorted(rare, offsets)), events[rare]))
-        n_bytes, bits, n_rare, rare_events = map(np.concatenate, zip(*pieces))
-        return [n_bytes, bits, arrays.as_lists(arrays.offsets_of(n_rare), rare_events)]
-
-
 class ContextModel:
     """Learns from every byte of the ``docs`` that are not ``held_out``, and prices the events of every ``text``.
 
@@ -66,16 +47,15 @@ class ContextModel:
         lessons = _in_shards(events.where(learnt), learners, short, _learn, "place long, value float, evidence double")
         self.parameters = _average(lessons)
         price = partial(_price, parameters=self.parameters)
-        prices = materialize(_in_shards(events, pricers, short, price, "key long, value double, count long"))
+        prices = materialize(_in_shards(events, pricers, short, price, "key long, value long, count long"))
         discard(events)
 
         self._lexicon = Lexicon(prices, F.lit(_ENTRY_BYTES), head_bytes)
-        frequent, costs = (column.to_numpy() for column in self._lexicon.head.columns)
-        self.head = EventHead(pd.Index(frequent), np.append(costs, 0))
+        self.head = EventHead(self._lexicon.head["key"].to_numpy(), self._lexicon.head["value"].to_numpy())
 
     def complete(self, rows: DataFrame) -> DataFrame:
-        """Turn each stored ``row``'s ``PARTIAL_COSTS`` into the log10 ``score`` and ``bits_per_byte``."""
-        bits = F.col("bits") + F.coalesce("total", F.lit(0.0))
+        """Turn each stored ``row``'s ``PARTIAL_PRICES`` into the log10 ``score`` and ``bits_per_byte``."""
+        bits = (F.col("price") + F.coalesce("total", F.lit(0))) / UNITS_PER_BIT
         scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / F.col("n_bytes")}
         rest = self._lexicon.look_up_rest(rows, "rare_events")
         return rest.attach(rows, row=F.col("row")).withColumns(scores).drop("rare_events", "found", "total")
@@ -153,4 +133,5 @@ def _average(lessons: DataFrame) -> np.ndarray:
 
 def _price(shard: pa.Table, counts: list[BitCounts], parameters: np.ndarray) -> pa.Table:
     costs = Mixer(counts, parameters).costs(shard["event"].to_numpy())
-    return pa.table({"key": shard["event"], "value": costs, "count": shard["count"]})
+    prices = np.ceil(costs * UNITS_PER_BIT).astype(np.int64)
+    return pa.table({"key": shard["event"], "value": prices, "count": shard["count"]})

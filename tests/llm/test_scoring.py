@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paysieve.llm.queries import language_model_scores
 from paysieve.llm.scoring.contexts import LONG_CONTEXTS, SHORT_CONTEXTS, BitCounts, events_of
 from paysieve.llm.scoring.mixer import Mixer
+from paysieve.llm.scoring.prices import EventHead
 from paysieve.llm.scoring.scores import score_documents
 from paysieve.llm.scoring.training import ContextModel
 from tests.comparing import assert_same_rows, records, rows
@@ -62,6 +63,15 @@ def test_bit_counts_match_brute_force():
     assert counted.ravel().tolist() == [count(*case) for case in cases]
 
 
+def test_the_head_finds_all_its_events_and_no_others():
+    draw = np.random.default_rng(0)
+    events = draw.permutation(np.unique(np.append(draw.integers(1 << 48, size=300_000), np.arange(100_000))))
+    prices, known = draw.integers(1, 1 << 28, len(events)), draw.random(len(events)) < 0.6
+    found, rare = EventHead(events[known], prices[known]).find(events)
+    assert np.array_equal(found, prices * known)
+    assert np.array_equal(rare, np.flatnonzero(~known))
+
+
 def test_scores_from_many_shards_equal_those_from_one_table_whatever_the_head_holds(spark):
     learnt = [*map(prose, range(40)), *["one text over and over " * 50] * 20]
     texts = [*learnt, prose("new"), "never seen ☃", ""]
