@@ -5,17 +5,17 @@ time stays linear and the stack flat on runs of any length.
 """
 
 from collections.abc import Callable
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paysieve.llm.pii.gazetteers import CUES, FAMILY_NAMES, GIVEN_NAMES, MAIL_PROVIDERS, STREET_TYPES, any_word
-from paysieve.llm.text import bind
+from paysieve.llm.text import bind, running
 
 CONTEXT_CHARACTERS = 24
 
-_SUM_BLOCK = 64
 _DIGIT = "[0-9]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 
@@ -57,7 +57,8 @@ def _is_card(value: Column) -> Column:
 
     digits = _digits(value)
     terms = F.transform(F.split(F.reverse(digits), ""), luhn_term)
-    return F.when(F.length(digits).between(14, 19), _total(terms) % 10 == 0).otherwise(False)
+    checksum = F.aggregate(terms, F.lit(0), lambda total, term: total + term)
+    return F.when(F.length(digits).between(14, 19), checksum % 10 == 0).otherwise(False)
 
 
 def _is_iban(value: Column) -> Column:
@@ -162,34 +163,10 @@ def find_matches(text: Column, pattern: Pattern) -> Column:
             )
 
         steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
-        return F.filter(F.transform(bind(steps, _running_sums), describe), lambda match: long_enough(match["value"]))
+        return F.filter(F.transform(running(steps, add), describe), lambda match: long_enough(match["value"]))
 
     def place_if_any(values: Column) -> Column:
         placed = bind(F.split(text, pattern.regex), lambda gaps: place(values, gaps))
         return F.when(F.exists(values, long_enough), placed).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(pattern.regex), 0), place_if_any)
-
-
-def _running_sums(numbers: Column) -> Column:
-    """Inclusive prefix sums, block by block. Growing an array one sum at a time would copy it at every step."""
-
-    def from_totals(totals: Column) -> Column:
-        def block_sums(_: Column, block: Column) -> Column:
-            before = F.array(_total(F.slice(totals, 1, block)))
-            return F.slice(F.aggregate(block_of(block), before, extend), 2, _SUM_BLOCK)
-
-        return F.flatten(F.transform(totals, block_sums))
-
-    def extend(sums: Column, number: Column) -> Column:
-        return F.array_append(sums, F.element_at(sums, -1) + number)
-
-    def block_of(block: Column) -> Column:
-        return F.slice(numbers, block * _SUM_BLOCK + 1, _SUM_BLOCK)
-
-    blocks = F.sequence(F.lit(0), (F.size(numbers) / _SUM_BLOCK).cast("int"))
-    return bind(F.transform(blocks, lambda block: _total(block_of(block))), from_totals)
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)

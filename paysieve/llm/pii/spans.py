@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paysieve.llm.pii.labelers import label_candidates
 from paysieve.llm.pii.model import SpanModel, fit_span_model
 from paysieve.llm.pii.patterns import PATTERNS
-from paysieve.llm.text import bind, text_of
+from paysieve.llm.text import bind, running, text_of
 
 BASE_KINDS = tuple(pattern.kind for pattern in PATTERNS if pattern.base)
 
@@ -27,7 +27,7 @@ def find_personal_data(
 
     Well-formed e-mail addresses, IP addresses, card numbers and international phone numbers are base spans and always
     reported, even where they overlap. Any other candidate is added if the classifier gives it a probability above
-    ``threshold`` and it does not start inside the span before it. Spans are ordered by start, then as in ``PATTERNS``.
+    ``threshold`` and no earlier span covers all of it. Spans are ordered by start, then as in ``PATTERNS``.
     Without a ``model``, one is learnt from ``docs`` in a first pass.
 
     Texts are searched whole and never shuffled. A null or empty text has no spans, and equal texts have equal spans.
@@ -37,10 +37,10 @@ def find_personal_data(
     accepted = F.sort_array(F.filter(candidates, lambda span: span["base"] | (model.probability(span) > threshold)))
 
     def without_nested(spans: Column) -> Column:
-        def stands_alone(span: Column, place: Column) -> Column:
-            return span["base"] | (place == 0) | (span["start"] >= F.get(spans, place - 1)["end"])
+        def beyond(reached: Column) -> Column:
+            return F.filter(spans, lambda span, place: span["base"] | (span["end"] > reached[place]))
 
-        return F.filter(spans, stands_alone)
+        return bind(F.array_prepend(running(spans["end"], F.greatest), 0), beyond)
 
     def describe(span: Column) -> Column:
         kind = F.lit([pattern.kind for pattern in PATTERNS])[span["pattern"]]

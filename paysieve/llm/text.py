@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_RUNNING_BLOCK = 64
+
 
 def text_of(column: str) -> Column:
     """The column as well-formed text: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -36,3 +38,29 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     computed again for every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each of an array's numbers combined with all before it, from 0: the running sum, or the running maximum.
+
+    It is taken block by block. Growing one array a result at a time would copy it at every step.
+    """
+
+    def fold(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), lambda result, number: combine(result, number))
+
+    def extend(results: Column, number: Column) -> Column:
+        return F.array_append(results, combine(F.element_at(results, -1), number))
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(whole) + 1, F.lit(_RUNNING_BLOCK))
+        return F.transform(starts, lambda start: F.slice(whole, start, _RUNNING_BLOCK))
+
+    def scan(blocks: Column, folded: Column) -> Column:
+        def scan_block(block: Column, place: Column) -> Column:
+            before = F.array(fold(F.slice(folded, 1, place)))
+            return F.slice(F.aggregate(block, before, extend), 2, _RUNNING_BLOCK)
+
+        return F.flatten(F.transform(blocks, scan_block))
+
+    return bind(bind(numbers, cut), lambda blocks: bind(F.transform(blocks, fold), lambda folded: scan(blocks, folded)))

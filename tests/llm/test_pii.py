@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.llm.pii.model import estimate_reliability
-from paysieve.llm.pii.spans import learn_span_model, redact_personal_data
+from paysieve.llm.pii.spans import find_personal_data, learn_span_model, redact_personal_data
 from paysieve.llm.queries import personal_data_spans
 from tests.comparing import assert_same_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, store
@@ -87,6 +87,15 @@ def test_a_model_learnt_on_other_documents_redacts_personal_data_and_nothing_els
     assert rows(redacted, "text", "spans") == [(text, "mine") for text in [*REDACTIONS.values(), *untouched]]
 
 
+def test_an_added_span_is_left_out_only_if_an_earlier_span_covers_all_of_it(spark):
+    texts = ["at 12 Old Maple Street Maria Garcia waits", "x219-09-9999_219-09-9998@mail.example.org"]
+    docs = frame(spark, "documents", documents(texts))
+    model = learn_span_model(docs)
+    kinds = find_personal_data(docs, model).select(F.array_join("spans.kind", " "))
+    assert rows(kinds) == [("address name",), ("email",)]
+    assert rows(redact_personal_data(docs, model), "text") == [("at [ADDRESS] waits",), ("[EMAIL]",)]
+
+
 def test_reliabilities_are_recovered_from_votes_alone():
     draw, true_reliability = np.random.default_rng(0), np.array([0.95, 0.8, 0.7, 0.6])
     truth = draw.choice([-1, 1], (50_000, 1))
