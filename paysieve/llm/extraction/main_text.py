@@ -9,16 +9,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.arrays import as_lists, offsets_of, owners_of, run_sums
+from paysieve.llm.arrays import as_lists, from_lists, offsets_of, owners_of, run_sums
 from paysieve.llm.extraction.blocks import read_page
-from paysieve.llm.extraction.repeats import Repeats
-from paysieve.llm.side_tables import SideTable
-from paysieve.llm.workers import map_groups, map_texts
+from paysieve.llm.extraction.repeats import Counts, Repeats, is_among
+from paysieve.llm.side_tables import SideTable, releasing_shuffles
+from paysieve.llm.workers import Batches, map_batches, map_group_pairs, map_texts
+from paysieve.runtime.workspace import materialize
 
 SHARD_BYTES = 8 << 20
-# So many pages show a template's share to within a few percent.
 SHARD_PAGES = 256
 
+_SHARD = ["host", "shard"]
+_COUNTS = "host string, window long, pages long"
+
 
 class Boilerplate(NamedTuple):
     """What counts as boilerplate.
@@ -40,9 +43,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Each page's ``page_id``, ``url`` and main ``text``: the blocks of its ``html`` that remain, one to a line.
 
-    Markup that declares itself a menu, advert, comment and so on is left out first. A suffix array over the pages of
-    a host then finds the boilerplate that is not declared. A large host is dealt at random into shards of about
-    ``SHARD_PAGES`` pages, or fewer if they exceed ``shard_bytes``. In each a template has its share of the host.
+    Markup that declares itself a menu, advert, comment and so on is left out first. Suffix arrays over the pages of
+    a host then find the boilerplate that is not declared. A large host is worked on in shards of about ``SHARD_PAGES``
+    pages, or fewer if they exceed ``shard_bytes``. Their counts are added up, so no text depends on the shards.
 
     Pages with the same text count once. A page that would lose all of its text, or most of its article, is a near
     copy of others and keeps it. Null or empty HTML gives empty text, pages whose URL is null or has no host form one
@@ -50,12 +53,23 @@ def extract_main_text(
     """
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
     room = F.greatest(F.octet_length("html") / shard_bytes, F.lit(1 / SHARD_PAGES))
-    sizes = hosted.groupBy("host").agg(F.ceil(F.sum(room)).alias("shards"))
+    rooms = hosted.select("host", F.xxhash64("html").alias("markup"), room.alias("room"))
+    copies = rooms.groupBy("host", "markup").agg(F.sum("room").alias("all"), F.max("room").alias("one"))
+    needed = F.ceil(F.sum("all")).alias("row_shards"), F.ceil(F.sum("one")).alias("text_shards")
+    # The pages are parsed once for counting and once for stripping, so that their text is never on disk twice.
     parsed = map_texts(hosted, "html", _read_pages, "text string, declared boolean")
-    shard = F.pmod(F.xxhash64("page_id", "url", "text"), F.coalesce("shards", F.lit(1)))
-    sharded = SideTable(sizes.where("shards > 1")).attach(parsed, host=F.col("host")).withColumn("shard", shard)
+    with releasing_shuffles(pages.sparkSession):
+        sizes = SideTable(copies.groupBy("host").agg(*needed).where("row_shards > 1"))
+        parsed = sizes.attach(parsed, host=F.col("host"))
+        texts = parsed.where("text != ''").withColumn("shard", _shard_of("text_shards", "text"))
+        shards = texts.groupBy(*_SHARD).agg(F.collect_set("text").alias("texts"))
+        templates = materialize(_templates(shards, sizes, boilerplate))
+
+    shard = _shard_of("row_shards", "page_id", "url", "text").alias("shard")
+    sharded = parsed.select("host", shard, "page_id", "url", "text", "declared")
     strip = partial(_strip_shard, boilerplate=boilerplate)
-    return map_groups(sharded.drop("shards"), ["host", "shard"], strip, "page_id long, url string, text string")
+    templates = _for_each_shard(templates, sizes, "row_shards")
+    return map_group_pairs(sharded, templates, _SHARD, strip, "page_id long, url string, text string")
 
 
 def host_of(url: Column) -> Column:
@@ -69,25 +83,83 @@ def _read_pages(html: pa.Array) -> list[pa.Array]:
     return [pa.array(["\n".join(page.blocks) for page in pages]), pa.array([page.declared for page in pages])]
 
 
-def _strip_shard(shard: pa.Table, boilerplate: Boilerplate) -> pa.Table:
+def _shard_of(shards: str, *columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.coalesce(shards, F.lit(1)))
+
+
+def _for_each_shard(hosts: DataFrame, sizes: SideTable, shards: str) -> DataFrame:
+    numbers = F.sequence(F.lit(0), F.coalesce(shards, F.lit(1)) - 1)
+    return sizes.attach(hosts, host=F.col("host")).select(*hosts.columns, F.explode(numbers).alias("shard"))
+
+
+def _templates(shards: DataFrame, sizes: SideTable, boilerplate: Boilerplate) -> DataFrame:
+    """Per ``host`` that has any: its frequent ``windows``, the ``pages`` that each is on, and its ``total`` of pages.
+
+    Each of a host's distinct ``texts`` is in one shard. A shard first reports the windows that reach half of the
+    lowest share in it. The shards that are silent on a window hold less than half of the pages that it needs, so a
+    frequent window is always reported for the other half. Those candidates are then counted exactly in all shards.
+    """
+    share = min(boilerplate.template_share, boilerplate.recurring_share)
+    totals = shards.groupBy(F.col("host").alias("counted")).agg(F.sum(F.size("texts")).alias("total"))
+
+    def reaching(counts: DataFrame, least: Column) -> DataFrame:
+        sums = counts.groupBy("host", "window").agg(F.sum("pages").alias("pages"))
+        # A join that takes nulls adds no filter to the shards, so all steps share one shuffle of the texts.
+        reached = sums.join(totals, F.col("host").eqNullSafe(F.col("counted"))).where(F.col("pages") >= least)
+        listed = reached.groupBy("host", "total").agg(F.collect_list(F.struct("window", "pages")).alias("counts"))
+        return listed.select("host", "total", F.col("counts.window").alias("windows"), "counts.pages")
+
+    report = partial(_report, boilerplate=boilerplate, share=share / 2)
+    reports = map_batches(sizes.attach(shards, host=F.col("host")), report, _COUNTS)
+    candidates = reaching(reports, F.col("total") * (share / 2))
+    recount = partial(_recount, length=boilerplate.min_tokens)
+    counts = map_group_pairs(shards, _for_each_shard(candidates, sizes, "text_shards"), _SHARD, recount, _COUNTS)
+    return reaching(counts, F.greatest(F.col("total") * share, F.lit(boilerplate.min_pages)))
+
+
+def _report(batches: Batches, boilerplate: Boilerplate, share: float) -> Batches:
+    for batch in batches:
+        for host, texts, shards in zip(batch["host"], batch["texts"], batch["text_shards"].fill_null(1).to_pylist()):
+            counts = Repeats(pc.split_pattern(texts.values, "\n"), boilerplate.min_tokens).count()
+            # Only a shard that holds its whole host can tell that a window is on too few pages.
+            least = max(share * len(texts), boilerplate.min_pages if shards == 1 else 1)
+            yield _count_rows(host, counts, counts.pages >= least)
+
+
+def _recount(shard: pa.Table, candidates: pa.Table, length: int) -> pa.Table:
+    if not len(shard) or not len(candidates):
+        return pa.schema({"host": pa.string(), "window": pa.int64(), "pages": pa.int64()}).empty_table()
+    counts = Repeats(pc.split_pattern(shard["texts"][0].values, "\n"), length).count()
+    wanted = is_among(counts.windows, from_lists(candidates["windows"])[1])
+    return pa.table(_count_rows(shard["host"][0], counts, wanted))
+
+
+def _count_rows(host: pa.Scalar, counts: Counts, chosen: np.ndarray) -> pa.RecordBatch:
+    windows, pages = counts.windows[chosen], counts.pages[chosen]
+    return pa.record_batch({"host": pa.repeat(host, len(windows)), "window": windows, "pages": pages})
+
+
+def _strip_shard(shard: pa.Table, template: pa.Table, boilerplate: Boilerplate) -> pa.Table:
     texts = shard["text"].combine_chunks()
-    distinct = pc.unique(texts.filter(pc.not_equal(texts, "")))
-    if len(distinct):
-        declared = pc.is_in(distinct, texts.filter(shard["declared"].combine_chunks())).to_numpy(zero_copy_only=False)
-        stripped = _strip(pc.split_pattern(distinct, "\n"), declared, boilerplate)
-        texts = stripped.take(pc.index_in(texts, distinct)).fill_null("")
+    filled = pc.not_equal(texts, "")
+    if len(template) and filled.true_count:
+        declared = shard["declared"].filter(filled).to_numpy()
+        counts = Counts(*(from_lists(template[name])[1] for name in Counts._fields))
+        pages = pc.split_pattern(texts.filter(filled), "\n")
+        stripped = _strip(pages, declared, counts, template["total"][0].as_py(), boilerplate)
+        texts = pc.replace_with_mask(texts, filled, stripped)
     return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts})
 
 
-def _strip(pages: pa.ListArray, declared: np.ndarray, boilerplate: Boilerplate) -> pa.Array:
-    """The text of each of a shard's distinct pages without its boilerplate blocks."""
+def _strip(pages: pa.ListArray, declared: np.ndarray, counts: Counts, total: int, boilerplate: Boilerplate) -> pa.Array:
+    """The text of each page without its boilerplate blocks, by the ``counts`` over its host's ``total`` of pages."""
     blocks, offsets = pages.flatten(), offsets_of(pages.value_lengths().to_numpy())
     page_of_block, lengths = owners_of(offsets), pc.binary_length(blocks).to_numpy()
     repeats = Repeats(pages, boilerplate.min_tokens)
 
     def remove(kept: np.ndarray, page_share: float, must_remain: np.ndarray) -> np.ndarray:
         """Remove what so many pages share, from each page of which more than the given share then remains."""
-        coverage = repeats.coverage(max(boilerplate.min_pages, page_share * len(pages)))
+        coverage = repeats.coverage(max(boilerplate.min_pages, page_share * total), counts)
         unique = kept & (coverage < boilerplate.covered)
         enough_left = run_sums(lengths * unique, offsets) > must_remain * run_sums(lengths * kept, offsets)
         return np.where(enough_left[page_of_block], unique, kept)

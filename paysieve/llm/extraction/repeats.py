@@ -1,9 +1,20 @@
 """Finding the substrings that many pages share, with a suffix array over their concatenated tokens."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
+
+from paysieve.llm.arrays import equal_runs, offsets_of, owners_of, run_sums, scramble, split_words
+
+
+class Counts(NamedTuple):
+    """The 64-bit hashes of some ``windows`` of tokens, and the number of ``pages`` that each is on."""
 
-from paysieve.llm.arrays import equal_runs, offsets_of, owners_of, run_sums, split_words
+    windows: np.ndarray
+    pages: np.ndarray
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -29,7 +40,8 @@ class Repeats:
     """The substrings of ``length`` tokens or more that some pages, given as lists of blocks, have in common.
 
     Tokens are words and block borders, so a row of short blocks makes a long substring too. Every longer repeat is a
-    union of repeats of exactly ``length`` tokens, so the suffixes need not be sorted any deeper.
+    union of repeats of exactly ``length`` tokens, so the suffixes need not be sorted any deeper. Such a window has
+    the same hash among any pages, so the counts of separate sets of pages can be added up.
     """
 
     def __init__(self, pages: pa.ListArray, length: int) -> None:
@@ -45,18 +57,47 @@ class Repeats:
         stream[places] = words.codes
         stream[page_starts[:-1]] = border + 1 + np.arange(len(pages))
 
-        order, intervals = suffix_array(stream, length)
-        interval_of_suffix = owners_of(intervals)
-        repeated = (np.diff(intervals) > 1)[interval_of_suffix]
-        self._starts, interval = order[repeated], interval_of_suffix[repeated]
-        sightings = np.unique(interval * len(pages) + np.searchsorted(page_starts, self._starts, side="right") - 1)
-        self._page_counts = np.bincount(sightings // len(pages))[interval]
-        self._length, self._places, self._word_offsets, self._size = length, places, words.offsets, len(stream)
-
-    def coverage(self, min_pages: float) -> np.ndarray:
-        """For each block, the share of its words that lie in a substring found on ``min_pages`` pages or more."""
-        starts = self._starts[self._page_counts >= min_pages]
-        covered = np.zeros(self._size, bool)
+        tokens = np.zeros(len(stream), np.uint64)
+        tokens[places] = _hashes(words.distinct)[words.codes]
+        hashes = np.ones(len(stream), np.uint64)
+        for step in range(length):
+            hashes = scramble(hashes ^ np.roll(tokens, -step))
+        self._hashes, self._page_of_token = hashes.view(np.int64), owners_of(page_starts)
+        ends = np.arange(len(stream)) + length
+        self._within_page = (stream <= border) & (ends <= page_starts[self._page_of_token + 1])
+        self._length, self._places, self._word_offsets, self._stream = length, places, words.offsets, stream
+
+    def count(self) -> Counts:
+        """Every window of these pages, with the number of them that it is on."""
+        order, intervals = suffix_array(self._stream, self._length)
+        pages = _distinct_pages(owners_of(intervals), self._page_of_token[order])
+        starts = order[intervals[:-1]]
+        real = self._within_page[starts]
+        return Counts(self._hashes[starts[real]], pages[real])
+
+    def coverage(self, min_pages: float, counts: Counts | None = None) -> np.ndarray:
+        """For each block, the share of its words that lie in a substring found on ``min_pages`` pages or more.
+
+        ``counts`` are those of a larger set that these pages belong to. Without them, these pages are all there is.
+        """
+        windows, pages = counts or self.count()
+        starts = np.flatnonzero(self._within_page & is_among(self._hashes, windows[pages >= min_pages]))
+        covered = np.zeros(len(self._stream), bool)
         for step in range(self._length):
             covered[starts + step] = True
         return run_sums(covered[self._places], self._word_offsets) / np.diff(self._word_offsets)
+
+
+def is_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which of the hashes are ``wanted``. Unlike ``np.isin``, this sorts nothing."""
+    return pc.is_in(hashes, pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
+def _hashes(texts: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, texts.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+
+
+def _distinct_pages(numbers: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """On how many pages each number is seen, given the number and the page of every sighting."""
+    sightings = np.sort(numbers.astype(np.int64) << 32 | pages)
+    return np.bincount(sightings[equal_runs(sightings)[:-1]] >> 32)

@@ -52,6 +52,19 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def map_group_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """:func:`map_groups` for the groups of two tables that have the same keys. Either of the two may be empty."""
+    _prepare(left.sparkSession)
+    pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return pairs.applyInArrow(lambda first, second: function(first, second), schema)
+
+
 def stream_groups(rows: DataFrame, key: str, function: Callable[[int, Batches], Batches], schema: str) -> DataFrame:
     """:func:`map_groups` for groups of any size: ``function`` gets the key and the group batch by batch."""
 

@@ -94,6 +94,29 @@ def test_undeclared_templates_go_in_every_shard_while_copies_keep_their_text(spa
     assert_same_rows(rows(extract_main_text(clashing, shard_bytes=30_000)), [*expected, expected[5]])
 
 
+def texts_of_one_host(spark, markups, **options):
+    pages = [{"page_id": n, "url": f"https://one.example/{n}", "html": markup} for n, markup in enumerate(markups)]
+    return [text for _, _, text in sorted(rows(extract_main_text(frame(spark, "pages", pages), **options)))]
+
+
+def test_copies_and_empty_pages_do_not_hide_a_template(spark):
+    articles = [prose(seed, 70) for seed in range(40)]
+    markups = [unmarked_page(text, n) for n, text in enumerate(articles)]
+    texts = texts_of_one_host(spark, markups + [None, "<p>Not found"] * 5000)
+    assert sum(text == article for text, article in zip(texts, articles)) == 40
+    assert texts[40:] == ["", "Not found"] * 5000
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 30, 50_000, 2000])
+def test_shares_are_those_of_the_whole_host_however_it_is_sharded(spark, shard_bytes):
+    """Of 200 distinct pages, one advert is on exactly a tenth. The other is one page short, but has many copies."""
+    articles = [prose(seed, 70) for seed in range(200)]
+    frequent = [f"{text}\n{ADVERTS[0]}" for text in articles[:20]]
+    others = [f"{text}\n{ADVERTS[1]}" for text in articles[20:39]] * 3 + articles[39:]
+    markups = [paragraphs(f"{NOTICE}\n{text}") for text in frequent + others]
+    assert texts_of_one_host(spark, markups, shard_bytes=shard_bytes) == articles[:20] + others
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = []
     for page in load(sample_dir, "pages"):
