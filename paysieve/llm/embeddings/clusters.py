@@ -15,6 +15,7 @@ from paysieve.llm.arrays import from_lists
 _SETTLED_SHARE = 0.01
 _POINTS_PER_CENTROID = 8
 _BLOCK_ROWS = 1024
+_PROBE_BLOCKS = 4
 
 
 def unit_vectors(lists: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -47,6 +48,20 @@ class Codebook:
                 found[rows[block]] = self._nearest_in_block(vectors[block], overlap)
         return found
 
+    def meeting_share(self, sample: pa.ChunkedArray, cosine: float, overlap: int) -> float:
+        """How often a vector of the sample shares a cluster with one at the given cosine, in a random direction."""
+        draw, met = np.random.default_rng(0), []
+        for rows, vectors in unit_vectors(sample):
+            for _ in range(_PROBE_BLOCKS):
+                probes = draw.choice(vectors, math.ceil(_BLOCK_ROWS * len(rows) / len(sample)))
+                aside = draw.normal(size=probes.shape)
+                aside -= probes * np.sum(aside * probes, axis=1, keepdims=True)
+                aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+                partners = cosine * probes + math.sqrt(max(0, 1 - cosine**2)) * aside
+                own, other = (self._nearest_in_block(ends, overlap) for ends in (probes, partners))
+                met.append((own[:, :, None] == other[:, None]).any(axis=(1, 2)))
+        return float(np.concatenate(met).mean()) if met else 1.0
+
     def _nearest_in_block(self, vectors: np.ndarray, overlap: int) -> np.ndarray:
         """The best pairs of centroids are among the pairs of each half's best ones."""
         scores = [half @ centroids.T for half, centroids in zip(self._halves(vectors), self._centroids)]

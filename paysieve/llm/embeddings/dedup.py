@@ -1,4 +1,4 @@
-"""Grouping vectors by cosine similarity with a graph index whose recall is measured on every run."""
+"""Grouping vectors by cosine similarity with a graph index whose recall is audited on every run."""
 
 import math
 
@@ -6,17 +6,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.embeddings.clusters import Codebook, unit_vectors
-from paysieve.llm.embeddings.shards import GraphSettings, search_shards
+from paysieve.llm.embeddings.audit import Audit
+from paysieve.llm.embeddings.clusters import Codebook
+from paysieve.llm.embeddings.shards import GraphSettings, links_per_node, search_shards
 from paysieve.llm.grouping import Groups
 from paysieve.llm.side_tables import SideTable, releasing_shuffles
 from paysieve.llm.text import fingerprint
-from paysieve.llm.workers import Batches, map_batches
 from paysieve.operators.joins import lookup
 from paysieve.runtime.workspace import materialize, materialize_measuring
 
 _ATTEMPTS = 3
-_AUDIT_BLOCK = 1024
+_MAX_OVERLAP = 128
 
 
 class RecallTooLow(RuntimeError):
@@ -36,8 +36,11 @@ def group_similar_vectors(
     Two rows link if the search finds them and their ``embedding`` has a cosine of at least ``threshold`` in double
     precision. The component id is the smallest id that links lead to, and the rows that have it are kept.
 
-    About ``audit_size`` distinct vectors are also compared with all others. While the search has found less than
-    ``min_recall`` of their links, it is repeated with twice the overlap and beam; :class:`RecallTooLow` ends that.
+    Blocks of about ``audit_size`` distinct vectors are also compared with all others, until some hundreds with links
+    have been seen. While the lower confidence bound on the share of their links found is below ``min_recall``, the
+    search is repeated with twice the overlap and beam; :class:`RecallTooLow` ends that. If links are too rare to tell,
+    the overlap is first raised until pairs right at the threshold share a cluster often enough. ``recall`` is null if
+    the audit neither confirms nor contradicts ``min_recall``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths never link. Equal vectors are indexed once and all link with each other, also where the id
@@ -55,7 +58,7 @@ def group_similar_vectors(
         points, count = materialize_measuring(distinct, F.count("*"))
         findings, recall = _search_until_recalled(points, count, threshold, min_recall, audit_size, settings)
         groups = Groups(findings.select(F.col("node").alias("src"), F.col("root").alias("dst")))
-        linked = lookup(points.drop("vector"), _links_per_node(findings), "node", "left")
+        linked = lookup(points.drop("vector"), links_per_node(findings), "node", "left")
         linked = linked.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1).where("n_links > 0")
         linked = materialize(groups.relabel(linked, "node"))
         firsts = linked.groupBy("node").agg(F.min("first_id").alias("component_id"))
@@ -67,7 +70,7 @@ def group_similar_vectors(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
@@ -78,53 +81,43 @@ def _has_direction(vector: Column) -> Column:
 
 def _search_until_recalled(
     points: DataFrame, count: int, threshold: float, min_recall: float, audit_size: int, settings: GraphSettings
-) -> tuple[DataFrame, float]:
-    sample = _sample(points, count, settings.sample_size, "centroids")["vector"]
-    truth = SideTable(_true_links(points, _sample(points, count, audit_size, "audit"), threshold))
+) -> tuple[DataFrame, float | None]:
+    sample = _sample(points, count, settings.sample_size)
+    audit = Audit(points, count, threshold, audit_size)
+    decides = audit.conclusive and audit.lower_bound(1.0) >= min_recall
+    if not decides:
+        settings = _with_enough_overlap(sample, count, threshold, min_recall, settings)
     for _ in range(_ATTEMPTS):
-        codebook = Codebook(sample, math.ceil(2 * count * settings.overlap / settings.shard_size))
-        findings = materialize(search_shards(points, codebook, threshold, settings))
-        recall = _recall(findings, truth)
-        if recall >= min_recall:
+        findings = materialize(search_shards(points, _codebook(sample, count, settings), threshold, settings))
+        recall = audit.recall(findings)
+        if audit.lower_bound(recall) >= min_recall:
             return findings, recall
+        if not decides and recall >= min_recall:
+            return findings, None
         settings = settings._replace(overlap=2 * settings.overlap, beam=2 * settings.beam)
-    raise RecallTooLow(f"the search found {recall:.3f} of the audited links; {min_recall} was asked for")
-
-
-def _sample(points: DataFrame, count: int, size: int, purpose: str) -> pa.Table:
-    """Collect up to about ``size`` points, chosen by hash."""
-    chosen = F.xxhash64(F.lit(purpose), "fingerprint") % max(1, math.ceil(count / size)) == 0
-    return points.where(chosen).select("fingerprint", "node", "vector").toArrow().sort_by("fingerprint")
-
-
-def _true_links(points: DataFrame, audited: pa.Table, threshold: float) -> DataFrame:
-    """Each audited ``node`` that has links with their number, ``true_links``, by comparison with all points."""
-    nodes = audited["node"].to_numpy()
-    by_length = {queries.shape[1]: (nodes[rows], queries) for rows, queries in unit_vectors(audited["vector"])}
-    shared = points.sparkSession.sparkContext.broadcast(by_length)
+    raise RecallTooLow(
+        f"the search found {recall:.3f} of the audited links, which shows {audit.lower_bound(recall):.3f}; "
+        f"{min_recall} was asked for"
+    )
 
-    def compare(batches: Batches) -> Batches:
-        blocks = (batch.slice(start, _AUDIT_BLOCK) for batch in batches for start in range(0, len(batch), _AUDIT_BLOCK))
-        for block in blocks:
-            for rows, vectors in unit_vectors(block["vector"]):
-                if vectors.shape[1] in shared.value:
-                    asking, queries = shared.value[vectors.shape[1]]
-                    linked = (queries @ vectors.T >= threshold) & (asking[:, None] != block["node"].to_numpy()[rows])
-                    found = linked.any(axis=1)
-                    links = linked[found] @ block["copies"].to_numpy()[rows]
-                    yield pa.record_batch([asking[found], links], ["node", "links"])
 
-    partial_counts = map_batches(points.select("node", "copies", "vector"), compare, "node long, links long")
-    return _links_per_node(partial_counts).withColumnRenamed("links", "true_links")
+def _with_enough_overlap(
+    sample: pa.ChunkedArray, count: int, threshold: float, min_recall: float, settings: GraphSettings
+) -> GraphSettings:
+    """More clusters separate more pairs. They may cause half of the allowed misses; the rest is left to the graph."""
+    wanted = (1 + min_recall) / 2
+    while (share := _codebook(sample, count, settings).meeting_share(sample, threshold, settings.overlap)) < wanted:
+        if settings.overlap >= _MAX_OVERLAP:
+            raise RecallTooLow(f"{share:.3f} of the pairs at the threshold share a cluster; {wanted} is needed")
+        settings = settings._replace(overlap=2 * settings.overlap)
+    return settings
 
 
-def _recall(findings: DataFrame, truth: SideTable) -> float:
-    """The lower of the share of audited links found and the mean of that share per vector; 1 if there are none."""
-    found = _links_per_node(truth.attach(findings, "inner", node=F.col("node")))
-    links, true_links = F.coalesce("links", F.lit(0)), F.col("true_links")
-    shares = F.sum(links) / F.sum(true_links), F.avg(links / true_links)
-    return truth.rows.join(found, "node", "left").select(F.round(F.least(*shares, F.lit(1.0)), 6)).first()[0]
+def _codebook(sample: pa.ChunkedArray, count: int, settings: GraphSettings) -> Codebook:
+    return Codebook(sample, math.ceil(2 * count * settings.overlap / settings.shard_size))
 
 
-def _links_per_node(findings: DataFrame) -> DataFrame:
-    return findings.groupBy("node").agg(F.sum("links").alias("links"))
+def _sample(points: DataFrame, count: int, size: int) -> pa.ChunkedArray:
+    """Collect up to about ``size`` vectors, chosen by hash."""
+    chosen = F.xxhash64(F.lit("centroids"), "fingerprint") % max(1, math.ceil(count / size)) == 0
+    return points.where(chosen).select("fingerprint", "vector").toArrow().sort_by("fingerprint")["vector"]

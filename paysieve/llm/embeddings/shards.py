@@ -66,6 +66,11 @@ def search_shards(
     return map_groups(meetings, ["length", "cluster", "searched", "asking"], search, "node long, links long, root long")
 
 
+def links_per_node(findings: DataFrame) -> DataFrame:
+    """Each ``node`` of the result of :func:`search_shards` with its ``links`` in all shards."""
+    return findings.groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def _build(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     shard = shard.sort_by("fingerprint")
     [(_, vectors)] = unit_vectors(shard["vector"])

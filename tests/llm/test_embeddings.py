@@ -63,6 +63,33 @@ def test_an_index_that_misses_too_much_is_not_passed_off(spark):
         group_similar_vectors(vectors, threshold=0.3, settings=GraphSettings(overlap=1, degree=1, beam=1))
 
 
+def search_rare_pairs(spark, pairs, audit_size):
+    """The link ends found, and the recall stated, for 4000 random vectors of which some have a partner at 0.905."""
+    draw = np.random.default_rng(0)
+    loose, aside = unit(draw.normal(size=(4000, 64))), draw.normal(size=(pairs, 64))
+    aside = unit(aside - loose[:pairs] * np.sum(aside * loose[:pairs], axis=1, keepdims=True))
+    vectors = np.vstack([loose, 0.905 * loose[:pairs] + math.sqrt(1 - 0.905**2) * aside]).astype(np.float32)
+    table, narrow = frame(spark, "embeddings", as_rows(vectors)), GraphSettings(overlap=1, shard_size=400)
+    result = group_similar_vectors(table, audit_size=audit_size, settings=narrow)
+    return result.select(F.sum("n_links"), F.max("recall")).first()
+
+
+def test_rare_pairs_are_found_and_no_recall_is_claimed_from_a_few_links(spark):
+    links, recall = search_rare_pairs(spark, pairs=100, audit_size=4)
+    assert 180 <= links <= 200
+    assert recall is None
+
+
+def test_the_audit_grows_to_the_whole_table_while_it_sees_few_links(spark):
+    links, recall = search_rare_pairs(spark, pairs=100, audit_size=150)
+    assert recall == pytest.approx(links / 200) and recall >= 0.9
+
+
+def test_only_an_audit_of_all_vectors_shows_that_there_was_nothing_to_miss(spark):
+    assert search_rare_pairs(spark, pairs=0, audit_size=4) == (0, None)
+    assert search_rare_pairs(spark, pairs=0, audit_size=1000) == (0, 1.0)
+
+
 def test_a_greedy_search_from_the_medoids_reaches_vectors_it_was_not_started_at():
     vectors = unit(planted())
     points, queries = np.vstack([vectors[:1000], vectors[1400:]]), vectors[1000:1400]
