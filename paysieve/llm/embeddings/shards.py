@@ -35,7 +35,9 @@ class GraphSettings(NamedTuple):
 def search_shards(
     points: DataFrame, codebook: Codebook, threshold: float, settings: GraphSettings = GraphSettings()
 ) -> DataFrame:
-    """Per ``node`` and shard in which it has any: its number of ``links`` there, and a ``root`` that they lead to.
+    """Per ``node`` and shard in which it has any: its ``verified`` links there, and a ``root`` that they lead to.
+
+    ``links`` counts those of them that share no cluster with a lower number, so its sum holds no pair twice.
 
     ``points`` are distinct vectors with a ``node`` number, a ``fingerprint`` and their number of ``copies``. A cluster
     that is too large is dealt into several shards, and each of those is searched for all the cluster's vectors.
@@ -63,12 +65,16 @@ def search_shards(
     meetings = place(graph).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     meetings = meetings.withColumns({"searched": F.least("piece", "other"), "asking": F.greatest("piece", "other")})
     search = partial(_search, threshold=threshold, beam=settings.beam)
-    return map_groups(meetings, ["length", "cluster", "searched", "asking"], search, "node long, links long, root long")
+    schema = "node long, links long, verified long, root long"
+    return map_groups(meetings, ["length", "cluster", "searched", "asking"], search, schema)
 
 
 def links_per_node(findings: DataFrame) -> DataFrame:
-    """Each ``node`` of the result of :func:`search_shards` with its ``links`` in all shards."""
-    return findings.groupBy("node").agg(F.sum("links").alias("links"))
+    """Each ``node`` of the result of :func:`search_shards` with its ``links`` in all shards.
+
+    The sum lacks a pair that its first cluster missed, so it is raised to what any one shard has verified.
+    """
+    return findings.groupBy("node").agg(F.greatest(F.sum("links"), F.max("verified")).alias("links"))
 
 
 def _build(shard: pa.Table, settings: GraphSettings) -> pa.Table:
@@ -84,7 +90,7 @@ def _search(meeting: pa.Table, threshold: float, beam: int) -> pa.Table:
     meeting = meeting.sort_by("fingerprint")
     [(_, vectors)] = unit_vectors(meeting["vector"])
     searched, asking = (np.flatnonzero(pc.equal(meeting["piece"], meeting[role])) for role in ("searched", "asking"))
-    ends = searched[:0], asking[:0]
+    left, right, first_met = asking[:0], searched[:0], np.zeros(0, bool)
     if len(searched) and len(asking):
         points, itself = vectors[searched].astype(np.float32), asking[:, None] == searched
         starts = itself.copy()
@@ -94,12 +100,20 @@ def _search(meeting: pa.Table, threshold: float, beam: int) -> pa.Table:
         if itself.any():
             found = np.triu(found | found.T, 1)
         verified = cosines_reach(vectors[asking], vectors[searched], found, threshold)
-        rows, columns = np.nonzero(verified & ~_met_before(meeting, asking, searched, verified))
-        ends = asking[rows], searched[columns]
+        rows, columns = np.nonzero(verified)
+        left, right = asking[rows], searched[columns]
+        first_met = ~_met_before(meeting, asking, searched, verified)[verified]
 
     nodes, copies = meeting["node"].to_numpy(), meeting["copies"].to_numpy()
-    links = sum(np.bincount(own, copies[other], len(nodes)) for own, other in (ends, ends[::-1])).astype(np.int64)
-    return pa.table({"node": nodes, "links": links, "root": nodes[_roots(len(nodes), *ends)]}).filter(links > 0)
+    links, all_links = _count_links(copies, left[first_met], right[first_met]), _count_links(copies, left, right)
+    roots = nodes[_roots(len(nodes), left, right)]
+    return pa.table({"node": nodes, "links": links, "verified": all_links, "root": roots}).filter(all_links > 0)
+
+
+def _count_links(copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Per node, the copies of all nodes that it is paired with."""
+    directions = (left, right), (right, left)
+    return sum(np.bincount(own, copies[other], len(copies)) for own, other in directions).astype(np.int64)
 
 
 def _local_graph(shard: pa.Table) -> np.ndarray:

@@ -1,12 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from paysieve.llm.embeddings.dedup import RecallTooLow, group_similar_vectors
 from paysieve.llm.embeddings.graph import build_graph, find_medoids, range_search
-from paysieve.llm.embeddings.shards import GraphSettings
+from paysieve.llm.embeddings.shards import GraphSettings, _search, links_per_node
 from paysieve.llm.queries import embedding_duplicates
 from tests.comparing import assert_same_rows, rows
 from tests.llm.corpora import frame, store
@@ -90,6 +91,16 @@ def test_only_an_audit_of_all_vectors_shows_that_there_was_nothing_to_miss(spark
     assert search_rare_pairs(spark, pairs=0, audit_size=1000) == (0, 1.0)
 
 
+def test_a_pair_links_once_whether_or_not_its_first_cluster_found_it(spark):
+    pair = [{"node": n, "fingerprint": n, "vector": [1.0, n / 100], "copies": n, "neighbours": [3 - n]} for n in (1, 2)]
+    place = {"clusters": [4, 7], "piece": 0, "searched": 0, "asking": 0}
+    meetings = (pa.Table.from_pylist([point | place | {"cluster": cluster} for point in pair]) for cluster in (4, 7))
+    first, later = (_search(meeting, 0.9, GraphSettings().beam) for meeting in meetings)
+    assert later["root"].to_pylist() == [1, 1]
+    for findings in (later, pa.concat_tables([first, later])):
+        assert_same_rows(rows(links_per_node(spark.createDataFrame(findings))), [(1, 2), (2, 1)])
+
+
 def test_a_greedy_search_from_the_medoids_reaches_vectors_it_was_not_started_at():
     vectors = unit(planted())
     points, queries = np.vstack([vectors[:1000], vectors[1400:]]), vectors[1000:1400]
