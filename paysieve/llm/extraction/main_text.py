@@ -29,6 +29,10 @@ class Boilerplate(NamedTuple):
     A block does if a share ``covered`` of its words lies in substrings of ``min_tokens`` tokens or more that are on
     at least ``min_pages`` distinct pages and on a ``template_share`` of them. Outside a declared article, a
     ``recurring_share`` is enough, which catches rotating adverts and the templates of a site's sections.
+
+    Articles do share passages, so inside one that share is enough only for blocks that rotate: each has at most
+    ``rotating_chars`` characters and repeats whole on ``rotating_pages`` pages or more, and it takes several of them
+    to reach the ``template_share``.
     """
 
     min_tokens: int = 5
@@ -36,6 +40,8 @@ class Boilerplate(NamedTuple):
     template_share: float = 0.6
     recurring_share: float = 0.1
     covered: float = 0.7
+    rotating_chars: int = 200
+    rotating_pages: int = 10
 
 
 def extract_main_text(
@@ -63,7 +69,8 @@ def extract_main_text(
         parsed = sizes.attach(parsed, host=F.col("host"))
         texts = parsed.where("text != ''").withColumn("shard", _shard_of("text_shards", "text"))
         shards = texts.groupBy(*_SHARD).agg(F.collect_set("text").alias("texts"))
-        templates = materialize(_templates(shards, sizes, boilerplate))
+        frequent, rotating = _frequent_windows(shards, sizes, boilerplate), _rotating_blocks(shards, boilerplate)
+        templates = materialize(_joined(frequent, rotating, ["host"], "left"))
 
     shard = _shard_of("row_shards", "page_id", "url", "text").alias("shard")
     sharded = parsed.select("host", shard, "page_id", "url", "text", "declared")
@@ -92,7 +99,36 @@ def _for_each_shard(hosts: DataFrame, sizes: SideTable, shards: str) -> DataFram
     return sizes.attach(hosts, host=F.col("host")).select(*hosts.columns, F.explode(numbers).alias("shard"))
 
 
-def _templates(shards: DataFrame, sizes: SideTable, boilerplate: Boilerplate) -> DataFrame:
+def _joined(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join that takes nulls. It adds no filter to its inputs, so all steps share one shuffle of the texts."""
+    names = {key: f"other_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+    return rows.join(other.withColumnsRenamed(names), matches, how).drop(*names.values())
+
+
+def _with_total(rows: DataFrame, shards: DataFrame) -> DataFrame:
+    return _joined(rows, shards.groupBy("host").agg(F.sum(F.size("texts")).alias("total")), ["host"])
+
+
+def _rotating_blocks(shards: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    """Per ``host`` that has any: the short blocks that are ``rotating``, so that together they make a template."""
+
+    def may_rotate(block: Column) -> Column:
+        tokens = F.size(F.split(block, " ")) + 2
+        return (F.length(block) <= boilerplate.rotating_chars) & (tokens >= boilerplate.min_tokens)
+
+    texts = shards.select("host", "shard", F.posexplode("texts").alias("page", "text"))
+    blocks = F.explode(F.array_distinct(F.filter(F.split("text", "\n"), may_rotate)))
+    sightings = texts.select("host", "shard", "page", blocks.alias("block"))
+    pages, template = F.col("count"), F.col("total") * boilerplate.template_share
+    least = F.greatest(F.col("total") * boilerplate.recurring_share, F.lit(boilerplate.rotating_pages))
+    counts = _with_total(sightings.groupBy("host", "block").count(), shards)
+    recurring = _joined(sightings, counts.where((pages >= least) & (pages < template)), ["host", "block"])
+    together = F.count_distinct("shard", "page").alias("count"), F.collect_set("block").alias("rotating")
+    return recurring.groupBy("host", "total").agg(*together).where(pages >= template).select("host", "rotating")
+
+
+def _frequent_windows(shards: DataFrame, sizes: SideTable, boilerplate: Boilerplate) -> DataFrame:
     """Per ``host`` that has any: its frequent ``windows``, the ``pages`` that each is on, and its ``total`` of pages.
 
     Each of a host's distinct ``texts`` is in one shard. A shard first reports the windows that reach half of the
@@ -100,12 +136,10 @@ def _templates(shards: DataFrame, sizes: SideTable, boilerplate: Boilerplate) ->
     frequent window is always reported for the other half. Those candidates are then counted exactly in all shards.
     """
     share = min(boilerplate.template_share, boilerplate.recurring_share)
-    totals = shards.groupBy(F.col("host").alias("counted")).agg(F.sum(F.size("texts")).alias("total"))
 
     def reaching(counts: DataFrame, least: Column) -> DataFrame:
         sums = counts.groupBy("host", "window").agg(F.sum("pages").alias("pages"))
-        # A join that takes nulls adds no filter to the shards, so all steps share one shuffle of the texts.
-        reached = sums.join(totals, F.col("host").eqNullSafe(F.col("counted"))).where(F.col("pages") >= least)
+        reached = _with_total(sums, shards).where(F.col("pages") >= least)
         listed = reached.groupBy("host", "total").agg(F.collect_list(F.struct("window", "pages")).alias("counts"))
         return listed.select("host", "total", F.col("counts.window").alias("windows"), "counts.pages")
 
@@ -144,20 +178,19 @@ def _strip_shard(shard: pa.Table, template: pa.Table, boilerplate: Boilerplate)
     filled = pc.not_equal(texts, "")
     if len(template) and filled.true_count:
         declared = shard["declared"].filter(filled).to_numpy()
-        counts = Counts(*(from_lists(template[name])[1] for name in Counts._fields))
-        pages = pc.split_pattern(texts.filter(filled), "\n")
-        stripped = _strip(pages, declared, counts, template["total"][0].as_py(), boilerplate)
+        stripped = _strip(pc.split_pattern(texts.filter(filled), "\n"), declared, template, boilerplate)
         texts = pc.replace_with_mask(texts, filled, stripped)
     return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts})
 
 
-def _strip(pages: pa.ListArray, declared: np.ndarray, counts: Counts, total: int, boilerplate: Boilerplate) -> pa.Array:
-    """The text of each page without its boilerplate blocks, by the ``counts`` over its host's ``total`` of pages."""
+def _strip(pages: pa.ListArray, declared: np.ndarray, template: pa.Table, boilerplate: Boilerplate) -> pa.Array:
+    """The text of each page without its boilerplate blocks. ``template`` is one row with what their host repeats."""
+    counts, total = Counts(*(from_lists(template[name])[1] for name in Counts._fields)), template["total"][0].as_py()
     blocks, offsets = pages.flatten(), offsets_of(pages.value_lengths().to_numpy())
     page_of_block, lengths = owners_of(offsets), pc.binary_length(blocks).to_numpy()
     repeats = Repeats(pages, boilerplate.min_tokens)
 
-    def remove(kept: np.ndarray, page_share: float, must_remain: np.ndarray) -> np.ndarray:
+    def remove(kept: np.ndarray, page_share: float, must_remain: np.ndarray | float) -> np.ndarray:
         """Remove what so many pages share, from each page of which more than the given share then remains."""
         coverage = repeats.coverage(max(boilerplate.min_pages, page_share * total), counts)
         unique = kept & (coverage < boilerplate.covered)
@@ -165,5 +198,6 @@ def _strip(pages: pa.ListArray, declared: np.ndarray, counts: Counts, total: int
         return np.where(enough_left[page_of_block], unique, kept)
 
     kept = remove(np.ones(len(blocks), bool), boilerplate.template_share, np.where(declared, 0.25, 0))
-    kept = remove(kept, boilerplate.recurring_share, np.where(declared, 1, 0.5))
+    rotating = pc.is_in(blocks, pc.list_flatten(template["rotating"])).to_numpy(zero_copy_only=False)
+    kept = np.where(declared[page_of_block] & ~rotating, kept, remove(kept, boilerplate.recurring_share, 0.5))
     return pc.binary_join(as_lists(offsets_of(run_sums(kept, offsets)), blocks.filter(kept)), "\n")

@@ -117,6 +117,25 @@ def test_shares_are_those_of_the_whole_host_however_it_is_sharded(spark, shard_b
     assert texts_of_one_host(spark, markups, shard_bytes=shard_bytes) == articles[:20] + others
 
 
+def in_article(*texts):
+    return f"<article>{''.join(map(paragraphs, texts))}</article>"
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 30, 2000])
+def test_adverts_that_take_turns_inside_articles_go(spark, shard_bytes):
+    halves = [(prose(n, 70), prose(f"end {n}", 70)) for n in range(60)]
+    markups = [in_article(start, ADVERTS[n % 2], end) for n, (start, end) in enumerate(halves)]
+    near_copies = [f"A headline that all updates share\n{prose('story', 90)}\nUpdate {n}" for n in range(12)]
+    texts = texts_of_one_host(spark, markups + [*map(in_article, near_copies)], shard_bytes=shard_bytes)
+    assert sum(text == "\n".join(article) for text, article in zip(texts, halves)) == 60
+    assert texts[60:] == near_copies
+
+
+def test_a_line_that_some_articles_share_stays_beside_a_template(spark):
+    articles = ["The mayor would not comment on it.\n" * (n % 2) + prose(n, 70) for n in range(40)]
+    assert texts_of_one_host(spark, [in_article(text, NOTICE) for text in articles]) == articles
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = []
     for page in load(sample_dir, "pages"):
