@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.rules import any_of, first_label
 from paysieve.functions.time import MICROSECOND, shift
-from paysieve.operators.frames import rows_of
+from paysieve.operators.frames import rows_of, stack
 from paysieve.operators.joins import having_keys, lacking_keys, lookup
 from paysieve.operators.ranking import first_per_group
+from paysieve.operators.screening import key_screen, passing, stopped
 from paysieve.operators.timeline import total_as_of
 from paysieve.runtime.workspace import materialize
 from paysieve.schemas import PARTIES
@@ -36,6 +37,11 @@ def user_mentions(transactions: DataFrame, events: DataFrame) -> DataFrame:
     return in_payments.unionByName(in_events).where(F.col("user_id").isNotNull())
 
 
+def named_ids(facts: DataFrame, id_columns: Sequence[str], *others: str) -> DataFrame:
+    """A row for each of a fact's ``id_columns``, with its value as ``user_id`` and the fact's ``others`` columns."""
+    return facts.select(F.explode(F.array(*id_columns)).alias("user_id"), *others)
+
+
 def account_index(users: DataFrame) -> DataFrame:
     """Per non-null ``user_id``: its number of ``user_rows`` and its earliest ``signup_ts``, which may be null."""
     return (
@@ -100,6 +106,27 @@ def resolve_by_crowding(
     return easy.unionByName(along_timeline(hard, having_keys(users, named, "user_id")))
 
 
+def split_by_doubt(
+    facts: DataFrame, clean_users: DataFrame, id_columns: Sequence[str], ts: str
+) -> tuple[DataFrame, DataFrame]:
+    """Divide ``facts`` into sure ones, which a join to their accounts would keep exactly once, and all others.
+
+    Each id of a sure fact has a single user row, signed up and not deleted at ``ts``. Only ids and times are shuffled
+    to establish that, so the sure facts stay in their partitions. ``facts`` is scanned several times.
+    """
+    sole = (
+        clean_users.groupBy("user_id")
+        .agg(F.count("*").alias("rows"), F.min("signup_ts").alias("opened_ts"), F.min("deleted_ts").alias("closed_ts"))
+        .where(F.col("rows") == 1)
+    )
+    unvouched = lookup(named_ids(facts, id_columns, ts), sole, "user_id", "left_anti", within_lifetime(ts))
+    screen, doubtful = materialize(key_screen(unvouched)), []
+    for column in id_columns:
+        doubtful.append(passing(facts, screen, column, ts))
+        facts = stopped(facts, screen, column, ts)
+    return facts, materialize(stack(doubtful))
+
+
 def signup_steps(clean_users: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """Cut the timeline of each id (and value of ``attributes``) at its signups, into steps from ``since`` to ``until``.
 

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paysieve.operators.joins import having_keys
 from paysieve.operators.ranking import first_per_group
+from paysieve.operators.screening import having_few_keys
 from paysieve.schemas import TRANSACTIONS
 
 # The step given to stored rows, which come before every batch.
@@ -49,8 +49,12 @@ class Versioning:
         """The rows that change the current state when the batches of ``incoming`` are merged in ``step`` order.
 
         Those are the rows that win within their batch and beat everything ``stored`` or in an earlier batch.
-        ``stored`` is read once, however many batches there are.
+        ``stored`` is read once, however many batches there are. Without a ``step``, ``incoming`` is a single batch,
+        which takes one shuffle instead of two.
         """
+        if "step" not in incoming.columns:
+            rivals = self._rivals(stored, incoming.withColumn("step", F.lit(0)))
+            return first_per_group(rivals, [self.key], [*self.order, F.asc("step")]).where(F.col("step") != _STORED)
         return (
             self._finalists(stored, incoming)
             .withColumn("_earliest", F.min("step").over(self._best_first))
@@ -64,9 +68,12 @@ class Versioning:
 
     def _finalists(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """For each incoming key: the best stored row and the best row of each step. So no key has many rows."""
-        defenders = having_keys(stored, incoming, self.key).withColumn("step", F.lit(_STORED))
+        return first_per_group(self._rivals(stored, incoming), [self.key, "step"], self.order)
+
+    def _rivals(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        defenders = having_few_keys(stored, incoming, self.key).withColumn("step", F.lit(_STORED))
         challengers = incoming.where(F.col(self.key).isNotNull()).select(*defenders.columns)
-        return first_per_group(defenders.union(challengers), [self.key, "step"], self.order)
+        return defenders.union(challengers)
 
 
 PAYMENT_VERSIONS = Versioning(

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from paysieve.runtime import files
 
+# Random ids make up most of a stored table. The default codec leaves them at nearly their full length.
+COMPRESSION = "zstd"
+
 _MARKER = "_BUCKETED"
 
 
@@ -22,7 +25,8 @@ def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = files.qualified(spark, f"{folder}/buckets={buckets}")
     with _passing_table_name(spark) as name:
-        rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path)
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        writer.saveAsTable(name, "parquet", path=path, compression=COMPRESSION)
     files.touch(spark, f"{path}/{_MARKER}")
 
 

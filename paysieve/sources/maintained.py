@@ -33,7 +33,7 @@ def silver_payments_table(spark: SparkSession, folder: str) -> KeyedTable:
 def silver_events_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The silver event table. Events have no key, so those that one batch delivered for one user change together."""
     schema = struct(APP_EVENTS.schema, delivered_in=TEXT)
-    return KeyedTable(spark, f"{folder}/{APP_EVENTS.silver}", schema, [USERS.key, "delivered_in"])
+    return KeyedTable(spark, f"{folder}/{APP_EVENTS.silver}", schema, [USERS.key, "delivered_in"], screened=True)
 
 
 def read_maintained(spark: SparkSession, folder: str, name: str) -> DataFrame | None:

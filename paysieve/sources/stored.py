@@ -10,17 +10,18 @@ from functools import partial
 from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysieve.functions.rules import any_of
 from paysieve.operators.frames import empty_frame, stack
 from paysieve.operators.joins import having_keys, lookup
+from paysieve.operators.screening import key_screen, passing, stopped
 from paysieve.runtime import files
 from paysieve.runtime.workspace import materialize, materialize_measuring, scratch_scope
 from paysieve.schemas import COUNT, FLAG, TEXT, struct
-from paysieve.sources.bucketing import read_bucketed, write_bucketed
+from paysieve.sources.bucketing import COMPRESSION, read_bucketed, write_bucketed
 from paysieve.sources.tables import write_split
 
 _MARKER = "_COMMITTED"
@@ -94,7 +95,7 @@ class AppendTable:
         return self.read(number, number + 1)
 
     def _write_folder(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=COMPRESSION)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -160,8 +161,9 @@ class KeyedTable:
 
     A batch writes only what changed. Reading lays the changes over the latest snapshot, and once ``compact_every``
     batches have gathered they are folded into a new one. A ``bucketed`` snapshot is never shuffled to merge or to
-    read, which suits large tables whose keys have few rows each. A ``daily`` table has ``day`` among its keys and
-    can be read a few days at a time.
+    read, which suits large tables whose keys have few rows each. Of a ``screened`` one, a read shuffles only the rows
+    that may have changed, at the price of a second scan. A ``daily`` table has ``day`` among its keys and can be read
+    a few days at a time.
     """
 
     def __init__(
@@ -173,10 +175,12 @@ class KeyedTable:
         bucketed: bool = False,
         compact_every: int = 50,
         daily: bool = False,
+        screened: bool = False,
     ) -> None:
         self.columns = schema.fieldNames()
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.bucketed, self.screened = bucketed, screened
         # A snapshot's label is the number of change batches folded into it.
         open_batches = DailyTable if daily else AppendTable
         open_snapshots = partial(_BucketedSnapshots, keys=keys) if bucketed else open_batches
@@ -235,9 +239,17 @@ class KeyedTable:
     def read(self, keys: Column | str = "true") -> DataFrame:
         """The current rows, or only those that meet a condition on their ``keys``."""
         snapshot, changes = self._snapshots.read(-1).where(keys), self._changes.read(self._folded).where(keys)
-        newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
-        changed = lookup(_written(changes), newest, self.keys, "left_semi", F.col("_batch") == F.col("_newest"))
-        return lookup(snapshot, newest, self.keys, "left_anti").union(changed.select(*self.columns))
+        if not self.screened:
+            return self._overlay(snapshot, changes)
+        screen = key_screen(changes.select(*self.keys))
+        untouched = stopped(snapshot, screen, *self.keys)
+        return untouched.union(self._overlay(passing(snapshot, screen, *self.keys), changes))
+
+    def read_covering(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the given ``keys`` and of a few other keys. The rest of the table is not shuffled."""
+        screen = key_screen(keys)
+        stored = (self._snapshots.read(-1), self._changes.read(self._folded))
+        return self._overlay(*(passing(rows, screen, *self.keys) for rows in stored))
 
     def read_with_outdated(self) -> DataFrame:
         """The current rows and some that they replaced. This needs no join, and serves where old rows lose anyway."""
@@ -255,6 +267,17 @@ class KeyedTable:
     def _folded(self) -> int:
         return int(self._snapshots.labels[-1]) if self._snapshots.batches else 0
 
+    def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        if self.bucketed:
+            # No key has many rows, so its changes can meet in one task and need no join among themselves.
+            keyed = changes.where(~any_of(F.isnull(key) for key in self.keys))
+            dated = keyed.withColumn("_newest", F.max("_batch").over(Window.partitionBy(*self.keys)))
+            changed = _written(dated.where(F.col("_batch") == F.col("_newest"))).select(*self.columns)
+            return lookup(snapshot, changes.select(*self.keys), self.keys, "left_anti").union(changed)
+        newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
+        changed = lookup(_written(changes), newest, self.keys, "left_semi", F.col("_batch") == F.col("_newest"))
+        return lookup(snapshot, newest, self.keys, "left_anti").union(changed.select(*self.columns))
+
     def _write(self, label: str, changes: DataFrame) -> None:
         self._changes.append(label, changes.withColumn("_batch", F.lit(len(self.labels))))
         self._compact_if_due()

@@ -1,3 +1,4 @@
+import json
 import os
 from contextlib import contextmanager
 from pathlib import Path
@@ -99,6 +100,33 @@ def stopping(monkeypatch):
     return stop_at
 
 
+@pytest.fixture
+def rows_shuffled(spark, settings_of, tmp_path_factory):
+    """Run an action as if no table were small enough to broadcast, and count its shuffled rows in an event log."""
+
+    def count(action):
+        jvm, context, folder = spark._jvm, spark._jsc.sc(), tmp_path_factory.mktemp("events")
+        conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf, context.hadoopConfiguration()
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            with settings_of({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+                action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        with (folder / "log").open() as lines:
+            tasks = [json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line]
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+    return count
+
+
 @pytest.fixture
 def settings_of(spark):
     """A context in which the session has other settings."""
