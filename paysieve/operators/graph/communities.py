@@ -2,14 +2,15 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import chosen
 from paysieve.operators.convergence import require_convergence
-from paysieve.operators.graph.edges import both_ways, node_names, relabel
+from paysieve.operators.graph.edges import both_ways, hash_ends, node_names, relabel
 from paysieve.operators.joins import lookup
-from paysieve.runtime.workspace import discard, materialize, materialize_measuring
+from paysieve.operators.ranking import number_rows
+from paysieve.runtime.workspace import discard, materialize, materialize_bucketed, materialize_measuring
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_SHARE = 0.6
@@ -18,6 +19,9 @@ _SETTLED_SHARE = 0.02
 # On a large graph modularity favours joining any two small groups that touch. Groups therefore only merge into one
 # that takes at least this share of their weight.
 _MERGE_SHARE = 0.15
+_EDGES_PER_BUCKET = 250_000
+# A node with more than this share of one bucket's weight is a hub, whose links are spread over many tasks.
+_HUB_SHARE = 0.25
 
 
 def find_communities(edges: DataFrame, seed: int) -> DataFrame:
@@ -28,61 +32,106 @@ def find_communities(edges: DataFrame, seed: int) -> DataFrame:
     hash of their name, so that the result does not depend on partitioning; two names with the same 64-bit hash would
     merely share a community.
     """
-    arcs = _sum_parallel(both_ways(edges).withColumns({end: F.xxhash64(end) for end in ("src", "dst")}))
-    levels = [_settle(arcs, seed, min_share=0.0)]
+    names = materialize(node_names(edges)).withColumn("hash", F.xxhash64("name"))
+    # Ranks break ties as the hashes would, and compress far better in a shuffle.
+    ranked = number_rows(materialize(names.select("hash").distinct()), [F.col("hash")])
+    numbers = materialize(ranked.select("hash", F.col("position").alias("node")))
+    pairs = _sum_parallel(relabel(_sum_parallel(hash_ends(edges)), numbers))
+    levels = [_settle(pairs, numbers, seed, min_share=0.0)]
     while _merges_any(levels[-1]):
-        arcs = _sum_parallel(relabel(arcs, levels[-1]))
-        levels.append(_settle(arcs, seed, _MERGE_SHARE))
+        pairs = _sum_parallel(relabel(pairs, levels[-1]))
+        levels.append(_settle(pairs, numbers, seed, _MERGE_SHARE))
     labels = levels.pop()
     for level in reversed(levels):
         labels = lookup(level.toDF("node", "group"), labels.toDF("group", "label"), "group").drop("group")
-    named = node_names(edges).withColumn("node", F.xxhash64("name"))
-    return named.join(labels, "node").select("name", F.col("label").alias("community"))
+    return names.join(numbers.join(labels, "node"), "hash").select("name", F.col("label").alias("community"))
 
 
 def _merges_any(level: DataFrame) -> bool:
     return level.select(F.count_distinct("label") < F.count("*")).first()[0]
 
 
-def _sum_parallel(arcs: DataFrame) -> DataFrame:
-    return materialize(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+def _sum_parallel(edges: DataFrame) -> DataFrame:
+    """One edge per pair of nodes, whichever way theirs went."""
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    return materialize(edges.groupBy(*ends).agg(F.sum("weight").alias("weight")))
 
 
-def _settle(arcs: DataFrame, seed: int, min_share: float) -> DataFrame:
+def _settle(pairs: DataFrame, numbers: DataFrame, seed: int, min_share: float) -> DataFrame:
     """Start every ``node`` alone and let nodes move until they have settled; return each one's group ``label``."""
-    alone = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    state, total = materialize_measuring(alone.withColumn("label", F.col("node")), F.sum("strength"))
-    # A weightless link from each node to itself makes its own group one of its options.
-    links = materialize(
-        lookup(arcs.where(F.col("src") != F.col("dst")), state.drop("label"), {"src": "node"}).union(
-            state.select("node", "node", F.lit(0), "strength")
-        )
-    )
-    restless = F.avg((F.col("preferred") != F.col("current")).cast("int"))
+    arcs = both_ways(pairs)
+    nodes = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    nodes, total = materialize_measuring(nodes, F.sum("strength"))
+    buckets = max(pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // _EDGES_PER_BUCKET)
+    parts = F.when(F.col("strength") > float(total) / buckets * _HUB_SHARE, buckets).otherwise(1)
+    links = materialize_bucketed(_links(arcs, nodes, numbers, parts), ["dst", "part"], buckets)
+    state = nodes.withColumn("label", F.col("node"))
+    label = F.when(F.col("may_move"), F.col("preferred")).otherwise(F.col("current")).alias("label")
+    restless = (F.col("preferred") != F.col("current")).cast("int").alias("restless")
     for number in count():
         require_convergence("community detection", number)
-        may_move = chosen(seed, f"move {number}", "node", _MOVING_SHARE)
-        label = F.when(may_move, F.col("preferred")).otherwise(F.col("current"))
-        moved = _preferences(links, state, total, min_share).withColumn("label", label)
-        outdated, (state, restless_share) = state, materialize_measuring(moved, restless)
+        may_move = chosen(seed, f"move {number}", "hash", _MOVING_SHARE)
+        offers = _offers(links.withColumn("may_move", may_move), state, parts)
+        moved = _preferences(offers, parts > 1, total, min_share).select("node", "strength", label, restless)
+        outdated, (state, restless_share) = state, materialize_measuring(moved, F.avg("restless"))
         discard(outdated)
         if restless_share <= _SETTLED_SHARE:
             discard(links)
+            discard(nodes)
             return state.select("node", "label")
 
 
-def _preferences(links: DataFrame, state: DataFrame, total: float, min_share: float) -> DataFrame:
-    """Each node's ``current`` group, and the ``preferred`` one in which it would add the most modularity."""
+def _links(arcs: DataFrame, nodes: DataFrame, numbers: DataFrame, parts: Column) -> DataFrame:
+    """The arcs between different nodes, each with the ``part`` of its ``dst`` that serves it.
+
+    A weightless link from each node to itself makes its own group one of its options, and holds its ``hash`` and
+    ``strength``. A hub has its strength on all its links.
+    """
+    # There are at most four hubs per bucket.
+    hubs = F.broadcast(nodes.where(parts > 1))
+    between = (
+        arcs.where(F.col("src") != F.col("dst"))
+        .join(hubs.select(F.col("node").alias("dst"), parts.alias("parts")), "dst", "left")
+        .join(hubs.withColumnRenamed("node", "src"), "src", "left")
+        .select("src", "dst", "weight", "strength", F.expr("int(coalesce(src % parts, 0))").alias("part"))
+    )
+    own = nodes.join(numbers, "node").selectExpr("node src", "node dst", "0 weight", "strength", "0 part", "hash")
+    return between.unionByName(own, allowMissingColumns=True)
+
+
+def _offers(links: DataFrame, state: DataFrame, parts: Column) -> DataFrame:
+    """For each link of a ``node``, the ``label`` and ``volume`` of the group at its other end. No link is shuffled."""
     volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
+    members = lookup(state.select("node", "label", parts.alias("parts")), volumes, "label")
+    members = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    offers = lookup(links, members, {"dst": "node", "part": "part"}).withColumn("stays", F.col("src") == F.col("dst"))
+    return offers.select(F.col("src").alias("node"), "label", "volume", "weight", "strength", "stays", "may_move")
+
+
+def _preferences(offers: DataFrame, is_hub: Column, total: float, min_share: float) -> DataFrame:
+    """Each node's ``current`` group, and the ``preferred`` one in which it would add the most modularity.
+
+    One shuffle brings a node all its offers. Only those to a hub take two, so that no task gets all of them.
+    """
+    own_strength = F.max("strength").over(Window.partitionBy("node"))
+    ordinary = _sum_by_group(offers.where(~is_hub).repartition("node")).withColumn("strength", own_strength)
+    of_hubs = _sum_by_group(offers.where(is_hub))
+    return _choose(ordinary, total, min_share).union(_choose(of_hubs, total, min_share))
+
+
+def _sum_by_group(offers: DataFrame) -> DataFrame:
+    facts = (F.max(name).alias(name) for name in ("strength", "stays", "may_move"))
+    return offers.groupBy("node", "label", "volume").agg(F.sum("weight").alias("weight"), *facts)
+
+
+def _choose(options: DataFrame, total: float, min_share: float) -> DataFrame:
     strength, weight, stays = F.col("strength"), F.col("weight"), F.col("stays")
     gain = weight - strength / total * (F.col("volume") - F.when(stays, strength).otherwise(0))
     return (
-        lookup(links, lookup(state.select("node", "label"), volumes, "label"), {"dst": "node"})
-        .groupBy(F.col("src").alias("node"), "strength", "label", "volume")
-        .agg(F.sum("weight").alias("weight"), F.some(F.col("src") == F.col("dst")).alias("stays"))
-        .where(stays | (weight >= strength * min_share))
-        .groupBy("node", "strength")
+        options.where(stays | (weight >= strength * min_share))
+        .groupBy("node")
         .agg(
+            *(F.max(name).alias(name) for name in ("strength", "may_move")),
             F.max(F.when(stays, F.col("label"))).alias("current"),
             F.max_by("label", F.struct(gain, stays, "label")).alias("preferred"),
         )

@@ -33,6 +33,11 @@ def node_names(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
 
 
+def hash_ends(edges: DataFrame) -> DataFrame:
+    """Replace the name at both ends of every edge by its ``xxhash64``."""
+    return edges.withColumns({end: F.xxhash64(end) for end in ("src", "dst")})
+
+
 def relabel(edges: DataFrame, mapping: DataFrame) -> DataFrame:
     """Replace both ends of every edge by way of a two-column ``mapping`` from old to new ids."""
     for end in ("src", "dst"):

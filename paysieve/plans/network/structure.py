@@ -8,7 +8,7 @@ from paysieve.functions.money import ratio
 from paysieve.functions.rules import succeeded
 from paysieve.operators.graph.communities import find_communities
 from paysieve.operators.graph.components import connected_components
-from paysieve.operators.graph.edges import both_ways
+from paysieve.operators.graph.edges import both_ways, hash_ends, relabel
 from paysieve.operators.graph.pagerank import pagerank
 from paysieve.operators.joins import lookup
 from paysieve.plans.inputs import Inputs
@@ -23,16 +23,15 @@ def transfers(payments: DataFrame) -> DataFrame:
 
 def circles(payments: DataFrame, seed: int) -> DataFrame:
     """Each user's community, named after its smallest member, with its size and the share of payments kept inside."""
-    ties = materialize(transfers(payments).groupBy("src", "dst").agg(F.count("*").alias("weight")))
+    ties = materialize(transfers(payments).select("src", "dst", F.lit(1).alias("weight")))
     members = materialize(find_communities(ties, seed))
-    ends = lookup(both_ways(ties), members, {"src": "name"})
-    ends = lookup(ends, members.withColumnRenamed("community", "partner_community"), {"dst": "name"})
-    inside = F.when(F.col("community") == F.col("partner_community"), F.col("weight")).otherwise(0)
-    communities = ends.groupBy("community").agg(
-        F.min("src").alias("community_id"),
-        F.count_distinct("src").alias("community_size"),
-        ratio(F.sum(inside), F.sum("weight")).alias("internal_share"),
-    )
+    # Names with the same hash share a community, so the much shorter hash can stand for the name.
+    by_hash = members.select(F.xxhash64("name"), "community").distinct()
+    ends = both_ways(relabel(hash_ends(ties), by_hash)).withColumnRenamed("src", "community")
+    inside = F.when(F.col("community") == F.col("dst"), F.col("weight")).otherwise(0)
+    shares = ends.groupBy("community").agg(ratio(F.sum(inside), F.sum("weight")).alias("internal_share"))
+    sizes = members.groupBy("community").agg(F.min("name").alias("community_id"), F.count("*").alias("community_size"))
+    communities = sizes.join(shares, "community")
     return lookup(members.withColumnRenamed("name", "user_id"), communities, "community").drop("community")
 
 

@@ -1,7 +1,7 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from paysieve.runtime import files
 from paysieve.runtime.session import is_local
+from paysieve.sources.bucketing import read_bucketed, write_bucketed
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -51,6 +52,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_bucketed(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """:func:`materialize` for a frame that is joined on ``keys`` again and again: none of the joins shuffles it."""
+    folder = scratch_folder(frame.sparkSession)
+    write_bucketed(frame, folder, keys, buckets)
+    stored = read_bucketed(frame.sparkSession, folder, frame.schema, keys)
+    _folder_of[stored] = folder
+    return stored
+
+
 def discard(frame: DataFrame) -> None:
     """Free the space of a frame from :func:`materialize` that nothing will read again. Any other is left alone."""
     if folder := _folder_of.pop(frame, None):

@@ -19,10 +19,10 @@ COMPRESSION = "zstd"
 _MARKER = "_BUCKETED"
 
 
-def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
-    """Write a new folder with one bucket, and one file, per shuffle partition. No key may hold many rows."""
+def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int | None = None) -> None:
+    """Write a new folder of so many ``buckets``, or of one per shuffle partition. No key may hold many rows."""
     spark = rows.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = files.qualified(spark, f"{folder}/buckets={buckets}")
     with _passing_table_name(spark) as name:
         writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from paysieve.operators import convergence
+from paysieve.operators.graph import communities
 from paysieve.operators.graph.communities import find_communities
 from paysieve.operators.graph.components import connected_components
 from paysieve.operators.graph.pagerank import pagerank
@@ -104,6 +105,30 @@ def test_no_community_of_a_ring_would_gain_by_merging_with_a_neighbour(spark):
         assert own == other or not gains or weight < 0.15 * strength[own]
 
 
+def test_a_move_shuffles_a_link_at_most_once(spark, rows_shuffled, monkeypatch):
+    edges = [(*edge, 1) for edge in tangle(5, 400, 8000)]
+
+    def shuffled_by(moves):
+        def search():
+            with pytest.raises(convergence.NotConverged):
+                find_communities(frame(spark, edges, f"{EDGES}, weight int"), seed=1)
+
+        monkeypatch.setattr(convergence, "SAFETY_LIMIT", moves)
+        return rows_shuffled(search)
+
+    assert 0 < shuffled_by(2) - shuffled_by(1) < 2 * len(edges) + 10 * 400
+
+
+def test_spreading_hubs_over_tasks_changes_no_community(spark, monkeypatch):
+    pairs = tangle(6, 60, 120) + [(f"n{number}", "hub") for number in range(40)] + [("n1", "n1")]
+    edges = frame(spark, [(*pair, 1 + number % 3) for number, pair in enumerate(pairs)], f"{EDGES}, weight int")
+    found = []
+    for share in (0.05, float("inf")):
+        monkeypatch.setattr(communities, "_HUB_SHARE", share)
+        found.append(rows(find_communities(edges, seed=1)))
+    assert_same_rows(*found)
+
+
 def test_communities_that_have_not_settled_are_an_error(spark, monkeypatch):
     monkeypatch.setattr(convergence, "SAFETY_LIMIT", 1)
     with pytest.raises(convergence.NotConverged):
